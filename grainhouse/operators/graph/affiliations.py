@@ -1,0 +1,144 @@
+"""Exact results over members' neighbourhoods without listing the pairs of large groups.
+
+Two members are neighbours if they share a group. Groups of up to `crowd_size` members are turned
+into direct links, a bounded number for each membership. Larger groups are *crowds*. Members of
+exactly the same crowds form a *circle* and have the same neighbours through them, so a crowd is
+worked through once per circle rather than once per member.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from grainhouse.operators.graph.links import Links
+from grainhouse.operators.graph.pairs import BLOCK_SIZE, both_ways, with_blocks
+from grainhouse.operators.joins import lookup_join, spread
+from grainhouse.operators.ordering import rank_within
+from grainhouse.sources.scratch import materialize
+
+
+class Affiliations:
+    """Who shares how many groups with whom.
+
+    Attributes:
+        members: Every `member` once.
+        links: `member`, `other`, and the number of small groups `shared`, both ways.
+        has_crowds: Whether any group is a crowd; the next two exist only then.
+        circles: `member`, its `circle` and its number of `crowds`.
+        reach: `circle`, `other`, and the number of the circle's crowds `shared` with that member.
+    """
+
+    def __init__(self, memberships: DataFrame, crowd_size: int = BLOCK_SIZE):
+        memberships = materialize(with_blocks(memberships, crowd_size))
+        self.members = memberships.select("member").distinct()
+        rosters = spread(memberships.where("blocks = 1"), ["group"]).groupBy("group")
+        pairs = (
+            rosters.agg(F.collect_list("member").alias("members"))
+            .selectExpr("explode(members) AS low", "members")
+            .selectExpr("low", "explode(members) AS high")
+            .where("low < high")
+        )
+        self.links = both_ways(pairs.groupBy("low", "high").agg(F.count("*").alias("shared")), "member", "other")
+        crowded = memberships.where("blocks > 1")
+        self.has_crowds = not crowded.isEmpty()
+        if self.has_crowds:
+            self.circles = materialize(_circles(crowded))
+            self.reach = materialize(_reach(crowded, self.circles))
+
+    def degrees(self) -> DataFrame:
+        """Each `member` with its `degree`, the number of its distinct neighbours."""
+        counted = [self.members.selectExpr("member", "0 AS degree")]
+        if self.has_crowds:
+            counted.append(self.add_crowds(self.links, self.reach).where("in_crowds = 0").selectExpr("member", "1"))
+            others = self.reach.groupBy("circle").count()
+            counted.append(lookup_join(self.circles, others, "circle").selectExpr("member", "count - 1"))
+        else:
+            counted.append(self.links.selectExpr("member", "1"))
+        everything = counted[0]
+        for part in counted[1:]:
+            everything = everything.union(part)
+        return everything.groupBy("member").agg(F.sum("degree").alias("degree"))
+
+    def add_crowds(self, rows: DataFrame, tally: DataFrame, item: str = "other") -> DataFrame:
+        """Add `in_crowds`: what `tally` has as `shared` for the circle of a row's `member` and its `item`."""
+        placed = lookup_join(rows, self.circles.select("member", "circle"), "member", "left")
+        found = lookup_join(placed, tally.withColumnRenamed("shared", "in_crowds"), ["circle", item], "left")
+        return found.select(*rows.columns, F.coalesce("in_crowds", F.lit(0)).alias("in_crowds"))
+
+
+def label_communities(memberships: DataFrame, iterations: int, crowd_size: int = BLOCK_SIZE) -> DataFrame:
+    """Each `member` with its `label` after synchronous label propagation.
+
+    Members start as their own label. In each iteration all take the label with the greatest weight
+    among their neighbours, a neighbour weighing as much as the groups they share and their own
+    label adding 1. Ties go to the smallest label.
+    """
+    graph = Affiliations(memberships, crowd_size)
+    if graph.has_crowds:
+        # A circle's tally counts the member itself once per crowd, which its own vote takes back.
+        own_votes = graph.members.join(graph.circles, "member", "left")
+        own_votes = own_votes.selectExpr("member", "member AS other", "1 - coalesce(crowds, 0) AS shared")
+    else:
+        own_votes = graph.members.selectExpr("member", "member AS other", "1 AS shared")
+    labels = graph.members.selectExpr("member", "member AS label")
+    with Links(materialize(graph.links.unionByName(own_votes)), "other") as links:
+        for _ in range(iterations):
+            known = labels.withColumnRenamed("member", "other")
+            votes = links.send(known).select("member", "label", "shared")
+            weights = _weigh_with_crowds(graph, votes, known) if graph.has_crowds else _total(votes, "member", "label")
+            winner = F.expr("min(struct(-shared, label)).label AS label")
+            labels = materialize(weights.groupBy("member").agg(winner))
+    return labels
+
+
+def closest_strangers(edges: DataFrame, count: int, hub_degree: int = BLOCK_SIZE) -> DataFrame:
+    """For each `member`, the `count` non-neighbours (`other`) with most neighbours `shared`, by `rank`.
+
+    `edges` holds each undirected edge once, as `low` and `high`. Ties go to the smaller node. Each
+    node's neighbours are a group, so a node with more than `hub_degree` of them makes a crowd.
+    """
+    neighbours = materialize(both_ways(edges.select("low", "high"), "member", "other"))
+    graph = Affiliations(neighbours.withColumnRenamed("other", "group"), hub_degree)
+    candidates = graph.links
+    if graph.has_crowds:
+        # Of those met only through hubs, just the circle's best can win: enough of them to be left
+        # with `count` after the member and all its neighbours are struck out.
+        ranking = rank_within(graph.reach, ["circle"], [F.desc("shared"), F.asc("other")])
+        degrees = graph.circles.join(neighbours.groupBy("member").count(), "member")
+        wanted = degrees.selectExpr("member", "circle", f"explode(sequence(1L, count + {count + 1})) AS rank")
+        leaders = lookup_join(wanted, ranking, ["circle", "rank"]).where("member != other")
+        candidates = _total(candidates.union(leaders.selectExpr("member", "other", "0")), "member", "other")
+        candidates = graph.add_crowds(candidates, graph.reach).selectExpr("member", "other", "shared + in_crowds AS shared")
+    strangers = candidates.join(neighbours, ["member", "other"], "left_anti")
+    closest_first = Window.partitionBy("member").orderBy(F.desc("shared"), "other")
+    return strangers.withColumn("rank", F.row_number().over(closest_first)).where(F.col("rank") <= count)
+
+
+def _total(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("shared").alias("shared"))
+
+
+def _weigh_with_crowds(graph: Affiliations, votes: DataFrame, labels: DataFrame) -> DataFrame:
+    """The full weight of every label that can win for a member.
+
+    A label that reaches a member only through crowds weighs the same for the whole circle, so the
+    circle's two heaviest labels, one of which may be the member's own, stand for all of them.
+    """
+    tally = _total(lookup_join(graph.reach, labels, "other"), "circle", "label")
+    heaviest_first = Window.partitionBy("circle").orderBy(F.desc("shared"), "label")
+    leaders = tally.withColumn("rank", F.row_number().over(heaviest_first)).where("rank <= 2")
+    nominated = lookup_join(graph.circles, leaders, "circle").selectExpr("member", "label", "0")
+    weighed = graph.add_crowds(_total(votes.union(nominated), "member", "label"), tally, "label")
+    return weighed.selectExpr("member", "label", "shared + in_crowds AS shared")
+
+
+def _circles(crowded: DataFrame) -> DataFrame:
+    """Name each member's set of crowds by a 128-bit fingerprint, which needs no list of them."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "group")).alias(f"half_{seed}") for seed in (0, 1)]
+    return crowded.groupBy("member").agg(F.struct(*halves).alias("circle"), F.count("*").alias("crowds"))
+
+
+def _reach(crowded: DataFrame, circles: DataFrame) -> DataFrame:
+    crowds = lookup_join(crowded, circles, "member").select("circle", "group", "blocks").distinct()
+    blocks = crowds.selectExpr("circle", "`group`", "explode(sequence(0, blocks - 1)) AS block")
+    members = spread(crowded.selectExpr("`group`", "block", "member AS other"), ["group", "block"])
+    return members.join(blocks, ["group", "block"]).groupBy("circle", "other").agg(F.count("*").alias("shared"))
