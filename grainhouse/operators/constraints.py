@@ -18,12 +18,12 @@ class ConstraintViolation(ValueError):
 
 def any_null(columns: Sequence[str]) -> Column:
     """Whether any of `columns` is null."""
-    return F.expr(" OR ".join(f"`{column}` IS NULL" for column in columns))
+    return F.expr(f"NOT ({_all_present(columns)})")
 
 
 def complete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows without a null in `columns`. Unlike `dropna`, the test is pushed down to the scan."""
-    return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+    return rows.where(_all_present(columns))
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -53,30 +53,30 @@ def enforce(
     key: Sequence[str],
     domains: Mapping[str, Sequence[str | int]] | None = None,
     nullable_key: bool = False,
-    rules: Mapping[str, Column] | None = None,
+    rules: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """`rows` unchanged, except that the job fails before it passes on an offending row.
+    """`rows` sorted by key within each task, except that the job fails before it passes on an offending row.
 
     The check is part of the plan, so the input is computed once rather than once to check and once
     to write, and rows already partitioned by part of the key need no shuffle. `rules` maps further
-    complaints to the condition that every row must meet. Run the job under `refusing_violations`.
+    complaints to the SQL condition that every row must meet. Run the job under `refusing_violations`.
     """
-    problem = F.when(F.lit(False) if nullable_key else any_null(key), "null key")
-    problem = problem.when(F.expr("_copies > 1"), "repeated key")
-    for column, allowed in (domains or {}).items():
-        problem = problem.when(~F.col(column).isin(*allowed), F.format_string(f"unknown {column} '%s'", column))
-    for complaint, condition in (rules or {}).items():
-        problem = problem.when(~condition, complaint)
-    key_text = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})
-    failure = F.raise_error(F.concat(F.lit(_MARKER), problem, F.lit(" at "), key_text))
-    others = [F.expr(f"first(`{column}`) AS `{column}`") for column in rows.columns if column not in key]
-    # One condition that depends on the count: the optimizer cannot move any part of it upstream,
-    # where it would see rows that a later filter or join removes.
+    conditions = {
+        **({} if nullable_key else {"null key": _all_present(key)}),
+        "repeated key": "_copy = 1",
+        **{f"unknown {column}": f"`{column}` IN ({', '.join(map(repr, labels))})" for column, labels in (domains or {}).items()},
+        **(rules or {}),
+    }
+    problem = "CASE " + " ".join(f"WHEN NOT ({met}) THEN '{complaint}'" for complaint, met in conditions.items()) + " END"
+    key_list = ", ".join(f"`{column}`" for column in key)
+    message = f"concat('{_MARKER}', {problem}, ' at ', to_json(struct({key_list}), map('ignoreNullFields', 'false')))"
+    # The limit lets map tasks drop all but two copies of a key before the shuffle. The check is one
+    # condition on `_copy`, so the optimizer cannot move a part of it upstream, where it would see
+    # rows that a later filter or join removes.
     return (
-        rows.groupBy(*key)
-        .agg(F.expr("count(*) AS _copies"), *others)
-        .where(F.when(problem.isNotNull(), failure).isNull())
-        .select(*rows.columns)
+        rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key_list} ORDER BY `{key[-1]}`) AS _copy")
+        .where(f"_copy <= 2 AND if({problem} IS NULL, true, raise_error({message}) IS NULL)")
+        .drop("_copy")
     )
 
 
@@ -90,3 +90,7 @@ def refusing_violations(table_name: str) -> Iterator[None]:
         if found is None:
             raise
         raise ConstraintViolation(f"{table_name}: {found.group(1)}") from None
+
+
+def _all_present(columns: Sequence[str]) -> str:
+    return " AND ".join(f"`{column}` IS NOT NULL" for column in columns)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainhouse.functions.arrays import concat_present, span
-from grainhouse.operators.joins import spread
+from grainhouse.operators.joins import pair_up, spread
 
 
 @dataclass(frozen=True)
@@ -44,8 +44,8 @@ def nest(
 def cumulate_step(previous: DataFrame, changes: DataFrame, shape: Cumulative, period: int) -> DataFrame:
     """The snapshot of `period`, from the snapshot before it and that period's changes. Nobody is dropped."""
     before = previous.select(*shape.keys, F.struct(*shape.appended, *shape.carried).alias("_before"))
-    now = changes.where(F.col(shape.period) == period)
-    return before.join(now, list(shape.keys), "full_outer").select(
+    now = changes.where(F.col(shape.period) == period).select(*shape.keys, *shape.appended, *shape.carried, shape.period)
+    return pair_up(before, now, shape.keys).select(
         *shape.keys,
         *(concat_present(f"_before.{column}", column).alias(column) for column in shape.appended),
         *(F.coalesce(column, f"_before.{column}").alias(column) for column in shape.carried),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from grainhouse.functions.arrays import concat_present, span
 from grainhouse.functions.dates import day_literal
 from grainhouse.operators.constraints import complete
-from grainhouse.operators.joins import spread
+from grainhouse.operators.joins import pair_up, spread
 
 
 def active_days(events: DataFrame, keys: Sequence[str], time: str = "event_time") -> DataFrame:
@@ -35,11 +35,8 @@ def datelist_snapshot(activity: DataFrame, keys: Sequence[str], dates: str, day:
 def datelist_step(previous: DataFrame, activity: DataFrame, keys: Sequence[str], dates: str, day: date) -> DataFrame:
     """The snapshot of `day`, from the one before: active entities gain the day, idle ones keep their list."""
     today = activity.where(F.col("date") == day).select(*keys, F.array("date").alias("_today"))
-    return (
-        previous.select(*keys, dates)
-        .join(today, list(keys), "full_outer")
-        .select(*keys, concat_present("_today", dates).alias(dates), F.lit(day).alias("date"))
-    )
+    paired = pair_up(previous.select(*keys, dates), today, keys)
+    return paired.select(*keys, concat_present("_today", dates).alias(dates), F.lit(day).alias("date"))
 
 
 def datelist_backfill(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainhouse.operators.constraints import any_null, complete
@@ -10,27 +10,15 @@ from grainhouse.operators.dedup import dedupe
 from grainhouse.operators.joins import lookup_join
 
 
-def build_fact(details: DataFrame, headers: DataFrame, detail_key: Sequence[str], on: Sequence[str]) -> DataFrame:
-    """One row per `detail_key`, with the columns of its one header and a flag `has_header`.
+def build_fact(
+    details: DataFrame, headers: DataFrame, detail_key: Sequence[str], on: Sequence[str], grain: Sequence[str]
+) -> DataFrame:
+    """One row per `detail_key` that has a header, with the header's columns and the `reason` to reject it.
 
-    Both sides are deduplicated before they meet, so repeats never multiply.
+    Both sides are deduplicated before they meet, so repeats never multiply, and only rows of
+    different headers can still share a value of `grain`. The reason is null for a good row,
+    'null_key', or 'duplicate_key' for *all* rows that share one, as nothing says which is right.
     """
-    unique_headers = dedupe(complete(headers, on), on).withColumn("has_header", F.lit(True))
-    enriched = lookup_join(dedupe(details, detail_key), unique_headers, list(on), "left")
-    return enriched.withColumn("has_header", F.isnotnull("has_header"))
-
-
-def screen_grain(facts: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """Add the `reason` why a row of `build_fact` cannot be stored at `grain`; null for a good row.
-
-    It is 'no_header', 'null_key', or 'duplicate_key' for *all* rows that share a value of the
-    grain, as nothing says which of them is right. `facts` is read twice and should be cached.
-    """
-    counts = complete(facts.where("has_header"), grain).groupBy(*grain).agg(F.count("*").alias("_copies"))
-    reason = (
-        F.when(~F.col("has_header"), "no_header")
-        .when(any_null(grain), "null_key")
-        .when(F.isnotnull("_copies"), "duplicate_key")
-    )
-    screened = lookup_join(facts, counts.where("_copies > 1"), list(grain), "left")
-    return screened.select(*facts.columns, reason.alias("reason"))
+    facts = lookup_join(dedupe(complete(details, on), detail_key), dedupe(complete(headers, on), on), list(on))
+    copies = F.count("*").over(Window.partitionBy(*grain))
+    return facts.withColumn("reason", F.when(any_null(grain), "null_key").when(copies > 1, "duplicate_key"))

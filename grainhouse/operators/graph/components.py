@@ -28,7 +28,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     *earlier, labels = [identity, *contractions]
     for contraction in reversed(earlier):
         onward = labels.selectExpr("node AS label", "label AS final")
-        labels = lookup_join(contraction, onward, "label", "left").selectExpr("node", "coalesce(final, label) AS label")
+        labels = contraction.join(onward, "label", "left").selectExpr("node", "coalesce(final, label) AS label")
     return labels.selectExpr("node AS member", "label AS component")
 
 

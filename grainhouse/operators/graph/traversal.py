@@ -4,15 +4,21 @@ One such step costs one pass over the memberships, however large a group is; the
 members are never listed.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.operators.graph.links import Links
 from grainhouse.operators.joins import lookup_join
-from grainhouse.sources.scratch import materialize, scratch_folder
+from grainhouse.operators.ordering import rank_within
+from grainhouse.sources.scratch import materialize
 
 _ITERATIONS_PER_CUT = 4
 
+# A leader's rank and the hops to it travel as one number, the rank in the higher digits.
+_HOPS_PER_RANK = 2**24
+
 
 def pagerank(memberships: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Each linked `member` with its weighted PageRank `score`, starting from equal scores.
@@ -20,24 +26,18 @@ def pagerank(memberships: DataFrame, iterations: int, damping: float = 0.85) ->
     Two members are linked with the number of groups they share as weight. So a member receives,
     from each of its groups, what all members put into the group less what it put in itself.
     """
+    # A pool collects the shares of a group. Each member also has a private pool, which returns its
+    # own shares with a minus sign; that way every iteration reads the scores only once.
     memberships = materialize(memberships)
     sizes = memberships.groupBy("group").count().where("count > 1")
-    linked = lookup_join(memberships, sizes, "group")
+    linked = memberships.join(materialize(sizes.selectExpr("*", "monotonically_increasing_id() AS pool")), "group")
     totals = linked.groupBy("member").agg(F.expr("sum(count - 1) AS weight"), F.count("*").alias("groups"))
-    # A pool collects the shares of a group. Each member also has a private pool, which returns its
-    # own shares with a minus sign; that way every iteration reads the scores only once.
-    shared = lookup_join(linked, totals, "member").selectExpr(
-        "member", "struct(`group`, if(false, member, NULL) AS owner) AS pool", "1 / weight AS share"
-    )
-    private = totals.select(
-        "member",
-        F.struct(F.lit(None).cast(memberships.schema["group"].dataType).alias("group"), F.col("member").alias("owner")),
-        F.expr("-groups / weight"),
-    )
-    flows = materialize(shared.union(private))
-    members = flows.where("pool.owner IS NOT NULL").select("member")
+    members = materialize(totals.selectExpr("*", "-1 - monotonically_increasing_id() AS private_pool"))
+    shared = linked.join(members, "member").selectExpr("member", "pool", "1 / weight AS share")
+    flows = materialize(shared.union(members.selectExpr("member", "private_pool", "-groups / weight")))
+
     uniform = 1 / max(members.count(), 1)
-    scores = members.withColumn("score", F.lit(uniform))
+    scores = members.select("member", F.lit(uniform).alias("score"))
     collected = F.expr("sum(score * share) AS amount")
     received = ((1 - damping) * uniform + damping * F.sum("amount")).alias("score")
     with Links(flows, "member") as into_pools, Links(flows.select("pool", "member"), "pool") as out_of_pools:
@@ -49,24 +49,20 @@ def pagerank(memberships: DataFrame, iterations: int, damping: float = 0.85) ->
     return scores
 
 
-def shortest_hops(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each reachable `member` with the fewest `hops` to a `source`, the smallest one if several tie.
+def hops_to_leader(memberships: DataFrame, members: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Each `member` with its `leader`, the first by `order` of all `members` it can reach, and the fewest `hops`.
 
-    `sources` has the column `member`. The search has no depth limit. Links go both ways, so a new
-    layer is checked against the last two only, not against all members seen so far.
+    Everybody starts as their own leader and passes on every improvement they hear of, until none
+    is left. So one search, without a depth limit, finds the components and the distances together.
     """
-    spark = memberships.sparkSession
-    folder = scratch_folder(spark, "hops")
-    frontier = materialize(sources.selectExpr("member", "0 AS hops", "member AS source"), folder / "0")
-    behind = frontier
-    nearest = F.min("source").alias("source")
-    hops = 0
+    ranks = rank_within(members, [], order).select("member", "rank")
+    state = materialize(ranks.selectExpr("member", f"rank * {_HOPS_PER_RANK} AS route", "true AS improved"))
+    best = F.min("route").alias("route")
     with Links(memberships, "member") as to_groups, Links(memberships, "group") as to_members:
-        while not frontier.isEmpty():
-            hops += 1
-            groups = to_groups.send(frontier).groupBy("group").agg(nearest)
-            reached = to_members.send(groups).groupBy("member").agg(nearest)
-            layer = reached.join(frontier.union(behind), "member", "left_anti")
-            layer = layer.select("member", F.lit(hops).alias("hops"), "source")
-            behind, frontier = frontier, materialize(layer, folder / str(hops))
-    return spark.read.schema(frontier.schema).option("recursiveFileLookup", True).parquet(str(folder))
+        while not state.where("improved").isEmpty():
+            groups = to_groups.send(state.where("improved")).groupBy("group").agg(best)
+            offers = to_members.send(groups).selectExpr("member", "route + 1 AS route", "NULL AS known")
+            routes = offers.union(state.select("member", "route", "route")).groupBy("member")
+            state = materialize(routes.agg(best, F.expr("min(route) < min(known) AS improved")))
+    routes = state.selectExpr("member", f"route DIV {_HOPS_PER_RANK} AS rank", f"int(route % {_HOPS_PER_RANK}) AS hops")
+    return lookup_join(routes, ranks.toDF("leader", "rank"), "rank").select("member", "leader", "hops")

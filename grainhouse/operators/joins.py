@@ -19,19 +19,27 @@ def lookup_join(
     return rows.join(lookup.hint("rebalance"), on, how)
 
 
-def matching(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `rows` whose key occurs in `other`; null equals null."""
-    return _filter_by_key(rows, other, key, "left_semi")
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A full outer join of two sides with one row per key and otherwise different columns; null equals null.
 
+    Unlike the result of Spark's outer join, this one stays partitioned and sorted by `keys`, so the
+    key check of a following write does not shuffle the whole table a second time.
+    """
+    both = left.unionByName(right, allowMissingColumns=True)
+    others = [F.first(column, ignorenulls=True).alias(column) for column in both.columns if column not in keys]
+    return both.repartition(*keys).groupBy(*keys).agg(*others)
 
-def unmatched(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `rows` whose key does not occur in `other`; null equals null."""
-    return _filter_by_key(rows, other, key, "left_anti")
 
+def conflicting(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` whose key belongs to a different row in `other`; null equals null."""
+    attributes = [column for column in rows.columns if column not in key]
+    condition = F.expr(f"{_all_equal(key)} AND NOT ({_all_equal(attributes)})")
+    return rows.join(_as_other(other, rows.columns), condition, "left_semi")
 
-def _filter_by_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    other_keys = other.selectExpr(*(f"`{column}` AS `_other_{column}`" for column in key))
-    return rows.join(other_keys, F.expr(" AND ".join(f"`{column}` <=> `_other_{column}`" for column in key)), how)
+
+def unmatched(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` whose key does not occur in `other`; null equals null."""
+    return rows.join(_as_other(other, key), F.expr(_all_equal(key)), "left_anti")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -45,3 +53,11 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Adaptive execution sizes tasks by their input and would hand such a step to too few of them.
     """
     return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def _as_other(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*(f"`{column}` AS `_other_{column}`" for column in columns))
+
+
+def _all_equal(columns: Sequence[str]) -> str:
+    return " AND ".join(f"`{column}` <=> `_other_{column}`" for column in columns) or "true"

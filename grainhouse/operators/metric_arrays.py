@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from grainhouse.functions.arrays import pad, put
 from grainhouse.functions.dates import day_literal
 from grainhouse.operators.constraints import complete
+from grainhouse.operators.joins import pair_up
 
 
 def daily_metric(events: DataFrame, keys: Sequence[str], measure: Column, time: str = "event_time") -> DataFrame:
@@ -44,27 +45,24 @@ def metric_array_backfill(daily: DataFrame, keys: Sequence[str], metric: str, th
 
 
 def metric_array_step(stored: DataFrame, daily: DataFrame, keys: Sequence[str], metric: str, day: date) -> DataFrame:
-    """The arrays of `metric` for the month of `day`, with that day's values written in.
+    """All arrays of the month of `day` after that day's values of `metric` have been upserted.
 
     A value goes to its day's position, so loading a day again or out of order shifts nothing. Idle
-    entities get 0, and new ones are filled with 0 to the length of the month's other arrays.
+    entities get 0, and new ones are filled with 0 to the length of the metric's other arrays.
+    The arrays of other metrics pass through unchanged.
     """
-    month_start = day.replace(day=1)
+    month_start, of_metric = day.replace(day=1), F.col("metric_name") == metric
     element_type = stored.schema["metric_array"].dataType.elementType
     zero = F.lit(0).cast(element_type)
-    month = stored.where((F.col("month_start") == month_start) & (F.col("metric_name") == metric))
-    length = F.greatest(month.agg(F.max(F.size("metric_array"))).scalar(), F.lit(day.day))
-    today = daily.where(F.col("date") == day).select(*keys, F.col("value").cast(element_type))
+    month = stored.where(F.col("month_start") == month_start).select(*keys, "metric_name", "metric_array")
+    today = daily.where(F.col("date") == day).select(*keys, F.lit(metric).alias("metric_name"), "value")
+    length = F.greatest(month.where(of_metric).agg(F.max(F.size("metric_array"))).scalar(), F.lit(day.day))
+    updated = put("_padded", day.day, F.coalesce(F.col("value").cast(element_type), zero))
     return (
-        month.select(*keys, "metric_array")
-        .join(today, list(keys), "full_outer")
-        .withColumn("metric_array", pad("metric_array", length, zero))
-        .select(
-            *keys,
-            F.lit(month_start).alias("month_start"),
-            F.lit(metric).alias("metric_name"),
-            put("metric_array", day.day, F.coalesce("value", zero)).alias("metric_array"),
-        )
+        pair_up(month, today, [*keys, "metric_name"])
+        .withColumn("_padded", pad("metric_array", length, zero))
+        .withColumn("metric_array", F.when(of_metric, updated).otherwise(F.col("metric_array")))
+        .select(*keys, F.lit(month_start).alias("month_start"), "metric_name", "metric_array")
     )
 
 
@@ -77,7 +75,7 @@ def add_arrays(stored: DataFrame, changes: DataFrame, keys: Sequence[str], throu
     zero = F.lit(0).cast(stored.schema["metric_array"].dataType.elementType)
     old, change = (pad(column, days_loaded(through), zero) for column in ("metric_array", "_change"))
     return (
-        stored.join(changes.withColumnRenamed("metric_array", "_change"), key, "full_outer")
+        pair_up(stored, changes.withColumnRenamed("metric_array", "_change"), key)
         .select(*key, F.zip_with(old, change, lambda left, right: left + right).alias("metric_array"))
         .where(F.exists("metric_array", lambda value: value != 0))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainhouse.functions.arrays import span
-from grainhouse.operators.joins import lookup_join
+from grainhouse.operators.joins import lookup_join, pair_up
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ def scd2_step(history: DataFrame, snapshot: DataFrame, shape: History, period: i
         unchanged &= last[column].eqNullSafe(new[column])
     grown = F.array(new.withField(shape.start, last[shape.start]))
     runs = F.when(unchanged, grown).otherwise(F.array_compact(F.array(last, new)))
-    merged = last_runs.join(new_runs, list(shape.keys), "full_outer").select(*shape.keys, F.inline(runs))
+    merged = pair_up(last_runs, new_runs, shape.keys).select(*shape.keys, F.inline(runs))
     return closed.unionByName(merged)
 
 

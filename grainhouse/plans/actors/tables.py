@@ -38,6 +38,7 @@ ACTORS_HISTORY = TableSpec(
     key=("actorid", "start_year"),
     partition_by="end_year",
     domains={"quality_class": QUALITY_CLASSES},
+    regroup=True,
 )
 
 HISTORY_CHANGES = TableSpec(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grainhouse.functions.text import has_marker, parse_minutes
 from grainhouse.operators.constraints import complete
 from grainhouse.operators.dedup import dedupe
-from grainhouse.operators.facts import build_fact, screen_grain
+from grainhouse.operators.facts import build_fact
 from grainhouse.operators.joins import lookup_join
 from grainhouse.plans.games.tables import FCT_GAME_DETAILS, FCT_GAME_DETAILS_REJECTS, LINE_KEY
 from grainhouse.sources.raw import BOX_SCORE_STATS, Sources
@@ -35,13 +35,13 @@ def game_lines(sources: Sources, of_line: Sequence[str], of_game: Sequence[str])
 
 
 def load_game_facts(sources: Sources, warehouse: Warehouse) -> Table:
-    """Rebuild the fact table, and quarantine the lines that cannot be stored in it."""
+    """Rebuild the fact table. Lines of unknown games drop out; those that break its key are quarantined."""
     facts, rejects = warehouse.table(FCT_GAME_DETAILS), warehouse.table(FCT_GAME_DETAILS_REJECTS)
-    lines = build_fact(sources.read("game_details"), sources.read("games"), LINE_KEY, on=["game_id"])
+    grain = ["player_id", "game_date_est", "team_id"]
+    lines = build_fact(sources.read("game_details"), sources.read("games"), LINE_KEY, ["game_id"], grain)
     with cached(lines):
-        screened = screen_grain(lines, ["game_date_est", "team_id", "player_id"])
-        rejects.overwrite(screened.where("reason IS NOT NULL"))
-        facts.overwrite(_dimensions_and_measures(screened.where("reason IS NULL")))
+        rejects.overwrite(lines.where("reason IS NOT NULL"))
+        facts.overwrite(_dimensions_and_measures(lines.where("reason IS NULL")))
     return facts
 
 

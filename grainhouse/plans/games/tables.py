@@ -29,6 +29,6 @@ FCT_GAME_DETAILS_REJECTS = TableSpec(
     "fct_game_details_rejects",
     {**SCHEMAS["game_details"], "game_date_est": "date", "reason": "string"},
     key=LINE_KEY,
-    domains={"reason": ("no_header", "null_key", "duplicate_key")},
+    domains={"reason": ("null_key", "duplicate_key")},
     nullable_key=True,
 )

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.operators.constraints import complete
-from grainhouse.operators.dedup import dedupe
 from grainhouse.operators.graph.affiliations import Affiliations, closest_strangers, label_communities
 from grainhouse.operators.graph.components import connected_components
 from grainhouse.operators.graph.pairs import pair_edges
 from grainhouse.operators.graph.properties import read_properties
-from grainhouse.operators.graph.traversal import pagerank, shortest_hops
+from grainhouse.operators.graph.traversal import hops_to_leader, pagerank
 from grainhouse.operators.graph.triangles import triangle_counts
 from grainhouse.operators.joins import lookup_join
 from grainhouse.plans.games.loads import unique_lines
@@ -98,9 +97,8 @@ def player_pagerank(spark: SparkSession, sf_dir: str, iterations: int = 20) -> D
 def teammate_hops(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each player's distance, in teammates, from the player with most teammates whom they can reach."""
     rosters = materialize(_rosters(spark, sf_dir))
-    players = connected_components(rosters).join(Affiliations(rosters).degrees(), "member")
-    best_connected = dedupe(players, ["component"], order_by=[F.desc("degree"), F.asc("member")])
-    return shortest_hops(rosters, best_connected).selectExpr("member AS player_id", "hops", "source AS source_id")
+    hops = hops_to_leader(rosters, Affiliations(rosters).degrees(), [F.desc("degree"), F.asc("member")])
+    return hops.selectExpr("member AS player_id", "hops", "leader AS source_id")
 
 
 def actor_costar_edges(spark: SparkSession, sf_dir: str) -> DataFrame:

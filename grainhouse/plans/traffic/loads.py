@@ -103,10 +103,10 @@ class MetricLoad:
         return table
 
     def load_day(self, traffic: Traffic, warehouse: Warehouse, day: date) -> Table:
-        """Write the values of `day` into the stored arrays of its month, from that day's traffic alone."""
-        table = warehouse.table(self.spec)
-        month = table.snapshot(day.replace(day=1))
-        table.upsert(metric_array_step(month, self.summary(traffic), self.keys, self.metric, day))
+        """Upsert the values of `day` from that day's traffic alone; other months and metrics stay as they are."""
+        table, month = warehouse.table(self.spec), day.replace(day=1)
+        upserted = metric_array_step(table.snapshot(month), self.summary(traffic), self.keys, self.metric, day)
+        table.overwrite_partitions(upserted, [month])
         return table
 
 

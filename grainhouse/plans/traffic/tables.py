@@ -1,7 +1,5 @@
 """The tables that are built from web events."""
 
-from dataclasses import replace
-
 from grainhouse.functions.text import ID_TYPE
 from grainhouse.sources.raw import SCHEMAS
 from grainhouse.sources.specs import TableSpec
@@ -27,7 +25,11 @@ ARRAY_METRICS = _metric_table("array_metrics", {"user_id": ID_TYPE})
 HOST_ACTIVITY_REDUCED = _metric_table("host_activity_reduced", {"host": "string"})
 
 HOST_DAILY_HITS = TableSpec(
-    "host_daily_hits", {"host": "string", "date": "date", "hits": "bigint"}, key=("host", "date"), partition_by="date"
+    "host_daily_hits",
+    {"host": "string", "date": "date", "hits": "bigint"},
+    key=("host", "date"),
+    partition_by="date",
+    regroup=True,
 )
 
 HOST_VISITOR_SKETCHES = TableSpec(
@@ -35,6 +37,7 @@ HOST_VISITOR_SKETCHES = TableSpec(
     {"host": "string", "date": "date", "sketch": "binary"},
     key=("host", "date"),
     partition_by="date",
+    regroup=True,
 )
 
 USER_ACTIVE_DAYS = TableSpec(
@@ -42,14 +45,11 @@ USER_ACTIVE_DAYS = TableSpec(
     {"user_id": "string", "date_active": "date", "batch_no": "int"},
     key=("user_id", "date_active"),
     partition_by="date_active",
+    regroup=True,
 )
 
-USER_ACTIVE_DAYS_REJECTS = replace(
-    USER_ACTIVE_DAYS,
-    name="user_active_days_rejects",
-    columns={**USER_ACTIVE_DAYS.columns, "reason": "string"},
-    key=(*USER_ACTIVE_DAYS.key, "batch_no"),
-    partition_by="batch_no",
+USER_ACTIVE_DAYS_REJECTS = TableSpec(
+    "user_active_days_rejects", {**USER_ACTIVE_DAYS.columns, "reason": "string"}, key=tuple(USER_ACTIVE_DAYS.columns)
 )
 
 EXPORTED_EVENTS = TableSpec(
@@ -65,6 +65,7 @@ EXPORTED_EVENTS = TableSpec(
     },
     key=("line_id", "export_name", "date"),
     partition_by="date",
+    regroup=True,
 )
 
 EXPORTED_EVENTS_REJECTS = TableSpec(

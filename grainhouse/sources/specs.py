@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Partition = date | int | str | None
 
@@ -17,6 +17,11 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {dtype}" for name, dtype in columns.items())
 
 
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty DataFrame with these columns, which the optimizer knows to be empty."""
+    return spark.range(1).selectExpr(*(f"CAST(NULL AS {dtype}) AS `{name}`" for name, dtype in columns.items())).limit(0)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """What a table holds and what every write to it must respect.
@@ -28,6 +33,8 @@ class TableSpec:
         partition_by: The column that names the table's sub-folders: a date, an int, or a label with a domain.
         domains: The labels allowed in each enumerated column; null is always allowed.
         nullable_key: Whether key columns may be null, in which case null equals null.
+        regroup: Whether rows are shuffled by partition before they are written. This pays for a table
+            with many thin partitions, of each of which every task would otherwise write a sliver.
     """
 
     name: str
@@ -36,6 +43,7 @@ class TableSpec:
     partition_by: str | None = None
     domains: Mapping[str, Sequence[str | int]] = field(default_factory=dict)
     nullable_key: bool = False
+    regroup: bool = False
 
     def __post_init__(self) -> None:
         unknown = {*self.key, *self.domains, self.partition_by} - {*self.columns, None}
@@ -45,6 +53,11 @@ class TableSpec:
         if column and column not in self.domains and self.columns[column] not in _PARTITION_PARSERS:
             raise ValueError(f"{self.name} must be partitioned by a date, an int or a label with a domain")
 
+    @property
+    def attributes(self) -> list[str]:
+        """The columns outside the key."""
+        return [column for column in self.columns if column not in self.key]
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of `rows`, matched by name and cast to the declared types."""
         return rows.selectExpr(*(f"CAST(`{name}` AS {dtype}) AS `{name}`" for name, dtype in self.columns.items()))
@@ -53,8 +66,13 @@ class TableSpec:
         """The name that Spark gives a partition's folder."""
         return f"{self.partition_by}={_NULL_PARTITION if partition is None else partition}"
 
+    def lies_in(self, folder_names: Sequence[str]) -> str:
+        """The SQL condition that a row belongs in one of these partition folders."""
+        values = ", ".join(f"'{name.partition('=')[2]}'" for name in folder_names)
+        return f"coalesce(string(`{self.partition_by}`), '{_NULL_PARTITION}') IN ({values})" if values else "false"
+
     def partition_of(self, folder_name: str) -> Partition:
         """The partition that a folder holds."""
-        text = folder_name.removeprefix(f"{self.partition_by}=")
+        text = folder_name.partition("=")[2]
         parse = _PARTITION_PARSERS.get(self.columns[self.partition_by], str)
         return None if text == _NULL_PARTITION else parse(text)

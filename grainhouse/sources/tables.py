@@ -12,17 +12,18 @@ the overwrite from the staged copy. Each table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.operators.constraints import enforce, refusing_violations
-from grainhouse.operators.joins import matching, unmatched
+from grainhouse.operators.joins import conflicting, unmatched
 from grainhouse.sources.files import Journal, Location
 from grainhouse.sources.scratch import cached, scratch_folder
-from grainhouse.sources.specs import Partition, TableSpec, ddl
+from grainhouse.sources.specs import Partition, TableSpec, ddl, no_rows
 
 
 class UnfinishedWrite(RuntimeError):
@@ -60,8 +61,20 @@ class Warehouse:
         return Journal(self.root / "_runs" / name)
 
 
+@dataclass(frozen=True)
+class _Target:
+    """What a write replaces: the whole table, the named partition `folders`, or else those that get rows."""
+
+    whole_table: bool = False
+    folders: Sequence[str] | None = None
+    load_id: str | None = None
+
+
 class Table:
-    """One table of a warehouse. A table that was never written reads as empty."""
+    """One table of a warehouse. A table that was never written reads as empty.
+
+    A write that is given a `load_id` is applied exactly once, however often it is asked for.
+    """
 
     def __init__(self, root: Location, spec: TableSpec):
         self.spark = root.spark
@@ -72,14 +85,9 @@ class Table:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The stored rows. With `partitions`, no other folder is even listed."""
-        if self._interrupted_writes():
-            raise UnfinishedWrite(f"{self.spec.name} is half written; open it for loading to complete the write")
-        if partitions is None:
-            folders = [self.folder] if self.folder.exists() else []
-        else:
-            folders = [self.folder / name for name in self._stored_folders(partitions)]
+        folders = self._stored(None if partitions is None else self._folder_names(partitions))
         if not folders:
-            return self._empty()
+            return no_rows(self.spark, self.spec.columns)
         reader = self.spark.read.schema(ddl(self.spec.columns)).option("basePath", str(self.folder))
         return reader.parquet(*map(str, folders)).select(*self.spec.columns)
 
@@ -93,7 +101,7 @@ class Table:
         Raises MissingSnapshot if only older snapshots exist, since building on nothing would
         silently drop all history.
         """
-        if not self.has(period) and any(stored < period and self.has(stored) for stored in self.partitions()):
+        if not self.has(period) and any(stored < period and self.has(stored) for stored in self.periods()):
             raise MissingSnapshot(f"{self.spec.name} has no snapshot for {period}; load it first")
         return self.snapshot(period)
 
@@ -104,10 +112,10 @@ class Table:
             rows = rows.where(F.col(column) == F.lit(value).cast(self.spec.columns[column]))
         return rows
 
-    def partitions(self) -> list[Partition]:
-        """The partitions that have a folder."""
-        prefix = f"{self.spec.partition_by}="
-        return [self.spec.partition_of(name) for name in self.folder.names() if name.startswith(prefix)]
+    def periods(self) -> list[Partition]:
+        """The non-null partitions that have a folder, in order."""
+        names = [name for name in self.folder.names() if name.startswith(f"{self.spec.partition_by}=")]
+        return sorted(set(map(self.spec.partition_of, names)) - {None})
 
     def has(self, partition: Partition) -> bool:
         """Whether a partition has been loaded, if only with no rows."""
@@ -115,8 +123,11 @@ class Table:
 
     def latest(self) -> Partition:
         """The newest loaded period, found from folder names alone; None if there is none."""
-        periods = sorted((period for period in self.partitions() if period is not None), reverse=True)
-        return next(filter(self.has, periods), None)
+        return next(filter(self.has, reversed(self.periods())), None)
+
+    def touched_by(self, batch: DataFrame) -> list[Partition] | None:
+        """The partitions that can hold the keys of `batch`; None if the key does not tell."""
+        return self._partitions_in(batch) if self.spec.partition_by in self.spec.key else None
 
     def has_applied(self, load_id: str | None) -> bool:
         """Whether the write with this id is in the table."""
@@ -124,47 +135,30 @@ class Table:
         return load_id is not None and load_id in self._loads
 
     def overwrite(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Replace the whole table by `rows`, which may be derived from it.
-
-        A write with a `load_id` is applied exactly once, however often it is asked for.
-        """
-        if not self.has_applied(load_id):
-            self._replace(rows, {"whole_table": True}, self.folder.exists(), load_id)
+        """Replace the whole table by `rows`, which may be derived from it."""
+        self._replace(self._checked(rows), _Target(whole_table=True, load_id=load_id))
 
     def overwrite_partitions(
-        self, rows: DataFrame, partitions: Iterable[Partition] | None = None, load_id: str | None = None
+        self, rows: DataFrame, partitions: Collection[Partition] | None = None, load_id: str | None = None
     ) -> None:
         """Replace some partitions by `rows` and leave the files of all others untouched.
 
         By default these are the partitions that occur in `rows`. If `partitions` names them, those
         without rows are emptied, and a row outside them refuses the write.
         """
-        if self.has_applied(load_id):
-            return
-        if partitions is None:
-            self._replace(rows, {}, self.folder.exists(), load_id)
-            return
-        partitions = list(partitions)
-        stored = self._stored_folders(partitions)
-        scope = {"only": self.spec.folder_name(partitions[0])} if len(partitions) == 1 else {"replaced": stored}
-        self._replace(rows, scope, bool(stored), load_id, partitions)
+        folders = None if partitions is None else self._folder_names(partitions)
+        self._replace(self._checked(rows, folders), _Target(folders=folders, load_id=load_id))
 
     def merge(
         self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load_id: str | None = None
     ) -> None:
-        """Rewrite the partitions that `batch` touches as `combine(stored rows, batch)`."""
-        if self.has_applied(load_id):
-            return
-        with cached(batch):
-            touched = self.touched_by(batch)
-            if touched is None:
-                self.overwrite(combine(self.read(), batch), load_id)
-            elif touched:
-                self.overwrite_partitions(combine(self.read(touched), batch), touched, load_id)
+        """Rewrite the partitions that `batch` touches as `combine(their stored rows, batch)`."""
+        self._rewrite(batch, lambda stored: self._checked(combine(stored, batch)), load_id)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert the new keys of `rows`, replace the stored rows of the others, and keep the rest."""
-        self.merge(self.spec.conform(rows), lambda stored, batch: unmatched(stored, batch, self.spec.key).union(batch))
+        """Insert the new keys of `rows`, replace the stored rows of its other keys, and keep the rest."""
+        batch = self._checked(rows)
+        self._rewrite(batch, lambda stored: unmatched(stored, batch, self.spec.key).union(batch))
 
     def append(self, rows: DataFrame, quarantine: Table | None = None) -> None:
         """Add the rows whose key is new, as new files; stored rows are never rewritten.
@@ -173,99 +167,94 @@ class Table:
         So appending a batch again changes neither table.
         """
         self.recover()
-        batch = self.spec.conform(rows)
-        with cached(batch):
-            stored = self.read(self.touched_by(batch)) if self.folder.exists() else self._empty()
-            if quarantine is not None and self.folder.exists():
-                clashes = unmatched(matching(batch, stored, self.spec.key), stored, list(self.spec.columns))
-                quarantine.append(clashes.distinct().withColumn("reason", F.lit("duplicate_key")))
-            with refusing_violations(self.spec.name):
-                fresh = self._checked(unmatched(batch, stored, self.spec.key))
-                self._writer(fresh).mode("append").parquet(str(self.folder))
-
-    def touched_by(self, batch: DataFrame) -> list[Partition] | None:
-        """The partitions that can hold the keys of `batch`; None if the key does not tell."""
-        if self.spec.partition_by not in self.spec.key:
-            return None
-        return self._partitions_in(batch)
+        batch = self._checked(rows)
+        with refusing_violations(self.spec.name):
+            if not self.folder.exists():
+                self._writer(batch).mode("append").parquet(str(self.folder))
+                return
+            with cached(batch):
+                stored = self.read(self.touched_by(batch))
+                if quarantine is not None:
+                    clashes = conflicting(batch, stored, self.spec.key)
+                    quarantine.append(clashes.withColumn("reason", F.lit("duplicate_key")))
+                self._writer(unmatched(batch, stored, self.spec.key)).mode("append").parquet(str(self.folder))
 
     def recover(self) -> None:
         """Complete the writes that were staged in full but interrupted before they ended."""
         for stage in self._interrupted_writes():
             self._publish(stage)
 
-    def _replace(
-        self,
-        rows: DataFrame,
-        scope: dict,
-        replaces_rows: bool,
-        load_id: str | None,
-        partitions: Sequence[Partition] | None = None,
-    ) -> None:
-        checked = self._checked(rows, partitions)
-        if not replaces_rows and load_id is None:
-            with refusing_violations(self.spec.name):
-                self._write(checked, **scope)
+    def _rewrite(self, batch: DataFrame, merged: Callable[[DataFrame], DataFrame], load_id: str | None = None) -> None:
+        if self.has_applied(load_id):
+            return
+        if not self.folder.exists() or self.spec.partition_by not in self.spec.key:
+            self._replace(merged(self.read()), _Target(whole_table=True, load_id=load_id))
+            return
+        with refusing_violations(self.spec.name), cached(batch):
+            touched = self._partitions_in(batch)
+            self._replace(merged(self.read(touched)), _Target(folders=self._folder_names(touched), load_id=load_id))
+
+    def _replace(self, checked: DataFrame, target: _Target) -> None:
+        if self.has_applied(target.load_id):
             return
-        stage = self._staging.new_folder(uuid4().hex)
-        try:
-            with refusing_violations(self.spec.name):
+        with refusing_violations(self.spec.name):
+            if target.load_id is None and not self._stored(target.folders):
+                self._write(checked, target)
+                return
+            stage = self._staging.new_folder(uuid4().hex)
+            try:
                 checked.write.parquet(str(stage / "rows"))
-        except Exception:
-            stage.discard()
-            raise
-        (stage / "_DRAFT").write_text(json.dumps({"scope": scope, "load_id": load_id}))
+            except Exception:
+                stage.discard()
+                raise
+        (stage / "_DRAFT").write_text(json.dumps(asdict(target)))
         (stage / "_DRAFT").move_to(stage / "_READY")
         self._publish(stage)
         stage.discard()
 
     def _publish(self, stage: Location) -> None:
-        note = json.loads((stage / "_READY").read_text())
-        self._write(self.spark.read.schema(ddl(self.spec.columns)).parquet(str(stage / "rows")), **note["scope"])
-        if note["load_id"] is not None:
-            self._loads.record(note["load_id"])
+        target = _Target(**json.loads((stage / "_READY").read_text()))
+        rows = self.spark.read.schema(ddl(self.spec.columns)).parquet(str(stage / "rows"))
+        self._write(rows, target)
+        if target.folders is not None and len(target.folders) > 1:
+            # Spark has replaced only the partitions that got rows.
+            for name in set(target.folders).difference(self._folder_names(self._partitions_in(rows))):
+                self._write(rows.limit(0), _Target(folders=[name]))
+        if target.load_id is not None:
+            self._loads.record(target.load_id)
         (stage / "_READY").move_to(stage / "_PUBLISHED")
 
-    def _write(
-        self, rows: DataFrame, whole_table: bool = False, only: str | None = None, replaced: Sequence[str] = ()
-    ) -> None:
-        if only is not None:
-            rows.drop(self.spec.partition_by).write.mode("overwrite").parquet(str(self.folder / only))
-            return
-        overwrite_mode = "static" if whole_table else "dynamic"
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(str(self.folder))
-        if replaced:
-            for name in set(replaced) - set(map(self.spec.folder_name, self._partitions_in(rows))):
-                self._write(self._empty(), only=name)
+    def _write(self, rows: DataFrame, target: _Target) -> None:
+        if target.folders is not None and len(target.folders) == 1:
+            rows.drop(self.spec.partition_by).write.mode("overwrite").parquet(str(self.folder / target.folders[0]))
+        else:
+            writer = self._writer(rows).option("partitionOverwriteMode", "static" if target.whole_table else "dynamic")
+            writer.mode("overwrite").parquet(str(self.folder))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         column = self.spec.partition_by
         if column is None:
             return rows.write
-        # Rebalancing gives a small partition one file and splits a large one among many tasks.
-        # Sorting by key lets a lookup skip row groups by their statistics.
-        return rows.hint("rebalance", column).sortWithinPartitions(column, *self.spec.key).write.partitionBy(column)
+        return (rows.hint("rebalance", column) if self.spec.regroup else rows).write.partitionBy(column)
 
-    def _checked(self, rows: DataFrame, partitions: Sequence[Partition] | None = None) -> DataFrame:
+    def _checked(self, rows: DataFrame, folders: Sequence[str] | None = None) -> DataFrame:
         spec = self.spec
-        rules = {}
-        if partitions is not None:
-            inside = F.col(spec.partition_by).isin([value for value in partitions if value is not None])
-            rules["row outside the partitions being replaced"] = F.when(
-                F.isnull(spec.partition_by), None in partitions
-            ).otherwise(inside)
+        rules = {} if folders is None else {"row outside the partitions being replaced": spec.lies_in(folders)}
         return enforce(spec.conform(rows), spec.key, spec.domains, spec.nullable_key, rules)
 
     def _partitions_in(self, rows: DataFrame) -> list[Partition]:
         return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
 
-    def _stored_folders(self, partitions: Iterable[Partition]) -> list[str]:
-        return [name for name in sorted(set(map(self.spec.folder_name, partitions))) if (self.folder / name).exists()]
+    def _folder_names(self, partitions: Iterable[Partition]) -> list[str]:
+        return sorted(set(map(self.spec.folder_name, partitions)))
+
+    def _stored(self, names: Sequence[str] | None) -> list[Location]:
+        """Those of the named partition folders that exist; without names, the table's own folder if it does."""
+        if self._interrupted_writes():
+            raise UnfinishedWrite(f"{self.spec.name} is half written; open it for loading to complete the write")
+        folders = [self.folder] if names is None else [self.folder / name for name in names]
+        return [folder for folder in folders if folder.exists()]
 
     def _interrupted_writes(self) -> list[Location]:
         stages = [self._staging / name for name in self._staging.names()]
         return [stage for stage in stages if (stage / "_READY").exists()]
-
-    def _empty(self) -> DataFrame:
-        nulls = (f"CAST(NULL AS {dtype}) AS `{name}`" for name, dtype in self.spec.columns.items())
-        return self.spark.range(1).selectExpr(*nulls).limit(0)

@@ -9,5 +9,5 @@ from grainhouse.sources.tables import Table
 def add_to_totals(table: Table, increments: DataFrame, load_id: str) -> None:
     """Add `increments` to all columns of `table` outside its key, exactly once per `load_id`."""
     key = table.spec.key
-    sums = [F.sum(column).alias(column) for column in table.spec.columns if column not in key]
+    sums = [F.sum(column).alias(column) for column in table.spec.attributes]
     table.merge(increments, lambda stored, batch: stored.unionByName(batch).groupBy(*key).agg(*sums), load_id)

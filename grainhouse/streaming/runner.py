@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from grainhouse.sources.raw import SCHEMAS, Sources
 from grainhouse.sources.scratch import scratch_folder
-from grainhouse.sources.specs import ddl
+from grainhouse.sources.specs import ddl, no_rows
 from grainhouse.sources.tables import Warehouse
 
 # The column that says when a row arrived, for the sources that have one.
@@ -47,15 +47,18 @@ class StreamJob:
         The query ends once it has caught up, unless `every` sets an interval such as "5 minutes".
         `sources` supplies the static tables, and `max_files` limits the size of a batch.
         """
-        schema = ddl({column: SCHEMAS[self.source][column] for column in self.columns})
-        reader = warehouse.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        columns = {column: SCHEMAS[self.source][column] for column in self.columns}
+
+        def apply_batch(rows: DataFrame, number: int) -> None:
+            # A batch comes in the stream's private session; the union brings it into the warehouse's.
+            adopted = no_rows(warehouse.spark, columns).union(rows)
+            self.apply(Batch(adopted, f"{self.name}-{number}", sources, warehouse))
+
+        reader = warehouse.spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        writer = (
-            reader.parquet(inbox)
-            .writeStream.foreachBatch(lambda rows, number: self.apply(Batch(rows, f"{self.name}-{number}", sources, warehouse)))
-            .option("checkpointLocation", str(warehouse.root / "_streams" / self.name))
-        )
+        writer = reader.parquet(inbox).writeStream.foreachBatch(apply_batch)
+        writer = writer.option("checkpointLocation", str(warehouse.root / "_streams" / self.name))
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def replay(self, sources: Sources, warehouse: Warehouse, deliveries: int = 3) -> None:

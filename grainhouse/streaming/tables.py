@@ -25,6 +25,7 @@ CLEAN_EVENTS = TableSpec(
     {**SCHEMAS["web_events"], "date": "date"},
     key=(*HIT_KEY, "date"),
     partition_by="date",
+    regroup=True,
     nullable_key=True,
 )
 
@@ -33,6 +34,7 @@ USER_DAILY_HITS = TableSpec(
     {"user_id": ID_TYPE, "date": "date", "num_site_hits": "bigint"},
     key=("user_id", "date"),
     partition_by="date",
+    regroup=True,
 )
 
 HOST_SLIDING_HITS = TableSpec(
@@ -47,6 +49,7 @@ HOST_SLIDING_HITS = TableSpec(
     },
     key=("window_start", "window_end", "host", "date"),
     partition_by="date",
+    regroup=True,
 )
 
 # Partitioned by the day on which a session ends: a new event cannot touch one that ended well before it.
@@ -61,6 +64,7 @@ USER_SESSIONS = TableSpec(
     },
     key=("session_start", "user_id"),
     partition_by="end_date",
+    regroup=True,
 )
 
 USER_DEVICES_CURRENT = TableSpec(
@@ -82,6 +86,7 @@ HIT_CLAIMS = TableSpec(
     },
     key=(*HIT_KEY, "host", "date"),
     partition_by="date",
+    regroup=True,
     nullable_key=True,
 )
 

@@ -9,6 +9,7 @@ from grainhouse.functions.arrays import concat_present
 from grainhouse.operators.constraints import complete
 from grainhouse.operators.datelists import datelists
 from grainhouse.operators.dedup import dedupe
+from grainhouse.operators.joins import pair_up
 from grainhouse.operators.metric_arrays import add_arrays, daily_metric, metric_array_backfill
 from grainhouse.operators.sessions import merge_sessions, session_pieces
 from grainhouse.plans.traffic.loads import BROWSER_DATES, HOST_HITS
@@ -56,7 +57,7 @@ def extend_device_datelists(batch: Batch) -> None:
 
     def unite(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         united = F.sort_array(F.array_distinct(concat_present(dates, "arrived")), asc=False)
-        return stored.join(arrived, list(table.spec.key), "full_outer").withColumn(dates, united)
+        return pair_up(stored, arrived, table.spec.key).withColumn(dates, united)
 
     lists = datelists(browser_activity(batch.rows, batch.sources.read("devices")), BROWSER_DATES.keys, "arrived")
     table.merge(lists.withColumn("bucket", tables.bucket_of("user_id")), unite)
@@ -73,7 +74,7 @@ def extend_sessions(batch: Batch) -> None:
         first_day, end_days = pieces.agg(reach, F.collect_set(F.to_date("session_end"))).first()
         if first_day is None:
             return
-        days = {*end_days, *(day for day in table.partitions() if day >= first_day)}
+        days = {*end_days, *(day for day in table.periods() if day >= first_day)}
         sessions = merge_sessions(table.read(days).drop("end_date").unionByName(pieces), ["user_id"], SESSION_GAP)
         table.overwrite_partitions(sessions.withColumn("end_date", F.to_date("session_end")), days, batch.load_id)
 
