@@ -1,7 +1,7 @@
 """Edges between the members of a group, for jobs whose result is those very edges.
 
 Algorithms that only need sums or choices over a member's neighbours avoid the pairs of large
-groups altogether; see `affiliations` and `traversal`.
+groups altogether; see `neighbourhoods` and `traversal`.
 """
 
 from collections.abc import Callable
@@ -14,14 +14,18 @@ from grainhouse.operators.joins import lookup_join, spread
 BLOCK_SIZE = 500
 
 
+def large_groups(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Each `group` of more than `block_size` members, with the number of `blocks` that it fills."""
+    sizes = memberships.groupBy("group").count().where(f"count > {block_size}")
+    return sizes.selectExpr("`group`", f"int(ceil(count / {block_size})) AS blocks")
+
+
 def with_blocks(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Cut each group into `blocks` of about `block_size` members, and give each member its `block`."""
-    sizes = memberships.groupBy("group").count().where(F.col("count") > block_size)
-    large = sizes.select("group", F.ceil(F.col("count") / block_size).cast("int").alias("blocks"))
     return (
-        lookup_join(memberships, large, "group", "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .withColumn("block", F.pmod(F.hash("member"), "blocks"))
+        lookup_join(memberships, large_groups(memberships, block_size), "group", "left")
+        .fillna(1, "blocks")
+        .withColumn("block", F.pmod(F.xxhash64("member"), "blocks").cast("int"))
     )
 
 

@@ -3,38 +3,78 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainhouse.operators.graph.pairs import both_ways
-from grainhouse.operators.joins import lookup_join
+from grainhouse.operators.graph.neighbourhoods import CROWD_SIZE, Neighbourhoods
+from grainhouse.operators.joins import lookup_join, spread
 from grainhouse.sources.scratch import materialize
 
 
-def triangle_counts(edges: DataFrame) -> DataFrame:
-    """Each `node` with its `degree`, `triangles` and `clustering`, from undirected edges `low` < `high`.
+def triangle_counts(memberships: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """Each `member` that has a neighbour, with its `degree`, `triangles` and `clustering`.
 
-    Every edge points to its end of higher degree. That finds each triangle once, and leaves a node
-    at most sqrt(2 * edges) successors, a hub hardly any.
+    Triangles of direct links are found one by one. Those with a side in a crowd are only counted.
     """
-    edges = materialize(edges.select("low", "high"))
-    degrees = both_ways(edges, "node", "neighbour").groupBy("node").agg(F.count("*").alias("degree"))
-    weighed = lookup_join(edges, degrees.toDF("low", "low_degree"), "low")
-    weighed = lookup_join(weighed, degrees.toDF("high", "high_degree"), "high")
-    successors = materialize(
-        weighed.selectExpr(
-            "if(low_degree <= high_degree, low, high) AS node", "if(low_degree <= high_degree, high, low) AS successor"
-        )
-        .groupBy("node")
-        .agg(F.collect_list("successor").alias("successors"))
-    )
-    arcs = successors.selectExpr("node AS one", "successors", "explode(successors) AS other")
-    corners = (
-        arcs.join(successors.toDF("other", "onward"), "other")
-        .selectExpr("one", "other", "explode(array_intersect(successors, onward)) AS third")
-        .selectExpr("explode(array(one, other, third)) AS node")
-        .groupBy("node")
-        .count()
-    )
+    graph = Neighbourhoods(materialize(memberships), crowd_size)
+    direct = materialize(graph.direct_links())
+    closed = _direct_triangles(direct)
+    if graph.crowds is not None:
+        closed = closed.union(_crowd_triangles(graph, direct))
+    triangles = closed.groupBy("member").agg(F.expr("sum(paths) DIV 2 AS triangles"))
     return (
-        degrees.join(corners, "node", "left")
-        .selectExpr("node", "degree", "coalesce(count, 0) AS triangles")
+        graph.degrees(direct)
+        .where("degree > 0")
+        .join(triangles, "member", "left")
+        .fillna(0, "triangles")
         .selectExpr("*", "if(degree > 1, triangles / (degree * (degree - 1D) / 2), 0D) AS clustering")
     )
+
+
+def _direct_triangles(direct: DataFrame) -> DataFrame:
+    """Rows of a `member` and closed `paths` of three direct links: two per triangle, one in each direction.
+
+    Every link points to its end of higher degree. That finds each triangle once, and leaves a
+    member at most sqrt(links) successors, a hub hardly any.
+    """
+    degrees = direct.groupBy("member").count()
+    weighed = lookup_join(direct, degrees.toDF("member", "degree"), "member")
+    weighed = lookup_join(weighed, degrees.toDF("other", "other_degree"), "other")
+    upward = weighed.where("degree < other_degree OR (degree = other_degree AND member < other)")
+    successors = materialize(upward.groupBy("member").agg(F.collect_list("other").alias("successors")))
+    return (
+        spread(successors, ["member"])
+        .withColumn("other", F.explode("successors"))
+        .join(successors.toDF("other", "onward"), "other")
+        .selectExpr("member", "other", "explode(array_intersect(successors, onward)) AS third")
+        .selectExpr("explode(array(member, other, third)) AS member", "2L AS paths")
+    )
+
+
+def _crowd_triangles(graph: Neighbourhoods, direct: DataFrame) -> DataFrame:
+    """Rows of a `member` and closed `paths` of three steps of which at least one goes through a crowd."""
+    circles = graph.crowds.circles.select("member", "circle")
+    other_circles = circles.toDF("other", "other_circle")
+    # For two circles that share a crowd, the `size` of the other.
+    touching = graph.crowds.reach.join(other_circles, "other").groupBy("circle", "other_circle")
+    touching = materialize(touching.agg(F.count("*").alias("size")))
+    # For any two circles, the members within the reach of `both`.
+    via = touching.toDF("circle", "via", "size").join(touching.selectExpr("circle AS via", "other_circle"), "via")
+    overlap = materialize(via.groupBy("circle", "other_circle").agg(F.sum("size").alias("both")))
+    # For a member and a circle, the member's direct neighbours within the circle's reach.
+    ties = graph.ties(direct).join(touching, "circle").groupBy("member", "other_circle")
+    ties = materialize(ties.agg(F.sum("ties").alias("ties")))
+
+    # Both other corners lie in the member's reach: all links inside the reach, less the member's own.
+    crowd_links = touching.join(overlap, ["circle", "other_circle"]).selectExpr("circle", "size * (both - 1 - 2) AS paths")
+    tied_inside = ties.join(circles, "member").join(touching, ["circle", "other_circle"]).select("other_circle", "ties")
+    inside = crowd_links.union(tied_inside).groupBy("circle").agg(F.expr("sum(paths) + 2 AS paths"))
+
+    # One other corner is a direct neighbour. The third lies in the member's reach and is known to
+    # that neighbour, or is a further direct neighbour within that neighbour's reach.
+    outward = (
+        direct.join(circles, "member", "left")
+        .join(other_circles, "other", "left")
+        .join(overlap, ["circle", "other_circle"], "left")
+        .join(ties, ["member", "other_circle"], "left")
+        .join(ties.toDF("other", "circle", "ties_back"), ["other", "circle"], "left")
+        .selectExpr("member", "2 * (nvl(both, 0) + nvl(ties_back - 1, 0)) + nvl(ties - 1, 0) AS paths")
+    )
+    return outward.union(lookup_join(circles, inside, "circle").select("member", "paths"))

@@ -1,6 +1,7 @@
 """Joins and repartitioning that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,11 @@ def unmatched(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFram
     return rows.join(_as_other(other, key), F.expr(_all_equal(key)), "left_anti")
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames, with columns matched by name."""
+    return reduce(DataFrame.unionByName, frames)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of shuffle partitions that the session is set to."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

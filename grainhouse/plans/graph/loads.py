@@ -1,7 +1,6 @@
 """Jobs that fill the property graph."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from grainhouse.operators.constraints import complete
 from grainhouse.operators.dedup import dedupe
 from grainhouse.operators.graph.pairs import pair_edges
 from grainhouse.operators.graph.properties import to_edges, to_vertices
+from grainhouse.operators.joins import union_all
 from grainhouse.plans.games.loads import unique_games, unique_lines
 from grainhouse.plans.games.tables import LINE_KEY
 from grainhouse.plans.graph.tables import EDGE_TYPES, EDGES, VERTEX_TYPES, VERTICES
@@ -117,5 +117,5 @@ def load_edges(sources: Sources, warehouse: Warehouse, types: Sequence[str] = ED
 
 
 def _load(sources: Sources, table: Table, types: Sequence[str]) -> Table:
-    table.overwrite_partitions(reduce(DataFrame.unionByName, (_BUILDERS[name](sources) for name in types)), types)
+    table.overwrite_partitions(union_all(_BUILDERS[name](sources) for name in types), types)
     return table

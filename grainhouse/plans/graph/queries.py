@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.operators.constraints import complete
-from grainhouse.operators.graph.affiliations import Affiliations, closest_strangers, label_communities
+from grainhouse.operators.graph.communities import label_communities
 from grainhouse.operators.graph.components import connected_components
+from grainhouse.operators.graph.neighbourhoods import Neighbourhoods
 from grainhouse.operators.graph.pairs import pair_edges
 from grainhouse.operators.graph.properties import read_properties
+from grainhouse.operators.graph.strangers import closest_strangers
 from grainhouse.operators.graph.traversal import hops_to_leader, pagerank
 from grainhouse.operators.graph.triangles import triangle_counts
 from grainhouse.operators.joins import lookup_join
@@ -78,12 +80,12 @@ def graph_player_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def graph_teammate_triangles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many teammates each player has, and how many of them were teammates of each other."""
-    return triangle_counts(pair_edges(_rosters(spark, sf_dir))).withColumnRenamed("node", "player_id")
+    return triangle_counts(_rosters(spark, sf_dir)).withColumnRenamed("member", "player_id")
 
 
 def graph_mutual_teammates(spark: SparkSession, sf_dir: str, count: int = 3) -> DataFrame:
     """For each player, the `count` players they never played with but share most teammates with."""
-    return closest_strangers(pair_edges(_rosters(spark, sf_dir)), count).selectExpr(
+    return closest_strangers(_rosters(spark, sf_dir), count).selectExpr(
         "member AS player_id", "rank", "other AS candidate_id", "shared AS mutual_teammates"
     )
 
@@ -97,7 +99,7 @@ def player_pagerank(spark: SparkSession, sf_dir: str, iterations: int = 20) -> D
 def teammate_hops(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each player's distance, in teammates, from the player with most teammates whom they can reach."""
     rosters = materialize(_rosters(spark, sf_dir))
-    hops = hops_to_leader(rosters, Affiliations(rosters).degrees(), [F.desc("degree"), F.asc("member")])
+    hops = hops_to_leader(rosters, Neighbourhoods(rosters).degrees(), [F.desc("degree"), F.asc("member")])
     return hops.selectExpr("member AS player_id", "hops", "leader AS source_id")
 
 

@@ -1,13 +1,12 @@
 """Reports on keys, labels, foreign keys and freshness of the raw sources."""
 
 import logging
-from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.operators.constraints import ConstraintViolation, domain_violations, key_violations, orphans
+from grainhouse.operators.joins import union_all
 from grainhouse.plans.games.tables import LINE_KEY
 from grainhouse.sources.raw import Sources
 from grainhouse.sources.specs import TableSpec
@@ -37,7 +36,7 @@ def table_scan(spark: SparkSession, sf_dir: str, name: str = "game_details") ->
 def latest_period(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest year or day in each source, which is how far its loads can run."""
     sources = Sources(spark, sf_dir)
-    return _union(
+    return union_all(
         sources.read(name).select(F.lit(name).alias("table_name"), F.expr(newest).cast("string").alias("latest_period"))
         for name, newest in _NEWEST_PERIODS.items()
     )
@@ -73,7 +72,7 @@ def primary_key_check(spark: SparkSession, sf_dir: str) -> DataFrame:
         as_text = [f"CAST({part} AS string) AS key_{number}" for number, part in enumerate(parts, start=1)]
         violations = key_violations(keys.limit(0) if accepted else keys, keys.columns)
         reports.append(violations.selectExpr(f"'{name}' AS table_name", *as_text, "row_count", "problem"))
-    return _union(reports)
+    return union_all(reports)
 
 
 def enum_domain_check(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,19 +85,15 @@ def enum_domain_check(spark: SparkSession, sf_dir: str) -> DataFrame:
         accepted = trial_load(labels.distinct(), warehouse, spec)
         violations = domain_violations(labels.limit(0) if accepted else labels, column, allowed)
         reports.append(violations.selectExpr(f"'{name}' AS table_name", f"'{column}' AS column_name", "*"))
-    return _union(reports)
+    return union_all(reports)
 
 
 def source_orphan_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ids that point at no row, which a load would drop or turn into a dangling edge."""
     sources = Sources(spark, sf_dir)
-    return _union(
+    return union_all(
         orphans(sources.read(holder), sources.read(target), [column]).selectExpr(
             f"'{link}' AS link", f"CAST({column} AS string) AS missing_id", "row_count"
         )
         for link, holder, column, target in FOREIGN_KEYS
     )
-
-
-def _union(reports: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, reports)

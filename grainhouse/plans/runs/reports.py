@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.functions.arrays import total
+from grainhouse.operators.joins import union_all
 from grainhouse.plans.actors.tables import ACTORS, ACTORS_HISTORY
 from grainhouse.plans.traffic.loads import DAILY_LOADS, DateListLoad
 from grainhouse.sources.specs import TableSpec
@@ -17,7 +17,7 @@ from grainhouse.sources.tables import Warehouse
 def table_sizes(warehouse: Warehouse, specs: Iterable[TableSpec]) -> DataFrame:
     """The `row_count` of each table."""
     sizes = (warehouse.read(spec).selectExpr(f"'{spec.name}' AS table_name", "count(*) AS row_count") for spec in specs)
-    return reduce(DataFrame.union, sizes)
+    return union_all(sizes)
 
 
 def daily_totals(warehouse: Warehouse, day: date) -> DataFrame:
@@ -31,7 +31,7 @@ def daily_totals(warehouse: Warehouse, day: date) -> DataFrame:
             amounts = arrays.select(total("metric_array").alias("amount"))
         name = f"'{load.spec.name}' AS table_name"
         reports.append(amounts.selectExpr(name, "count(*) AS row_count", "coalesce(sum(amount), 0) AS total"))
-    return reduce(DataFrame.union, reports)
+    return union_all(reports)
 
 
 def yearly_totals(warehouse: Warehouse, first: int, last: int) -> DataFrame:

@@ -12,7 +12,7 @@ from grainhouse.plans.actors.loads import quality_class
 from grainhouse.plans.actors.tables import HISTORY_SHAPE, STATE_SHAPE
 from grainhouse.streaming import tables
 from grainhouse.streaming.counters import add_to_totals
-from grainhouse.streaming.runner import Batch, StreamJob
+from grainhouse.streaming.runner import Batch
 
 
 def merge_credits(batch: Batch) -> None:
@@ -39,6 +39,3 @@ def _history(years: DataFrame, through: int) -> DataFrame:
     classed = years.withColumn("quality_class", quality_class(F.try_divide("rating_sum", "rating_count")))
     states = cumulate_backfill(classed, replace(STATE_SHAPE, carried=["quality_class"]), through)
     return scd2(states, replace(HISTORY_SHAPE, carried=[])).withColumn("bucket", tables.bucket_of("actorid"))
-
-
-ACTOR_HISTORY = StreamJob("actor_history", "actor_films", ["actorid", "year", "rating"], merge_credits)

@@ -9,9 +9,7 @@ from grainhouse.plans.games.loads import unique_games
 from grainhouse.plans.games.tables import LINE_KEY
 from grainhouse.sources.scratch import cached
 from grainhouse.streaming import tables
-from grainhouse.streaming.runner import Batch, StreamJob
-
-_STATS = ("pts", "reb", "ast")
+from grainhouse.streaming.runner import Batch
 
 
 def append_game_facts(batch: Batch) -> None:
@@ -23,12 +21,9 @@ def append_game_facts(batch: Batch) -> None:
         batch.warehouse.table(tables.GAME_FACTS_REJECTS).append(lines.where("reason IS NOT NULL").distinct())
         facts = lines.where("reason IS NULL").selectExpr(
             *LINE_KEY,
-            *(f"{stat} AS m_{stat}" for stat in _STATS),
+            *(f"{stat} AS m_{stat}" for stat in tables.GAME_STATS),
             "game_date_est AS dim_game_date",
             "season AS dim_season",
             "team_id = home_team_id AS dim_is_playing_at_home",
         )
         batch.warehouse.table(tables.GAME_FACTS).append(dedupe(facts, LINE_KEY))
-
-
-GAME_FACTS = StreamJob("game_facts", "game_details", [*LINE_KEY, *_STATS], append_game_facts)

@@ -2,54 +2,53 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grainhouse.plans.traffic.tables import HOST_ACTIVITY_REDUCED
 from grainhouse.sources.raw import Sources
 from grainhouse.sources.tables import Warehouse
-from grainhouse.streaming import actors, games, tables, traffic
+from grainhouse.streaming import jobs
 from grainhouse.streaming.runner import StreamJob
 
 
 def stream_dedupe_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clean event table: the first row seen of each user, device and instant."""
-    return _replayed(traffic.DEDUPE_EVENTS, spark, sf_dir).read(tables.CLEAN_EVENTS).drop("date")
+    return _replayed(jobs.CLEAN_EVENTS, spark, sf_dir).drop("date")
 
 
 def stream_daily_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's number of events per day."""
-    return _replayed(traffic.DAILY_HITS, spark, sf_dir).read(tables.USER_DAILY_HITS)
+    return _replayed(jobs.DAILY_HITS, spark, sf_dir)
 
 
 def stream_host_sliding_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each host's traffic over the past hour, every fifteen minutes."""
-    return _replayed(traffic.SLIDING_HITS, spark, sf_dir).read(tables.HOST_SLIDING_HITS).drop("date")
+    return _replayed(jobs.SLIDING_HITS, spark, sf_dir).drop("date")
 
 
 def stream_user_devices_cumulated(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The list of active dates of each user and browser."""
-    return _replayed(traffic.DEVICE_DATELISTS, spark, sf_dir).read(tables.USER_DEVICES_CURRENT).drop("bucket")
+    return _replayed(jobs.DEVICE_DATELISTS, spark, sf_dir).drop("bucket")
 
 
 def stream_user_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's visits, which end after more than thirty idle minutes."""
-    return _replayed(traffic.SESSIONS, spark, sf_dir).read(tables.USER_SESSIONS).drop("end_date")
+    return _replayed(jobs.SESSIONS, spark, sf_dir).drop("end_date")
 
 
 def stream_host_activity_reduced(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each host's monthly arrays of deduplicated hits."""
-    return _replayed(traffic.HOST_ARRAYS, spark, sf_dir).read(HOST_ACTIVITY_REDUCED)
+    return _replayed(jobs.HOST_ARRAYS, spark, sf_dir)
 
 
 def stream_game_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One enriched box-score line per game, team and player."""
-    return _replayed(games.GAME_FACTS, spark, sf_dir).read(tables.GAME_FACTS)
+    return _replayed(jobs.GAME_FACTS, spark, sf_dir)
 
 
 def stream_scd2_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type-2 history of each actor's class and activity, through the latest year seen."""
-    return _replayed(actors.ACTOR_HISTORY, spark, sf_dir).read(tables.ACTOR_CLASS_HISTORY).drop("bucket")
+    return _replayed(jobs.ACTOR_HISTORY, spark, sf_dir).drop("bucket")
 
 
-def _replayed(job: StreamJob, spark: SparkSession, sf_dir: str) -> Warehouse:
+def _replayed(job: StreamJob, spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     job.replay(Sources(spark, sf_dir), warehouse)
-    return warehouse
+    return warehouse.read(job.output)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from grainhouse.sources.raw import SCHEMAS, Sources
 from grainhouse.sources.scratch import scratch_folder
-from grainhouse.sources.specs import ddl, no_rows
+from grainhouse.sources.specs import TableSpec, ddl, no_rows
 from grainhouse.sources.tables import Warehouse
 
 # The column that says when a row arrived, for the sources that have one.
@@ -32,12 +32,17 @@ class Batch:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job that reads `columns` of the arriving rows of `source` and calls `apply` for each batch."""
+    """A job that reads `columns` of the arriving rows of `source` and calls `apply` to keep `output` current."""
 
-    name: str
     source: str
     columns: Sequence[str]
     apply: Callable[[Batch], None]
+    output: TableSpec
+
+    @property
+    def name(self) -> str:
+        """A job goes by the name of its table."""
+        return self.output.name
 
     def start(
         self, inbox: str, sources: Sources, warehouse: Warehouse, every: str | None = None, max_files: int | None = None

@@ -90,6 +90,7 @@ HIT_CLAIMS = TableSpec(
     nullable_key=True,
 )
 
+GAME_STATS = ("pts", "reb", "ast")
 _LINE_COLUMNS = dict.fromkeys(LINE_KEY, "bigint")
 
 # A game has one season, so adding it to the key only tells an append where to look.
@@ -100,7 +101,7 @@ GAME_FACTS = TableSpec(
         "dim_game_date": "date",
         "dim_season": "int",
         "dim_is_playing_at_home": "boolean",
-        **dict.fromkeys(("m_pts", "m_reb", "m_ast"), "int"),
+        **{f"m_{stat}": "int" for stat in GAME_STATS},
     },
     key=(*LINE_KEY, "dim_season"),
     partition_by="dim_season",
@@ -109,8 +110,8 @@ GAME_FACTS = TableSpec(
 
 GAME_FACTS_REJECTS = TableSpec(
     "game_facts_rejects",
-    {**_LINE_COLUMNS, **dict.fromkeys(("pts", "reb", "ast"), "int"), "reason": "string"},
-    key=(*LINE_KEY, "pts", "reb", "ast"),
+    {**_LINE_COLUMNS, **dict.fromkeys(GAME_STATS, "int"), "reason": "string"},
+    key=(*LINE_KEY, *GAME_STATS),
     domains={"reason": ("null_id", "unknown_game")},
     nullable_key=True,
 )

@@ -14,11 +14,10 @@ from grainhouse.operators.metric_arrays import add_arrays, daily_metric, metric_
 from grainhouse.operators.sessions import merge_sessions, session_pieces
 from grainhouse.plans.traffic.loads import BROWSER_DATES, HOST_HITS
 from grainhouse.plans.traffic.summaries import HIT_KEY, browser_activity, unique_hits
-from grainhouse.sources.raw import SCHEMAS
 from grainhouse.sources.scratch import cached
 from grainhouse.streaming import tables
 from grainhouse.streaming.counters import add_to_totals
-from grainhouse.streaming.runner import Batch, StreamJob
+from grainhouse.streaming.runner import Batch
 
 SESSION_GAP = timedelta(minutes=30)
 WINDOW_LENGTH, WINDOW_SLIDE = "1 hour", "15 minutes"
@@ -115,11 +114,3 @@ def _claims(hits: DataFrame, earlier: DataFrame) -> DataFrame:
         .agg(F.min("host").alias("host"), F.min("previous_host").alias("previous_host"), F.max("known").alias("known"))
         .where("NOT known OR host < previous_host OR (host IS NOT NULL AND previous_host IS NULL)")
     )
-
-
-DEDUPE_EVENTS = StreamJob("dedupe_events", "web_events", list(SCHEMAS["web_events"]), append_unique_events)
-DAILY_HITS = StreamJob("daily_hits", "web_events", ["user_id", "event_time"], count_daily_hits)
-SLIDING_HITS = StreamJob("sliding_hits", "web_events", ["user_id", "host", "event_time"], count_sliding_hits)
-DEVICE_DATELISTS = StreamJob("device_datelists", "web_events", HIT_KEY, extend_device_datelists)
-SESSIONS = StreamJob("sessions", "web_events", ["user_id", "event_time"], extend_sessions)
-HOST_ARRAYS = StreamJob("host_arrays", "web_events", [*HIT_KEY, "host"], update_host_arrays)

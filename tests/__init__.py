@@ -1,0 +1,5 @@
+"""Tests of the library. They read the folder that holds the sample sources from TEST_DATA_DIR."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparing")

@@ -11,6 +11,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from grainhouse.sources.raw import SCHEMAS
 
 
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a small result, or some of its columns, as tuples in ascending order with nulls last."""
+    rows = [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files below a folder. Spark never reuses a name, so equal sets mean nothing was rewritten."""
+    return set(folder.rglob("*.parquet"))
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run `statement` in an in-process DuckDB with each source of `folder` as a view."""
     with duckdb.connect() as connection:
