@@ -28,7 +28,7 @@ def weekday_profiles(events: DataFrame) -> DataFrame:
 def segment_users(events: DataFrame, warehouse: Warehouse, segments: int) -> DataFrame:
     """Cluster the profiles by k-means, store each segment's mean profile, and give each user's `distance` to it."""
     profiles = materialize(weekday_profiles(events))
-    if profiles.isEmpty():
+    if len(profiles.select("profile").distinct().take(2)) < 2:
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))

@@ -33,3 +33,12 @@ def read_properties(rows: DataFrame, schema: str) -> DataFrame:
     """Replace `properties` by the typed columns that `schema` names, such as "pts int, team_id bigint"."""
     others = [column for column in rows.columns if column != "properties"]
     return rows.withColumn("properties", F.from_json("properties", schema)).select(*others, "properties.*")
+
+
+def dangling_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Per missing vertex (`identifier` and `type`) and `edge_type`, the `edge_count` of the edges that name it."""
+    ends = edges.selectExpr(
+        "stack(2, subject_identifier, subject_type, object_identifier, object_type) AS (identifier, type)", "edge_type"
+    )
+    counted = ends.groupBy("identifier", "type", "edge_type").agg(F.count("*").alias("edge_count"))
+    return counted.join(vertices, ["identifier", "type"], "left_anti")

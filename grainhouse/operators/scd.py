@@ -115,3 +115,23 @@ def expand_runs(history: DataFrame, shape: History) -> DataFrame:
     """The inverse of `scd2`: one row per entity and period that a run covers."""
     periods = F.explode(span(F.col(shape.start), F.col(shape.end)))
     return history.select(*shape.keys, *shape.tracked, periods.alias(shape.period))
+
+
+def reconcile(history: DataFrame, snapshots: DataFrame, shape: History) -> DataFrame:
+    """Per period, count the `entities` of either table, and those for which the history is wrong.
+
+    An entity is `uncovered` if no run holds its snapshot, `overlapping` if several do, and
+    `contradicted` if a run states something other than the snapshot or has no snapshot at all.
+    """
+    cell, state = [*shape.keys, shape.period], F.struct(*shape.tracked)
+    claims = expand_runs(history, shape).groupBy(*cell).agg(F.collect_list(state).alias("claimed"))
+    return (
+        claims.join(snapshots.select(*cell, state.alias("actual")), cell, "full_outer")
+        .groupBy(shape.period)
+        .agg(
+            F.expr("count(*) AS entities"),
+            F.expr("count_if(claimed IS NULL) AS uncovered"),
+            F.expr("count_if(size(claimed) > 1) AS overlapping"),
+            F.expr("count_if(exists(claimed, claim -> NOT claim <=> actual)) AS contradicted"),
+        )
+    )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from grainhouse.functions.labels import classify
 from grainhouse.operators.constraints import complete
 from grainhouse.operators.cumulative import cumulate_backfill, cumulate_snapshot, cumulate_step, nest
-from grainhouse.operators.joins import lookup_join
 from grainhouse.operators.scd import scd2, scd2_changes, scd2_step
 from grainhouse.plans.actors.tables import (
     ACTORS,
@@ -60,9 +59,12 @@ def actor_states(credits: DataFrame, through: int | None) -> DataFrame:
     return cumulate_backfill(actor_years(credits), STATE_SHAPE, through)
 
 
-def actor_history(credits: DataFrame, through: int | None) -> DataFrame:
-    """The runs of years in which an actor's class and activity stayed the same."""
-    return scd2(actor_states(credits, through), HISTORY_SHAPE)
+def actor_history(credits: DataFrame, through: int | None, only: DataFrame | None = None) -> DataFrame:
+    """The runs of years in which an actor's class and activity stayed the same, for all or `only` some actors."""
+    years = actor_years(credits)
+    if only is not None:
+        years = years.join(only, "actorid", "left_semi")
+    return scd2(cumulate_backfill(years, STATE_SHAPE, through), HISTORY_SHAPE)
 
 
 def seed_actors(credits: DataFrame, warehouse: Warehouse, year: int) -> Table:
@@ -121,7 +123,7 @@ def restate_history(credits: DataFrame, warehouse: Warehouse, listed_since: date
     history, log = warehouse.table(ACTORS_HISTORY), warehouse.table(HISTORY_CHANGES)
     credits = credits.where(F.col("year") <= through)
     late_actors = credits.where(F.col("listed_on") >= listed_since).select("actorid").distinct()
-    restated = materialize(actor_history(lookup_join(credits, late_actors, "actorid", "left_semi"), through))
+    restated = materialize(actor_history(credits, through, only=late_actors))
     stored = history.read()
     changes = scd2_changes(stored.join(restated, "actorid", "left_semi"), restated, HISTORY_SHAPE)
     log.overwrite_partitions(

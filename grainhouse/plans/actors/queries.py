@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grainhouse.functions.arrays import total
 from grainhouse.operators.constraints import complete
 from grainhouse.operators.cumulative import cumulate_snapshot
-from grainhouse.operators.scd import as_of, streaks
+from grainhouse.operators.scd import as_of, reconcile, streaks
 from grainhouse.plans.actors import loads
 from grainhouse.plans.actors.tables import HISTORY_SHAPE, QUALITY_CLASSES, SNAPSHOT_SHAPE, STATE_SHAPE
 from grainhouse.sources.raw import Sources
@@ -19,6 +19,11 @@ def _credits(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loads.read_credits(Sources(spark, sf_dir))
 
 
+def _latest_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    credits = _credits(spark, sf_dir)
+    return cumulate_snapshot(loads.actor_years(credits), SNAPSHOT_SHAPE, loads.latest_year(credits))
+
+
 def actor_year_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each actor's films per working year, with the mean rating and the class it earns."""
     yearly = loads.actor_years(_credits(spark, sf_dir))
@@ -78,6 +83,19 @@ def scd2_late_restatement(spark: SparkSession, sf_dir: str, through: int = 2020)
     return loads.restate_history(credits, warehouse, new_year, through)
 
 
+def scd2_reconciliation(spark: SparkSession, sf_dir: str, through: int = 2020) -> DataFrame:
+    """Store the actor dimension and its history, and audit year by year that they tell the same story."""
+    credits, warehouse = _credits(spark, sf_dir), Warehouse.temporary(spark)
+    snapshots = loads.backfill_actors(credits, warehouse, last=through).read()
+    return reconcile(loads.rebuild_history(credits, warehouse, through).read(), snapshots, HISTORY_SHAPE)
+
+
+def actor_filmography(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The latest snapshot unnested again: one row per credit, numbered in career order, with the present class."""
+    credits = _latest_snapshot(spark, sf_dir).select("actorid", "quality_class", F.posexplode("films"))
+    return credits.selectExpr("actorid", "quality_class", "pos + 1 AS credit_number", "col.*")
+
+
 def actor_career_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each actor's totals and best film, read off the film array of the latest snapshot."""
 
@@ -86,11 +104,10 @@ def actor_career_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
         votes = film.votes.cast("bigint")
         return F.struct(-film.rating, votes.isNull(), -votes, film.filmid.isNull(), film.filmid.alias("filmid"))
 
-    credits = _credits(spark, sf_dir)
-    snapshot = cumulate_snapshot(loads.actor_years(credits), SNAPSHOT_SHAPE, loads.latest_year(credits))
     points = F.transform("voted", lambda film: film.rating.cast("double") * film.votes)
     return (
-        snapshot.withColumn("rated", F.filter("films", lambda film: film.rating.isNotNull()))
+        _latest_snapshot(spark, sf_dir)
+        .withColumn("rated", F.filter("films", lambda film: film.rating.isNotNull()))
         .withColumn("voted", F.filter("rated", lambda film: film.votes > 0))
         .select(
             "actorid",

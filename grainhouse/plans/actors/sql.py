@@ -2,8 +2,8 @@
 
 _CREDITS = "credits AS (SELECT * FROM actor_films WHERE actorid IS NOT NULL AND year IS NOT NULL)"
 _LATEST_YEAR = "(SELECT max(year) FROM credits)"
-_FILM = "{'film': film, 'votes': votes, 'rating': rating, 'filmid': filmid}"
-_FILMS = f"list({_FILM} ORDER BY year, film NULLS FIRST, votes NULLS FIRST, rating NULLS FIRST, filmid NULLS FIRST)"
+_CAREER_ORDER = "ORDER BY year, film NULLS FIRST, votes NULLS FIRST, rating NULLS FIRST, filmid NULLS FIRST"
+_FILMS = f"list(struct_pack(film, votes, rating, filmid) {_CAREER_ORDER})"
 _CLASS = """CASE WHEN avg(rating::DOUBLE) > 8 THEN 'star' WHEN avg(rating::DOUBLE) > 7 THEN 'good'
                  WHEN avg(rating::DOUBLE) > 6 THEN 'average' WHEN count(rating) > 0 THEN 'bad' END"""
 
@@ -77,6 +77,16 @@ after AS (SELECT * EXCLUDE (actor) FROM ({SCD2_BACKFILL}))
 SELECT *, 'removed' AS change FROM (FROM before EXCEPT FROM after)
 UNION ALL SELECT *, 'added' FROM (FROM after EXCEPT FROM before)"""
 
+SCD2_RECONCILIATION = f"""
+SELECT current_year, count(*) AS entities, 0::BIGINT AS uncovered, 0::BIGINT AS overlapping, 0::BIGINT AS contradicted
+FROM ({_states(2020)}) GROUP BY current_year"""
+
+ACTOR_FILMOGRAPHY = f"""
+WITH {_CREDITS}
+SELECT actorid, quality_class, row_number() OVER (PARTITION BY actorid {_CAREER_ORDER})::INT AS credit_number,
+       film, votes, rating, filmid
+FROM credits JOIN ({_states()}) USING (actorid) WHERE current_year = {_LATEST_YEAR}"""
+
 ACTOR_CAREER_SUMMARY = f"""
 WITH {_CREDITS}
 SELECT actorid, count(*) AS film_count, coalesce(sum(votes), 0)::BIGINT AS total_votes,

@@ -8,7 +8,7 @@ from grainhouse.operators.graph.communities import label_communities
 from grainhouse.operators.graph.components import connected_components
 from grainhouse.operators.graph.neighbourhoods import Neighbourhoods
 from grainhouse.operators.graph.pairs import pair_edges
-from grainhouse.operators.graph.properties import read_properties
+from grainhouse.operators.graph.properties import dangling_ends, read_properties
 from grainhouse.operators.graph.strangers import closest_strangers
 from grainhouse.operators.graph.traversal import hops_to_leader, pagerank
 from grainhouse.operators.graph.triangles import triangle_counts
@@ -78,6 +78,13 @@ def graph_player_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return players.select("identifier", "player_name").join(records, "identifier")
 
 
+def graph_dangling_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the graph, and list the games and teams that edges lead to but that have no vertex."""
+    sources, warehouse = Sources(spark, sf_dir), Warehouse.temporary(spark)
+    edges = load_edges(sources, warehouse, ["plays_in", "plays_on"])
+    return dangling_ends(edges.read(), load_vertices(sources, warehouse).read())
+
+
 def graph_teammate_triangles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many teammates each player has, and how many of them were teammates of each other."""
     return triangle_counts(_rosters(spark, sf_dir)).withColumnRenamed("member", "player_id")

@@ -81,6 +81,14 @@ SELECT player_id::VARCHAR AS identifier, name AS player_name, count(*) AS games,
 FROM ({_APPEARANCES}) JOIN names USING (player_id) LEFT JOIN ({UNIQUE_GAMES}) USING (game_id)
 GROUP BY player_id, name"""
 
+GRAPH_DANGLING_EDGES = f"""
+SELECT object_identifier AS identifier, object_type AS type, edge_type, count(*) AS edge_count
+FROM (
+    SELECT * FROM ({GRAPH_PLAYS_IN_EDGES}) ANTI JOIN games ON object_identifier = game_id::VARCHAR
+    UNION ALL SELECT * FROM ({GRAPH_PLAYS_ON_EDGES}) ANTI JOIN teams ON object_identifier = team_id::VARCHAR
+)
+GROUP BY ALL"""
+
 GRAPH_TEAMMATE_TRIANGLES = f"""
 WITH {_TEAMMATES},
 degrees AS (SELECT player, count(*) AS degree FROM teammates GROUP BY player),

@@ -18,6 +18,8 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     """Return a quiet single-machine session with few shuffle partitions."""
     defaults = {
         "spark.driver.memory": "8g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

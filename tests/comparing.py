@@ -1,6 +1,8 @@
 """Comparing a Spark result with that of DuckDB: same columns, same types, same rows in any order."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -17,6 +19,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def data_files(folder: Path) -> set[Path]:
     """The Parquet files below a folder. Spark never reuses a name, so equal sets mean nothing was rewritten."""
     return set(folder.rglob("*.parquet"))

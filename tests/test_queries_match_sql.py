@@ -10,7 +10,7 @@ from grainhouse.plans.quality import sql as quality
 from grainhouse.plans.runs import sql as runs
 from grainhouse.plans.traffic import sql as traffic
 from grainhouse.streaming import sql as streaming
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
 
@@ -30,7 +30,7 @@ def test_query_matches_sql(spark, request, sources, name):
     folder = request.getfixturevalue(sources)
     result = QUERIES[name](spark, folder)
     assert_matches_sql(result, STATEMENTS[name], folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
