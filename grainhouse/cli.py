@@ -31,8 +31,8 @@ Command = Callable[[Sources, Warehouse, argparse.Namespace], DataFrame | None]
 
 
 def rebuild(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
-    """Rebuild all ten warehouse tables. Give the same run name again to resume after a stop."""
-    finished = loads.rebuild_warehouse(sources, Run(warehouse, options.run, options.max_loads), options.through)
+    """Rebuild all ten warehouse tables. After a stop, the same command goes on with the unfinished ones."""
+    finished = loads.rebuild_warehouse(sources, warehouse, options.through, options.max_loads)
     return reports.table_sizes(warehouse, loads.WAREHOUSE_TABLES) if finished else None
 
 
@@ -93,21 +93,22 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--local", action="store_true", help="run on this machine, tuned for small data")
     commands = parser.add_subparsers(required=True)
 
-    def add(command: Command, run: str | None = None) -> argparse.ArgumentParser:
+    def add(command: Command, resumable: bool = False) -> argparse.ArgumentParser:
         options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         options.add_argument("--source", required=True, help="the folder of the raw sources")
         options.add_argument("--warehouse", required=True, help="the folder of the tables")
-        if run is not None:
-            options.add_argument("--run", default=run, required=not run, help="the name under which progress is kept")
+        if resumable:
             options.add_argument("--max-loads", type=int, help="stop after this many loads")
         return options
 
     restating = add(restate)
     restating.add_argument("--listed-since", type=date.fromisoformat, required=True)
-    for options in (add(rebuild, run=""), add(history), restating):
+    for options in (add(rebuild, resumable=True), add(history), restating):
         options.add_argument("--through", type=int, required=True, help="the last year of the actors' history")
-    for options, period in ((add(daily, run="daily"), date.fromisoformat), (add(yearly, run="yearly"), int)):
+    for command, period in ((daily, date.fromisoformat), (yearly, int)):
+        options = add(command, resumable=True)
+        options.add_argument("--run", default=command.__name__, help="progress is kept by this name; a new one reloads")
         options.add_argument("--first", type=period, required=True)
         options.add_argument("--last", type=period, required=True)
         options.add_argument("--seed", action="store_true", help="first build the period before from all earlier data")

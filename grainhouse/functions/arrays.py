@@ -14,17 +14,6 @@ def concat_present(head: Column | str, tail: Column | str) -> Column:
     return F.coalesce(F.concat(head, tail), head, tail)
 
 
-def pad(values: Column | str, length: Column, filler: Column) -> Column:
-    """`values` lengthened to `length` with `filler`. A null array is empty; a longer one stays."""
-    missing = length - F.coalesce(F.array_size(values), F.lit(0))
-    return concat_present(values, F.array_repeat(filler, missing))
-
-
-def put(values: Column | str, position: int, value: Column) -> Column:
-    """`values` with `value` at the 1-based `position`, which must exist."""
-    return F.concat(F.slice(values, 1, position - 1), F.array(value), F.slice(values, position + 1, F.size(values)))
-
-
 def total(values: Column | str, dtype: str = "bigint") -> Column:
     """The sum of the non-null elements as `dtype`, 0 if there are none."""
     zero = F.lit(0).cast(dtype)

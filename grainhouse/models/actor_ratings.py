@@ -19,26 +19,33 @@ _HALF_LIVES = {"form": 1.5, "standing": 6, "career": 50}
 _PRIOR_CREDITS = 2
 
 
+def rating_examples(years: DataFrame, overall_mean: float, present: int) -> DataFrame:
+    """Add to each rated year of an actor the `label`, its lead over the overall mean, and features of earlier years."""
+    return (
+        years.withColumn("label", F.col("mean") - overall_mean)
+        .withColumns({"lead": F.expr("label * weight"), "time": F.col("year") - present})
+        .withColumns({name: fading_mean("lead", "actorid", life, _PRIOR_CREDITS) for name, life in _HALF_LIVES.items()})
+        .withColumn("experience", F.log(F.row_number().over(Window.partitionBy("actorid").orderBy("time"))))
+    )
+
+
 def forecast_ratings(credits: DataFrame, warehouse: Warehouse, year: int) -> DataFrame:
     """Learn from the years before `year` how past ratings carry on, store the model, and predict `year`."""
-    rated = complete(credits, ["rating"]).where(F.col("year") <= year)
-    years = materialize(rated.groupBy("actorid", "year").agg(F.avg("rating").alias("mean"), F.count("*").alias("weight")))
     earlier = F.col("year") < year
-    overall = years.where(earlier).selectExpr("sum(mean * weight) / sum(weight)").first()[0]
-    overall = _NEUTRAL_RATING if overall is None else overall
-
-    before = Window.partitionBy("actorid").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    record = F.struct(F.col("year").alias("time"), "weight", F.expr("label * weight AS lead"))
-    features = {name: fading_mean("past", "lead", "year", half_life, _PRIOR_CREDITS) for name, half_life in _HALF_LIVES.items()}
-    features["experience"] = F.log1p(F.size("past"))
-    examples = (
-        years.withColumn("label", F.col("mean") - overall)
-        .withColumn("past", F.collect_list(record).over(before))
-        .withColumns(features)
+    years = materialize(
+        complete(credits, ["rating"])
+        .where(F.col("year") <= year)
+        .groupBy("actorid", "year")
+        .agg(F.avg("rating").alias("mean"), F.count("*").alias("weight"))
     )
-    model = fit_amount(examples.where(earlier), list(features))
+    overall_mean = years.where(earlier).selectExpr("sum(mean * weight) / sum(weight)").first()[0]
+    if overall_mean is None:
+        overall_mean = _NEUTRAL_RATING
+
+    examples = rating_examples(years, overall_mean, year)
+    model = fit_amount(examples.where(earlier), [*_HALF_LIVES, "experience"])
     store_model(model, warehouse, "actor_rating")
-    predicted = F.col("prediction") + overall
+    predicted = F.col("prediction") + overall_mean
     return model.transform(examples.where(~earlier)).select(
         "actorid",
         F.col("mean").alias("actual_rating"),

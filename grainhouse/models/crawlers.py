@@ -1,6 +1,6 @@
 """Scoring users for automated traffic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.operators.constraints import complete
@@ -45,15 +45,22 @@ def score_crawlers(behaviour: DataFrame, threshold: float) -> DataFrame:
     itself a bot. Medians and quantiles set the yardstick, which the crawlers themselves cannot move.
     """
     users = materialize(behaviour)
-    measures = {"volume": "log(hits / active_days)", "breadth": "log1p(hosts)"}
-    yardsticks = users.selectExpr(*(f"percentile_approx({measure}, array(0.5, 0.84))" for measure in measures.values())).first()
-    signs = {"persistence": "active_days / (span_days + 7)", "bot_share": "bot_share"}
-    for (name, measure), quantiles in zip(measures.items(), yardsticks, strict=True):
-        median, upper = quantiles or (0.0, 0.0)
-        spreads = f"({measure} - {median}D) / {max(upper - median, _LEAST_SPREAD)}D"
-        signs[name] = f"least(1, greatest(0, ({spreads} - {_UNUSUAL}) / {_EXTREME - _UNUSUAL}))"
-    score = " + ".join(f"{weight}D * {signs[name]}" for name, weight in _WEIGHTS.items())
-    return users.selectExpr("*", f"{score} AS crawler_score").withColumn("is_crawler", F.col("crawler_score") >= threshold)
+    signs = {
+        "volume": _excess(users, F.expr("log(hits / active_days)")),
+        "breadth": _excess(users, F.log1p("hosts")),
+        "persistence": F.expr("active_days / (span_days + 7)"),
+        "bot_share": F.col("bot_share"),
+    }
+    score = sum(weight * signs[name] for name, weight in _WEIGHTS.items())
+    return users.withColumn("crawler_score", score).withColumn("is_crawler", F.col("crawler_score") >= threshold)
+
+
+def _excess(users: DataFrame, measure: Column) -> Column:
+    """How far `measure` lies above what is usual among `users`, from 0 to 1."""
+    # In a normal distribution the 84th percentile lies one standard deviation above the median.
+    median, upper = users.agg(F.percentile_approx(measure, [0.5, 0.84])).first()[0] or (0.0, 0.0)
+    spreads = (measure - median) / max(upper - median, _LEAST_SPREAD)
+    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), (spreads - _UNUSUAL) / (_EXTREME - _UNUSUAL)))
 
 
 def crawler_detection(spark: SparkSession, sf_dir: str, threshold: float = 0.6) -> DataFrame:

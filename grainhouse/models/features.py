@@ -1,17 +1,20 @@
-"""Features over an entity's cumulative history."""
+"""Features over an entity's history."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+# Times further from 0 than this many half-lives count as equally far, which keeps all weights finite.
+_MAX_HALF_LIVES = 400
 
-def fading_mean(past: str, amount: str, now: str, half_life: float, prior_weight: float) -> Column:
-    """The mean of an amount over a history, recent records counting most; pulled towards 0 while they are few.
 
-    `past` is an array of structs with a numeric `time`, a `weight` such as a number of games, and
-    the field `amount`, a total over that weight.
-    """
-
-    def faded_sum(field: str) -> str:
-        return f"aggregate({past}, 0D, (total, old) -> total + old.{field} * pow(0.5D, ({now} - old.time) / {half_life}D))"
+def fading_mean(amount: str, entity: str, half_life: float, prior_weight: float) -> Column:
+    """The mean of `amount` over an entity's strictly earlier rows, the recent ones counting most.
 
-    return F.expr(f"{faded_sum(amount)} / ({faded_sum('weight')} + {prior_weight}D)")
+    Each row needs a `time` of its own, counted from about the present, and a `weight`, such as the
+    number of games that its `amount` is the total of. While the earlier rows weigh little against
+    `prior_weight`, the mean is pulled towards 0.
+    """
+    earlier = Window.partitionBy(entity).orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    recency = F.expr(f"pow(2, greatest(-{_MAX_HALF_LIVES}, least({_MAX_HALF_LIVES}, time / {half_life}D)))")
+    amounts, weights = (F.zeroifnull(F.sum(F.col(column) * recency).over(earlier)) for column in (amount, "weight"))
+    return amounts / (weights + prior_weight * recency)

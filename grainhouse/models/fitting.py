@@ -35,9 +35,11 @@ def stored_model(warehouse: Warehouse, name: str) -> PipelineModel:
 
 
 def _fit(examples: DataFrame, features: Sequence[str], family: str, prior_labels: Sequence[float]) -> PipelineModel:
-    """Two featureless pseudo-examples act as a weak prior: with no history or one outcome only, the fit still exists."""
-    observed = examples.selectExpr(*(f"CAST({column} AS double)" for column in ["label", *features]))
-    prior = examples.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(prior_labels)), *[F.lit(0.0)] * len(features))
+    # Two featureless pseudo-examples are a weak prior: a fit exists even with no history or a single outcome.
+    prior = examples.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(prior_labels)).alias("label"), *(F.lit(0.0).alias(name) for name in features)
+    )
+    observed = examples.selectExpr(*(f"CAST({column} AS double)" for column in prior.columns))
     regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4)
     stages = [VectorAssembler(inputCols=list(features), outputCol="features"), regression]
     return Pipeline(stages=stages).fit(materialize(observed.union(prior)))

@@ -1,6 +1,8 @@
 """The chance that the home team wins, from both teams' earlier results and box scores."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.functions.dates import day_literal
@@ -13,24 +15,25 @@ from grainhouse.sources.raw import Sources
 from grainhouse.sources.scratch import materialize
 from grainhouse.sources.tables import Warehouse
 
-# Each feature is a team's past lead over its opponents in one amount, fading with a half-life in days.
-_FEATURES = {
-    "recent_margin": ("margin", 60),
-    "lasting_margin": ("margin", 365),
-    "lasting_plays": ("plays", 365),
-}
+# Each feature's name, the amount in which it measures a team's past lead, and its half-life in days.
+_FEATURES = (
+    ("recent_margin", "margin", 60),
+    ("lasting_margin", "margin", 365),
+    ("lasting_plays", "plays", 365),
+)
 _PRIOR_GAMES = 4
 
 # What a player adds to a game apart from points.
 _PLAYS = "nvl(reb, 0L) + nvl(ast, 0) + nvl(stl, 0) + nvl(blk, 0) - nvl(turnovers, 0)"
 
 
-def team_form(games: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each team's features on the eve of each date on which it plays."""
+def team_form(games: DataFrame, lines: DataFrame, present: date) -> DataFrame:
+    """Each team's features, as the struct `form`, on the eve of each date on which it plays."""
     plays = lines.groupBy("game_id", "team_id").agg(F.expr(f"sum({_PLAYS}) AS plays"))
     home_lead = "sum(CASE team_id WHEN home_team_id THEN plays WHEN visitor_team_id THEN -plays END) AS plays"
     leads = lookup_join(plays, games, "game_id").groupBy("game_id").agg(F.expr(home_lead))
-    team_days = (
+    form = [fading_mean(amount, "team_id", days, _PRIOR_GAMES).alias(name) for name, amount, days in _FEATURES]
+    return (
         games.join(leads, "game_id", "left")
         .selectExpr("*", "nvl(bigint(pts_home) - pts_away, 0) AS home_margin", "nvl(plays, 0) AS home_plays")
         .selectExpr(
@@ -40,29 +43,31 @@ def team_form(games: DataFrame, lines: DataFrame) -> DataFrame:
         )
         .groupBy("team_id", "game_date_est")
         .agg(F.count("*").alias("weight"), F.sum("margin").alias("margin"), F.sum("plays").alias("plays"))
-        .withColumn("time", F.unix_date("game_date_est"))
+        .withColumn("time", F.datediff("game_date_est", F.lit(present)))
+        .select("team_id", "game_date_est", F.struct(*form).alias("form"))
     )
-    earlier_days = Window.partitionBy("team_id").orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
-    past = F.collect_list(F.struct("time", "weight", "margin", "plays")).over(earlier_days)
-    form = [fading_mean("past", amount, "time", days, _PRIOR_GAMES).alias(name) for name, (amount, days) in _FEATURES.items()]
-    return team_days.withColumn("past", past).select("team_id", "game_date_est", F.struct(*form).alias("form"))
 
 
 def predict_home_wins(sources: Sources, warehouse: Warehouse, season: int) -> DataFrame:
     """Train on the games played before `season` began, store the model, and score that season's decided games."""
     games = materialize(complete(unique_games(sources), ["game_date_est", "home_team_id", "visitor_team_id"]))
-    form = materialize(team_form(games, unique_lines(sources, ["reb", "ast", "stl", "blk", "turnovers"])))
+    lines = unique_lines(sources, ["reb", "ast", "stl", "blk", "turnovers"])
+    form = materialize(team_form(games, lines, present=date(season, 12, 31)))
+    features = {name: F.expr(f"home.{name} - visitor.{name}") for name, _, _ in _FEATURES}
     examples = (
         games.where("home_team_wins IN (0, 1)")
         .join(form.toDF("home_team_id", "game_date_est", "home"), ["home_team_id", "game_date_est"])
         .join(form.toDF("visitor_team_id", "game_date_est", "visitor"), ["visitor_team_id", "game_date_est"])
-        .selectExpr("*", "home_team_wins = 1 AS label", *(f"home.{name} - visitor.{name} AS {name}" for name in _FEATURES))
+        .withColumns({"label": F.expr("home_team_wins = 1"), **features})
     )
+
     held_out = F.col("season") == season
     opening_day = day_literal(games.where(held_out).agg(F.min("game_date_est")).first()[0])
-    model = fit_probability(examples.where((F.col("season") < season) & (F.col("game_date_est") < opening_day)), list(_FEATURES))
+    played_before = (F.col("season") < season) & (F.col("game_date_est") < opening_day)
+    model = fit_probability(examples.where(played_before), list(features))
     store_model(model, warehouse, "home_win")
-    return model.transform(examples.where(held_out)).selectExpr("game_id", "label AS home_won", "prediction AS win_probability")
+    scored = model.transform(examples.where(held_out))
+    return scored.selectExpr("game_id", "label AS home_won", "prediction AS win_probability")
 
 
 def home_win_model(spark: SparkSession, sf_dir: str, season: int = 2022) -> DataFrame:

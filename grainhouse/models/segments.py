@@ -35,8 +35,9 @@ def segment_users(events: DataFrame, warehouse: Warehouse, segments: int) -> Dat
         assigned = KMeans(predictionCol="segment", k=segments, tol=0.005, seed=1).fit(points).transform(points)
 
     means = ", ".join(f"avg(profile[{day}])" for day in _WEEKDAYS)
+    centres = assigned.groupBy("segment").agg(F.expr("count(*) AS users"), F.expr(f"array({means}) AS mean_profile"))
     table = warehouse.table(SEGMENT_PROFILES)
-    table.overwrite(assigned.groupBy("segment").agg(F.expr("count(*) AS users"), F.expr(f"array({means}) AS mean_profile")))
+    table.overwrite(centres)
     squares = " + ".join(f"pow(profile[{day}] - mean_profile[{day}], 2)" for day in _WEEKDAYS)
     # The table has one row per segment.
     return assigned.join(F.broadcast(table.read()), "segment").selectExpr(

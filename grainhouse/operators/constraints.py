@@ -61,13 +61,14 @@ def enforce(
     to write, and rows already partitioned by part of the key need no shuffle. `rules` maps further
     complaints to the SQL condition that every row must meet. Run the job under `refusing_violations`.
     """
-    conditions = {
-        **({} if nullable_key else {"null key": _all_present(key)}),
-        "repeated key": "_copy = 1",
-        **{f"unknown {column}": f"`{column}` IN ({', '.join(map(repr, labels))})" for column, labels in (domains or {}).items()},
-        **(rules or {}),
-    }
-    problem = "CASE " + " ".join(f"WHEN NOT ({met}) THEN '{complaint}'" for complaint, met in conditions.items()) + " END"
+    conditions = {} if nullable_key else {"null key": _all_present(key)}
+    conditions["repeated key"] = "_copy = 1"
+    for column, labels in (domains or {}).items():
+        conditions[f"unknown {column}"] = f"`{column}` IN ({', '.join(map(repr, labels))})"
+    conditions.update(rules or {})
+
+    branches = " ".join(f"WHEN NOT ({condition}) THEN {complaint!r}" for complaint, condition in conditions.items())
+    problem = f"CASE {branches} END"
     key_list = ", ".join(f"`{column}`" for column in key)
     message = f"concat('{_MARKER}', {problem}, ' at ', to_json(struct({key_list}), map('ignoreNullFields', 'false')))"
     # The limit lets map tasks drop all but two copies of a key before the shuffle. The check is one

@@ -43,8 +43,9 @@ def nest(
 
 def cumulate_step(previous: DataFrame, changes: DataFrame, shape: Cumulative, period: int) -> DataFrame:
     """The snapshot of `period`, from the snapshot before it and that period's changes. Nobody is dropped."""
-    before = previous.select(*shape.keys, F.struct(*shape.appended, *shape.carried).alias("_before"))
-    now = changes.where(F.col(shape.period) == period).select(*shape.keys, *shape.appended, *shape.carried, shape.period)
+    attributes = [*shape.appended, *shape.carried]
+    before = previous.select(*shape.keys, F.struct(*attributes).alias("_before"))
+    now = changes.where(F.col(shape.period) == period).select(*shape.keys, *attributes, shape.period)
     return pair_up(before, now, shape.keys).select(
         *shape.keys,
         *(concat_present(f"_before.{column}", column).alias(column) for column in shape.appended),

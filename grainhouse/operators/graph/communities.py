@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grainhouse.operators.graph.links import Links
+from grainhouse.operators.graph.links import sending_along
 from grainhouse.operators.graph.neighbourhoods import CROWD_SIZE, Crowds, Neighbourhoods, total_shared
 from grainhouse.operators.joins import lookup_join
 from grainhouse.sources.scratch import materialize
@@ -25,9 +25,9 @@ def label_communities(memberships: DataFrame, iterations: int, crowd_size: int =
         own_votes = own_votes.selectExpr("member", "member AS other", "1 - nvl(crowds, 0) AS shared")
     labels = graph.members.selectExpr("member AS other", "member AS label")
     winner = F.expr("min(struct(-shared, label)).label AS label")
-    with Links(materialize(graph.links.unionByName(own_votes)), "other") as links:
+    with sending_along(materialize(graph.links.unionByName(own_votes)), "other") as to_neighbours:
         for _ in range(iterations):
-            votes = links.send(labels).select("member", "label", "shared")
+            votes = to_neighbours(labels).select("member", "label", "shared")
             if graph.crowds is None:
                 weights = total_shared(votes, "member", "label")
             else:

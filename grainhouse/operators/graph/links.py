@@ -1,43 +1,46 @@
 """Directed links that are laid out once and then carry values in every iteration of an algorithm."""
 
-from __future__ import annotations
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.operators.joins import shuffle_partitions
+from grainhouse.sources.scratch import cached
 
+# Up to this many links, a few megabytes, are broadcast instead of being partitioned.
+MAX_BROADCAST_LINKS = 200_000
 
-class Links:
-    """Links cached by their `source` column, so that sending along them moves only the values.
 
-    A source with more links than fit an even partition is salted over all partitions, and only its
-    value is copied. There are fewer such sources than partitions, so they can be listed in the plan.
-    Use it as a context manager, which frees the cache; lost pieces are recomputed from `links`.
-    """
+@contextmanager
+def sending_along(links: DataFrame, source: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Provide a function that joins each of the stored `links` to its source's row in a DataFrame of values.
 
-    def __init__(self, links: DataFrame, source: str):
-        self._source = source
-        self._partitions = shuffle_partitions(links)
-        counts = links.groupBy(source).count()
-        even_share = counts.agg(F.sum("count") / self._partitions).scalar()
-        self._hot = [row[0] for row in counts.where(F.col("count") > even_share).select(F.xxhash64(source)).collect()]
-        self._key = [source, "_salt"] if self._hot else [source]
-        if self._hot:
-            salt = F.pmod(F.hash(*links.columns), F.lit(self._partitions))
-            links = links.withColumn("_salt", F.when(F.xxhash64(source).isin(self._hot), salt).otherwise(0))
-        self._links = links.repartition(self._partitions, *self._key).sortWithinPartitions(*self._key)
-
-    def __enter__(self) -> Links:
-        self._links.persist().count()
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        self._links.unpersist()
-
-    def send(self, values: DataFrame) -> DataFrame:
-        """Each link with the columns of its source's row in `values`."""
-        if self._hot:
-            last_salt = F.when(F.xxhash64(self._source).isin(self._hot), self._partitions - 1).otherwise(0)
-            values = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        return self._links.join(values.hint("merge"), self._key).drop("_salt")
+    The links are cached by their `source` column, so each call moves only the values; lost pieces
+    are recomputed from storage. A source with more links than fit an even partition is salted over
+    all partitions, and only its value is copied. There are fewer such sources than partitions, so
+    they can be listed in the plan.
+    """
+    size, partitions = links.count(), shuffle_partitions(links)
+    if size <= MAX_BROADCAST_LINKS:
+        yield lambda values: values.join(F.broadcast(links), source)
+        return
+
+    hot_sources = links.groupBy(source).count().where(F.col("count") > size / partitions)
+    hot_hashes = [row[0] for row in hot_sources.select(F.xxhash64(source)).collect()]
+    salts = F.when(F.xxhash64(source).isin(hot_hashes), partitions).otherwise(1)
+    key = [source]
+    if hot_hashes:
+        links = links.withColumn("_salt", F.pmod(F.hash(*links.columns), salts))
+        key.append("_salt")
+    laid_out = links.repartition(partitions, *key).sortWithinPartitions(*key)
+
+    def send(values: DataFrame) -> DataFrame:
+        if hot_hashes:
+            values = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return laid_out.join(values.hint("merge"), key).drop("_salt")
+
+    with cached(laid_out):
+        laid_out.count()
+        yield send

@@ -100,7 +100,7 @@ class Neighbourhoods:
         return self.crowds.look_up(links, self.crowds.reach, "other").where("in_crowds = 0").drop("in_crowds")
 
     def degrees(self, direct_links: DataFrame | None = None) -> DataFrame:
-        """Each `member` with its `degree`, the number of its distinct neighbours; pass stored `direct_links` to reuse them."""
+        """Each `member` with its `degree`, or number of neighbours. Pass stored `direct_links` to reuse them."""
         direct_links = self.direct_links() if direct_links is None else direct_links
         counted = self.members.selectExpr("member", "0 AS degree").union(direct_links.selectExpr("member", "1"))
         if self.crowds is not None:

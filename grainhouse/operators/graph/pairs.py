@@ -41,10 +41,11 @@ def pair_edges(
     holds or pairs more than two blocks of any group.
     """
     membership = F.struct(*(column for column in memberships.columns if column != "group"))
-    copies = with_blocks(memberships, block_size).select(
-        "group", "block", membership.alias("membership"), F.expr("explode(sequence(0, blocks - 1)) AS other_block")
+    placed = (
+        with_blocks(memberships, block_size)
+        .select("group", "block", membership.alias("membership"), F.expr("explode(sequence(0, blocks - 1)) AS partner"))
+        .selectExpr("*", "least(block, partner) AS left_block", "greatest(block, partner) AS right_block")
     )
-    placed = copies.selectExpr("*", "least(block, other_block) AS left_block", "greatest(block, other_block) AS right_block")
     tile = ["group", "left_block", "right_block"]
     pairs = (
         spread(placed, tile)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainhouse.operators.graph.links import Links
+from grainhouse.operators.graph.links import sending_along
 from grainhouse.operators.joins import lookup_join
 from grainhouse.operators.ordering import rank_within
 from grainhouse.sources.scratch import materialize
@@ -40,10 +40,13 @@ def pagerank(memberships: DataFrame, iterations: int, damping: float = 0.85) ->
     scores = members.select("member", F.lit(uniform).alias("score"))
     collected = F.expr("sum(score * share) AS amount")
     received = ((1 - damping) * uniform + damping * F.sum("amount")).alias("score")
-    with Links(flows, "member") as into_pools, Links(flows.select("pool", "member"), "pool") as out_of_pools:
+    with (
+        sending_along(flows, "member") as into_pools,
+        sending_along(flows.drop("share"), "pool") as out_of_pools,
+    ):
         for iteration in range(1, iterations + 1):
-            pools = into_pools.send(scores).groupBy("pool").agg(collected)
-            scores = out_of_pools.send(pools).groupBy("member").agg(received)
+            pools = into_pools(scores).groupBy("pool").agg(collected)
+            scores = out_of_pools(pools).groupBy("member").agg(received)
             if iteration % _ITERATIONS_PER_CUT == 0 or iteration == iterations:
                 scores = materialize(scores)
     return scores
@@ -58,10 +61,10 @@ def hops_to_leader(memberships: DataFrame, members: DataFrame, order: Sequence[C
     ranks = rank_within(members, [], order).select("member", "rank")
     state = materialize(ranks.selectExpr("member", f"rank * {_HOPS_PER_RANK} AS route", "true AS improved"))
     best = F.min("route").alias("route")
-    with Links(memberships, "member") as to_groups, Links(memberships, "group") as to_members:
+    with sending_along(memberships, "member") as to_groups, sending_along(memberships, "group") as to_members:
         while not state.where("improved").isEmpty():
-            groups = to_groups.send(state.where("improved")).groupBy("group").agg(best)
-            offers = to_members.send(groups).selectExpr("member", "route + 1 AS route", "NULL AS known")
+            groups = to_groups(state.where("improved")).groupBy("group").agg(best)
+            offers = to_members(groups).selectExpr("member", "route + 1 AS route", "NULL AS known")
             routes = offers.union(state.select("member", "route", "route")).groupBy("member")
             state = materialize(routes.agg(best, F.expr("min(route) < min(known) AS improved")))
     routes = state.selectExpr("member", f"route DIV {_HOPS_PER_RANK} AS rank", f"int(route % {_HOPS_PER_RANK}) AS hops")

@@ -63,9 +63,11 @@ def _crowd_triangles(graph: Neighbourhoods, direct: DataFrame) -> DataFrame:
     ties = materialize(ties.agg(F.sum("ties").alias("ties")))
 
     # Both other corners lie in the member's reach: all links inside the reach, less the member's own.
-    crowd_links = touching.join(overlap, ["circle", "other_circle"]).selectExpr("circle", "size * (both - 1 - 2) AS paths")
-    tied_inside = ties.join(circles, "member").join(touching, ["circle", "other_circle"]).select("other_circle", "ties")
-    inside = crowd_links.union(tied_inside).groupBy("circle").agg(F.expr("sum(paths) + 2 AS paths"))
+    crowd_links = touching.join(overlap, ["circle", "other_circle"]).selectExpr("circle", "size * (both - 1) AS paths")
+    direct_links = ties.join(circles, "member").join(touching, ["circle", "other_circle"])
+    own_links = touching.groupBy("circle").agg(F.expr("-2 * (sum(size) - 1)"))
+    inside = crowd_links.union(direct_links.select("other_circle", "ties")).union(own_links)
+    inside = inside.groupBy("circle").agg(F.sum("paths").alias("paths"))
 
     # One other corner is a direct neighbour. The third lies in the member's reach and is known to
     # that neighbour, or is a further direct neighbour within that neighbour's reach.

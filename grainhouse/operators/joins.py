@@ -31,6 +31,11 @@ def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     return both.repartition(*keys).groupBy(*keys).agg(*others)
 
 
+def matching(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` whose key occurs in `other`; null equals null."""
+    return rows.join(_as_other(other, key), F.expr(_all_equal(key)), "left_semi")
+
+
 def conflicting(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The `rows` whose key belongs to a different row in `other`; null equals null."""
     attributes = [column for column in rows.columns if column not in key]

@@ -5,13 +5,13 @@ and `date` and a column `value`, as `daily_metric` makes it. Arrays keep the typ
 so counts stay exact until a table casts them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from grainhouse.functions.arrays import pad, put
 from grainhouse.functions.dates import day_literal
 from grainhouse.operators.constraints import complete
 from grainhouse.operators.joins import pair_up
@@ -22,62 +22,43 @@ def daily_metric(events: DataFrame, keys: Sequence[str], measure: Column, time:
     return complete(events, [*keys, time]).groupBy(*keys, F.to_date(time).alias("date")).agg(measure.alias("value"))
 
 
-def days_loaded(through: date | None) -> Column:
-    """The length of an array of `month_start`: its whole month, but not past the day `through`."""
-    return F.datediff(F.least(F.last_day("month_start"), day_literal(through)), "month_start") + 1
-
-
 def metric_array_backfill(daily: DataFrame, keys: Sequence[str], metric: str, through: date | None) -> DataFrame:
     """The arrays that one `metric_array_step` for every day up to `through` would give.
 
     An entity has an array for each month in which it has a value, with 0 on its idle days.
     """
-    zero = F.lit(0).cast(daily.schema["value"].dataType)
-    by_day = F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("date"), "value")))
-    days = F.sequence(F.lit(1), days_loaded(through))
-    values = F.transform(days, lambda day: F.coalesce(F.try_element_at("_by_day", day), zero))
-    return (
-        daily.where(F.col("date") <= day_literal(through))
-        .groupBy(*keys, F.trunc("date", "month").alias("month_start"))
-        .agg(by_day.alias("_by_day"))
-        .select(*keys, "month_start", F.lit(metric).alias("metric_name"), values.alias("metric_array"))
-    )
+    last = day_literal(through)
+    values = _month_array(lambda day: F.try_element_at("_by_day", day), last, daily.schema["value"].dataType)
+    months = _by_month(daily.where(F.col("date") <= last), keys, metric)
+    return months.withColumn("metric_array", values).drop("_by_day")
 
 
-def metric_array_step(stored: DataFrame, daily: DataFrame, keys: Sequence[str], metric: str, day: date) -> DataFrame:
-    """All arrays of the month of `day` after that day's values of `metric` have been upserted.
+def metric_array_step(
+    stored: DataFrame, daily: DataFrame, keys: Sequence[str], metric: str, days: Collection[date]
+) -> DataFrame:
+    """The `stored` arrays after the values of `metric` on `days` have been upserted.
 
     A value goes to its day's position, so loading a day again or out of order shifts nothing. Idle
-    entities get 0, and new ones are filled with 0 to the length of the metric's other arrays.
-    The arrays of other metrics pass through unchanged.
+    entities get 0, new ones are filled with 0, and all of the metric's arrays reach the newest day
+    that is stored or loaded. An array left with nothing but zeros is dropped. The arrays of other
+    metrics pass through unchanged.
     """
-    month_start, of_metric = day.replace(day=1), F.col("metric_name") == metric
+    key, of_metric = [*keys, "month_start", "metric_name"], F.col("metric_name") == metric
     element_type = stored.schema["metric_array"].dataType.elementType
-    zero = F.lit(0).cast(element_type)
-    month = stored.where(F.col("month_start") == month_start).select(*keys, "metric_name", "metric_array")
-    today = daily.where(F.col("date") == day).select(*keys, F.lit(metric).alias("metric_name"), "value")
-    length = F.greatest(month.where(of_metric).agg(F.max(F.size("metric_array"))).scalar(), F.lit(day.day))
-    updated = put("_padded", day.day, F.coalesce(F.col("value").cast(element_type), zero))
-    return (
-        pair_up(month, today, [*keys, "metric_name"])
-        .withColumn("_padded", pad("metric_array", length, zero))
-        .withColumn("metric_array", F.when(of_metric, updated).otherwise(F.col("metric_array")))
-        .select(*keys, F.lit(month_start).alias("month_start"), "metric_name", "metric_array")
-    )
+    loaded = _by_month(daily.where(F.col("date").isin(list(days))), keys, metric)
+    newest_stored = F.max(F.date_add("month_start", F.size("metric_array") - 1))
+    through = stored.where(of_metric).agg(F.greatest(newest_stored, F.lit(max(days)))).first()[0]
 
+    def value_on(day: Column) -> Column:
+        is_loaded = F.date_add("month_start", day - 1).isin(list(days))
+        fresh = F.try_element_at("_by_day", day).cast(element_type)
+        return F.when(is_loaded, fresh).otherwise(F.try_element_at("metric_array", day))
 
-def add_arrays(stored: DataFrame, changes: DataFrame, keys: Sequence[str], through: date) -> DataFrame:
-    """Add `changes` to `stored` by position, lengthening all arrays to the day `through`.
-
-    An array that ends up all zero is dropped, as its entity has no value left in that month.
-    """
-    key = [*keys, "month_start", "metric_name"]
-    zero = F.lit(0).cast(stored.schema["metric_array"].dataType.elementType)
-    old, change = (pad(column, days_loaded(through), zero) for column in ("metric_array", "_change"))
+    updated = _month_array(value_on, F.lit(through), element_type)
     return (
-        pair_up(stored, changes.withColumnRenamed("metric_array", "_change"), key)
-        .select(*key, F.zip_with(old, change, lambda left, right: left + right).alias("metric_array"))
-        .where(F.exists("metric_array", lambda value: value != 0))
+        pair_up(stored, loaded, key)
+        .select(*key, F.when(of_metric, updated).otherwise(F.col("metric_array")).alias("metric_array"))
+        .where(~of_metric | F.exists("metric_array", lambda value: value != 0))
     )
 
 
@@ -103,3 +84,16 @@ def expand_daily(arrays: DataFrame, keys: Sequence[str], column: str = "metric_a
 def length_histogram(arrays: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The `row_count` per group and `array_length`. Two lengths in one month mean misaligned loads."""
     return arrays.groupBy(*groups, F.size("metric_array").alias("array_length")).agg(F.count("*").alias("row_count"))
+
+
+def _by_month(daily: DataFrame, keys: Sequence[str], metric: str) -> DataFrame:
+    """One row per entity and month, with the map `_by_day` from day of the month to value."""
+    by_day = F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("date"), "value")))
+    months = daily.groupBy(*keys, F.trunc("date", "month").alias("month_start"))
+    return months.agg(F.lit(metric).alias("metric_name"), by_day.alias("_by_day"))
+
+
+def _month_array(value_on: Callable[[Column], Column], through: Column, element_type: DataType) -> Column:
+    """The value on each day of the month of `month_start`, 0 for null, but not past the day `through`."""
+    days = F.sequence(F.lit(1), F.dayofmonth(F.least(F.last_day("month_start"), through)))
+    return F.transform(days, lambda day: F.coalesce(value_on(day), F.lit(0).cast(element_type)))

@@ -16,7 +16,8 @@ from grainhouse.sources.scratch import materialize
 def rank_within(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Add `rank`, which numbers the rows of each non-null group from 1. `order` must leave no ties."""
     ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    placed = materialize(ordered.withColumns({"_piece": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    position = {"_piece": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    placed = materialize(ordered.withColumns(position))
     through_piece = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_piece"))
     offsets = (
         placed.groupBy(*groups, "_piece")

@@ -62,9 +62,11 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> Data
         F.when(F.col(column).isin([value for value in values if value is not None]), F.col(column)).alias(column)
         for column, values in zip(columns, found, strict=True)
     ]
-    counts = texts.select(*candidates).unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value")
     return (
-        counts.agg(F.count("*").alias("row_count"))
+        texts.select(*candidates)
+        .unpivot([], list(columns), "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("row_count"))
         .withColumn("_all_rows", F.expr("sum(row_count) OVER (PARTITION BY column_name)"))
         .where(F.isnotnull("value") & (F.col("row_count") / F.col("_all_rows") >= share))
         .drop("_all_rows")

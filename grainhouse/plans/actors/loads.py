@@ -74,7 +74,9 @@ def seed_actors(credits: DataFrame, warehouse: Warehouse, year: int) -> Table:
     return actors
 
 
-def backfill_actors(credits: DataFrame, warehouse: Warehouse, first: int | None = None, last: int | None = None) -> Table:
+def backfill_actors(
+    credits: DataFrame, warehouse: Warehouse, first: int | None = None, last: int | None = None
+) -> Table:
     """Store the snapshots of `first` through `last`, by default of all years, replacing those years."""
     last = latest_year(credits) if last is None else last
     actors = warehouse.table(ACTORS)

@@ -62,9 +62,9 @@ def scd_change_streaks(spark: SparkSession, sf_dir: str, through: int = 2020) ->
     return flagged.select("actorid", "current_year", *HISTORY_SHAPE.tracked, "change_indicator", "streak_indicator")
 
 
-def scd2_backfill(spark: SparkSession, sf_dir: str, through: int = 2020) -> DataFrame:
+def scd2_backfill(spark: SparkSession, sf_dir: str, through: int = 2020, output_dir: str | None = None) -> DataFrame:
     """Store and return the type-2 history of every actor's class and activity up to a cutoff year."""
-    return loads.rebuild_history(_credits(spark, sf_dir), Warehouse.temporary(spark), through).read()
+    return loads.rebuild_history(_credits(spark, sf_dir), Warehouse.at(spark, output_dir), through).read()
 
 
 def scd2_incremental(spark: SparkSession, sf_dir: str, year: int = 2021) -> DataFrame:

@@ -29,7 +29,8 @@ def history_through(through: int | str = _LATEST_YEAR, only: str = "true") -> st
     SELECT last(actor ORDER BY current_year) AS actor, actorid, quality_class, is_active,
            min(current_year) AS start_year, max(current_year) AS end_year
     FROM (
-        SELECT *, current_year - rank() OVER (PARTITION BY actorid, quality_class, is_active ORDER BY current_year) AS run
+        SELECT *,
+               current_year - rank() OVER (PARTITION BY actorid, quality_class, is_active ORDER BY current_year) AS run
         FROM ({_states(through, only)})
     )
     GROUP BY actorid, quality_class, is_active, run"""

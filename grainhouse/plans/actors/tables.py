@@ -22,6 +22,7 @@ ACTORS = TableSpec(
     key=("actorid", "current_year"),
     partition_by="current_year",
     domains={"quality_class": QUALITY_CLASSES},
+    regroup=True,
 )
 
 # Partitioned by the end of a run, so that a yearly merge never rewrites the runs that ended earlier.

@@ -90,7 +90,8 @@ sides AS (
 ),
 summed AS (
     SELECT *,
-           (SELECT sum(pts) FROM lines WHERE game_id = sides.game_id AND team_id = sides.team_id)::BIGINT AS line_points,
+           (SELECT sum(pts) FROM lines WHERE game_id = sides.game_id AND team_id = sides.team_id)::BIGINT
+               AS line_points,
            (SELECT sum(pts) FROM game_details WHERE game_id = sides.game_id AND team_id = sides.team_id)::BIGINT
                AS raw_points
     FROM sides

@@ -50,9 +50,10 @@ def team_vertices(sources: Sources) -> DataFrame:
 
 def plays_in_edges(sources: Sources) -> DataFrame:
     """One edge from each player to each game that lists them, with facts from one of their lines."""
-    key, properties = ["game_id", "player_id"], ["start_position", "pts", "team_id", "team_abbreviation"]
-    lines = dedupe(complete(sources.read("game_details"), key), key, keep=properties)
-    return to_edges(lines, ("player_id", "player"), "plays_in", ("game_id", "game"), {name: name for name in properties})
+    key = ["game_id", "player_id"]
+    properties = {name: name for name in ("start_position", "pts", "team_id", "team_abbreviation")}
+    lines = dedupe(complete(sources.read("game_details"), key), key, keep=list(properties))
+    return to_edges(lines, ("player_id", "player"), "plays_in", ("game_id", "game"), properties)
 
 
 def plays_on_edges(sources: Sources) -> DataFrame:

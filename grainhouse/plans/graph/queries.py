@@ -73,7 +73,11 @@ def graph_player_records(spark: SparkSession, sf_dir: str) -> DataFrame:
         read_properties(edges.snapshot("plays_in"), "pts int, team_id bigint")
         .join(games, F.expr("object_identifier = identifier"), "left")
         .groupBy(F.col("subject_identifier").alias("identifier"))
-        .agg(F.expr("count(*) AS games"), F.expr("count_if(team_id = winning_team) AS wins"), F.expr("max(pts) AS max_pts"))
+        .agg(
+            F.expr("count(*) AS games"),
+            F.expr("count_if(team_id = winning_team) AS wins"),
+            F.expr("max(pts) AS max_pts"),
+        )
     )
     return players.select("identifier", "player_name").join(records, "identifier")
 

@@ -8,7 +8,8 @@ from grainhouse.plans.games.sql import DEDUPE_TEAMS, UNIQUE_GAMES, first_rows
 _WINNER = "if(home_team_wins = 1, home_team_id, visitor_team_id)"
 
 _APPEARANCES = f"""
-SELECT * FROM ({first_rows("game_details", "game_id, player_id")}) WHERE game_id IS NOT NULL AND player_id IS NOT NULL"""
+SELECT * FROM ({first_rows("game_details", "game_id, player_id")})
+WHERE game_id IS NOT NULL AND player_id IS NOT NULL"""
 
 _ROSTERS = """rosters AS (
     SELECT DISTINCT game_id, team_id, player_id FROM game_details

@@ -81,7 +81,7 @@ def enum_domain_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     reports = []
     for (name, column), allowed in DOMAINS.items():
         labels = sources.read(name).select(column)
-        spec = TableSpec(f"{column}_labels", dict(labels.dtypes), [column], domains={column: allowed}, nullable_key=True)
+        spec = TableSpec(f"{name}_labels", dict(labels.dtypes), [column], domains={column: allowed}, nullable_key=True)
         accepted = trial_load(labels.distinct(), warehouse, spec)
         violations = domain_violations(labels.limit(0) if accepted else labels, column, allowed)
         reports.append(violations.selectExpr(f"'{name}' AS table_name", f"'{column}' AS column_name", "*"))

@@ -1,8 +1,11 @@
 """Running loads so that a restart repeats none that has finished."""
 
+from __future__ import annotations
+
 import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 
 from pyspark import inheritable_thread_target
 
@@ -10,6 +13,8 @@ from grainhouse.sources.tables import Warehouse
 
 _log = logging.getLogger(__name__)
 
+_OPENED, _CLOSED = "_OPENED", "_CLOSED"
+
 
 class Run:
     """A named run, whose finished loads are recorded in the warehouse.
@@ -28,6 +33,22 @@ class Run:
         self._journal = warehouse.journal(name)
         self._max_loads = max_loads
 
+    @classmethod
+    def resumed_or_new(cls, warehouse: Warehouse, job: str, inputs: str, max_loads: int | None = None) -> Run:
+        """The latest run of `job` if it had the same `inputs` and was never closed; otherwise a new one."""
+        digest = sha256(inputs.encode()).hexdigest()[:16]
+        earlier = warehouse.journal(job).entries()
+        name = f"{len(earlier):06}-{digest}"
+        if earlier and earlier[-1].endswith(digest) and _CLOSED not in warehouse.journal(f"{job}/{earlier[-1]}"):
+            name = earlier[-1]
+        run = cls(warehouse, f"{job}/{name}", max_loads)
+        run._journal.record(_OPENED)
+        return run
+
+    def close(self) -> None:
+        """Note that the run has done all it had to, so that `resumed_or_new` does not return to it."""
+        self._journal.record(_CLOSED)
+
     def perform(self, loads: Mapping[str, Callable[[], object]]) -> bool:
         """Carry out the unfinished `loads`, which must be independent, side by side; say whether all are now done."""
         unfinished = [name for name in loads if name not in self._journal]

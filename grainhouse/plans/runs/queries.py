@@ -1,4 +1,4 @@
-"""The entry points run end to end in a temporary warehouse."""
+"""The entry points run end to end in the warehouse `output_dir`, by default a temporary one."""
 
 from datetime import date
 
@@ -12,10 +12,15 @@ from grainhouse.sources.tables import Warehouse
 
 
 def daily_run_resume(
-    spark: SparkSession, sf_dir: str, first: date = date(2023, 1, 31), last: date = date(2023, 2, 1), stop_after: int = 3
+    spark: SparkSession,
+    sf_dir: str,
+    first: date = date(2023, 1, 31),
+    last: date = date(2023, 2, 1),
+    output_dir: str | None = None,
+    stop_after: int = 3,
 ) -> DataFrame:
-    """Seed the activity tables, run the daily loads with a stop after a few of them, resume, and report."""
-    sources, warehouse = Sources(spark, sf_dir), Warehouse.temporary(spark)
+    """Seed the activity tables, run the daily loads with a stop midway through a day, resume, and report."""
+    sources, warehouse = Sources(spark, sf_dir), Warehouse.at(spark, output_dir)
     loads.seed_daily_tables(sources, Run(warehouse, "daily"), first - ONE_DAY)
     loads.run_daily(sources, Run(warehouse, "daily", max_loads=stop_after), first, last)
     loads.run_daily(sources, Run(warehouse, "daily"), first, last)
@@ -23,18 +28,25 @@ def daily_run_resume(
 
 
 def yearly_run_resume(
-    spark: SparkSession, sf_dir: str, first: int = 2020, last: int = 2021, stop_after: int = 1
+    spark: SparkSession,
+    sf_dir: str,
+    first: int = 2020,
+    last: int = 2021,
+    output_dir: str | None = None,
+    stop_after: int = 1,
 ) -> DataFrame:
     """Seed the actor tables, run the yearly loads with a stop between snapshot and history, resume, and report."""
-    sources, warehouse = Sources(spark, sf_dir), Warehouse.temporary(spark)
+    sources, warehouse = Sources(spark, sf_dir), Warehouse.at(spark, output_dir)
     loads.seed_yearly_tables(sources, Run(warehouse, "yearly"), first - 1)
     loads.run_yearly(sources, Run(warehouse, "yearly", max_loads=stop_after), first, last)
     loads.run_yearly(sources, Run(warehouse, "yearly"), first, last)
     return reports.yearly_totals(warehouse, first, last)
 
 
-def warehouse_rebuild(spark: SparkSession, sf_dir: str, history_through: int = 2020) -> DataFrame:
+def warehouse_rebuild(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, history_through: int = 2020
+) -> DataFrame:
     """Build all ten warehouse tables from the sources and report their sizes."""
-    warehouse = Warehouse.temporary(spark)
-    loads.rebuild_warehouse(Sources(spark, sf_dir), Run(warehouse, "rebuild"), history_through)
+    warehouse = Warehouse.at(spark, output_dir)
+    loads.rebuild_warehouse(Sources(spark, sf_dir), warehouse, history_through)
     return reports.table_sizes(warehouse, loads.WAREHOUSE_TABLES)

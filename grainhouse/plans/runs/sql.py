@@ -17,7 +17,8 @@ _ACTIVITY_TABLES = {
 
 def _activity_totals(days: str) -> str:
     return " UNION ALL ".join(
-        f"""SELECT '{name}' AS table_name, count(DISTINCT ({row})) AS row_count, coalesce(sum({amount}), 0)::BIGINT AS total
+        f"""SELECT '{name}' AS table_name, count(DISTINCT ({row})) AS row_count,
+                   coalesce(sum({amount}), 0)::BIGINT AS total
             FROM ({summary}) WHERE {days}"""
         for name, (summary, row, amount) in _ACTIVITY_TABLES.items()
     )

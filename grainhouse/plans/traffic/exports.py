@@ -33,8 +33,9 @@ def load_export(lines: DataFrame, warehouse: Warehouse, export_name: str) -> Non
     """
     parsed = parse_export(lines).withColumn("export_name", F.lit(export_name))
     events = parsed.where("status = 'ok'").select("export_name", "line_id", "typed.*")
+    rejects = parsed.where("status != 'ok'").withColumnRenamed("status", "reason")
     warehouse.table(EXPORTED_EVENTS).append(events.withColumn("date", F.to_date("event_time")))
-    warehouse.table(EXPORTED_EVENTS_REJECTS).append(parsed.where("status != 'ok'").withColumnRenamed("status", "reason"))
+    warehouse.table(EXPORTED_EVENTS_REJECTS).append(rejects)
 
 
 def export_outcome(warehouse: Warehouse, export_name: str) -> DataFrame:

@@ -105,7 +105,7 @@ class MetricLoad:
     def load_day(self, traffic: Traffic, warehouse: Warehouse, day: date) -> Table:
         """Upsert the values of `day` from that day's traffic alone; other months and metrics stay as they are."""
         table, month = warehouse.table(self.spec), day.replace(day=1)
-        upserted = metric_array_step(table.snapshot(month), self.summary(traffic), self.keys, self.metric, day)
+        upserted = metric_array_step(table.snapshot(month), self.summary(traffic), self.keys, self.metric, [day])
         table.overwrite_partitions(upserted, [month])
         return table
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.functions.dates import ONE_DAY, during
+from grainhouse.operators import metric_arrays
 from grainhouse.operators.datelists import active_days
 from grainhouse.operators.dedup import dedupe
-from grainhouse.operators.metric_arrays import daily_metric
 from grainhouse.plans.traffic import tables
 from grainhouse.plans.traffic.exports import export_outcome, load_export
 from grainhouse.plans.traffic.loads import (
@@ -137,12 +137,17 @@ def table_append(spark: SparkSession, sf_dir: str, second_batch_from: date = dat
 
 def table_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the hit arrays of on-time events, upsert those that late events correct, and say what became of each."""
-    sources = Sources(spark, sf_dir)
-    day, key = sources.last_event_day(), list(tables.ARRAY_METRICS.key)
-    table = SITE_HITS.seed(Traffic(sources, only=~arrived_late()), Warehouse.temporary(spark), day)
+    sources, table = Sources(spark, sf_dir), Warehouse.temporary(spark).table(tables.ARRAY_METRICS)
+    day, key = sources.last_event_day(), list(table.spec.key)
+    counts = F.struct(F.count("*").alias("all"), F.count_if(arrived_late()).alias("late"))
+    daily = materialize(metric_arrays.daily_metric(sources.events(), ["user_id"], counts))
+
+    def arrays(count: str) -> DataFrame:
+        counted = daily.withColumn("value", F.expr(count)).where("value > 0")
+        return metric_arrays.metric_array_backfill(counted, SITE_HITS.keys, SITE_HITS.metric, day)
 
-    with_late_events = SITE_HITS.arrays(Traffic(sources, only=arrived_late()), day)
-    corrected = SITE_HITS.arrays(Traffic(sources), day).join(with_late_events, key, "left_semi")
+    table.overwrite(arrays("value.all - value.late"))
+    corrected = arrays("value.all").join(arrays("value.late"), key, "left_semi")
     stored_keys = table.read().select(*key, F.lit("updated").alias("outcome"))
     batch = materialize(corrected.join(stored_keys, key, "left").fillna("inserted", "outcome"))
     table.upsert(batch)
@@ -155,7 +160,8 @@ def table_overwrite(
     """Store raw counts per host and day, then reload `first` through `last` with cleaned counts."""
     sources = Sources(spark, sf_dir)
     table = Warehouse.temporary(spark).table(tables.HOST_DAILY_HITS)
-    table.overwrite(daily_metric(sources.events(), ["host"], F.count("*")).withColumnRenamed("value", "hits"))
+    raw_counts = metric_arrays.daily_metric(sources.events(), ["host"], F.count("*"))
+    table.overwrite(raw_counts.withColumnRenamed("value", "hits"))
     table.overwrite_partitions(Traffic(sources, first, last).host_hits.withColumnRenamed("value", "hits"))
     return table.read()
 

@@ -93,7 +93,8 @@ def browser_daily_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily hits and users by each user's main browser, the one they used on most days."""
     sources = Sources(spark, sf_dir)
     traffic, day = Traffic(sources), sources.last_event_day()
-    usage = BROWSER_DATES.snapshot(traffic, day).select("user_id", "browser_type", F.size(BROWSER_DATES.dates).alias("days"))
+    lists = BROWSER_DATES.snapshot(traffic, day)
+    usage = lists.select("user_id", "browser_type", F.size(BROWSER_DATES.dates).alias("days"))
     main_browsers = dedupe(usage, ["user_id"], order_by=[F.desc("days")], keep=["browser_type"])
     arrays = SITE_HITS.arrays(traffic, day).join(main_browsers, "user_id", "left")
     return (

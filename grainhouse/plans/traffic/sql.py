@@ -38,7 +38,8 @@ def monthly_arrays(daily: str, key: str, metric: str, through: str = LAST_DAY, a
     WITH daily AS (SELECT * FROM ({daily}) WHERE day <= {through}),
     months AS (SELECT DISTINCT {key}, date_trunc('month', day)::DATE AS month_start FROM daily),
     calendar AS (SELECT *, {_days("month_start", f"least(last_day(month_start), {through})")} AS day FROM months)
-    SELECT {key}, month_start, '{metric}' AS metric_name, list(coalesce({amount}, 0)::FLOAT ORDER BY day) AS metric_array
+    SELECT {key}, month_start, '{metric}' AS metric_name,
+           list(coalesce({amount}, 0)::FLOAT ORDER BY day) AS metric_array
     FROM calendar LEFT JOIN daily USING ({key}, day) GROUP BY {key}, month_start"""
 
 
@@ -71,7 +72,9 @@ HOST_DATELIST_STEP = _snapshot(HOST_DAYS, "host", "host_activity_datelist", "202
 SNAPSHOT_LOOKUP = _snapshot(BROWSER_DAYS, "user_id, browser_type", "device_activity_datelist", "2023-01-05")
 
 _USER_CALENDAR = f"""activity AS ({USER_DAYS}),
-calendar AS (SELECT user_id, min(day) AS first_day, {_days("min(day)", LAST_DAY)} AS date FROM activity GROUP BY user_id)"""
+calendar AS (
+    SELECT user_id, min(day) AS first_day, {_days("min(day)", LAST_DAY)} AS date FROM activity GROUP BY user_id
+)"""
 
 DATELIST_BACKFILL = f"""
 WITH {_USER_CALENDAR}
@@ -97,10 +100,12 @@ SELECT user_id, number AS activity_mask, length(replace(bits, '0', ''))::INT AS
 FROM ({_january_bits(_USER_DAYS_BY_TEXT, "user_id", 31)})"""
 
 USER_ARRAY_METRICS_STEP = f"""
-SELECT * FROM ({monthly_arrays(USER_DAYS, "user_id", "site_hits", "DATE '2023-01-03'")}) WHERE month_start = '2023-01-01'"""
+SELECT * FROM ({monthly_arrays(USER_DAYS, "user_id", "site_hits", "DATE '2023-01-03'")})
+WHERE month_start = '2023-01-01'"""
 
 HOST_ACTIVITY_REDUCED_STEP = f"""
-SELECT * FROM ({monthly_arrays(HOST_HITS, "host", "num_host_hits", "DATE '2023-01-05'")}) WHERE month_start = '2023-01-01'"""
+SELECT * FROM ({monthly_arrays(HOST_HITS, "host", "num_host_hits", "DATE '2023-01-05'")})
+WHERE month_start = '2023-01-01'"""
 
 METRIC_ARRAY_BACKFILL = monthly_arrays(USER_DAYS, "user_id", "site_hits")
 
@@ -161,14 +166,17 @@ FROM starts ASOF JOIN ends ON starts.user_id = ends.user_id AND starts.day <= en
 
 BROWSER_DAILY_HITS = f"""
 WITH usage AS (SELECT user_id, browser_type, count(*) AS days FROM ({BROWSER_DAYS}) GROUP BY ALL),
-main AS (SELECT user_id, first(browser_type ORDER BY days DESC, browser_type) AS browser_type FROM usage GROUP BY user_id)
+main AS (SELECT user_id, first(browser_type ORDER BY days DESC, browser_type) AS browser_type FROM usage GROUP BY ALL)
 SELECT browser_type, day AS date, sum(amount)::BIGINT AS site_hits, count(*) AS active_users
 FROM ({USER_DAYS}) LEFT JOIN main USING (user_id) GROUP BY ALL"""
 
 HOST_MONTH_MOVERS = f"""
-WITH totals AS (SELECT host, date_trunc('month', day)::DATE AS month, sum(amount) AS total FROM ({HOST_HITS}) GROUP BY ALL),
+WITH totals AS (
+    SELECT host, date_trunc('month', day)::DATE AS month, sum(amount) AS total FROM ({HOST_HITS}) GROUP BY ALL
+),
 earlier AS (SELECT host, (month + INTERVAL 1 MONTH)::DATE AS month, total AS earlier_total FROM totals)
-SELECT month AS month_start, host, coalesce(total, 0)::BIGINT AS hits, coalesce(earlier_total, 0)::BIGINT AS previous_hits,
+SELECT month AS month_start, host,
+       coalesce(total, 0)::BIGINT AS hits, coalesce(earlier_total, 0)::BIGINT AS previous_hits,
        hits - previous_hits AS change, rank() OVER (PARTITION BY month ORDER BY abs(change) DESC, host)::INT AS rank
 FROM totals FULL JOIN earlier USING (host, month)
 WHERE month > (SELECT min(month) FROM totals) AND month <= (SELECT max(month) FROM totals)"""
@@ -180,7 +188,8 @@ SELECT event_time::DATE AS date, count(*) AS row_count, count(*) FILTER ({_LATE}
 FROM web_events WHERE event_time IS NOT NULL GROUP BY ALL"""
 
 TABLE_APPEND = """
-SELECT user_id::VARCHAR AS user_id, event_time::DATE AS date_active, if(min(received_at) < '2023-02-01', 1, 2) AS batch_no
+SELECT user_id::VARCHAR AS user_id, event_time::DATE AS date_active,
+       if(min(received_at) < '2023-02-01', 1, 2) AS batch_no
 FROM web_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""
 
 TABLE_UPSERT = f"""
@@ -191,7 +200,9 @@ SELECT * FROM ({METRIC_ARRAY_BACKFILL}) JOIN (
 ) USING (user_id, month_start)"""
 
 TABLE_OVERWRITE = f"""
-WITH reload AS (SELECT host, day AS date, amount AS hits FROM ({HOST_HITS}) WHERE day BETWEEN '2023-01-01' AND '2023-01-31')
+WITH reload AS (
+    SELECT host, day AS date, amount AS hits FROM ({HOST_HITS}) WHERE day BETWEEN '2023-01-01' AND '2023-01-31'
+)
 SELECT * FROM reload
 UNION ALL
 SELECT host, event_time::DATE, count(*) FROM web_events
@@ -206,7 +217,8 @@ SELECT line_id,
        if(who SIMILAR TO '\d{1,20}', TRY_CAST(who AS DECIMAL(20, 0)), NULL) AS user_id,
        if(what SIMILAR TO '\d{1,20}', TRY_CAST(what AS DECIMAL(20, 0)), NULL) AS device_id,
        host,
-       if(moment SIMILAR TO '\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?' AND moment[12:13] < '24' AND moment >= '0001',
+       if(moment SIMILAR TO '\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?'
+          AND moment[12:13] < '24' AND moment >= '0001',
           TRY_CAST(moment AS TIMESTAMP), NULL) AS event_time,
        CASE WHEN length(who) > 0 AND user_id IS NULL THEN 'bad_user_id'
             WHEN length(what) > 0 AND device_id IS NULL THEN 'bad_device_id'

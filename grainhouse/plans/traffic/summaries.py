@@ -9,9 +9,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grainhouse.operators.constraints import complete
 from grainhouse.operators.datelists import active_days
 from grainhouse.operators.dedup import dedupe
-from grainhouse.operators.constraints import complete
 from grainhouse.operators.joins import lookup_join
 from grainhouse.operators.metric_arrays import daily_metric
 from grainhouse.sources.raw import Sources
@@ -41,7 +41,9 @@ def browser_activity(events: DataFrame, devices: DataFrame) -> DataFrame:
 class Traffic:
     """The daily summaries of a set of events. Counts are in the column `value`."""
 
-    def __init__(self, sources: Sources, first: date | None = None, last: date | None = None, only: Column | None = None):
+    def __init__(
+        self, sources: Sources, first: date | None = None, last: date | None = None, only: Column | None = None
+    ):
         """Take the events of the days `first` through `last` that meet the condition `only`."""
         self._sources = sources
         events = sources.events(first, last)

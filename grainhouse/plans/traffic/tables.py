@@ -7,7 +7,7 @@ from grainhouse.sources.specs import TableSpec
 
 def _datelist_table(name: str, entity: dict[str, str], dates: str) -> TableSpec:
     columns = {**entity, dates: "array<date>", "date": "date"}
-    return TableSpec(name, columns, key=(*entity, "date"), partition_by="date")
+    return TableSpec(name, columns, key=(*entity, "date"), partition_by="date", regroup=True)
 
 
 def _metric_table(name: str, entity: dict[str, str]) -> TableSpec:

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from grainhouse.sources.files import Location, OwnFolder
@@ -43,7 +44,7 @@ def materialize(rows: DataFrame, target: Location | None = None) -> DataFrame:
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Keep `frames` on the executors for the length of a block; lost pieces are recomputed."""
-    newly_cached = [frame.persist() for frame in frames if not frame.is_cached]
+    newly_cached = [frame.persist() for frame in frames if frame.storageLevel == StorageLevel.NONE]
     try:
         yield
     finally:

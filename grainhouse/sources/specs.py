@@ -19,7 +19,8 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty DataFrame with these columns, which the optimizer knows to be empty."""
-    return spark.range(1).selectExpr(*(f"CAST(NULL AS {dtype}) AS `{name}`" for name, dtype in columns.items())).limit(0)
+    nulls = [f"CAST(NULL AS {dtype}) AS `{name}`" for name, dtype in columns.items()]
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 @dataclass(frozen=True)

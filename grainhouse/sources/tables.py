@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.operators.constraints import enforce, refusing_violations
-from grainhouse.operators.joins import conflicting, unmatched
+from grainhouse.operators.joins import conflicting, matching, unmatched
 from grainhouse.sources.files import Journal, Location
 from grainhouse.sources.scratch import cached, scratch_folder
 from grainhouse.sources.specs import Partition, TableSpec, ddl, no_rows
@@ -41,6 +41,11 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, folder)
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str | None) -> Warehouse:
+        """The warehouse in `folder`, or a temporary one if no folder is given."""
+        return cls.temporary(spark) if folder is None else cls(spark, folder)
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in shared scratch space that lasts as long as the application."""
@@ -167,23 +172,31 @@ class Table:
         So appending a batch again changes neither table.
         """
         self.recover()
-        batch = self._checked(rows)
-        with refusing_violations(self.spec.name):
-            if not self.folder.exists():
-                self._writer(batch).mode("append").parquet(str(self.folder))
-                return
-            with cached(batch):
-                stored = self.read(self.touched_by(batch))
-                if quarantine is not None:
-                    clashes = conflicting(batch, stored, self.spec.key)
-                    quarantine.append(clashes.withColumn("reason", F.lit("duplicate_key")))
-                self._writer(unmatched(batch, stored, self.spec.key)).mode("append").parquet(str(self.folder))
+        batch, key = self._checked(rows), self.spec.key
+        if not self.folder.exists():
+            self._add(batch)
+            return
+        with refusing_violations(self.spec.name), cached(batch):
+            # Narrowing the stored rows first lets Spark broadcast a small batch and shuffle nothing.
+            taken = matching(self.read(self.touched_by(batch)), batch, key)
+            if quarantine is not None:
+                quarantine.append(conflicting(batch, taken, key).withColumn("reason", F.lit("duplicate_key")))
+            self._add(unmatched(batch, taken, key))
+
+    def append_new(self, rows: DataFrame) -> None:
+        """Like `append`, for rows that the caller has already compared with the stored ones."""
+        self.recover()
+        self._add(self._checked(rows))
 
     def recover(self) -> None:
         """Complete the writes that were staged in full but interrupted before they ended."""
         for stage in self._interrupted_writes():
             self._publish(stage)
 
+    def _add(self, checked: DataFrame) -> None:
+        with refusing_violations(self.spec.name):
+            self._writer(checked).mode("append").parquet(str(self.folder))
+
     def _rewrite(self, batch: DataFrame, merged: Callable[[DataFrame], DataFrame], load_id: str | None = None) -> None:
         if self.has_applied(load_id):
             return

@@ -21,10 +21,15 @@ def merge_credits(batch: Batch) -> None:
     A late credit may split or unite any of its actor's runs. When a batch opens a new year,
     everybody's last run changes, and all histories are reworked.
     """
-    ratings, history = map(batch.warehouse.table, (tables.ACTOR_YEAR_RATINGS, tables.ACTOR_CLASS_HISTORY))
+    ratings = batch.warehouse.table(tables.ACTOR_YEAR_RATINGS)
+    history = batch.warehouse.table(tables.ACTOR_CLASS_HISTORY)
     credits = complete(batch.rows, ["actorid", "year"])
-    totals = credits.groupBy("actorid", F.col("year").alias("current_year"), tables.bucket_of("actorid").alias("bucket"))
-    add_to_totals(ratings, totals.agg(F.sum("rating").alias("rating_sum"), F.count("rating").alias("rating_count")), batch.load_id)
+    increments = (
+        credits.groupBy("actorid", F.col("year").alias("current_year"))
+        .agg(F.sum("rating").alias("rating_sum"), F.count("rating").alias("rating_count"))
+        .withColumn("bucket", tables.bucket_of("actorid"))
+    )
+    add_to_totals(ratings, increments, batch.load_id)
 
     years = ratings.read()
     through = years.agg(F.max("current_year")).first()[0]

@@ -20,7 +20,5 @@ ACTOR_HISTORY = StreamJob(
     "actor_films", ["actorid", "year", "rating"], actors.merge_credits, tables.ACTOR_CLASS_HISTORY
 )
 
-JOBS = {
-    job.name: job
-    for job in (CLEAN_EVENTS, DAILY_HITS, SLIDING_HITS, DEVICE_DATELISTS, SESSIONS, HOST_ARRAYS, GAME_FACTS, ACTOR_HISTORY)
-}
+_ALL = (CLEAN_EVENTS, DAILY_HITS, SLIDING_HITS, DEVICE_DATELISTS, SESSIONS, HOST_ARRAYS, GAME_FACTS, ACTOR_HISTORY)
+JOBS = {job.name: job for job in _ALL}

@@ -10,7 +10,8 @@ STREAM_HOST_ACTIVITY_REDUCED = HOST_HIT_ARRAYS
 STREAM_SCD2_HISTORY = f"SELECT * EXCLUDE (actor) FROM ({history_through()})"
 
 STREAM_USER_DEVICES_CUMULATED = f"""
-SELECT user_id, browser_type, list(day ORDER BY day DESC) AS device_activity_datelist FROM ({BROWSER_DAYS}) GROUP BY ALL"""
+SELECT user_id, browser_type, list(day ORDER BY day DESC) AS device_activity_datelist
+FROM ({BROWSER_DAYS}) GROUP BY ALL"""
 
 STREAM_HOST_SLIDING_HITS = """
 SELECT host, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS hits,

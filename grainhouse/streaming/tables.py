@@ -81,7 +81,6 @@ HIT_CLAIMS = TableSpec(
         **{column: SCHEMAS["web_events"][column] for column in HIT_KEY},
         "host": "string",
         "previous_host": "string",
-        "load_id": "string",
         "date": "date",
     },
     key=(*HIT_KEY, "host", "date"),

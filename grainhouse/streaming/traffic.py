@@ -9,11 +9,11 @@ from grainhouse.functions.arrays import concat_present
 from grainhouse.operators.constraints import complete
 from grainhouse.operators.datelists import datelists
 from grainhouse.operators.dedup import dedupe
-from grainhouse.operators.joins import pair_up
-from grainhouse.operators.metric_arrays import add_arrays, daily_metric, metric_array_backfill
+from grainhouse.operators.joins import matching, pair_up
+from grainhouse.operators.metric_arrays import daily_metric, metric_array_step
 from grainhouse.operators.sessions import merge_sessions, session_pieces
 from grainhouse.plans.traffic.loads import BROWSER_DATES, HOST_HITS
-from grainhouse.plans.traffic.summaries import HIT_KEY, browser_activity, unique_hits
+from grainhouse.plans.traffic.summaries import HIT_KEY, browser_activity
 from grainhouse.sources.scratch import cached
 from grainhouse.streaming import tables
 from grainhouse.streaming.counters import add_to_totals
@@ -79,37 +79,33 @@ def extend_sessions(batch: Batch) -> None:
 
 
 def update_host_arrays(batch: Batch) -> None:
-    """Log which host each new or moved hit now belongs to, and apply those moves to the monthly arrays.
+    """Log which host each new or moved hit now belongs to, and upsert the batch's days from that log.
 
-    Months without a change are rewritten only if the newest day has moved on and left them short.
+    The days are recounted instead of added to, because sums in the arrays' floats would drift for a
+    busy host. That also makes both steps safe to repeat.
     """
     claims, arrays = batch.warehouse.table(tables.HIT_CLAIMS), batch.warehouse.table(HOST_HITS.spec)
-    if arrays.has_applied(batch.load_id):
+    events = complete(batch.rows, ["event_time"]).withColumn("date", F.to_date("event_time"))
+    days = claims.touched_by(events)
+    if not days:
         return
-    hits = unique_hits(complete(batch.rows, ["event_time"])).withColumn("date", F.to_date("event_time"))
-    with cached(hits):
-        days = claims.touched_by(hits)
-        if not days:
-            return
-        moves = _claims(hits, claims.read(days).where(F.col("load_id") != batch.load_id))
-        claims.append(moves.withColumn("load_id", F.lit(batch.load_id)))
+    claims.append_new(_new_claims(events, matching(claims.read(days), events, HIT_KEY)))
 
-    logged = claims.read(days).where((F.col("load_id") == batch.load_id) & F.isnotnull("user_id"))
-    gains_and_losses = logged.selectExpr("event_time", "stack(2, host, 1, previous_host, -1) AS (host, change)")
-    last_day = claims.latest()
-    changes = metric_array_backfill(daily_metric(gains_and_losses, ["host"], F.sum("change")), ["host"], HOST_HITS.metric, last_day)
-    months = {day.replace(day=1) for day in days} | ({arrays.latest()} - {None})
-    stored, of_metric = arrays.read(months), F.col("metric_name") == HOST_HITS.metric
-    updated = add_arrays(stored.where(of_metric), changes, ["host"], last_day)
-    arrays.overwrite_partitions(updated.unionByName(stored.where(~of_metric)), months, batch.load_id)
+    # The newest day sets the length of all arrays, and the newest stored month may still be short.
+    days = {*days, claims.latest()}
+    months = {day.replace(day=1) for day in days}.union(arrays.periods()[-1:])
+    logged = complete(claims.read(days), ["user_id"])
+    moves = logged.selectExpr("date", "stack(2, host, 1, previous_host, -1) AS (host, change)")
+    daily = daily_metric(moves, ["host"], F.sum("change"), time="date")
+    arrays.overwrite_partitions(metric_array_step(arrays.read(months), daily, ["host"], HOST_HITS.metric, days), months)
 
 
-def _claims(hits: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The `hits` that are new, or that name a smaller host than all `earlier` claims, with their `previous_host`."""
+def _new_claims(events: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The hits that are new, or that name a smaller host than all `earlier` claims, with their `previous_host`."""
     key = [*HIT_KEY, "date"]
     rivals = earlier.selectExpr(*key, "NULL AS host", "host AS previous_host", "true AS known")
     return (
-        rivals.union(hits.selectExpr(*key, "host", "NULL", "false"))
+        rivals.union(events.selectExpr(*key, "host", "NULL", "false"))
         .groupBy(*key)
         .agg(F.min("host").alias("host"), F.min("previous_host").alias("previous_host"), F.max("known").alias("known"))
         .where("NOT known OR host < previous_host OR (host IS NOT NULL AND previous_host IS NULL)")

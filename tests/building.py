@@ -72,13 +72,14 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
     ids = [Decimal(number) for number in (0, 7, 10, 2**63, 2**64 - 2, 2**64 - 1, 10**20 - 1)]
     hosts = ["", "a.example", "A.example", "a.example ", "～.example", "\U0001f30d.example"]
     days = [date(2022, 12, 31), *map(january, (1, 2, 3, 5, 7, 24, 25, 30, 31)), date(2023, 2, 1), date(2023, 2, 3)]
-    clock = [timedelta(0), timedelta(minutes=30), timedelta(hours=1, microseconds=1), timedelta(days=1, microseconds=-1)]
+    tick = timedelta(microseconds=1)
+    clock = [timedelta(0), timedelta(minutes=30), timedelta(hours=1) + tick, timedelta(days=1) - tick]
     instants = [datetime(day.year, day.month, day.day) + offset for day in days for offset in clock]
     events = draw(330, user_id=ids, device_id=ids[:4], host=hosts, event_time=instants, url=["/", "/a"])
     events += draw(40, user_id=[Decimal(n) for n in range(100, 125)], device_id=ids, host=["rare"], event_time=instants)
+    delays = [timedelta(0), timedelta(0), timedelta(seconds=1), timedelta(days=-1), timedelta(days=9)]
     for event in events:
-        delay = generator.choice([timedelta(0), timedelta(0), timedelta(seconds=1), timedelta(days=-1), timedelta(days=9)])
-        event["received_at"] = (event["event_time"] or instants[0]) + delay
+        event["received_at"] = (event["event_time"] or instants[0]) + generator.choice(delays)
     events.append({"event_time": datetime(2023, 2, 5), "received_at": datetime(2023, 1, 1)})
 
     id_texts = ["7", " 7 ", "", " ", "-7", "+7", "7.0", "7e2", "\t7", "7\n", "٧", "9" * 20, "0" * 21, "none"]
@@ -98,7 +99,8 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         "2023-01-05",
         "",
     ]
-    lines = draw(160, user_id=id_texts[:2] * 9 + id_texts, device_id=id_texts[:2] * 9 + id_texts, host=hosts, event_time=time_texts)
+    mostly_valid_ids = id_texts[:2] * 9 + id_texts
+    lines = draw(160, user_id=mostly_valid_ids, device_id=mostly_valid_ids, host=hosts, event_time=time_texts)
 
     names = ["Ann", "ann", "Ann ", 'Bo "Q" \\', "～", "\U0001f3ac"]
     teams = [1, 2, 3, 10**10]
@@ -120,7 +122,9 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
             filmid=[f"f{number}" for number in range(45)],
             listed_on=[date(1980, 1, 1), date(2000, 6, 1), date(2020, 12, 31), date(2021, 1, 1)],
         ),
-        "teams": draw(10, team_id=teams[:3], abbreviation=names, nickname=names, city=names, arena=names, yearfounded=[1946]),
+        "teams": draw(
+            10, team_id=teams[:3], abbreviation=names, nickname=names, city=names, arena=names, yearfounded=[1946]
+        ),
         "games": draw(
             36,
             game_id=range(24),

@@ -15,7 +15,8 @@ from tests.building import make_frame, odd_rows, write_sources
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session far from UTC, so that any dependence on the time zone shows."""
-    session = local_session(settings={"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "Asia/Kathmandu"})
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "Asia/Kathmandu"}
+    session = local_session(settings=settings)
     yield session
     session.stop()
 

@@ -134,7 +134,8 @@ def test_a_year_cannot_be_skipped(credits, warehouse):
 def test_a_backfill_replaces_only_the_years_it_covers(credits, warehouse):
     full = by_actor_and_year(loads.backfill_actors(credits, warehouse, 2019, 2021).read())
     actors = loads.backfill_actors(credits.where("actorid = 'Ann'"), warehouse, 2020, 2020)
-    assert by_actor_and_year(actors.read()) == {key: row for key, row in full.items() if key[1] != 2020 or key[0] == "Ann"}
+    expected = {(actor, year): row for (actor, year), row in full.items() if year != 2020 or actor == "Ann"}
+    assert by_actor_and_year(actors.read()) == expected
 
 
 def test_a_restatement_ends_in_the_full_history_and_can_be_repeated(credits, warehouse):

@@ -93,5 +93,6 @@ def test_a_large_audience_is_estimated_closely_and_repeats_change_nothing(spark)
 
 
 def test_a_heavy_value_is_found_among_very_many_rare_ones(spark):
-    values = spark.range(100_000, numPartitions=7).selectExpr("if(id % 100 = 0, -1, id) AS spread", "id DIV 999 AS runs")
+    numbers = spark.range(100_000, numPartitions=7)
+    values = numbers.selectExpr("if(id % 100 = 0, -1, id) AS spread", "id DIV 999 AS runs")
     assert rows_of(heavy_hitters(values, ["spread", "runs"], 0.01)) == [("spread", "-1", 1000)]

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from grainhouse.functions.arrays import concat_present, pad, put, span, total
+from grainhouse.functions.arrays import concat_present, span, total
 from grainhouse.functions.bitmask import activity_flag, datelist_mask, mask_bits, recent_active_days
 from grainhouse.functions.dates import during
 from grainhouse.functions.labels import classify
@@ -39,11 +39,6 @@ def test_a_null_array_adds_nothing(check):
     check("array<int>", concat_present(F.lit([9]), "x"), [([1], [9, 1]), (None, [9])])
 
 
-def test_pad_and_put(check):
-    check("array<int>", pad("x", F.lit(2), F.lit(0)), [(None, [0, 0]), ([5], [5, 0]), ([5, 6, 7], [5, 6, 7])])
-    check("array<int>", put("x", 2, F.lit(9)), [([5, 6], [5, 9]), ([5, 6, 7], [5, 9, 7])])
-
-
 def test_total_skips_nulls_and_does_not_overflow(check):
     check("array<int>", total("x"), [([], 0), ([1, None], 1), ([2**31 - 1] * 2, 2**32 - 2)])
 

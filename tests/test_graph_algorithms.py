@@ -7,9 +7,9 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
+from grainhouse.operators.graph import links
 from grainhouse.operators.graph.communities import label_communities
 from grainhouse.operators.graph.components import connected_components
-from grainhouse.operators.graph.links import Links
 from grainhouse.operators.graph.neighbourhoods import Neighbourhoods
 from grainhouse.operators.graph.pairs import pair_edges
 from grainhouse.operators.graph.strangers import closest_strangers
@@ -74,6 +74,13 @@ def memberships(frame):
     return frame(SCHEMA, MEMBERSHIPS)
 
 
+@pytest.fixture(params=["broadcast", "partitioned"])
+def either_layout(request, monkeypatch):
+    """Runs a test with links laid out as for a small graph and as for a large one."""
+    if request.param == "partitioned":
+        monkeypatch.setattr(links, "MAX_BROADCAST_LINKS", 0)
+
+
 @pytest.mark.parametrize("block_size", CROWD_SIZES)
 def test_pair_edges_do_not_depend_on_the_blocks(memberships, block_size):
     expected = sorted((low, high, count) for low in WEIGHTS for high, count in WEIGHTS[low].items() if low < high)
@@ -102,14 +109,14 @@ def test_closest_strangers(memberships, crowd_size):
 
 @pytest.mark.parametrize("crowd_size", CROWD_SIZES)
 @pytest.mark.parametrize("iterations", [1, 3])
-def test_label_communities(memberships, crowd_size, iterations):
+def test_label_communities(memberships, crowd_size, iterations, either_layout):
     labels = {member: member for member in WEIGHTS}
     for _ in range(iterations):
         votes = {member: Counter({labels[member]: 1}) for member in WEIGHTS}
         for member, others in WEIGHTS.items():
             for other, weight in others.items():
                 votes[member][labels[other]] += weight
-        labels = {member: min((-weight, label) for label, weight in tally.items())[1] for member, tally in votes.items()}
+        labels = {member: max(sorted(tally), key=tally.get) for member, tally in votes.items()}
     assert rows_of(label_communities(memberships, iterations, crowd_size)) == sorted(labels.items())
 
 
@@ -121,7 +128,7 @@ def test_a_crowd_is_never_listed_pair_by_pair(spark):
     assert rows_of(triangle_counts(crowd).drop("member").distinct()) == [(size - 1, (size - 1) * (size - 2) // 2, 1.0)]
 
 
-def test_pagerank_with_a_hot_group_and_a_hot_member(frame):
+def test_pagerank_with_a_hot_group_and_a_hot_member(frame, either_layout):
     memberships = [*MEMBERSHIPS, *((member, 1000) for member in range(100, 700))]
     memberships += [(member, group) for group in range(2000, 2900) for member in (0, 100 + group % 7)]
     weights = {member: others for member, others in weights_of(memberships).items() if others}
@@ -136,16 +143,17 @@ def test_pagerank_with_a_hot_group_and_a_hot_member(frame):
     assert dict(rows_of(pagerank(frame(SCHEMA, memberships), 5))) == pytest.approx(scores, rel=1e-9)
 
 
-def test_links_spread_a_hot_source_over_tasks(spark):
-    links = spark.range(9000).selectExpr("if(id % 3 < 2, -1, id) AS source", "id AS target")
-    with Links(links, "source") as laid_out:
-        sent = laid_out.send(links.select("source").distinct())
+def test_links_spread_a_hot_source_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(links, "MAX_BROADCAST_LINKS", 0)
+    edges = spark.range(9000).selectExpr("if(id % 3 < 2, -1, id) AS source", "id AS target")
+    with links.sending_along(edges, "source") as send:
+        sent = send(edges.select("source").distinct())
         per_task = [count for _, count in rows_of(sent.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 9000
     assert max(per_task) < 4500
 
 
-def test_hops_have_no_depth_limit(frame):
+def test_hops_have_no_depth_limit(frame, either_layout):
     chain = [(member + step, member) for member in range(14) for step in (0, 1)]
     memberships = frame(SCHEMA, chain)
     found = hops_to_leader(memberships, Neighbourhoods(memberships).degrees(), [F.desc("degree"), F.asc("member")])

@@ -7,6 +7,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from grainhouse import Sources
 from grainhouse.models.actor_ratings import actor_rating_forecast
@@ -32,6 +33,12 @@ def large(data_dir):
     return str(data_dir / "sf0.1")
 
 
+def events_through(folder, day, target):
+    """A copy of the sources in `folder` that knows no event after `day`."""
+    past = [row for row in read_source(folder, "web_events") if row["event_time"] and row["event_time"].date() <= day]
+    return write_sources(target, web_events=past)
+
+
 def assert_useful_probabilities(result, least_auc):
     """The last two columns of `result` are an outcome and its predicted probability."""
     table = result.toPandas()
@@ -54,16 +61,15 @@ def test_churn_is_predicted_well_and_the_model_is_stored(spark, large, warehouse
 
 
 def test_churn_ignores_events_after_the_cutoff(spark, small, tmp_path):
-    past = [row for row in read_source(small, "web_events") if (row["event_time"] or datetime.max) < datetime(2023, 2, 20)]
-    blind = user_churn_model(spark, write_sources(tmp_path, web_events=past))
+    blind = user_churn_model(spark, events_through(small, date(2023, 2, 19), tmp_path))
     assert_same_predictions(user_churn_model(spark, small), blind, "user_id", "churn_probability")
 
 
 def test_churn_outcomes_on_odd_rows(spark, odd_sources):
-    result = user_churn_model(spark, odd_sources, cutoff=january(28))
+    result = user_churn_model(spark, odd_sources, cutoff=january(28)).where("churn_probability BETWEEN 0 AND 1")
     outcomes = f"""SELECT user_id, NOT bool_or(day BETWEEN '2023-01-29' AND '2023-02-11') AS churned FROM ({USER_DAYS})
                    GROUP BY user_id HAVING bool_or(day BETWEEN '2023-01-01' AND '2023-01-28')"""
-    assert_matches_sql(result.where("churn_probability BETWEEN 0 AND 1").drop("churn_probability"), outcomes, odd_sources)
+    assert_matches_sql(result.drop("churn_probability"), outcomes, odd_sources)
 
 
 def test_a_history_of_one_outcome_still_gives_probabilities(frame):
@@ -99,18 +105,15 @@ def test_home_win_chances_ignore_the_games_own_day_and_later(spark, small, tmp_p
     games = read_source(small, "games")
     day = sorted(row["game_date_est"] for row in games if row["season"] == 2022 and row["game_date_est"])[40]
     later = {row["game_id"] for row in games} - {row["game_id"] for row in games if (row["game_date_est"] or day) < day}
-    flipped = {0: 1, 1: 0}
-    altered = write_sources(
-        tmp_path,
-        games=[
-            {**row, "pts_home": 1, "home_team_wins": flipped.get(row["home_team_wins"])} if row["game_id"] in later else row
-            for row in games
-        ],
-        game_details=[row for row in read_source(small, "game_details") if row["game_id"] not in later],
-    )
-    so_far = [row["game_id"] for row in games if (row["game_date_est"] or date.max) <= day]
-    results = [home_win_model(spark, folder) for folder in (small, altered)]
-    assert_same_predictions(*(result.where(result.game_id.isin(so_far)) for result in results), "game_id", "win_probability")
+    for row in games:
+        if row["game_id"] in later:
+            row.update(pts_home=1, home_team_wins={0: 1, 1: 0}.get(row["home_team_wins"]))
+    lines = [row for row in read_source(small, "game_details") if row["game_id"] not in later]
+    altered = write_sources(tmp_path, games=games, game_details=lines)
+
+    so_far = F.col("game_id").isin([row["game_id"] for row in games if (row["game_date_est"] or date.max) <= day])
+    results = [home_win_model(spark, folder).where(so_far) for folder in (small, altered)]
+    assert_same_predictions(*results, "game_id", "win_probability")
 
 
 def test_home_win_outcomes_on_odd_rows(spark, odd_sources):
@@ -131,15 +134,16 @@ def test_host_forecasts_beat_repeating_last_week(spark, large):
 
 
 def test_host_forecasts_ignore_events_after_the_cutoff(spark, odd_sources, tmp_path):
-    past = [row for row in read_source(odd_sources, "web_events") if (row["event_time"] or datetime.max).date() <= january(2)]
-    results = [host_hits_forecast(spark, folder, january(2)) for folder in (odd_sources, write_sources(tmp_path, web_events=past))]
+    folders = odd_sources, events_through(odd_sources, january(2), tmp_path)
+    results = [host_hits_forecast(spark, folder, january(2)) for folder in folders]
     assert_same_predictions(*results, "host", "date", "forecast_hits")
 
 
 def test_segments_explain_much_of_the_variety_of_profiles(spark, small, warehouse):
     days = run_sql(f"SELECT user_id, isodow(day) AS weekday FROM ({USER_DAYS})", small).to_pandas()
     profiles = pd.crosstab(days.user_id, days.weekday, normalize="index")
-    result = segment_users(Sources(spark, small).events(), warehouse, 5).toPandas().set_index("user_id").loc[profiles.index]
+    segmented = segment_users(Sources(spark, small).events(), warehouse, 5)
+    result = segmented.toPandas().set_index("user_id").loc[profiles.index]
 
     means = profiles.groupby(result.segment).mean()
     assert np.allclose(result.distance, np.linalg.norm(profiles.values - means.loc[result.segment].values, axis=1))

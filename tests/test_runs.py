@@ -14,7 +14,7 @@ from grainhouse.plans.traffic.sql import DAILY_HITS
 from grainhouse.plans.traffic.summaries import Traffic
 from grainhouse.streaming.tables import USER_DAILY_HITS
 from tests.building import january, read_source, write_source
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, data_files
 
 
 @pytest.fixture
@@ -48,18 +48,22 @@ def test_a_daily_run_resumes_with_the_unfinished_loads(spark, odd_sources, wareh
     assert resumed.performed == ["array_metrics-2023-01-01", "host_activity_reduced-2023-01-01"]
 
 
-def test_a_rebuild_replaces_whatever_was_there_and_resumes(spark, sample_sources, odd_sources, warehouse, command):
+def test_a_rebuild_replaces_everything_and_resumes(spark, sample_sources, odd_sources, warehouse, command, tmp_path):
     earlier = Sources(spark, sample_sources)
-    loads.rebuild_warehouse(earlier, Run(warehouse, "earlier"), 2021)
+    assert not loads.rebuild_warehouse(earlier, warehouse, 2021, max_loads=9)
     load_edges(earlier, warehouse, ["plays_on"])
     USER_DATES.seed(Traffic(earlier), warehouse, january(1))
 
-    assert command("rebuild --run later --through 2020 --max-loads 4") == 3
-    resumed = Run(warehouse, "later")
-    assert loads.rebuild_warehouse(Sources(spark, odd_sources), resumed, 2020)
-    assert len(resumed.performed) == 6
+    actors = tmp_path / "warehouse" / "actors"
+    assert command("rebuild --through 2020 --max-loads 4") == 3
+    finished_files = data_files(actors)
+    assert command("rebuild --through 2020") == 0
+    assert data_files(actors) == finished_files
     assert_matches_sql(reports.table_sizes(warehouse, loads.WAREHOUSE_TABLES), sql.WAREHOUSE_REBUILD, odd_sources)
 
+    assert command("rebuild --through 2020 --max-loads 1") == 3
+    assert data_files(actors).isdisjoint(finished_files)
+
 
 def test_the_yearly_command_stops_resumes_and_refuses_a_gap(odd_sources, warehouse, command):
     assert command("yearly --seed --first 2020 --last 2021 --max-loads 3") == 3

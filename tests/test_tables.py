@@ -22,6 +22,7 @@ STORED = [("a", 1, "gold"), ("a", 2, None), ("b", 2, "iron"), ("c", 3, "iron")]
 
 WRITES = {
     "append": Table.append,
+    "append_new": Table.append_new,
     "upsert": Table.upsert,
     "overwrite": Table.overwrite,
     "overwrite_partitions": Table.overwrite_partitions,

@@ -65,8 +65,8 @@ def test_a_value_goes_to_its_day_whatever_the_order_of_loads(frame):
     month = january(1)
     stored = frame(ARRAYS, [("u1", month, "hits", [2.0]), ("u1", month, "other", [7.0])])
     daily = frame(DAILY, [("u2", january(3), 9), ("u3", january(2), 4)])
-    skipped_ahead = metric_array_step(stored, daily, ["id"], "hits", january(3))
-    caught_up = metric_array_step(skipped_ahead, daily, ["id"], "hits", january(2))
+    skipped_ahead = metric_array_step(stored, daily, ["id"], "hits", [january(3)])
+    caught_up = metric_array_step(skipped_ahead, daily, ["id"], "hits", [january(2)])
     assert rows_of(caught_up, "id", "metric_name", "metric_array") == [
         ("u1", "hits", [2, 0, 0]),
         ("u1", "other", [7]),
@@ -101,7 +101,8 @@ def test_a_metric_leaves_other_metrics_and_months_alone(sources, warehouse, tmp_
     before = data_files(december)
     HOST_VISITORS.load_day(traffic, warehouse, january(31))
     assert rows_of(table.lookup(metric_name=HOST_HITS.metric)) == hits
-    assert rows_of(table.lookup(metric_name=HOST_VISITORS.metric)) == rows_of(HOST_VISITORS.arrays(traffic, january(31)))
+    visitors = rows_of(HOST_VISITORS.arrays(traffic, january(31)))
+    assert rows_of(table.lookup(metric_name=HOST_VISITORS.metric)) == visitors
     assert before and data_files(december) == before
 
 
