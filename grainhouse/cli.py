@@ -81,9 +81,12 @@ def export(sources: Sources, warehouse: Warehouse, options: argparse.Namespace)
 
 
 def stream(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Run a streaming job on the files that arrive in a folder."""
+    """Run a streaming job on the files that arrive in a folder, or first replay the stored source through it."""
     job = JOBS[options.job]
-    job.start(options.inbox, sources, warehouse, options.every, options.max_files).awaitTermination()
+    if options.replay:
+        job.replay(sources, warehouse)
+    else:
+        job.start(options.inbox, sources, warehouse, options.every, options.max_files).awaitTermination()
     return reports.table_sizes(warehouse, [job.output])
 
 
@@ -117,7 +120,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(export).add_argument("--name", required=True, help="tells this export's line numbers from those of others")
     streaming = add(stream)
     streaming.add_argument("job", choices=sorted(JOBS))
-    streaming.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
+    feed = streaming.add_mutually_exclusive_group(required=True)
+    feed.add_argument("--inbox", help="the folder in which Parquet files arrive")
+    feed.add_argument("--replay", action="store_true", help="feed the job the whole stored source")
     streaming.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
     streaming.add_argument("--max-files", type=int, help="the most files in one batch")
 

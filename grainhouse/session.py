@@ -7,6 +7,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# With small data, fixed costs dominate: tasks, memory pages, generated code and jobs that only list folders.
+_LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.memory": "4g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on `master`, or on the cluster that spark-submit names."""
@@ -15,15 +27,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a quiet single-machine session with few shuffle partitions."""
-    defaults = {
-        "spark.driver.memory": "8g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    spark = build_session(f"local[{cores}]", {**defaults, **(settings or {})})
+    """Return a quiet single-machine session that is tuned for small data."""
+    spark = build_session(f"local[{cores}]", {**_LOCAL_SETTINGS, **(settings or {})})
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -122,7 +122,8 @@ class Sources:
 
     def last_event_day(self) -> date | None:
         """The day of the newest web event, None if no event has a time."""
-        return self._scan("web_events").agg(F.to_date(F.max("event_time"))).first()[0]
+        events = self._scan("web_events")
+        return events.agg(F.to_date(F.max("date" if "date" in events.columns else "event_time"))).first()[0]
 
     def _scan(self, name: str) -> DataFrame:
         return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(f"{self.folder}/{name}.parquet")

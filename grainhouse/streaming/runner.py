@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grainhouse.sources.raw import SCHEMAS, Sources
-from grainhouse.sources.scratch import scratch_folder
 from grainhouse.sources.specs import TableSpec, ddl, no_rows
 from grainhouse.sources.tables import Warehouse
 
@@ -67,18 +66,25 @@ class StreamJob:
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def replay(self, sources: Sources, warehouse: Warehouse, deliveries: int = 3) -> None:
-        """Feed the whole stored source to the job in `deliveries`, stopping and resuming it between them."""
-        rows = sources.read(self.source)
-        folder = scratch_folder(sources.spark, "replay")
+        """Bring a new job up to date by feeding it the stored source in `deliveries`, stopping it after each.
+
+        The deliveries stay in the warehouse, so an interrupted replay resumes and a finished one is
+        not repeated. Afterwards the job can be started on its real inbox.
+        """
+        folder = warehouse.root / "_replays" / self.name
         waiting, inbox = folder / "waiting", folder / "inbox"
-        numbered = rows.select(*self.columns, self._delivery(rows, deliveries).alias("delivery"))
-        numbered.write.partitionBy("delivery").parquet(str(waiting))
+        if not (folder / "_SPLIT").exists():
+            rows = sources.read(self.source)
+            numbered = rows.select(*self.columns, self._delivery(rows, deliveries).alias("delivery"))
+            numbered.write.mode("overwrite").partitionBy("delivery").parquet(str(waiting))
+            (folder / "_SPLIT").write_text()
+        if inbox.exists():
+            self.start(str(inbox), sources, warehouse).awaitTermination()
         for number in range(deliveries):
             delivery = waiting / f"delivery={number}"
             if delivery.exists():
                 delivery.move_to(inbox / str(number))
                 self.start(str(inbox), sources, warehouse).awaitTermination()
-        folder.discard()
 
     def _delivery(self, rows: DataFrame, deliveries: int) -> Column:
         """Equal spans of arrival time; without one, a scattering that separates repeated rows."""

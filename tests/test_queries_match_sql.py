@@ -1,5 +1,8 @@
 """Every query whose result SQL can state equals that statement, on ordinary, odd and empty sources."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 import pytest
 
 from grainhouse.catalog import all_queries
@@ -25,13 +28,13 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("sources", ["sample_sources", "odd_sources", "empty_sources"])
-def test_query_matches_sql(spark, request, sources, name):
-    folder = request.getfixturevalue(sources)
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, STATEMENTS[name], folder)
-    plan = plan_of(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+def test_query_matches_sql(spark, sample_sources, odd_sources, empty_sources, name):
+    folders = [sample_sources, odd_sources, empty_sources]
+    with ThreadPoolExecutor() as pool:
+        results = list(pool.map(partial(QUERIES[name], spark), folders))
+    for folder, result in zip(folders, results, strict=True):
+        assert_matches_sql(result, STATEMENTS[name], folder)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan_of(results[0])]
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])

@@ -12,8 +12,9 @@ from grainhouse.plans.runs.progress import Run
 from grainhouse.plans.traffic.loads import USER_DATES
 from grainhouse.plans.traffic.sql import DAILY_HITS
 from grainhouse.plans.traffic.summaries import Traffic
+from grainhouse.streaming import jobs
 from grainhouse.streaming.tables import USER_DAILY_HITS
-from tests.building import january, read_source, write_source
+from tests.building import january, read_source, write_source, write_sources
 from tests.comparing import assert_matches_sql, data_files
 
 
@@ -102,6 +103,16 @@ def test_the_stream_command_catches_up_with_its_inbox(odd_sources, warehouse, co
     assert_matches_sql(warehouse.read(USER_DAILY_HITS), DAILY_HITS, odd_sources)
 
 
+def test_a_stream_goes_on_from_a_replay_that_is_not_repeated(spark, odd_sources, warehouse, command, tmp_path):
+    events = read_source(odd_sources, "web_events")
+    stored = Sources(spark, write_sources(tmp_path / "stored", web_events=events[0::2]))
+    jobs.DAILY_HITS.replay(stored, warehouse)
+    assert command("stream user_daily_hits --replay") == 0
+    write_source(tmp_path / "inbox" / "new.parquet", "web_events", events[1::2])
+    assert command(f"stream user_daily_hits --inbox {tmp_path / 'inbox'}") == 0
+    assert_matches_sql(warehouse.read(USER_DAILY_HITS), DAILY_HITS, odd_sources)
+
+
 def test_the_query_command_writes_the_whole_result(spark, odd_sources, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "daily_hits", "--source", odd_sources, "--output", output], spark) == 0
