@@ -1,5 +1,6 @@
 """Jobs that build the actor dimension and its history from film credits."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -109,10 +110,8 @@ def rebuild_history(credits: DataFrame, warehouse: Warehouse, through: int) -> T
 def merge_history_year(snapshot: DataFrame, warehouse: Warehouse, year: int) -> Table:
     """Merge the snapshot of `year` into the stored history, touching only the runs that reach last year."""
     history = warehouse.table(ACTORS_HISTORY)
-    reached = history.latest()
-    if reached not in (None, year - 1, year):
-        raise MissingSnapshot(f"{ACTORS_HISTORY.name} ends in {reached}, so {year} cannot be merged next")
     recent = [year - 1, year]
+    _require_history_through(history, recent)
     history.overwrite_partitions(scd2_step(history.read(recent), snapshot, HISTORY_SHAPE, year), recent)
     return history
 
@@ -123,13 +122,18 @@ def restate_history(credits: DataFrame, warehouse: Warehouse, listed_since: date
     The changes are logged before they are applied, so a restart reports the same ones.
     """
     history, log = warehouse.table(ACTORS_HISTORY), warehouse.table(HISTORY_CHANGES)
+    _require_history_through(history, [through])
     credits = credits.where(F.col("year") <= through)
     late_actors = credits.where(F.col("listed_on") >= listed_since).select("actorid").distinct()
     restated = materialize(actor_history(credits, through, only=late_actors))
     stored = history.read()
     changes = scd2_changes(stored.join(restated, "actorid", "left_semi"), restated, HISTORY_SHAPE)
-    log.overwrite_partitions(
-        changes.withColumn("listed_since", F.lit(listed_since)), [listed_since], load_id=listed_since.isoformat()
-    )
+    log.append(changes.withColumn("listed_since", F.lit(listed_since)))
     history.overwrite(stored.join(restated, "actorid", "left_anti").unionByName(restated))
     return log.snapshot(listed_since).drop("listed_since")
+
+
+def _require_history_through(history: Table, years: Sequence[int]) -> None:
+    reached = history.latest()
+    if reached is not None and reached not in years:
+        raise MissingSnapshot(f"{history.spec.name} ends in {reached}, but this load needs it to end in {years[0]}")

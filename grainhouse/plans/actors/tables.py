@@ -25,17 +25,18 @@ ACTORS = TableSpec(
     regroup=True,
 )
 
+RUN_COLUMNS = {
+    "actorid": "string",
+    "quality_class": "string",
+    "is_active": "boolean",
+    "start_year": "int",
+    "end_year": "int",
+}
+
 # Partitioned by the end of a run, so that a yearly merge never rewrites the runs that ended earlier.
 ACTORS_HISTORY = TableSpec(
     "actors_history_scd",
-    {
-        "actor": "string",
-        "actorid": "string",
-        "quality_class": "string",
-        "is_active": "boolean",
-        "start_year": "int",
-        "end_year": "int",
-    },
+    {"actor": "string", **RUN_COLUMNS},
     key=("actorid", "start_year"),
     partition_by="end_year",
     domains={"quality_class": QUALITY_CLASSES},
@@ -44,18 +45,11 @@ ACTORS_HISTORY = TableSpec(
 
 HISTORY_CHANGES = TableSpec(
     "actors_history_changes",
-    {
-        "listed_since": "date",
-        "actorid": "string",
-        "quality_class": "string",
-        "is_active": "boolean",
-        "start_year": "int",
-        "end_year": "int",
-        "change": "string",
-    },
-    key=("actorid", "start_year", "change", "listed_since"),
+    {**RUN_COLUMNS, "change": "string", "listed_since": "date"},
+    key=(*RUN_COLUMNS, "change", "listed_since"),
     partition_by="listed_since",
     domains={"quality_class": QUALITY_CLASSES, "change": ("added", "removed")},
+    nullable_key=True,
 )
 
 SNAPSHOT_SHAPE = Cumulative(["actorid"], "current_year", appended=["films"], carried=["actor", "quality_class"])

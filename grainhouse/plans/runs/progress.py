@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 
@@ -49,9 +49,13 @@ class Run:
         """Note that the run has done all it had to, so that `resumed_or_new` does not return to it."""
         self._journal.record(_CLOSED)
 
+    def unfinished(self, names: Iterable[str]) -> list[str]:
+        """Those of the named loads that are still to be done."""
+        return [name for name in names if name not in self._journal]
+
     def perform(self, loads: Mapping[str, Callable[[], object]]) -> bool:
         """Carry out the unfinished `loads`, which must be independent, side by side; say whether all are now done."""
-        unfinished = [name for name in loads if name not in self._journal]
+        unfinished = self.unfinished(loads)
         due = unfinished if self._max_loads is None else unfinished[: self._max_loads - len(self.performed)]
 
         def perform_one(name: str) -> None:

@@ -101,13 +101,15 @@ class Table:
         return self.read([partition])
 
     def preceding_snapshot(self, period: Partition) -> DataFrame:
-        """The snapshot that the next period is built on; empty for a table's very first load.
+        """The snapshot of `period`, for the next period to be built on.
 
-        Raises MissingSnapshot if only older snapshots exist, since building on nothing would
-        silently drop all history.
+        A table's very first load starts from an empty snapshot, which is stored like any other. After
+        that a missing one raises MissingSnapshot, since building on nothing would drop all history.
         """
-        if not self.has(period) and any(stored < period and self.has(stored) for stored in self.periods()):
-            raise MissingSnapshot(f"{self.spec.name} has no snapshot for {period}; load it first")
+        if not self.has(period):
+            if self.latest() is not None:
+                raise MissingSnapshot(f"{self.spec.name} has no snapshot for {period}; load or seed it first")
+            self.overwrite_partitions(no_rows(self.spark, self.spec.columns), [period])
         return self.snapshot(period)
 
     def lookup(self, **key: object) -> DataFrame:

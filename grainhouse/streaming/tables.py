@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from grainhouse.functions.text import ID_TYPE
-from grainhouse.plans.actors.tables import QUALITY_CLASSES
+from grainhouse.plans.actors.tables import QUALITY_CLASSES, RUN_COLUMNS
 from grainhouse.plans.games.tables import LINE_KEY
 from grainhouse.plans.traffic.summaries import HIT_KEY
 from grainhouse.sources.raw import SCHEMAS
@@ -124,14 +124,7 @@ ACTOR_YEAR_RATINGS = TableSpec(
 
 ACTOR_CLASS_HISTORY = TableSpec(
     "actor_class_history",
-    {
-        "actorid": "string",
-        "quality_class": "string",
-        "is_active": "boolean",
-        "start_year": "int",
-        "end_year": "int",
-        "bucket": "int",
-    },
+    {**RUN_COLUMNS, "bucket": "int"},
     key=("actorid", "start_year", "bucket"),
     partition_by="bucket",
     domains={"quality_class": QUALITY_CLASSES},

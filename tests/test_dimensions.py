@@ -126,6 +126,8 @@ def test_a_year_cannot_be_skipped(credits, warehouse):
     loads.rebuild_history(credits, warehouse, 2018)
     with pytest.raises(MissingSnapshot):
         loads.load_actor_year(credits, warehouse, 2020)
+    with pytest.raises(MissingSnapshot):
+        loads.restate_history(credits, warehouse, date(2021, 1, 1), 2020)
     for year in (2017, 2020):
         with pytest.raises(MissingSnapshot):
             loads.merge_history_year(snapshot, warehouse, year)

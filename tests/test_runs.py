@@ -49,6 +49,13 @@ def test_a_daily_run_resumes_with_the_unfinished_loads(spark, odd_sources, wareh
     assert resumed.performed == ["array_metrics-2023-01-01", "host_activity_reduced-2023-01-01"]
 
 
+def test_a_day_after_a_gap_reaches_no_table(warehouse, command):
+    assert command("daily --first 2023-01-01 --last 2023-01-01") == 0
+    finished = warehouse.journal("daily").entries()
+    assert command("daily --first 2023-01-03 --last 2023-01-03") == 1
+    assert warehouse.journal("daily").entries() == finished
+
+
 def test_a_rebuild_replaces_everything_and_resumes(spark, sample_sources, odd_sources, warehouse, command, tmp_path):
     earlier = Sources(spark, sample_sources)
     assert not loads.rebuild_warehouse(earlier, warehouse, 2021, max_loads=9)

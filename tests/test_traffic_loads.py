@@ -46,10 +46,16 @@ def test_daily_date_lists_equal_the_backfill_even_when_repeated(sources, warehou
     assert rows_of(load.backfill(Traffic(sources), warehouse, FEBRUARY_1, january(29)).read()) == stepwise
 
 
-def test_the_very_first_day_needs_no_snapshot_but_a_later_one_does(sources, warehouse):
-    assert USER_DATES.load_day(Traffic(sources), warehouse, january(1)).latest() == january(1)
+def test_the_very_first_day_needs_no_snapshot_and_can_be_repeated(sources, warehouse):
+    first, again = (rows_of(USER_DATES.load_day(Traffic(sources), warehouse, january(1)).read()) for _ in range(2))
+    assert first and again == first
+
+
+@pytest.mark.parametrize("day", [january(3), january(5), january(7)])
+def test_a_day_whose_predecessor_is_not_stored_is_refused(sources, warehouse, day):
+    USER_DATES.seed(Traffic(sources), warehouse, january(5))
     with pytest.raises(MissingSnapshot):
-        USER_DATES.load_day(Traffic(sources), warehouse, january(3))
+        USER_DATES.load_day(Traffic(sources), warehouse, day)
 
 
 def test_a_repair_completes_the_stored_lists_and_a_second_one_finds_nothing(sources, warehouse):
