@@ -49,7 +49,7 @@ def team_form(games: DataFrame, lines: DataFrame, present: date) -> DataFrame:
 
 
 def predict_home_wins(sources: Sources, warehouse: Warehouse, season: int) -> DataFrame:
-    """Train on the games played before `season` began, store the model, and score that season's decided games."""
+    """Train on the seasons before `season`, store the model, and score that season's decided games."""
     games = materialize(complete(unique_games(sources), ["game_date_est", "home_team_id", "visitor_team_id"]))
     lines = unique_lines(sources, ["reb", "ast", "stl", "blk", "turnovers"])
     form = materialize(team_form(games, lines, present=date(season, 12, 31)))
@@ -61,13 +61,22 @@ def predict_home_wins(sources: Sources, warehouse: Warehouse, season: int) -> Da
         .withColumns({"label": F.expr("home_team_wins = 1"), **features})
     )
 
-    held_out = F.col("season") == season
-    opening_day = day_literal(games.where(held_out).agg(F.min("game_date_est")).first()[0])
-    played_before = (F.col("season") < season) & (F.col("game_date_est") < opening_day)
-    model = fit_probability(examples.where(played_before), list(features))
+    last_training_day = _last_training_day(games, season)
+    seen_in_training = F.col("game_date_est") <= day_literal(last_training_day)
+    model = fit_probability(examples.where((F.col("season") < season) & seen_in_training), list(features))
     store_model(model, warehouse, "home_win")
-    scored = model.transform(examples.where(held_out))
-    return scored.selectExpr("game_id", "label AS home_won", "prediction AS win_probability")
+    # A game that is misdated into the training period gets no opinion: the model knows later results.
+    probability = F.when(seen_in_training, 0.5).otherwise(F.col("prediction"))
+    scored = model.transform(examples.where(F.col("season") == season))
+    return scored.select("game_id", F.col("label").alias("home_won"), probability.alias("win_probability"))
+
+
+def _last_training_day(games: DataFrame, season: int) -> date | None:
+    """The last date of an earlier season before `season` got under way, even if a few games are misdated."""
+    dates = games.where(F.col("season") == season).select("game_date_est").distinct()
+    under_way = dates.agg(F.percentile_approx("game_date_est", 0.25)).scalar()
+    earlier = games.where((F.col("season") < season) & (F.col("game_date_est") < under_way))
+    return earlier.agg(F.max("game_date_est")).first()[0]
 
 
 def home_win_model(spark: SparkSession, sf_dir: str, season: int = 2022) -> DataFrame:

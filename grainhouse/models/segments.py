@@ -16,6 +16,7 @@ SEGMENT_PROFILES = TableSpec(
 )
 
 _WEEKDAYS = range(7)
+_SEEDS = (1, 2, 3)
 
 
 def weekday_profiles(events: DataFrame) -> DataFrame:
@@ -27,13 +28,7 @@ def weekday_profiles(events: DataFrame) -> DataFrame:
 
 def segment_users(events: DataFrame, warehouse: Warehouse, segments: int) -> DataFrame:
     """Cluster the profiles by k-means, store each segment's mean profile, and give each user's `distance` to it."""
-    profiles = materialize(weekday_profiles(events))
-    if len(profiles.select("profile").distinct().take(2)) < 2:
-        assigned = profiles.withColumn("segment", F.lit(0))
-    else:
-        points = profiles.withColumn("features", array_to_vector("profile"))
-        assigned = KMeans(predictionCol="segment", k=segments, tol=0.005, seed=1).fit(points).transform(points)
-
+    assigned = _cluster(materialize(weekday_profiles(events)), segments)
     means = ", ".join(f"avg(profile[{day}])" for day in _WEEKDAYS)
     centres = assigned.groupBy("segment").agg(F.expr("count(*) AS users"), F.expr(f"array({means}) AS mean_profile"))
     table = warehouse.table(SEGMENT_PROFILES)
@@ -45,6 +40,15 @@ def segment_users(events: DataFrame, warehouse: Warehouse, segments: int) -> Dat
     )
 
 
+def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
+    """Add `segment` from the best of a few k-means runs, as one run may settle for a poor split."""
+    if len(profiles.select("profile").distinct().take(2)) < 2:
+        return profiles.withColumn("segment", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    models = [KMeans(predictionCol="segment", k=segments, tol=0.005, seed=seed).fit(points) for seed in _SEEDS]
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+
+
 def user_activity_segments(spark: SparkSession, sf_dir: str, segments: int = 5) -> DataFrame:
     """Each user's weekday segment, and how far they are from its typical member."""
     return segment_users(Sources(spark, sf_dir).events(), Warehouse.temporary(spark), segments)

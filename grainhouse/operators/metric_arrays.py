@@ -25,7 +25,7 @@ def daily_metric(events: DataFrame, keys: Sequence[str], measure: Column, time:
 def metric_array_backfill(daily: DataFrame, keys: Sequence[str], metric: str, through: date | None) -> DataFrame:
     """The arrays that one `metric_array_step` for every day up to `through` would give.
 
-    An entity has an array for each month in which it has a value, with 0 on its idle days.
+    An entity has an array for each month in which it has a value other than 0, with 0 on its idle days.
     """
     last = day_literal(through)
     values = _month_array(lambda day: F.try_element_at("_by_day", day), last, daily.schema["value"].dataType)
@@ -89,7 +89,7 @@ def length_histogram(arrays: DataFrame, groups: Sequence[str]) -> DataFrame:
 def _by_month(daily: DataFrame, keys: Sequence[str], metric: str) -> DataFrame:
     """One row per entity and month, with the map `_by_day` from day of the month to value."""
     by_day = F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("date"), "value")))
-    months = daily.groupBy(*keys, F.trunc("date", "month").alias("month_start"))
+    months = daily.where("value != 0").groupBy(*keys, F.trunc("date", "month").alias("month_start"))
     return months.agg(F.lit(metric).alias("metric_name"), by_day.alias("_by_day"))
 
 

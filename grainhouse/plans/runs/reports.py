@@ -47,4 +47,5 @@ def yearly_totals(warehouse: Warehouse, first: int, last: int) -> DataFrame:
     )
     recent_runs = warehouse.read(ACTORS_HISTORY).where(F.col("end_year") >= first)
     starts = recent_runs.groupBy(F.col("start_year").alias("current_year")).agg(F.count("*").alias("runs_started"))
-    return snapshots.join(starts, "current_year", "left").fillna(0, "runs_started")
+    years = warehouse.spark.range(first, last + 1, numPartitions=1).selectExpr("int(id) AS current_year")
+    return years.join(snapshots, "current_year", "left").join(starts, "current_year", "left").fillna(0)

@@ -28,9 +28,10 @@ DAILY_RUN_RESUME = _activity_totals("day <= '2023-02-01'")
 
 YEARLY_RUN_RESUME = f"""
 SELECT current_year, count(DISTINCT actorid) AS actor_count,
-       count(DISTINCT actorid) FILTER (year = current_year) AS active_count, count(*) AS film_count,
+       count(DISTINCT actorid) FILTER (year = current_year) AS active_count, count(actorid) AS film_count,
        (SELECT count(*) FROM ({history_through(2021)}) WHERE start_year = loaded.current_year) AS runs_started
-FROM (VALUES (2020), (2021)) AS loaded(current_year) JOIN actor_films ON year <= current_year AND actorid IS NOT NULL
+FROM (VALUES (2020), (2021)) AS loaded(current_year)
+LEFT JOIN actor_films ON year <= current_year AND actorid IS NOT NULL
 GROUP BY current_year"""
 
 WAREHOUSE_REBUILD = f"""

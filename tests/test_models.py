@@ -116,6 +116,15 @@ def test_home_win_chances_ignore_the_games_own_day_and_later(spark, small, tmp_p
     assert_same_predictions(*results, "game_id", "win_probability")
 
 
+def test_a_misdated_game_neither_sees_the_future_nor_stops_the_training(spark, small, tmp_path):
+    teams = {"home_team_id": 1, "visitor_team_id": 2, "home_team_wins": 1}
+    games = [*read_source(small, "games"), {"game_id": 0, "season": 2022, "game_date_est": date(2001, 1, 1), **teams}]
+    folder = write_sources(tmp_path, games=games, game_details=read_source(small, "game_details"))
+    result = home_win_model(spark, folder)
+    assert rows_of(result.where("game_id = 0")) == [(0, True, 0.5)]
+    assert_same_predictions(result.where("game_id != 0"), home_win_model(spark, small), "game_id", "win_probability")
+
+
 def test_home_win_outcomes_on_odd_rows(spark, odd_sources):
     decided = f"""SELECT game_id, home_team_wins = 1 AS home_won FROM ({UNIQUE_GAMES})
                   WHERE season = 2022 AND home_team_wins IN (0, 1) AND game_date_est IS NOT NULL
