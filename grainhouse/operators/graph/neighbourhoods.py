@@ -9,8 +9,8 @@ through once per circle rather than once per member.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainhouse.operators.graph.pairs import BLOCK_SIZE, both_ways, large_groups, with_blocks
-from grainhouse.operators.joins import lookup_join, spread
+from grainhouse.operators.graph.pairs import BLOCK_SIZE, both_ways, large_groups
+from grainhouse.operators.joins import lookup_join, shuffle_partitions, spread
 from grainhouse.sources.scratch import materialize
 
 CROWD_SIZE = BLOCK_SIZE
@@ -61,10 +61,11 @@ class Crowds:
         fingerprint = F.expr(f"concat_ws('-', {', '.join(halves)}) AS circle")
         self.circles = materialize(listeners.groupBy("member").agg(fingerprint, F.count("*").alias("crowds")))
 
+        # A crowd's speakers are salted over all partitions, and each of its circles is copied to them.
+        salt = F.pmod(F.xxhash64("member"), F.lit(shuffle_partitions(speakers)))
+        salted = materialize(speakers.withColumn("salt", salt))
         heard = listeners.join(self.circles, "member").selectExpr("circle", "`group`", "weight AS attention").distinct()
-        heard = lookup_join(heard, large_groups(speakers), "group", "left")
-        heard = heard.selectExpr("circle", "`group`", "attention", "explode(sequence(0, nvl(blocks, 1) - 1)) AS block")
-        met = spread(with_blocks(speakers), ["group", "block"]).join(heard, ["group", "block"])
+        met = salted.join(heard.join(salted.select("group", "salt").distinct(), "group"), ["group", "salt"])
         met = met.selectExpr("circle", "member AS other", "attention * weight AS shared")
         self.reach = materialize(total_shared(met, "circle", "other"))
 

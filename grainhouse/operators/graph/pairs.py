@@ -20,7 +20,7 @@ def large_groups(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
     return sizes.selectExpr("`group`", f"int(ceil(count / {block_size})) AS blocks")
 
 
-def with_blocks(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def _with_blocks(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Cut each group into `blocks` of about `block_size` members, and give each member its `block`."""
     return (
         lookup_join(memberships, large_groups(memberships, block_size), "group", "left")
@@ -42,7 +42,7 @@ def pair_edges(
     """
     membership = F.struct(*(column for column in memberships.columns if column != "group"))
     placed = (
-        with_blocks(memberships, block_size)
+        _with_blocks(memberships, block_size)
         .select("group", "block", membership.alias("membership"), F.expr("explode(sequence(0, blocks - 1)) AS partner"))
         .selectExpr("*", "least(block, partner) AS left_block", "greatest(block, partner) AS right_block")
     )

@@ -13,7 +13,7 @@ from grainhouse.operators.joins import matching, pair_up
 from grainhouse.operators.metric_arrays import daily_metric, metric_array_step
 from grainhouse.operators.sessions import merge_sessions, session_pieces
 from grainhouse.plans.traffic.loads import BROWSER_DATES, HOST_HITS
-from grainhouse.plans.traffic.summaries import HIT_KEY, browser_activity
+from grainhouse.plans.traffic.summaries import HIT_KEY, browser_activity, unique_hits
 from grainhouse.sources.scratch import cached
 from grainhouse.streaming import tables
 from grainhouse.streaming.counters import add_to_totals
@@ -85,11 +85,12 @@ def update_host_arrays(batch: Batch) -> None:
     busy host. That also makes both steps safe to repeat.
     """
     claims, arrays = batch.warehouse.table(tables.HIT_CLAIMS), batch.warehouse.table(HOST_HITS.spec)
-    events = complete(batch.rows, ["event_time"]).withColumn("date", F.to_date("event_time"))
-    days = claims.touched_by(events)
-    if not days:
-        return
-    claims.append_new(_new_claims(events, matching(claims.read(days), events, HIT_KEY)))
+    hits = unique_hits(complete(batch.rows, ["event_time"])).withColumn("date", F.to_date("event_time"))
+    with cached(hits):
+        days = claims.touched_by(hits)
+        if not days:
+            return
+        claims.append_new(_new_claims(hits, matching(claims.read(days), hits, HIT_KEY)))
 
     # The newest day sets the length of all arrays, and the newest stored month may still be short.
     days = {*days, claims.latest()}
@@ -100,13 +101,8 @@ def update_host_arrays(batch: Batch) -> None:
     arrays.overwrite_partitions(metric_array_step(arrays.read(months), daily, ["host"], HOST_HITS.metric, days), months)
 
 
-def _new_claims(events: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The hits that are new, or that name a smaller host than all `earlier` claims, with their `previous_host`."""
-    key = [*HIT_KEY, "date"]
-    rivals = earlier.selectExpr(*key, "NULL AS host", "host AS previous_host", "true AS known")
-    return (
-        rivals.union(events.selectExpr(*key, "host", "NULL", "false"))
-        .groupBy(*key)
-        .agg(F.min("host").alias("host"), F.min("previous_host").alias("previous_host"), F.max("known").alias("known"))
-        .where("NOT known OR host < previous_host OR (host IS NOT NULL AND previous_host IS NULL)")
-    )
+def _new_claims(hits: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The `hits` that are new, or that name a smaller host than all `earlier` claims, with their `previous_host`."""
+    owners = earlier.groupBy(*HIT_KEY).agg(F.min("host").alias("previous_host"), F.lit(True).alias("known"))
+    moved = "host < previous_host OR (host IS NOT NULL AND previous_host IS NULL)"
+    return pair_up(hits, owners, HIT_KEY).where(f"known IS NULL OR {moved}")
