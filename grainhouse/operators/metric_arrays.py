@@ -5,17 +5,18 @@ and `date` and a column `value`, as `daily_metric` makes it. Arrays keep the typ
 so counts stay exact until a table casts them.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from grainhouse.functions.dates import day_literal
 from grainhouse.operators.constraints import complete
 from grainhouse.operators.joins import pair_up
 
+MAX_DAYS = 31
+
 
 def daily_metric(events: DataFrame, keys: Sequence[str], measure: Column, time: str = "event_time") -> DataFrame:
     """The aggregate `measure` per entity and day. Events with a null key or time do not count."""
@@ -27,10 +28,8 @@ def metric_array_backfill(daily: DataFrame, keys: Sequence[str], metric: str, th
 
     An entity has an array for each month in which it has a value other than 0, with 0 on its idle days.
     """
-    last = day_literal(through)
-    values = _month_array(lambda day: F.try_element_at("_by_day", day), last, daily.schema["value"].dataType)
-    months = _by_month(daily.where(F.col("date") <= last), keys, metric)
-    return months.withColumn("metric_array", values).drop("_by_day")
+    months = _by_month(daily.where(F.col("date") <= day_literal(through)), keys, metric)
+    return months.withColumn("metric_array", _cut(F.col("_days"), through)).drop("_days")
 
 
 def metric_array_step(
@@ -44,32 +43,31 @@ def metric_array_step(
     metrics pass through unchanged.
     """
     key, of_metric = [*keys, "month_start", "metric_name"], F.col("metric_name") == metric
-    element_type = stored.schema["metric_array"].dataType.elementType
     loaded = _by_month(daily.where(F.col("date").isin(list(days))), keys, metric)
     newest_stored = F.max(F.date_add("month_start", F.size("metric_array") - 1))
     through = stored.where(of_metric).agg(F.greatest(newest_stored, F.lit(max(days)))).first()[0]
 
-    def value_on(day: Column) -> Column:
-        is_loaded = F.date_add("month_start", day - 1).isin(list(days))
-        fresh = F.try_element_at("_by_day", day).cast(element_type)
-        return F.when(is_loaded, fresh).otherwise(F.try_element_at("metric_array", day))
+    def value_at(position: Column) -> Column:
+        is_loaded = F.date_add("month_start", position).isin(list(days))
+        return F.zeroifnull(F.when(is_loaded, F.get("_days", position)).otherwise(F.get("metric_array", position)))
 
-    updated = _month_array(value_on, F.lit(through), element_type)
+    merged = F.transform(F.sequence(F.lit(0), F.lit(MAX_DAYS - 1)), value_at)
+    updated = _cut(merged, through).cast(stored.schema["metric_array"].dataType)
     return (
         pair_up(stored, loaded, key)
         .select(*key, F.when(of_metric, updated).otherwise(F.col("metric_array")).alias("metric_array"))
-        .where(~of_metric | F.exists("metric_array", lambda value: value != 0))
+        .where(~of_metric | F.expr("size(array_remove(metric_array, 0)) > 0"))
     )
 
 
-def sum_arrays(arrays: DataFrame, groups: Sequence[str], width: int = 31) -> DataFrame:
+def sum_arrays(arrays: DataFrame, groups: Sequence[str], width: int = MAX_DAYS) -> DataFrame:
     """Sum `metric_array` by position into a `summed_array` of `width` per group.
 
     Each position is a running total in the map tasks, so no array is expanded or shuffled.
     A position that no array has is null.
     """
-    sums = ", ".join(f"sum(get(metric_array, {position}))" for position in range(width))
-    return arrays.groupBy(*groups).agg(F.expr(f"CAST(array({sums}) AS array<double>) AS summed_array"))
+    sums = _array_of("sum(get(metric_array, {0}))", width)
+    return arrays.groupBy(*groups).agg(sums.cast("array<double>").alias("summed_array"))
 
 
 def expand_daily(arrays: DataFrame, keys: Sequence[str], column: str = "metric_array") -> DataFrame:
@@ -87,13 +85,20 @@ def length_histogram(arrays: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def _by_month(daily: DataFrame, keys: Sequence[str], metric: str) -> DataFrame:
-    """One row per entity and month, with the map `_by_day` from day of the month to value."""
-    by_day = F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("date"), "value")))
-    months = daily.where("value != 0").groupBy(*keys, F.trunc("date", "month").alias("month_start"))
-    return months.agg(F.lit(metric).alias("metric_name"), by_day.alias("_by_day"))
+    """One row per entity and month, with the values of all 31 possible days in the array `_days`."""
+    return (
+        daily.where("value != 0")
+        .withColumn("_position", F.dayofmonth("date") - 1)
+        .groupBy(*keys, F.trunc("date", "month").alias("month_start"))
+        .agg(F.lit(metric).alias("metric_name"), _array_of("sum(if(_position = {0}, value, 0))").alias("_days"))
+    )
+
+
+def _array_of(element: str, length: int = MAX_DAYS) -> Column:
+    """An array from the SQL `element`, with `{0}` for its 0-based position. Unlike a lambda, this is compiled."""
+    return F.expr(f"array({', '.join(element.format(position) for position in range(length))})")
 
 
-def _month_array(value_on: Callable[[Column], Column], through: Column, element_type: DataType) -> Column:
-    """The value on each day of the month of `month_start`, 0 for null, but not past the day `through`."""
-    days = F.sequence(F.lit(1), F.dayofmonth(F.least(F.last_day("month_start"), through)))
-    return F.transform(days, lambda day: F.coalesce(value_on(day), F.lit(0).cast(element_type)))
+def _cut(days: Column, through: date | None) -> Column:
+    """`days` up to the end of the month of `month_start`, but not past the day `through`."""
+    return F.slice(days, 1, F.dayofmonth(F.least(F.last_day("month_start"), day_literal(through))))

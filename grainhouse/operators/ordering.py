@@ -18,6 +18,7 @@ def rank_within(rows: DataFrame, groups: Sequence[str], order: Sequence[Column])
     ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
     position = {"_piece": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     placed = materialize(ordered.withColumns(position))
+    # This window sees one row per shuffle partition and group, however large the group is.
     through_piece = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_piece"))
     offsets = (
         placed.groupBy(*groups, "_piece")
