@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grainhouse.catalog import all_queries
 from grainhouse.functions.dates import ONE_DAY
 from grainhouse.operators.constraints import ConstraintViolation
-from grainhouse.plans.actors.loads import read_credits, rebuild_history, restate_history
+from grainhouse.plans.actors.loads import backfill_actors, read_credits, rebuild_history, restate_history
 from grainhouse.plans.games.loads import load_game_facts
 from grainhouse.plans.graph.loads import load_edges, load_vertices
 from grainhouse.plans.graph.tables import EDGE_TYPES
@@ -52,6 +52,18 @@ def yearly(sources: Sources, warehouse: Warehouse, options: argparse.Namespace)
     return reports.yearly_totals(warehouse, options.first, options.last) if finished else None
 
 
+def backfill_days(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Load or reload a range of days into the five activity tables at once, for instance for late events."""
+    loads.backfill_daily_tables(sources, warehouse, options.first, options.last)
+    return reports.daily_totals(warehouse, options.last)
+
+
+def backfill_years(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Load or reload a range of years into the actor dimension at once."""
+    actors = backfill_actors(read_credits(sources), warehouse, options.first, options.last)
+    return reports.table_sizes(warehouse, [actors.spec])
+
+
 def history(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Rebuild the actors' type-2 history up to a cutoff year."""
     return reports.table_sizes(warehouse, [rebuild_history(read_credits(sources), warehouse, options.through).spec])
@@ -97,7 +109,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def add(command: Command, resumable: bool = False) -> argparse.ArgumentParser:
-        options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        name = command.__name__.replace("_", "-")
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         options.add_argument("--source", required=True, help="the folder of the raw sources")
         options.add_argument("--warehouse", required=True, help="the folder of the tables")
@@ -105,16 +118,14 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument("--max-loads", type=int, help="stop after this many loads")
         return options
 
-    restating = add(restate)
-    restating.add_argument("--listed-since", type=date.fromisoformat, required=True)
-    for options in (add(rebuild, resumable=True), add(history), restating):
-        options.add_argument("--through", type=int, required=True, help="the last year of the actors' history")
-    for command, period in ((daily, date.fromisoformat), (yearly, int)):
-        options = add(command, resumable=True)
-        options.add_argument("--run", default=command.__name__, help="progress is kept by this name; a new one reloads")
-        options.add_argument("--first", type=period, required=True)
-        options.add_argument("--last", type=period, required=True)
-        options.add_argument("--seed", action="store_true", help="first build the period before from all earlier data")
+    _add_cutoff(add(rebuild, resumable=True))
+    for run, backfill, period in ((daily, backfill_days, date.fromisoformat), (yearly, backfill_years, int)):
+        running = _add_range(add(run, resumable=True), period)
+        running.add_argument("--run", default=run.__name__, help="progress is kept by this name; a new one reloads")
+        running.add_argument("--seed", action="store_true", help="first build the period before from all earlier data")
+        _add_range(add(backfill), period)
+    _add_cutoff(add(history))
+    _add_cutoff(add(restate)).add_argument("--listed-since", type=date.fromisoformat, required=True)
     add(facts)
     add(graph).add_argument("--edges", nargs="+", choices=EDGE_TYPES, default=EDGE_TYPES)
     add(export).add_argument("--name", required=True, help="tells this export's line numbers from those of others")
@@ -134,9 +145,23 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_range(options: argparse.ArgumentParser, period: Callable[[str], date | int]) -> argparse.ArgumentParser:
+    options.add_argument("--first", type=period, required=True)
+    options.add_argument("--last", type=period, required=True)
+    return options
+
+
+def _add_cutoff(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    options.add_argument("--through", type=int, required=True, help="the last year of the actors' history")
+    return options
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command. The exit status is 0 when it is done, 1 if a load was refused, and 3 if loads remain."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    if "first" in options and options.first > options.last:
+        parser.error("--first must not be later than --last")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("grainhouse").setLevel(logging.INFO)
     spark = spark or (local_session() if options.local else build_session())

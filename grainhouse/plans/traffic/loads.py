@@ -102,13 +102,18 @@ class MetricLoad:
         table.overwrite(self.arrays(traffic, day))
         return table
 
-    def load_day(self, traffic: Traffic, warehouse: Warehouse, day: date) -> Table:
-        """Upsert the values of `day` from that day's traffic alone; other months and metrics stay as they are."""
-        table, month = warehouse.table(self.spec), day.replace(day=1)
-        upserted = metric_array_step(table.snapshot(month), self.summary(traffic), self.keys, self.metric, [day])
-        table.overwrite_partitions(upserted, [month])
+    def backfill(self, traffic: Traffic, warehouse: Warehouse, last: date, first: date) -> Table:
+        """Upsert the values of the days `first` through `last`; other days and metrics stay as they are."""
+        table, days = warehouse.table(self.spec), days_between(first, last)
+        months = {day.replace(day=1) for day in days}
+        upserted = metric_array_step(table.read(months), self.summary(traffic), self.keys, self.metric, days)
+        table.overwrite_partitions(upserted, months)
         return table
 
+    def load_day(self, traffic: Traffic, warehouse: Warehouse, day: date) -> Table:
+        """Upsert the values of `day` into the stored arrays of its month, from that day's traffic alone."""
+        return self.backfill(traffic, warehouse, day, day)
+
 
 USER_DATES = DateListLoad(tables.USERS_CUMULATED, "dates_active", attrgetter("user_days"))
 BROWSER_DATES = DateListLoad(tables.USER_DEVICES_CUMULATED, "device_activity_datelist", attrgetter("browser_days"))

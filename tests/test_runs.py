@@ -1,5 +1,7 @@
 """Stopping and resuming runs, from Python and from the command line."""
 
+from datetime import date
+
 import pytest
 
 from grainhouse import Sources
@@ -56,6 +58,20 @@ def test_a_day_after_a_gap_reaches_no_table(warehouse, command):
     assert warehouse.journal("daily").entries() == finished
 
 
+def test_a_backfill_takes_in_the_events_that_the_daily_loads_missed(spark, odd_sources, warehouse, command, tmp_path):
+    events = [row for row in read_source(odd_sources, "web_events") if row["event_time"]]
+    known = [row for number, row in enumerate(events) if number % 2 or row["event_time"].date() < january(30)]
+    incomplete = Sources(spark, write_sources(tmp_path / "known", web_events=known))
+    loads.seed_daily_tables(incomplete, Run(warehouse, "daily"), date(2023, 2, 1))
+    assert command("backfill-days --first 2023-01-30 --last 2023-02-01") == 0
+    assert_matches_sql(reports.daily_totals(warehouse, date(2023, 2, 1)), sql.DAILY_RUN_RESUME, odd_sources)
+
+
+def test_a_range_must_run_forwards(command):
+    with pytest.raises(SystemExit):
+        command("backfill-years --first 2021 --last 2020")
+
+
 def test_a_rebuild_replaces_everything_and_resumes(spark, sample_sources, odd_sources, warehouse, command, tmp_path):
     earlier = Sources(spark, sample_sources)
     assert not loads.rebuild_warehouse(earlier, warehouse, 2021, max_loads=9)
@@ -92,6 +108,7 @@ def test_the_history_commands(odd_sources, warehouse, command):
     ("line", "shown"),
     [
         ("daily --seed --first 2023-01-31 --last 2023-01-31", "users_cumulated"),
+        ("backfill-years --first 2019 --last 2020", "actors"),
         ("facts", "fct_game_details"),
         ("graph", "edges"),
         ("export --name monday", "bad_event_time"),
