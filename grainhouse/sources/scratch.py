@@ -29,14 +29,14 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, target: Location | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to shared storage and read them back, which cuts their lineage.
 
     Unlike a checkpoint, the written table tells the optimizer its true size and can be read
     column by column.
     """
     spark = rows.sparkSession
-    path = str(target or scratch_folder(spark, "rows"))
+    path = str(scratch_folder(spark, "rows"))
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -241,7 +241,8 @@ class Table:
 
     def _write(self, rows: DataFrame, target: _Target) -> None:
         if target.folders is not None and len(target.folders) == 1:
-            rows.drop(self.spec.partition_by).write.mode("overwrite").parquet(str(self.folder / target.folders[0]))
+            writer = _all_or_nothing(rows.drop(self.spec.partition_by))
+            writer.mode("overwrite").parquet(str(self.folder / target.folders[0]))
         else:
             writer = self._writer(rows).option("partitionOverwriteMode", "static" if target.whole_table else "dynamic")
             writer.mode("overwrite").parquet(str(self.folder))
@@ -249,8 +250,8 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         column = self.spec.partition_by
         if column is None:
-            return rows.write
-        return (rows.hint("rebalance", column) if self.spec.regroup else rows).write.partitionBy(column)
+            return _all_or_nothing(rows)
+        return _all_or_nothing(rows.hint("rebalance", column) if self.spec.regroup else rows).partitionBy(column)
 
     def _checked(self, rows: DataFrame, folders: Sequence[str] | None = None) -> DataFrame:
         spec = self.spec
@@ -273,3 +274,15 @@ class Table:
     def _interrupted_writes(self) -> list[Location]:
         stages = [self._staging / name for name in self._staging.names()]
         return [stage for stage in stages if (stage / "_READY").exists()]
+
+
+def _all_or_nothing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that commits its files only once every task has succeeded, and only its own files.
+
+    Without an attempt id of its own, a job would also commit the finished tasks of a killed one.
+    """
+    options = {
+        "mapreduce.fileoutputcommitter.algorithm.version": 1,
+        "mapreduce.job.application.attempt.id": uuid4().int % 2**31,
+    }
+    return rows.write.options(**options)

@@ -10,6 +10,7 @@ from grainhouse.operators.cumulative import cumulate_backfill
 from grainhouse.operators.scd import scd2
 from grainhouse.plans.actors.loads import quality_class
 from grainhouse.plans.actors.tables import HISTORY_SHAPE, STATE_SHAPE
+from grainhouse.sources.scratch import cached
 from grainhouse.streaming import tables
 from grainhouse.streaming.counters import add_to_totals
 from grainhouse.streaming.runner import Batch
@@ -18,8 +19,8 @@ from grainhouse.streaming.runner import Batch
 def merge_credits(batch: Batch) -> None:
     """Add the batch to the rating totals per actor and year, and rework the history of its actors from those.
 
-    A late credit may split or unite any of its actor's runs. When a batch opens a new year,
-    everybody's last run changes, and all histories are reworked.
+    A late credit may split or unite any of its actor's runs. All other actors keep their stored
+    runs, which are only carried forward when the batch opens a new year.
     """
     ratings = batch.warehouse.table(tables.ACTOR_YEAR_RATINGS)
     history = batch.warehouse.table(tables.ACTOR_CLASS_HISTORY)
@@ -33,11 +34,27 @@ def merge_credits(batch: Batch) -> None:
 
     years = ratings.read()
     through = years.agg(F.max("current_year")).first()[0]
-    if through != history.read().agg(F.max("end_year")).first()[0]:
-        history.overwrite(_history(years, through), batch.load_id)
+    reached = history.read().agg(F.max("end_year")).first()[0]
+    reworked = _history(years.join(credits.select("actorid").distinct(), "actorid", "left_semi"), through)
+
+    def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return _idle_through(stored.join(new, "actorid", "left_anti"), reached, through).unionByName(new)
+
+    if reached in (None, through):
+        history.merge(reworked, merged, batch.load_id)
     else:
-        reworked = _history(years.join(credits.select("actorid").distinct(), "actorid", "left_semi"), through)
-        history.merge(reworked, lambda old, new: old.join(new, "actorid", "left_anti").unionByName(new), batch.load_id)
+        with cached(reworked):
+            history.overwrite(merged(history.read(), reworked), batch.load_id)
+
+
+def _idle_through(runs: DataFrame, reached: int | None, through: int) -> DataFrame:
+    """Carry histories that end in `reached` forward: an idle last run grows, an active one gets an idle successor."""
+    if reached in (None, through):
+        return runs
+    is_last, active = F.col("end_year") == reached, F.col("is_active")
+    grown = runs.withColumn("end_year", F.when(is_last & ~active, through).otherwise(F.col("end_year")))
+    idle = {"is_active": F.lit(False), "start_year": F.lit(reached + 1), "end_year": F.lit(through)}
+    return grown.union(runs.where(is_last & active).withColumns(idle))
 
 
 def _history(years: DataFrame, through: int) -> DataFrame:

@@ -144,6 +144,13 @@ def test_append_keeps_stored_rows_and_quarantines_clashes_once(table, warehouse,
     assert before < data_files(folder)
 
 
+def test_the_leftovers_of_a_killed_append_are_not_published_by_the_next(table, frame, folder):
+    batch = frame(SCHEMA, [("x", 2, "gold")])
+    batch.write.partitionBy("year").parquet(str(folder / "_temporary" / "0" / "task_of_a_killed_job"))
+    table.append(batch)
+    assert rows_of(table.read()) == [*STORED, ("x", 2, "gold")]
+
+
 def test_in_a_nullable_key_null_equals_null(warehouse, frame):
     table = warehouse.table(replace(SPEC, nullable_key=True))
     for tier in ("gold", "iron"):
