@@ -18,7 +18,7 @@ def forecast_hits(events: DataFrame, cutoff: date, days: int = 7) -> DataFrame:
 
     A forecast is the host's level times the weekday's factor. The factors are pooled over all
     hosts, as most have too few hits for their own. The level is the host's exponentially weighted
-    hits over the equally weighted factors of all days since it opened, idle ones included.
+    hits over the likewise weighted factors of all days since it opened, idle ones included.
     """
     daily = materialize(daily_metric(events, ["host"], F.count("*")))
     known = F.col("date") <= cutoff
@@ -50,9 +50,9 @@ def forecast_hits(events: DataFrame, cutoff: date, days: int = 7) -> DataFrame:
 
 
 def _weekday_factors(daily: DataFrame) -> list[float]:
-    """The traffic of each weekday from Monday on, relative to the mean; 1 for a weekday not seen yet."""
-    per_day = F.sum("value") / F.count_distinct("date")
-    levels = dict(daily.groupBy(F.weekday("date")).agg(per_day).collect())
+    """The median traffic of each weekday from Monday on, relative to their mean; 1 for one not seen yet."""
+    totals = daily.groupBy("date").agg(F.sum("value").alias("total"))
+    levels = dict(totals.groupBy(F.weekday("date")).agg(F.median("total")).collect())
     return [levels[day] * len(levels) / sum(levels.values()) if day in levels else 1.0 for day in range(7)]
 
 

@@ -2,7 +2,6 @@
 
 from grainhouse.plans.games.tables import LINE_KEY
 from grainhouse.plans.traffic.summaries import HIT_KEY
-from grainhouse.plans.traffic.tables import HOST_ACTIVITY_REDUCED
 from grainhouse.sources.raw import SCHEMAS
 from grainhouse.streaming import actors, games, tables, traffic
 from grainhouse.streaming.runner import StreamJob
@@ -14,7 +13,7 @@ SLIDING_HITS = StreamJob(
 )
 DEVICE_DATELISTS = StreamJob("web_events", HIT_KEY, traffic.extend_device_datelists, tables.USER_DEVICES_CURRENT)
 SESSIONS = StreamJob("web_events", ["user_id", "event_time"], traffic.extend_sessions, tables.USER_SESSIONS)
-HOST_ARRAYS = StreamJob("web_events", [*HIT_KEY, "host"], traffic.update_host_arrays, HOST_ACTIVITY_REDUCED)
+HOST_ARRAYS = StreamJob("web_events", [*HIT_KEY, "host"], traffic.update_host_arrays, tables.HOST_ACTIVITY_CURRENT)
 GAME_FACTS = StreamJob("game_details", [*LINE_KEY, *tables.GAME_STATS], games.append_game_facts, tables.GAME_FACTS)
 ACTOR_HISTORY = StreamJob(
     "actor_films", ["actorid", "year", "rating"], actors.merge_credits, tables.ACTOR_CLASS_HISTORY

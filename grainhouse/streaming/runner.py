@@ -14,6 +14,9 @@ from grainhouse.sources.tables import Warehouse
 # The column that says when a row arrived, for the sources that have one.
 _ARRIVAL_COLUMNS = {"web_events": "received_at", "actor_films": "listed_on"}
 
+# By default Spark skips a file that was written more than a week before the newest one it has seen.
+_INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -58,7 +61,7 @@ class StreamJob:
             adopted = no_rows(warehouse.spark, columns).union(rows)
             self.apply(Batch(adopted, f"{self.name}-{number}", sources, warehouse))
 
-        reader = warehouse.spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
+        reader = warehouse.spark.readStream.schema(ddl(columns)).options(**_INBOX_OPTIONS)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         writer = reader.parquet(inbox).writeStream.foreachBatch(apply_batch)

@@ -1,5 +1,7 @@
 """The tables that the streaming jobs maintain."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from grainhouse.functions.text import ID_TYPE
 from grainhouse.plans.actors.tables import QUALITY_CLASSES, RUN_COLUMNS
 from grainhouse.plans.games.tables import LINE_KEY
 from grainhouse.plans.traffic.summaries import HIT_KEY
+from grainhouse.plans.traffic.tables import HOST_ACTIVITY_REDUCED
 from grainhouse.sources.raw import SCHEMAS
 from grainhouse.sources.specs import TableSpec
 
@@ -74,6 +77,9 @@ USER_DEVICES_CURRENT = TableSpec(
     partition_by="bucket",
 )
 
+# The stream has arrays of its own, so that it can run beside the daily loads.
+HOST_ACTIVITY_CURRENT = replace(HOST_ACTIVITY_REDUCED, name="host_activity_current")
+
 # A log with one row for each time that a hit was first seen or moved to a smaller host.
 HIT_CLAIMS = TableSpec(
     "hit_claims",

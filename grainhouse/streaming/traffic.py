@@ -84,7 +84,7 @@ def update_host_arrays(batch: Batch) -> None:
     The days are recounted instead of added to, because sums in the arrays' floats would drift for a
     busy host. That also makes both steps safe to repeat.
     """
-    claims, arrays = batch.warehouse.table(tables.HIT_CLAIMS), batch.warehouse.table(HOST_HITS.spec)
+    claims, arrays = batch.warehouse.table(tables.HIT_CLAIMS), batch.warehouse.table(tables.HOST_ACTIVITY_CURRENT)
     hits = unique_hits(complete(batch.rows, ["event_time"])).withColumn("date", F.to_date("event_time"))
     with cached(hits):
         days = claims.touched_by(hits)

@@ -1,8 +1,9 @@
 """Streaming jobs under disorder, late rows and crashes."""
 
+import os
 import random
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -82,6 +83,15 @@ def test_a_crash_between_a_jobs_two_tables_counts_nothing_twice(odd_sources, del
     assert_matches_sql(deliver(job, []).drop(*layout), statement, odd_sources)
 
 
+def test_a_file_that_was_written_long_before_it_arrives_is_read(deliver, tmp_path):
+    deliver(jobs.DAILY_HITS, [event("2023-01-01")])
+    straggler = tmp_path / "inbox" / "straggler.parquet"
+    write_source(straggler, "web_events", [event("2023-01-01")])
+    a_year_ago = straggler.stat().st_mtime - timedelta(days=365).total_seconds()
+    os.utime(straggler, (a_year_ago, a_year_ago))
+    assert rows_of(deliver(jobs.DAILY_HITS, []), "num_site_hits") == [(2,)]
+
+
 def test_a_late_event_unites_two_sessions_across_midnight(deliver):
     apart = deliver(jobs.SESSIONS, [event("2023-01-01 23:30"), event("2023-01-02 00:30")])
     assert apart.count() == 2
