@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from copy import copy
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -65,6 +68,20 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
+    def make_folder(self) -> None:
+        """Make this folder and those above it, unless they exist."""
+        self._fs.mkdirs(self._path)
+
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[OwnFolder]:
+        """Provide a new folder that becomes the sub-folder `name` if the block ends well, and goes otherwise."""
+        draft = self.new_folder(f"_draft-{uuid4().hex}")
+        try:
+            yield draft
+            draft.move_to(self / name)
+        finally:
+            draft.discard()
+
     def new_folder(self, name: str) -> OwnFolder:
         """Make a sub-folder that did not exist before, and that this run may therefore discard."""
         folder = OwnFolder(self.spark, f"{self}/{name}")
