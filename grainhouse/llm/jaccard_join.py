@@ -165,7 +165,9 @@ class _Tiling:
         )
         halves = tiles.select(F.struct("one", "other").alias("tile"), F.explode(F.array_distinct(F.array("one", "other"))))
         filled = lookup_join(halves.toDF("tile", "cell"), cells, "cell").select("tile", "docs")
-        paired = spread(filled, ["tile"]).groupBy("tile").agg(F.collect_list("docs").alias("cells")).select("cells")
+        paired = spread(filled, ["tile"]).groupBy("tile").agg(F.collect_list("docs").alias("cells"))
+        # The hash may leave a cell empty; its partner must not be compared with itself instead.
+        paired = paired.where("tile.one = tile.other OR size(cells) = 2").select("cells")
 
         def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
