@@ -23,6 +23,21 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def excerpts(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Copies of the given stretches of `values`, as values and offsets. Their indices are never held all at once."""
+    offsets = offsets_of(lengths)
+    copies = np.empty(offsets[-1], values.dtype)
+    for first, end in batches(offsets, 1 << 16):
+        copies[offsets[first] : offsets[end]] = values[ranges(starts[first:end], lengths[first:end])]
+    return copies, offsets
+
+
+def take_rows(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given rows, in that order and as often as they are named, as values and offsets."""
+    starts = offsets[rows]
+    return excerpts(values, starts, offsets[rows + 1] - starts)
+
+
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each row; 0 for an empty one."""
     sums = np.zeros(len(offsets) - 1, values[:0].sum().dtype)

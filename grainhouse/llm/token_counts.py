@@ -1,10 +1,9 @@
 """Exact token counts for a SentencePiece BPE model, by merging all pre-tokens of a batch in step.
 
-The distinct pre-tokens of a batch lie in one ragged array. In every round each of them merges its
-own best-ranked pair, until none has a pair left; the symbols that survive are its tokens.
+Texts are cut into words, and the distinct words of a batch into pre-tokens that no merge can cross.
+The symbols that survive the merges (`merging.py`) are the tokens.
 """
 
-import heapq
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -15,31 +14,27 @@ import pyarrow as pa
 from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
 
-from grainhouse.llm.ragged import offsets_of, row_sums
+from grainhouse.llm.merging import Merges
+from grainhouse.llm.ragged import row_sums
 from grainhouse.llm.texts import Texts, per_text
 
 _SPACE_MARK = "▁"
 _SLICE_BYTES = 8 << 20
-_NEVER = 1 << 30
-
-# A sequence takes one round per merge, so a longer one is merged on its own, through a priority queue.
-_LONGEST_IN_STEP = 256
 
 
 @dataclass(frozen=True)
 class TokenCounter:
-    """The tables of a model. A pair of symbols is keyed `left << 32 | right`; -1 is a symbol that never merges.
+    """The tables of a model.
 
-    `ranks` and `results` belong to `merges`, `symbols` to `characters`; each has a last entry for all others.
+    `symbols` has the id of each of the `characters`, and a last entry of -1 for all others. `neighbours`
+    holds `left << 32 | right` for the symbols that stand side by side in some piece.
     """
 
     normaliser: SentencePieceProcessor
     characters: pd.Index
     symbols: np.ndarray
     neighbours: pd.Index
-    merges: pd.Index
-    ranks: np.ndarray
-    results: np.ndarray
+    merges: Merges
 
     def count(self, text: Column) -> Column:
         """The number of tokens of the whole text, without begin or end tokens; 0 for a null or empty one."""
@@ -68,65 +63,11 @@ class TokenCounter:
         is_start[1:-1] = self.neighbours.get_indexer(symbols[:-1] << 32 | symbols[1:]) < 0
         is_start[word_starts] = True
         bounds = np.flatnonzero(is_start)
-        starts, lengths = bounds[:-1], np.diff(bounds)
-
+        _, survivors = self.merges.apply(symbols, bounds)
         # A character outside the vocabulary stands alone, and is spelled out byte by byte.
-        counts = np.where(symbols[starts] < 0, np.diff(places)[starts], 1)
-        short = (lengths > 1) & (lengths <= _LONGEST_IN_STEP)
-        counts[short] = self._merge_in_step(symbols[np.repeat(short, lengths)], lengths[short])
-        for long in np.flatnonzero(lengths > _LONGEST_IN_STEP):
-            counts[long] = self._merge_by_queue(symbols[bounds[long] : bounds[long + 1]].tolist())
+        counts = np.where(symbols[bounds[:-1]] < 0, np.diff(places[bounds]), np.diff(survivors))
         return row_sums(counts, np.searchsorted(bounds, word_starts))
 
-    def _merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self.merges.get_indexer(left << 32 | right)
-
-    def _merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How many symbols of each sequence survive. Of equally ranked pairs the leftmost merges first."""
-        symbols = np.insert(symbols, offsets_of(lengths)[1:], -1)
-        merges = self._merge_of(symbols, np.roll(symbols, -1))
-        survivors, live = lengths.copy(), np.arange(len(lengths))
-        while len(live):
-            widths = survivors[live] + 1
-            best = np.minimum.reduceat(self.ranks[merges] << 32 | np.arange(len(symbols)), offsets_of(widths)[:-1])
-            merging = best >> 32 < _NEVER
-            at = best[merging] & 0xFFFFFFFF
-            symbols[at] = self.results[merges[at]]
-            merges[at - 1] = self._merge_of(symbols[at - 1], symbols[at])
-            merges[at] = self._merge_of(symbols[at], symbols[at + 2])
-
-            stays = np.repeat(merging, widths)
-            stays[at + 1] = False
-            symbols, merges, live = symbols[stays], merges[stays], live[merging]
-            survivors[live] -= 1
-        return survivors
-
-    def _merge_by_queue(self, symbols: list[int]) -> int:
-        """How many symbols of one long sequence survive the same merges."""
-        survivors = len(symbols)
-        symbols = [-1, *symbols, -1]
-        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-        queue = []
-
-        def offer(at: int) -> None:
-            pair = symbols[at] << 32 | symbols[after[at]]
-            if pair in self.merges:
-                merge = self.merges.get_loc(pair)
-                heapq.heappush(queue, (self.ranks.item(merge), at, pair, self.results.item(merge)))
-
-        for at in range(1, survivors):
-            offer(at)
-        while queue:
-            _, at, pair, result = heapq.heappop(queue)
-            right = after[at]
-            if symbols[at] << 32 | symbols[right] == pair:
-                symbols[at], symbols[right] = result, -1
-                after[at], before[after[right]] = after[right], at
-                survivors -= 1
-                offer(before[at])
-                offer(at)
-        return survivors
-
 
 def load_token_counter(model_file: str | Path) -> TokenCounter:
     """Read a SentencePiece BPE model with byte fallback from a local file; the executors need no copy of it.
@@ -142,21 +83,19 @@ def load_token_counter(model_file: str | Path) -> TokenCounter:
     }
     characters = {ord(piece): symbol for piece, symbol in pieces.items() if len(piece) == 1}
     side_by_side = {pair for piece in pieces for pair in pairwise(piece) if set(pair) <= pieces.keys()}
+    _, ranks = np.unique([-model.get_score(symbol) for symbol in range(model.get_piece_size())], return_inverse=True)
     merges = {
-        pieces[piece[:cut]] << 32 | pieces[piece[cut:]]: symbol
+        (pieces[piece[:cut]], pieces[piece[cut:]]): (ranks[symbol], symbol)
         for piece, symbol in pieces.items()
         for cut in range(1, len(piece))
         if piece[:cut] in pieces and piece[cut:] in pieces
     }
-    _, ranks = np.unique([-model.get_score(symbol) for symbol in merges.values()], return_inverse=True)
     counter = TokenCounter(
         normaliser=model,
         characters=pd.Index(list(characters)),
         symbols=np.array([*characters.values(), -1]),
         neighbours=pd.Index([pieces[left] << 32 | pieces[right] for left, right in side_by_side]),
-        merges=pd.Index(list(merges)),
-        ranks=np.append(ranks, _NEVER),
-        results=np.array([*merges.values(), -1]),
+        merges=Merges(merges),
     )
     probes = ["".join(pair) for pair in pairwise([*pieces, "\U0010fffd"])]
     if counter.count_texts(Texts.of(pa.array(probes))).tolist() != list(map(len, model.encode(probes, num_threads=1))):

@@ -1,7 +1,6 @@
 """Documents as pieces of token ids that fit a training sequence."""
 
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -10,15 +9,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from grainhouse.llm.ragged import batches, offsets_of, ranges, row_sums
+from grainhouse.llm.ragged import batches, offsets_of, ranges, take_rows
 from grainhouse.llm.rows import id_and_text
 from grainhouse.llm.texts import Texts
+from grainhouse.llm.word_encoding import Encoder
 
-_BYTES_PER_CALL = 1 << 16
-_UNITS_PER_BATCH = 1 << 18
-
-# A tokenizer that gives this text the ids of its single words takes no notice of white space.
-_SPACING_PROBE = " It's  a\ttest .\r\n\nOf 12 34\x0bwords\x0cand gaps, 's "
+_BYTES_PER_BATCH = 1 << 19
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str | Path, max_tokens: int, end_id: int) -> DataFrame:
@@ -31,22 +27,17 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str | Path, max_tokens: int
 
     If the tokenizer drops white space, each distinct word of a batch is encoded only once.
     """
-    tokenizer = Tokenizer.from_file(str(tokenizer_file))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    whole, by_words = (_encode(tokenizer, pa.array(units))[0] for units in ([_SPACING_PROBE], _SPACING_PROBE.split()))
-    word_by_word = np.array_equal(whole, by_words)
+    encoder = Encoder(Tokenizer.from_file(str(tokenizer_file)))
 
     def pieces(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            units, offsets = _units(batch["text"].fill_null(""), word_by_word)
-            unit_ids, unit_offsets = _encode(tokenizer, units.dictionary)
-            unit_lengths, numbers = np.diff(unit_offsets), units.indices.to_numpy()
-            for first, end in batches(offsets, _UNITS_PER_BATCH):
-                own = numbers[offsets[first] : offsets[end]]
-                lengths = row_sums(unit_lengths[own], offsets[first : end + 1] - offsets[first])
-                ids = np.insert(unit_ids[ranges(unit_offsets[own], unit_lengths[own])], np.cumsum(lengths), end_id)
-                yield _cut(batch["doc_id"][first:end], ids, lengths + 1, max_tokens)
+            units, offsets = _units(batch["text"].fill_null(""), encoder.word_by_word)
+            encoded, numbers = encoder.encode(units.dictionary), units.indices.to_numpy()
+            for first, end in batches(Texts.of(batch["text"]).offsets, _BYTES_PER_BATCH):
+                ids, unit_ends = take_rows(*encoded, numbers[offsets[first] : offsets[end]])
+                text_ends = unit_ends[offsets[first : end + 1] - offsets[first]]
+                ended = np.insert(ids, text_ends[1:], end_id)
+                yield _cut(batch["doc_id"][first:end], ended, np.diff(text_ends) + 1, max_tokens)
 
     return id_and_text(docs).mapInArrow(pieces, "doc_id long, piece int, start long, length long, token_ids binary")
 
@@ -59,17 +50,6 @@ def _units(texts: pa.Array, word_by_word: bool) -> tuple[pa.DictionaryArray, np.
     return words.flatten().dictionary_encode(), offsets_of(words.value_lengths().to_numpy())
 
 
-def _encode(tokenizer: Tokenizer, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of each unit, as values and offsets."""
-    ids, lengths = [np.zeros(0, "<u4")], []
-    for first, end in batches(Texts.of(units).offsets, _BYTES_PER_CALL):
-        encodings = tokenizer.encode_batch_fast(units[first:end].to_pylist(), add_special_tokens=False)
-        encoded = [encoding.ids for encoding in encodings]
-        ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-        lengths.extend(map(len, encoded))
-    return np.concatenate(ids), offsets_of(lengths)
-
-
 def _cut(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, max_tokens: int) -> pa.RecordBatch:
     counts = -(-lengths // max_tokens)
     owners, numbers = np.repeat(np.arange(len(lengths)), counts), ranges(0, counts)
