@@ -61,7 +61,7 @@ def enforce(
     to write, and rows already partitioned by part of the key need no shuffle. `rules` maps further
     complaints to the SQL condition that every row must meet. Run the job under `refusing_violations`.
     """
-    conditions = {} if nullable_key else {"null key": _all_present(key)}
+    conditions = {} if nullable_key or not key else {"null key": _all_present(key)}
     conditions["repeated key"] = "_copy = 1"
     for column, labels in (domains or {}).items():
         conditions[f"unknown {column}"] = f"`{column}` IN ({', '.join(map(repr, labels))})"
@@ -69,13 +69,14 @@ def enforce(
 
     branches = " ".join(f"WHEN NOT ({condition}) THEN {complaint!r}" for complaint, condition in conditions.items())
     problem = f"CASE {branches} END"
-    key_list = ", ".join(f"`{column}`" for column in key)
+    key_list = ", ".join(f"`{column}`" for column in key or rows.columns)
     message = f"concat('{_MARKER}', {problem}, ' at ', to_json(struct({key_list}), map('ignoreNullFields', 'false')))"
+    copy = f"row_number() OVER (PARTITION BY {key_list} ORDER BY `{key[-1]}`)" if key else "1"
     # The limit lets map tasks drop all but two copies of a key before the shuffle. The check is one
     # condition on `_copy`, so the optimizer cannot move a part of it upstream, where it would see
     # rows that a later filter or join removes.
     return (
-        rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key_list} ORDER BY `{key[-1]}`) AS _copy")
+        rows.selectExpr("*", f"{copy} AS _copy")
         .where(f"_copy <= 2 AND if({problem} IS NULL, true, raise_error({message}) IS NULL)")
         .drop("_copy")
     )

@@ -42,12 +42,20 @@ def latest_period(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def trial_load(rows: DataFrame, warehouse: Warehouse, spec: TableSpec) -> bool:
-    """Whether a checked write accepts `rows`. A refusal is logged and leaves the table as it was."""
+def trial_load(rows: DataFrame, sound: DataFrame, warehouse: Warehouse, spec: TableSpec) -> bool:
+    """Whether a checked write accepts `rows` in place of their `sound` part, which is stored first.
+
+    A refusal is logged, and it is verified that it has left the table's files as they were.
+    """
+    table = warehouse.table(spec)
+    table.overwrite(sound)
+    files = set(table.read().inputFiles())
     try:
-        warehouse.table(spec).overwrite(rows)
+        table.overwrite(rows)
     except ConstraintViolation as refusal:
         _log.warning("load refused: %s", refusal)
+        if set(table.read().inputFiles()) != files:
+            raise RuntimeError(f"a refused write has changed {spec.name}") from refusal
         return False
     return True
 
@@ -67,7 +75,8 @@ def primary_key_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     width = max(len(keys.columns) for keys in keyed.values())
     reports = []
     for name, keys in keyed.items():
-        accepted = trial_load(keys, warehouse, TableSpec(f"{name}_keys", dict(keys.dtypes), key=keys.columns))
+        spec = TableSpec(f"{name}_keys", dict(keys.dtypes), key=keys.columns)
+        accepted = trial_load(keys, keys.dropna().distinct(), warehouse, spec)
         parts = [*keys.columns, *["NULL"] * (width - len(keys.columns))]
         as_text = [f"CAST({part} AS string) AS key_{number}" for number, part in enumerate(parts, start=1)]
         violations = key_violations(keys.limit(0) if accepted else keys, keys.columns)
@@ -82,7 +91,8 @@ def enum_domain_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     for (name, column), allowed in DOMAINS.items():
         labels = sources.read(name).select(column)
         spec = TableSpec(f"{name}_labels", dict(labels.dtypes), [column], domains={column: allowed}, nullable_key=True)
-        accepted = trial_load(labels.distinct(), warehouse, spec)
+        sound = labels.where(labels[column].isin(*allowed))
+        accepted = trial_load(labels.distinct(), sound.distinct(), warehouse, spec)
         violations = domain_violations(labels.limit(0) if accepted else labels, column, allowed)
         reports.append(violations.selectExpr(f"'{name}' AS table_name", f"'{column}' AS column_name", "*"))
     return union_all(reports)

@@ -68,6 +68,22 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
+    def move_content_to(self, target: Location) -> None:
+        """Move this folder's data files and sub-folders into `target`, beside what is there. It can be resumed."""
+        present = set(target.names())
+        for name in self.names():
+            if name in present and "=" in name:
+                (self / name).move_content_to(target / name)
+            elif not name.startswith(("_", ".")):
+                (self / name).move_to(target / name)
+
+    def size(self) -> tuple[int, int]:
+        """The number of files at or below this path, and their bytes."""
+        if not self.exists():
+            return 0, 0
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self) -> None:
         """Make this folder and those above it, unless they exist."""
         self._fs.mkdirs(self._path)

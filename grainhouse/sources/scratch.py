@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark import StorageLevel
@@ -23,10 +24,14 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="grainhouse-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="grainhouse-")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,10 +40,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the written table tells the optimizer its true size and can be read
     column by column.
     """
-    spark = rows.sparkSession
-    path = str(scratch_folder(spark, "rows"))
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+class LoopState:
+    """The stored state of an iterative algorithm, of which only the newest version takes up space."""
+
+    def __init__(self) -> None:
+        self._folders: list[OwnFolder] = []
+
+    def extend(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows` as a further part of the state."""
+        self._folders.append(scratch_folder(rows.sparkSession, "state"))
+        return _store(rows, self._folders[-1])
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows`, which may be derived from the state, and discard all its earlier parts."""
+        stored = self.extend(rows)
+        while len(self._folders) > 1:
+            self._folders.pop(0).discard()
+        return stored
+
+
+def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.mode("append").parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
 @contextmanager

@@ -30,7 +30,7 @@ class TableSpec:
     Attributes:
         name: The table's folder in the warehouse.
         columns: Column names and types, in order.
-        key: Columns that identify a row.
+        key: Columns that identify a row; none for a log, whose rows may repeat.
         partition_by: The column that names the table's sub-folders: a date, an int, or a label with a domain.
         domains: The labels allowed in each enumerated column; null is always allowed.
         nullable_key: Whether key columns may be null, in which case null equals null.

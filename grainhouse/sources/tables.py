@@ -3,23 +3,24 @@
 Every row is cast to the declared types and checked against the key and the domains before it
 reaches Spark's writer. One offending row refuses the whole write, and nothing is committed.
 
-A write that replaces stored rows is staged first: the checked rows go to `_staging`, a note of
-what they replace is put beside them, and only then does Spark overwrite the table from that copy.
-A stop before the note leaves the table as it was. After a later stop, the next writer finishes
-the overwrite from the staged copy. Each table has one writer at a time.
+A write that replaces stored rows is staged first: the checked rows go to `_staging` in their final
+layout, with a note of what they replace. Only then does Spark overwrite that with nothing, and the
+staged files are renamed into place. A stop before the note leaves the table as it was. After a
+later stop, the next writer finishes the job. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from grainhouse.operators.constraints import enforce, refusing_violations
+from grainhouse.operators.constraints import ConstraintViolation, enforce, refusing_violations
 from grainhouse.operators.joins import conflicting, matching, unmatched
 from grainhouse.sources.files import Journal, Location
 from grainhouse.sources.scratch import cached, scratch_folder
@@ -57,9 +58,13 @@ class Warehouse:
         table.recover()
         return table
 
+    def for_reading(self, spec: TableSpec) -> Table:
+        """Open a table without writing anything."""
+        return Table(self.root, spec)
+
     def read(self, spec: TableSpec, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Read a table, or some of its partitions, without writing anything."""
-        return Table(self.root, spec).read(partitions)
+        return self.for_reading(spec).read(partitions)
 
     def journal(self, name: str) -> Journal:
         """The record of the finished loads of the run called `name`."""
@@ -121,8 +126,7 @@ class Table:
 
     def periods(self) -> list[Partition]:
         """The non-null partitions that have a folder, in order."""
-        names = [name for name in self.folder.names() if name.startswith(f"{self.spec.partition_by}=")]
-        return sorted(set(map(self.spec.partition_of, names)) - {None})
+        return sorted(set(map(self.spec.partition_of, self._partition_folders(self.folder))) - {None})
 
     def has(self, partition: Partition) -> bool:
         """Whether a partition has been loaded, if only with no rows."""
@@ -136,6 +140,11 @@ class Table:
         """The partitions that can hold the keys of `batch`; None if the key does not tell."""
         return self._partitions_in(batch) if self.spec.partition_by in self.spec.key else None
 
+    def applied_loads(self) -> list[str]:
+        """The ids of all writes that had one, in sorted order."""
+        self.recover()
+        return self._loads.entries()
+
     def has_applied(self, load_id: str | None) -> bool:
         """Whether the write with this id is in the table."""
         self.recover()
@@ -146,26 +155,47 @@ class Table:
         self._replace(self._checked(rows), _Target(whole_table=True, load_id=load_id))
 
     def overwrite_partitions(
-        self, rows: DataFrame, partitions: Collection[Partition] | None = None, load_id: str | None = None
+        self, rows: DataFrame, partitions: Collection[Partition] | None = None, keys_stay_inside: bool = False
     ) -> None:
         """Replace some partitions by `rows` and leave the files of all others untouched.
 
         By default these are the partitions that occur in `rows`. If `partitions` names them, those
         without rows are emptied, and a row outside them refuses the write.
+
+        Where the partition column is not part of the key, the keys of the other partitions are read,
+        and one that `rows` repeats refuses the write. `keys_stay_inside` vouches that there is none.
         """
         folders = None if partitions is None else self._folder_names(partitions)
-        self._replace(self._checked(rows, folders), _Target(folders=folders, load_id=load_id))
+        may_clash = bool(self.spec.key) and self.spec.partition_by not in self.spec.key and not keys_stay_inside
+        self._replace(self._checked(rows, folders), _Target(folders=folders), may_clash)
 
-    def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load_id: str | None = None
-    ) -> None:
-        """Rewrite the partitions that `batch` touches as `combine(their stored rows, batch)`."""
-        self._rewrite(batch, lambda stored: self._checked(combine(stored, batch)), load_id)
+    def upsert(self, rows: DataFrame, only_new: Collection[Partition] = ()) -> None:
+        """Insert the new keys of `rows`, replace the stored rows of its other keys, and keep the rest.
+
+        `only_new` vouches that all keys for those partitions are new, which spares rewriting them.
+        """
+        self.recover()
+        batch, key = self._checked(rows), self.spec.key
+        if not self.folder.exists() or self.spec.partition_by not in key:
+            self._replace(unmatched(self.read(), batch, key).union(batch), _Target(whole_table=True))
+            return
+        with refusing_violations(self.spec.name), cached(batch):
+            touched = set(self._partitions_in(batch)).difference(only_new)
+            merged = unmatched(self.read(touched), batch, key).union(batch)
+            self._stage_and_publish(merged, _Target(folders=self._folder_names(touched)))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert the new keys of `rows`, replace the stored rows of its other keys, and keep the rest."""
-        batch = self._checked(rows)
-        self._rewrite(batch, lambda stored: unmatched(stored, batch, self.spec.key).union(batch))
+    def delete(self, unwanted: DataFrame) -> dict[Partition, int]:
+        """Remove the rows of a partitioned table that equal a row of `unwanted` in all of its columns.
+
+        Null matches nothing. Only partitions with such rows are rewritten; returns how many each lost.
+        """
+        self.recover()
+        columns = unwanted.columns
+        unwanted = unwanted.select(*(F.col(column).cast(self.spec.columns[column]) for column in columns))
+        lost = dict(self.read().join(unwanted, columns, "left_semi").groupBy(self.spec.partition_by).count().collect())
+        if lost:
+            self.overwrite_partitions(self.read(lost).join(unwanted, columns, "left_anti"), lost, keys_stay_inside=True)
+        return lost
 
     def append(self, rows: DataFrame, quarantine: Table | None = None) -> None:
         """Add the rows whose key is new, as new files; stored rows are never rewritten.
@@ -185,56 +215,69 @@ class Table:
                 quarantine.append(conflicting(batch, taken, key).withColumn("reason", F.lit("duplicate_key")))
             self._add(unmatched(batch, taken, key))
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Like `append`, for rows that the caller has already compared with the stored ones."""
-        self.recover()
-        self._add(self._checked(rows))
+    def append_new(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Add all of `rows` or, after a stop, none, without reading the stored ones: their keys must be new."""
+        self._stage_and_publish(self._checked(rows), _Target(folders=[], load_id=load_id))
 
     def recover(self) -> None:
         """Complete the writes that were staged in full but interrupted before they ended."""
         for stage in self._interrupted_writes():
             self._publish(stage)
 
+    def leftovers(self) -> list[Location]:
+        """The folders in which killed writes have left rows. Nothing reads them, and you may delete them."""
+        stages = [self._staging / name for name in self._staging.names()]
+        unfinished = [self.folder / name for name in self.folder.names() if name.startswith(("_temporary", ".spark-"))]
+        return [stage for stage in stages if not stage.holds("_{READY,PUBLISHED}")] + unfinished
+
     def _add(self, checked: DataFrame) -> None:
         with refusing_violations(self.spec.name):
             self._writer(checked).mode("append").parquet(str(self.folder))
 
-    def _rewrite(self, batch: DataFrame, merged: Callable[[DataFrame], DataFrame], load_id: str | None = None) -> None:
-        if self.has_applied(load_id):
-            return
-        if not self.folder.exists() or self.spec.partition_by not in self.spec.key:
-            self._replace(merged(self.read()), _Target(whole_table=True, load_id=load_id))
-            return
-        with refusing_violations(self.spec.name), cached(batch):
-            touched = self._partitions_in(batch)
-            self._replace(merged(self.read(touched)), _Target(folders=self._folder_names(touched), load_id=load_id))
+    def _replace(self, checked: DataFrame, target: _Target, may_clash: bool = False) -> None:
+        self.recover()
+        if target.load_id is None and not self._stored(None if may_clash else target.folders):
+            with refusing_violations(self.spec.name):
+                self._write(checked, target)
+        else:
+            self._stage_and_publish(checked, target, may_clash)
 
-    def _replace(self, checked: DataFrame, target: _Target) -> None:
+    def _stage_and_publish(self, checked: DataFrame, target: _Target, may_clash: bool = False) -> None:
         if self.has_applied(target.load_id):
             return
-        with refusing_violations(self.spec.name):
-            if target.load_id is None and not self._stored(target.folders):
-                self._write(checked, target)
-                return
-            stage = self._staging.new_folder(uuid4().hex)
-            try:
-                checked.write.parquet(str(stage / "rows"))
-            except Exception:
-                stage.discard()
-                raise
+        stage = self._staging.new_folder(uuid4().hex)
+        try:
+            with refusing_violations(self.spec.name):
+                self._writer(checked).parquet(str(stage / "rows"))
+            if target.folders is None and not target.whole_table:
+                target = replace(target, folders=self._partition_folders(stage / "rows"))
+            if may_clash:
+                self._refuse_kept_keys(stage / "rows", target.folders)
+        except Exception:
+            stage.discard()
+            raise
         (stage / "_DRAFT").write_text(json.dumps(asdict(target)))
         (stage / "_DRAFT").move_to(stage / "_READY")
         self._publish(stage)
         stage.discard()
 
+    def _refuse_kept_keys(self, staged: Location, replaced: Sequence[str]) -> None:
+        kept = self.read(map(self.spec.partition_of, set(self._partition_folders(self.folder)).difference(replaced)))
+        new = self.spark.read.schema(ddl(self.spec.columns)).parquet(str(staged))
+        clash = matching(kept, new, self.spec.key).select(F.to_json(F.struct(*self.spec.key))).first()
+        if clash:
+            raise ConstraintViolation(f"{self.spec.name}: repeated key at {clash[0]}")
+
     def _publish(self, stage: Location) -> None:
         target = _Target(**json.loads((stage / "_READY").read_text()))
-        rows = self.spark.read.schema(ddl(self.spec.columns)).parquet(str(stage / "rows"))
-        self._write(rows, target)
-        if target.folders is not None and len(target.folders) > 1:
-            # Spark has replaced only the partitions that got rows.
-            for name in set(target.folders).difference(self._folder_names(self._partitions_in(rows))):
-                self._write(rows.limit(0), _Target(folders=[name]))
+        if not (stage / "_EMPTIED").exists():
+            parts = [target] if target.whole_table else [_Target(folders=[name]) for name in target.folders]
+            nothing = no_rows(self.spark, self.spec.columns)
+            with ThreadPoolExecutor() as pool:
+                list(pool.map(lambda part: self._write(nothing, part), parts))
+            (stage / "_EMPTIED").write_text()
+        (stage / "rows").move_content_to(self.folder)
+        self.spark.catalog.refreshByPath(str(self.folder))
         if target.load_id is not None:
             self._loads.record(target.load_id)
         (stage / "_READY").move_to(stage / "_PUBLISHED")
@@ -261,6 +304,9 @@ class Table:
     def _partitions_in(self, rows: DataFrame) -> list[Partition]:
         return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
 
+    def _partition_folders(self, folder: Location) -> list[str]:
+        return [name for name in folder.names() if name.startswith(f"{self.spec.partition_by}=")]
+
     def _folder_names(self, partitions: Iterable[Partition]) -> list[str]:
         return sorted(set(map(self.spec.folder_name, partitions)))
 

@@ -1,17 +1,19 @@
 """Comparing a Spark result with that of DuckDB: same columns, same types, same rows in any order."""
 
+import json
 import math
-from contextlib import redirect_stdout
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from grainhouse.sources.raw import SCHEMAS
-
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a small result, or some of its columns, as tuples in ascending order with nulls last."""
@@ -31,13 +33,38 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Provide a counter that, after the block, holds the rows that its tasks `read` from and `wrote` to files.
+
+    They are taken from an event log that is kept for the length of the block.
+    """
+    jvm, context, rows = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        where = "block", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(*where, plain, context.hadoopConfiguration())
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield rows
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for line in Path(folder, "block").read_text().splitlines():
+            if metrics := json.loads(line).get("Task Metrics"):
+                rows["read"] += metrics["Input Metrics"]["Records Read"]
+                rows["wrote"] += metrics["Output Metrics"]["Records Written"]
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run `statement` in an in-process DuckDB with each source of `folder` as a view."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 

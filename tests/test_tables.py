@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from grainhouse import ConstraintViolation, Table, TableSpec
-from grainhouse.sources.scratch import scratch_folder
+from grainhouse.sources.scratch import LoopState, scratch_folder
 from grainhouse.sources.tables import UnfinishedWrite
-from tests.comparing import data_files, rows_of
+from tests.comparing import data_files, measured, rows_of
 
 SPEC = TableSpec(
     "scores",
@@ -188,6 +188,35 @@ def test_a_mistaken_declaration_is_rejected(mistake):
         replace(SPEC, **mistake)
 
 
-def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
-    folder = scratch_folder(spark, "test")
-    assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()) in str(folder)
+def test_a_key_that_a_kept_partition_holds_refuses_the_write(warehouse, frame):
+    table = warehouse.table(replace(SPEC, key=("id",)))
+    table.overwrite_partitions(frame(SCHEMA, [("a", 1, "gold"), ("b", None, "gold")]))
+    for offender, partitions in (("a", [2]), ("b", None)):
+        with pytest.raises(ConstraintViolation, match="repeated key"):
+            table.overwrite_partitions(frame(SCHEMA, [(offender, 2, "iron")]), partitions)
+    table.overwrite_partitions(frame(SCHEMA, [("a", 2, "iron")]), [1, 2])
+    assert rows_of(table.read()) == [("a", 2, "iron"), ("b", None, "gold")]
+
+
+def test_rows_that_replace_others_are_written_once(spark, table):
+    with measured(spark) as cost:
+        table.overwrite(table.read())
+    assert cost["wrote"] == len(STORED)
+
+
+def test_deleting_rewrites_only_the_partitions_that_lose_a_row(table, frame, folder):
+    before = data_files(folder / "year=3")
+    assert table.delete(frame("id string", [("a",), (None,), ("unknown",)])) == {1: 1, 2: 1}
+    assert rows_of(table.read()) == STORED[2:]
+    assert data_files(folder / "year=3") == before
+
+
+def test_scratch_space_lies_in_the_shared_checkpoint_folder_and_loops_release_it(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    state = LoopState()
+    rows = state.extend(session.range(1))
+    for _ in range(3):
+        rows = state.replace(rows.union(state.extend(rows)))
+    assert (rows.count(), len(list(tmp_path.iterdir()))) == (8, 1)
