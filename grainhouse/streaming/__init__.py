@@ -1,6 +1,6 @@
 """The warehouse loads as Structured Streaming jobs.
 
-Rows may be any number of days late and none may be lost, so no watermark could ever evict state.
-The jobs therefore keep their state in the tables they maintain: each micro-batch is reduced first
-and then merged into just the partitions it touches.
+Rows may be any number of days late and none may be lost, so no job has a watermark. A job reduces
+each micro-batch and appends the result, mostly to a `Ledger`; what it must remember per key lies
+in Spark's state store. So a batch costs in proportion to its own size, not to the stored table's.
 """

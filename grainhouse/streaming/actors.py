@@ -1,63 +1,80 @@
-"""The streaming job over film credits."""
+"""The streaming job over film credits.
 
+The state store holds each actor's rating totals per year. A late credit may split or unite any of its
+actor's runs, so a batch reworks all runs of its own actors, and appends them as their newest version.
+"""
+
+from collections.abc import Iterator
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from grainhouse.operators.constraints import complete
-from grainhouse.operators.cumulative import cumulate_backfill
+from grainhouse.operators.cumulative import turning_points
 from grainhouse.operators.scd import scd2
 from grainhouse.plans.actors.loads import quality_class
-from grainhouse.plans.actors.tables import HISTORY_SHAPE, STATE_SHAPE
-from grainhouse.sources.scratch import cached
-from grainhouse.streaming import tables
-from grainhouse.streaming.counters import add_to_totals
+from grainhouse.plans.actors.tables import HISTORY_SHAPE, RUN_COLUMNS, STATE_SHAPE
+from grainhouse.streaming.ledger import Ledger
 from grainhouse.streaming.runner import Batch
 
+# An actor's last, idle run is stored as ending here, so that a new year changes no other actor's rows.
+_OPEN_END = 2**31 - 1
 
-def merge_credits(batch: Batch) -> None:
-    """Add the batch to the rating totals per actor and year, and rework the history of its actors from those.
-
-    A late credit may split or unite any of its actor's runs. All other actors keep their stored
-    runs, which are only carried forward when the batch opens a new year.
-    """
-    ratings = batch.warehouse.table(tables.ACTOR_YEAR_RATINGS)
-    history = batch.warehouse.table(tables.ACTOR_CLASS_HISTORY)
-    credits = complete(batch.rows, ["actorid", "year"])
-    increments = (
-        credits.groupBy("actorid", F.col("year").alias("current_year"))
-        .agg(F.sum("rating").alias("rating_sum"), F.count("rating").alias("rating_count"))
-        .withColumn("bucket", tables.bucket_of("actorid"))
+_TOTALS = "actorid string, current_year int, rating_sum double, rating_count bigint"
+_STATE = "years array<int>, sums array<double>, counts array<bigint>"
+
+
+def track_ratings(credits: DataFrame) -> DataFrame:
+    """All yearly rating totals so far of each actor whom a batch names. Map tasks sum up first, for busy actors."""
+
+    def add_up(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (part.groupby(["actorid", "current_year"], as_index=False).sum() for part in parts)
+
+    def remember(actor: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        years, sums, counts = state.getOption or ((), (), ())
+        sums, counts = dict(zip(years, sums)), dict(zip(years, counts))
+        for part in parts:
+            for _, year, rating_sum, rating_count in part.to_numpy().tolist():
+                sums[year], counts[year] = sums.get(year, 0) + rating_sum, counts.get(year, 0) + rating_count
+        years, sums, counts = list(sums), list(sums.values()), list(counts.values())
+        state.update((years, sums, counts))
+        yield pd.DataFrame({"actorid": actor[0], "current_year": years, "rating_sum": sums, "rating_count": counts})
+
+    return (
+        complete(credits, ["actorid", "year"])
+        .selectExpr(
+            "actorid",
+            "year AS current_year",
+            "nvl(double(rating), 0) AS rating_sum",
+            "bigint(rating IS NOT NULL) AS rating_count",
+        )
+        .mapInPandas(add_up, _TOTALS)
+        .groupBy("actorid")
+        .applyInPandasWithState(remember, _TOTALS, _STATE, "update", GroupStateTimeout.NoTimeout)
     )
-    add_to_totals(ratings, increments, batch.load_id)
 
-    years = ratings.read()
-    through = years.agg(F.max("current_year")).first()[0]
-    reached = history.read().agg(F.max("end_year")).first()[0]
-    reworked = _history(years.join(credits.select("actorid").distinct(), "actorid", "left_semi"), through)
 
-    def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return _idle_through(stored.join(new, "actorid", "left_anti"), reached, through).unionByName(new)
+def _newest_versions(entries: DataFrame) -> DataFrame:
+    newest_first = Window.partitionBy("actorid").orderBy(F.desc("version"))
+    return entries.withColumn("age", F.rank().over(newest_first)).where("age = 1")
 
-    if reached in (None, through):
-        history.merge(reworked, merged, batch.load_id)
-    else:
-        with cached(reworked):
-            history.overwrite(merged(history.read(), reworked), batch.load_id)
 
+def _through_latest_year(runs: DataFrame) -> DataFrame:
+    latest = F.lit(runs.where("is_active").agg(F.max("end_year")).first()[0])
+    return runs.where(F.col("start_year") <= latest).withColumn("end_year", F.least("end_year", latest)).drop("version")
 
-def _idle_through(runs: DataFrame, reached: int | None, through: int) -> DataFrame:
-    """Carry histories that end in `reached` forward: an idle last run grows, an active one gets an idle successor."""
-    if reached in (None, through):
-        return runs
-    is_last, active = F.col("end_year") == reached, F.col("is_active")
-    grown = runs.withColumn("end_year", F.when(is_last & ~active, through).otherwise(F.col("end_year")))
-    idle = {"is_active": F.lit(False), "start_year": F.lit(reached + 1), "end_year": F.lit(through)}
-    return grown.union(runs.where(is_last & active).withColumns(idle))
 
+ACTOR_CLASS_HISTORY = Ledger(
+    "actor_class_history", {**RUN_COLUMNS, "version": "bigint"}, _newest_versions, _through_latest_year
+)
 
-def _history(years: DataFrame, through: int) -> DataFrame:
-    classed = years.withColumn("quality_class", quality_class(F.try_divide("rating_sum", "rating_count")))
-    states = cumulate_backfill(classed, replace(STATE_SHAPE, carried=["quality_class"]), through)
-    return scd2(states, replace(HISTORY_SHAPE, carried=[])).withColumn("bucket", tables.bucket_of("actorid"))
+
+def merge_credits(batch: Batch) -> None:
+    """Merge the reworked runs of the batch's actors into the stored history."""
+    classed = batch.rows.withColumn("quality_class", quality_class(F.try_divide("rating_sum", "rating_count")))
+    states = turning_points(classed, replace(STATE_SHAPE, carried=["quality_class"]), _OPEN_END)
+    runs = scd2(states, replace(HISTORY_SHAPE, carried=[]))
+    ACTOR_CLASS_HISTORY.add(batch.warehouse, runs.withColumn("version", F.lit(batch.number)), batch.load_id)

@@ -20,17 +20,17 @@ def stream_daily_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_host_sliding_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each host's traffic over the past hour, every fifteen minutes."""
-    return _replayed(jobs.SLIDING_HITS, spark, sf_dir).drop("date")
+    return _replayed(jobs.SLIDING_HITS, spark, sf_dir)
 
 
 def stream_user_devices_cumulated(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The list of active dates of each user and browser."""
-    return _replayed(jobs.DEVICE_DATELISTS, spark, sf_dir).drop("bucket")
+    return _replayed(jobs.DEVICE_DATELISTS, spark, sf_dir)
 
 
 def stream_user_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's visits, which end after more than thirty idle minutes."""
-    return _replayed(jobs.SESSIONS, spark, sf_dir).drop("end_date")
+    return _replayed(jobs.SESSIONS, spark, sf_dir)
 
 
 def stream_host_activity_reduced(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,10 +45,10 @@ def stream_game_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_scd2_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type-2 history of each actor's class and activity, through the latest year seen."""
-    return _replayed(jobs.ACTOR_HISTORY, spark, sf_dir).drop("bucket")
+    return _replayed(jobs.ACTOR_HISTORY, spark, sf_dir)
 
 
 def _replayed(job: StreamJob, spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     job.replay(Sources(spark, sf_dir), warehouse)
-    return warehouse.read(job.output)
+    return job.read(warehouse)

@@ -1,5 +1,6 @@
 """Starting a streaming job on a folder of arriving files, or replaying a stored source through it."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -7,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from grainhouse.sources.files import Location
 from grainhouse.sources.raw import SCHEMAS, Sources
+from grainhouse.sources.scratch import cached
 from grainhouse.sources.specs import TableSpec, ddl, no_rows
 from grainhouse.sources.tables import Warehouse
+from grainhouse.streaming.ledger import Ledger
 
 # The column that says when a row arrived, for the sources that have one.
 _ARRIVAL_COLUMNS = {"web_events": "received_at", "actor_films": "listed_on"}
@@ -18,6 +22,10 @@ _ARRIVAL_COLUMNS = {"web_events": "received_at", "actor_films": "listed_on"}
 _INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
+class LostCheckpoint(RuntimeError):
+    """A job's table holds batches of which its checkpoint knows nothing."""
+
+
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch and what a job needs to apply it.
@@ -27,45 +35,70 @@ class Batch:
     """
 
     rows: DataFrame
-    load_id: str
+    number: int
     sources: Sources
     warehouse: Warehouse
 
+    @property
+    def load_id(self) -> str:
+        """The name under which a table remembers this batch."""
+        return f"batch-{self.number}"
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job that reads `columns` of the arriving rows of `source` and calls `apply` to keep `output` current."""
+    """A job that reads `columns` of the arriving rows of `source` and calls `apply` to keep `output` current.
+
+    With `track`, a stateful step on the stream, a batch consists of the rows that this step updated.
+    """
 
     source: str
     columns: Sequence[str]
     apply: Callable[[Batch], None]
-    output: TableSpec
+    output: TableSpec | Ledger
+    track: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def name(self) -> str:
         """A job goes by the name of its table."""
         return self.output.name
 
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The job's table as of its last batch."""
+        return self.output.read(warehouse) if isinstance(self.output, Ledger) else warehouse.read(self.output)
+
     def start(
         self, inbox: str, sources: Sources, warehouse: Warehouse, every: str | None = None, max_files: int | None = None
     ) -> StreamingQuery:
         """Process the Parquet files below `inbox`, going on from where the job last stopped in this warehouse.
 
         The query ends once it has caught up, unless `every` sets an interval such as "5 minutes".
-        `sources` supplies the static tables, and `max_files` limits the size of a batch.
+        `sources` supplies the static tables, and `max_files` limits the size of a batch. Raises
+        LostCheckpoint rather than start over on a table that an earlier checkpoint has filled.
         """
         columns = {column: SCHEMAS[self.source][column] for column in self.columns}
+        checkpoint, feeders = warehouse.root / "_streams" / self.name, warehouse.journal(f"stream-{self.name}")
+        if set(feeders.entries()) - {_stream_id(checkpoint)}:
+            raise LostCheckpoint(f"{self.name} was filled under another checkpoint; restore it or use a new warehouse")
 
         def apply_batch(rows: DataFrame, number: int) -> None:
+            feeders.record(_stream_id(checkpoint))
             # A batch comes in the stream's private session; the union brings it into the warehouse's.
-            adopted = no_rows(warehouse.spark, columns).union(rows)
-            self.apply(Batch(adopted, f"{self.name}-{number}", sources, warehouse))
+            batch = Batch(no_rows(warehouse.spark, dict(rows.dtypes)).union(rows), number, sources, warehouse)
+            if self.track is None:
+                self.apply(batch)
+                return
+            # The state advances only if the whole batch is computed, even one that the table has taken in.
+            with cached(batch.rows):
+                batch.rows.count()
+                self.apply(batch)
 
         reader = warehouse.spark.readStream.schema(ddl(columns)).options(**_INBOX_OPTIONS)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        writer = reader.parquet(inbox).writeStream.foreachBatch(apply_batch)
-        writer = writer.option("checkpointLocation", str(warehouse.root / "_streams" / self.name))
+        stream = self.track(reader.parquet(inbox)) if self.track else reader.parquet(inbox)
+        writer = stream.writeStream.outputMode("update").option("checkpointLocation", str(checkpoint))
+        writer = writer.foreachBatch(apply_batch)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def replay(self, sources: Sources, warehouse: Warehouse, deliveries: int = 3) -> None:
@@ -96,3 +129,9 @@ class StreamJob:
         day = F.unix_date(F.to_date(_ARRIVAL_COLUMNS[self.source]))
         first, last = rows.agg(F.min(day), F.max(day)).first()
         return F.coalesce(F.width_bucket(day, F.lit(first), F.lit(last) + 1, deliveries) - 1, F.lit(0))
+
+
+def _stream_id(checkpoint: Location) -> str | None:
+    """The id that Spark gave the stream when it made this checkpoint."""
+    metadata = checkpoint / "metadata"
+    return json.loads(metadata.read_text())["id"] if metadata.exists() else None

@@ -1,28 +1,10 @@
-"""The tables that the streaming jobs maintain."""
+"""The tables to which streaming jobs append whole rows."""
 
-from dataclasses import replace
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from grainhouse.functions.text import ID_TYPE
-from grainhouse.plans.actors.tables import QUALITY_CLASSES, RUN_COLUMNS
 from grainhouse.plans.games.tables import LINE_KEY
 from grainhouse.plans.traffic.summaries import HIT_KEY
-from grainhouse.plans.traffic.tables import HOST_ACTIVITY_REDUCED
 from grainhouse.sources.raw import SCHEMAS
 from grainhouse.sources.specs import TableSpec
 
-# Tables without a time axis are partitioned by a hash of their entity. The number of buckets is
-# part of their layout and cannot change while they hold rows.
-BUCKETS = 8
-
-
-def bucket_of(column: str) -> Column:
-    """The partition of a hash-partitioned table that holds an entity."""
-    return F.pmod(F.xxhash64(column), F.lit(BUCKETS)).cast("int")
-
-
 CLEAN_EVENTS = TableSpec(
     "clean_events",
     {**SCHEMAS["web_events"], "date": "date"},
@@ -32,69 +14,6 @@ CLEAN_EVENTS = TableSpec(
     nullable_key=True,
 )
 
-USER_DAILY_HITS = TableSpec(
-    "user_daily_hits",
-    {"user_id": ID_TYPE, "date": "date", "num_site_hits": "bigint"},
-    key=("user_id", "date"),
-    partition_by="date",
-    regroup=True,
-)
-
-HOST_SLIDING_HITS = TableSpec(
-    "host_sliding_hits",
-    {
-        "host": "string",
-        "window_start": "timestamp_ntz",
-        "window_end": "timestamp_ntz",
-        "hits": "bigint",
-        "anonymous_hits": "bigint",
-        "date": "date",
-    },
-    key=("window_start", "window_end", "host", "date"),
-    partition_by="date",
-    regroup=True,
-)
-
-# Partitioned by the day on which a session ends: a new event cannot touch one that ended well before it.
-USER_SESSIONS = TableSpec(
-    "user_sessions",
-    {
-        "user_id": ID_TYPE,
-        "session_start": "timestamp_ntz",
-        "session_end": "timestamp_ntz",
-        "hits": "bigint",
-        "end_date": "date",
-    },
-    key=("session_start", "user_id"),
-    partition_by="end_date",
-    regroup=True,
-)
-
-USER_DEVICES_CURRENT = TableSpec(
-    "user_devices_current",
-    {"user_id": ID_TYPE, "browser_type": "string", "device_activity_datelist": "array<date>", "bucket": "int"},
-    key=("user_id", "browser_type", "bucket"),
-    partition_by="bucket",
-)
-
-# The stream has arrays of its own, so that it can run beside the daily loads.
-HOST_ACTIVITY_CURRENT = replace(HOST_ACTIVITY_REDUCED, name="host_activity_current")
-
-# A log with one row for each time that a hit was first seen or moved to a smaller host.
-HIT_CLAIMS = TableSpec(
-    "hit_claims",
-    {
-        **{column: SCHEMAS["web_events"][column] for column in HIT_KEY},
-        "host": "string",
-        "previous_host": "string",
-        "date": "date",
-    },
-    key=(*HIT_KEY, "host", "date"),
-    partition_by="date",
-    regroup=True,
-    nullable_key=True,
-)
-
 GAME_STATS = ("pts", "reb", "ast")
 _LINE_COLUMNS = dict.fromkeys(LINE_KEY, "bigint")
 
@@ -120,18 +39,3 @@ GAME_FACTS_REJECTS = TableSpec(
     domains={"reason": ("null_id", "unknown_game")},
     nullable_key=True,
 )
-
-ACTOR_YEAR_RATINGS = TableSpec(
-    "actor_year_ratings",
-    {"actorid": "string", "current_year": "int", "rating_sum": "double", "rating_count": "bigint", "bucket": "int"},
-    key=("actorid", "current_year", "bucket"),
-    partition_by="bucket",
-)
-
-ACTOR_CLASS_HISTORY = TableSpec(
-    "actor_class_history",
-    {**RUN_COLUMNS, "bucket": "int"},
-    key=("actorid", "start_year", "bucket"),
-    partition_by="bucket",
-    domains={"quality_class": QUALITY_CLASSES},
-)

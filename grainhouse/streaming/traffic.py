@@ -1,22 +1,20 @@
-"""Streaming jobs over web events."""
+"""Streaming jobs over web events, each beside the ledger that it keeps."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainhouse.functions.arrays import concat_present
+from grainhouse.functions.text import ID_TYPE
 from grainhouse.operators.constraints import complete
 from grainhouse.operators.datelists import datelists
 from grainhouse.operators.dedup import dedupe
-from grainhouse.operators.joins import matching, pair_up
-from grainhouse.operators.metric_arrays import daily_metric, metric_array_step
+from grainhouse.operators.metric_arrays import daily_metric, metric_array_backfill
 from grainhouse.operators.sessions import merge_sessions, session_pieces
 from grainhouse.plans.traffic.loads import BROWSER_DATES, HOST_HITS
-from grainhouse.plans.traffic.summaries import HIT_KEY, browser_activity, unique_hits
-from grainhouse.sources.scratch import cached
+from grainhouse.plans.traffic.summaries import HIT_KEY, browser_activity
 from grainhouse.streaming import tables
-from grainhouse.streaming.counters import add_to_totals
+from grainhouse.streaming.ledger import Ledger, summing
 from grainhouse.streaming.runner import Batch
 
 SESSION_GAP = timedelta(minutes=30)
@@ -29,10 +27,28 @@ def append_unique_events(batch: Batch) -> None:
     batch.warehouse.table(tables.CLEAN_EVENTS).append(events.withColumn("date", F.to_date("event_time")))
 
 
+USER_DAILY_HITS = Ledger(
+    "user_daily_hits", {"user_id": ID_TYPE, "date": "date", "num_site_hits": "bigint"}, summing("num_site_hits")
+)
+
+
 def count_daily_hits(batch: Batch) -> None:
     """Add the batch to each user's count per day."""
     counts = daily_metric(batch.rows, ["user_id"], F.count("*")).withColumnRenamed("value", "num_site_hits")
-    add_to_totals(batch.warehouse.table(tables.USER_DAILY_HITS), counts, batch.load_id)
+    USER_DAILY_HITS.add(batch.warehouse, counts, batch.load_id)
+
+
+HOST_SLIDING_HITS = Ledger(
+    "host_sliding_hits",
+    {
+        "host": "string",
+        "window_start": "timestamp_ntz",
+        "window_end": "timestamp_ntz",
+        "hits": "bigint",
+        "anonymous_hits": "bigint",
+    },
+    summing("hits", "anonymous_hits"),
+)
 
 
 def count_sliding_hits(batch: Batch) -> None:
@@ -45,64 +61,78 @@ def count_sliding_hits(batch: Batch) -> None:
     windows = (
         slides.groupBy("host", F.window("slide", WINDOW_LENGTH, WINDOW_SLIDE))
         .agg(F.sum("hits").alias("hits"), F.sum("anonymous_hits").alias("anonymous_hits"))
-        .selectExpr("*", "window.start AS window_start", "window.end AS window_end", "to_date(window.start) AS date")
+        .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
     )
-    add_to_totals(batch.warehouse.table(tables.HOST_SLIDING_HITS), windows.drop("window"), batch.load_id)
+    HOST_SLIDING_HITS.add(batch.warehouse, windows, batch.load_id)
+
+
+def _united_datelists(entries: DataFrame) -> DataFrame:
+    dates = F.sort_array(F.array_distinct(F.flatten(F.collect_set(BROWSER_DATES.dates))), asc=False)
+    return entries.groupBy(*BROWSER_DATES.keys).agg(dates.alias(BROWSER_DATES.dates))
+
+
+USER_DEVICES_CURRENT = Ledger(
+    "user_devices_current",
+    {"user_id": ID_TYPE, "browser_type": "string", BROWSER_DATES.dates: "array<date>"},
+    _united_datelists,
+)
 
 
 def extend_device_datelists(batch: Batch) -> None:
-    """Unite the batch's active days with the stored list of each user and browser."""
-    table, dates = batch.warehouse.table(tables.USER_DEVICES_CURRENT), BROWSER_DATES.dates
+    """Add the batch's active days to the list of each user and browser."""
+    activity = browser_activity(batch.rows, batch.sources.read("devices"))
+    lists = datelists(activity, BROWSER_DATES.keys, BROWSER_DATES.dates)
+    USER_DEVICES_CURRENT.add(batch.warehouse, lists, batch.load_id)
 
-    def unite(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        united = F.sort_array(F.array_distinct(concat_present(dates, "arrived")), asc=False)
-        return pair_up(stored, arrived, table.spec.key).withColumn(dates, united)
 
-    lists = datelists(browser_activity(batch.rows, batch.sources.read("devices")), BROWSER_DATES.keys, "arrived")
-    table.merge(lists.withColumn("bucket", tables.bucket_of("user_id")), unite)
+USER_SESSIONS = Ledger(
+    "user_sessions",
+    {"user_id": ID_TYPE, "session_start": "timestamp_ntz", "session_end": "timestamp_ntz", "hits": "bigint"},
+    lambda entries: merge_sessions(entries, ["user_id"], SESSION_GAP),
+)
 
 
 def extend_sessions(batch: Batch) -> None:
-    """Merge the batch into the stored sessions that end late enough to be reached by one of its events."""
-    table = batch.warehouse.table(tables.USER_SESSIONS)
-    if table.has_applied(batch.load_id):
-        return
+    """Add the batch's own sessions; the fold joins them to the stored ones that they reach."""
     pieces = session_pieces(batch.rows, ["user_id"], SESSION_GAP)
-    with cached(pieces):
-        reach = F.to_date(F.min("session_start") - F.lit(SESSION_GAP))
-        first_day, end_days = pieces.agg(reach, F.collect_set(F.to_date("session_end"))).first()
-        if first_day is None:
-            return
-        days = {*end_days, *(day for day in table.periods() if day >= first_day)}
-        sessions = merge_sessions(table.read(days).drop("end_date").unionByName(pieces), ["user_id"], SESSION_GAP)
-        table.overwrite_partitions(sessions.withColumn("end_date", F.to_date("session_end")), days, batch.load_id)
+    USER_SESSIONS.add(batch.warehouse, USER_SESSIONS.fold(pieces), batch.load_id)
 
 
-def update_host_arrays(batch: Batch) -> None:
-    """Log which host each new or moved hit now belongs to, and upsert the batch's days from that log.
+def _host_arrays(daily: DataFrame) -> DataFrame:
+    """Monthly arrays up to the newest day of any event. Only here do the exact counts become floats."""
+    newest = daily.agg(F.max("date")).first()[0]
+    return HOST_HITS.spec.conform(metric_array_backfill(complete(daily, ["host"]), ["host"], HOST_HITS.metric, newest))
 
-    The days are recounted instead of added to, because sums in the arrays' floats would drift for a
-    busy host. That also makes both steps safe to repeat.
+
+HOST_ACTIVITY_CURRENT = Ledger(
+    "host_activity_current", {"host": "string", "date": "date", "value": "bigint"}, summing("value"), _host_arrays
+)
+
+
+def track_hit_owners(events: DataFrame) -> DataFrame:
+    """For each hit that a batch names: its `date`, its smallest `host` so far, and its `previous_host`.
+
+    Anonymous events count for no host, and share one key per day.
     """
-    claims, arrays = batch.warehouse.table(tables.HIT_CLAIMS), batch.warehouse.table(tables.HOST_ACTIVITY_CURRENT)
-    hits = unique_hits(complete(batch.rows, ["event_time"])).withColumn("date", F.to_date("event_time"))
-    with cached(hits):
-        days = claims.touched_by(hits)
-        if not days:
-            return
-        claims.append_new(_new_claims(hits, matching(claims.read(days), hits, HIT_KEY)))
-
-    # The newest day sets the length of all arrays, and the newest stored month may still be short.
-    days = {*days, claims.latest()}
-    months = {day.replace(day=1) for day in days}.union(arrays.periods()[-1:])
-    logged = complete(claims.read(days), ["user_id"])
-    moves = logged.selectExpr("date", "stack(2, host, 1, previous_host, -1) AS (host, change)")
-    daily = daily_metric(moves, ["host"], F.sum("change"), time="date")
-    arrays.overwrite_partitions(metric_array_step(arrays.read(months), daily, ["host"], HOST_HITS.metric, days), months)
-
-
-def _new_claims(hits: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The `hits` that are new, or that name a smaller host than all `earlier` claims, with their `previous_host`."""
-    owners = earlier.groupBy(*HIT_KEY).agg(F.min("host").alias("previous_host"), F.lit(True).alias("known"))
-    moved = "host < previous_host OR (host IS NOT NULL AND previous_host IS NULL)"
-    return pair_up(hits, owners, HIT_KEY).where(f"known IS NULL OR {moved}")
+    signed_in = F.isnotnull("user_id")
+    hits = complete(events, ["event_time"]).select(
+        F.to_date("event_time").alias("date"),
+        F.when(signed_in, F.struct(*HIT_KEY)).alias("hit"),
+        # In a stream this is the time of the batch, which a repeated batch keeps.
+        F.struct(F.current_timestamp().alias("batch"), F.when(signed_in, F.col("host")).alias("host")).alias("claim"),
+    )
+    return (
+        hits.groupBy("date", "hit")
+        .agg(F.collect_set("claim").alias("claims"))
+        .selectExpr(
+            "date",
+            "array_min(claims.host) AS host",
+            "array_min(filter(claims, claim -> claim.batch != current_timestamp()).host) AS previous_host",
+        )
+    )
+
+
+def update_host_arrays(batch: Batch) -> None:
+    """Count each of the batch's hits for its host, and take it away from the one that had it before."""
+    moves = batch.rows.selectExpr("date", "stack(2, host, 1L, previous_host, -1L) AS (host, value)")
+    HOST_ACTIVITY_CURRENT.add(batch.warehouse, HOST_ACTIVITY_CURRENT.fold(moves), batch.load_id)

@@ -11,18 +11,19 @@ from pyspark.errors import StreamingQueryException
 
 from grainhouse import Sources, Table
 from grainhouse.plans.games.sql import UNIQUE_GAMES
-from grainhouse.streaming import jobs, queries, sql, tables
+from grainhouse.streaming import jobs, ledger, queries, sql, tables
+from grainhouse.streaming.runner import LostCheckpoint
 from tests.building import read_source, write_source
-from tests.comparing import assert_matches_sql, rows_of, run_sql
+from tests.comparing import assert_matches_sql, measured, rows_of, run_sql
 
-# Per job: the statement that its table must equal, and the partition column that the statement lacks.
+# Per job: the statement that its table must equal.
 EXPECTED = {
-    "daily_hits": (jobs.DAILY_HITS, sql.STREAM_DAILY_HITS, ()),
-    "sliding_hits": (jobs.SLIDING_HITS, sql.STREAM_HOST_SLIDING_HITS, ("date",)),
-    "device_datelists": (jobs.DEVICE_DATELISTS, sql.STREAM_USER_DEVICES_CUMULATED, ("bucket",)),
-    "sessions": (jobs.SESSIONS, sql.STREAM_USER_SESSIONS, ("end_date",)),
-    "host_arrays": (jobs.HOST_ARRAYS, sql.STREAM_HOST_ACTIVITY_REDUCED, ()),
-    "actor_history": (jobs.ACTOR_HISTORY, sql.STREAM_SCD2_HISTORY, ("bucket",)),
+    "daily_hits": (jobs.DAILY_HITS, sql.STREAM_DAILY_HITS),
+    "sliding_hits": (jobs.SLIDING_HITS, sql.STREAM_HOST_SLIDING_HITS),
+    "device_datelists": (jobs.DEVICE_DATELISTS, sql.STREAM_USER_DEVICES_CUMULATED),
+    "sessions": (jobs.SESSIONS, sql.STREAM_USER_SESSIONS),
+    "host_arrays": (jobs.HOST_ARRAYS, sql.STREAM_HOST_ACTIVITY_REDUCED),
+    "actor_history": (jobs.ACTOR_HISTORY, sql.STREAM_SCD2_HISTORY),
 }
 
 
@@ -34,7 +35,7 @@ def deliver(spark, odd_sources, warehouse, tmp_path):
     def deliver_rows(job, rows):
         write_source(inbox / f"{len(list(inbox.glob('*')))}.parquet", job.source, rows)
         job.start(str(inbox), Sources(spark, odd_sources), warehouse).awaitTermination()
-        return warehouse.read(job.output)
+        return job.read(warehouse)
 
     return deliver_rows
 
@@ -56,31 +57,58 @@ def event(time, host="a", user=1):
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_shuffled_batches_and_a_replayed_one_give_the_whole_result(odd_sources, deliver, name):
-    job, statement, layout = EXPECTED[name]
+    job, statement = EXPECTED[name]
     rows = read_source(odd_sources, job.source)
     random.Random(1).shuffle(rows)
     deliver(job, rows[0::3])
     with pytest.raises(StreamingQueryException):
         deliver(dying_after_its_writes(job), rows[1::3])
-    assert_matches_sql(deliver(job, rows[2::3]).drop(*layout), statement, odd_sources)
+    assert_matches_sql(deliver(job, rows[2::3]), statement, odd_sources)
 
 
 @pytest.mark.parametrize("name", ["host_arrays", "actor_history"])
-def test_a_crash_between_a_jobs_two_tables_counts_nothing_twice(odd_sources, deliver, monkeypatch, name):
-    job, statement, layout = EXPECTED[name]
+def test_a_crash_between_adding_and_compacting_counts_nothing_twice(odd_sources, deliver, warehouse, monkeypatch, name):
+    job, statement = EXPECTED[name]
     rows = read_source(odd_sources, job.source)
-    replace_rows = Table._replace
+    monkeypatch.setattr(ledger, "_reading_cost", lambda table, part: ledger.MIN_COMPACTION_BYTES)
+    write = Table._write
 
-    def fail_for_the_output(table, *arguments):
-        if table.spec is job.output:
-            raise OSError("lost")
-        replace_rows(table, *arguments)
+    def empty_the_table_and_die(table, *arguments):
+        write(table, *arguments)
+        raise OSError("lost")
 
     deliver(job, rows[0::2])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "_replace", fail_for_the_output)
+        patch.setattr(Table, "_write", empty_the_table_and_die)
         deliver(job, rows[1::2])
-    assert_matches_sql(deliver(job, []).drop(*layout), statement, odd_sources)
+    assert_matches_sql(deliver(job, []), statement, odd_sources)
+    assert warehouse.read(job.output.spec, ["recent"]).isEmpty()
+
+
+@pytest.mark.parametrize("name", EXPECTED)
+def test_a_small_late_batch_costs_little_however_much_is_stored(spark, data_dir, warehouse, tmp_path, name):
+    (job, statement), folder = EXPECTED[name], str(data_dir / "sf0.01")
+    sources, rows = Sources(spark, folder), read_source(folder, job.source)
+    random.Random(2).shuffle(rows)
+    size = 10 if job.source == "actor_films" else 100
+    static_rows = sources.read("devices").count() if job is jobs.DEVICE_DATELISTS else 0
+    for number, batch in enumerate([rows[size:], rows[:size]]):
+        write_source(tmp_path / "inbox" / f"{number}.parquet", job.source, batch)
+        with measured(spark) as cost:
+            job.start(str(tmp_path / "inbox"), sources, warehouse).awaitTermination()
+    assert size <= cost["read"] <= 150 + static_rows
+    assert 0 < cost["wrote"] <= 400
+    assert_matches_sql(job.read(warehouse), statement, folder)
+
+
+def test_a_table_is_not_fed_from_a_new_checkpoint(deliver, tmp_path):
+    deliver(jobs.DAILY_HITS, [event("2023-01-01")])
+    checkpoints = tmp_path / "warehouse" / "_streams"
+    checkpoints.rename(tmp_path / "mislaid")
+    with pytest.raises(LostCheckpoint):
+        deliver(jobs.DAILY_HITS, [event("2023-01-01")])
+    (tmp_path / "mislaid").rename(checkpoints)
+    assert rows_of(deliver(jobs.DAILY_HITS, []), "num_site_hits") == [(2,)]
 
 
 def test_a_file_that_was_written_long_before_it_arrives_is_read(deliver, tmp_path):
