@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainhouse.functions.arrays import concat_present, span
-from grainhouse.operators.joins import pair_up, spread
+from grainhouse.operators.joins import pair_up
 
 
 @dataclass(frozen=True)
@@ -80,21 +80,35 @@ def cumulate_snapshot(changes: DataFrame, shape: Cumulative, period: int | None)
 def cumulate_backfill(changes: DataFrame, shape: Cumulative, end: int | None, start: int | None = None) -> DataFrame:
     """Every snapshot from an entity's first change, or from `start`, through `end`.
 
-    This equals one `cumulate_step` per period but takes a single shuffle. The state is worked out
-    once per change, in a window of at most one row per period, and repeated over the idle periods
-    that follow.
+    This equals one `cumulate_step` per period. Only the compact changes are shuffled, into ranges of
+    entities, so a task can write its snapshots straight to files that a lookup by key can skip.
     """
+    states = _states(changes.repartitionByRange(*shape.keys), shape, end)
+    first = F.col("_changed") if start is None else F.greatest("_changed", F.lit(start))
+    return _in_periods(states, shape, span(first, F.col("_until")))
+
+
+def turning_points(changes: DataFrame, shape: Cumulative, end: int | None) -> DataFrame:
+    """Those snapshots through `end` that a type-2 history depends on: each change, and both ends of an idle span."""
+    periods = F.array_distinct(F.array("_changed", F.least(F.col("_changed") + 1, "_until"), "_until"))
+    return _in_periods(_states(changes, shape, end), shape, periods)
+
+
+def _states(changes: DataFrame, shape: Cumulative, end: int | None) -> DataFrame:
+    """The state after each change, and `_until` when it lasts. A window holds at most one row per period."""
     period, last = F.col(shape.period), F.lit(end).cast("int")
     timeline = Window.partitionBy(*shape.keys).orderBy(shape.period)
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    states = spread(changes.where(period <= last), shape.keys).select(
+    return changes.where(period <= last).select(
         *shape.keys,
         *(F.flatten(F.collect_list(column).over(so_far)).alias(column) for column in shape.appended),
         *(F.last(column, ignorenulls=True).over(so_far).alias(column) for column in shape.carried),
         period.alias("_changed"),
         F.coalesce(F.lead(period).over(timeline) - 1, last).alias("_until"),
     )
-    first = F.col("_changed") if start is None else F.greatest("_changed", F.lit(start))
-    return states.withColumn(shape.period, F.explode(span(first, F.col("_until")))).select(
-        *shape.keys, *shape.appended, *shape.carried, (period == F.col("_changed")).alias(shape.active), shape.period
-    )
+
+
+def _in_periods(states: DataFrame, shape: Cumulative, periods: Column) -> DataFrame:
+    active = (F.col(shape.period) == F.col("_changed")).alias(shape.active)
+    exploded = states.withColumn(shape.period, F.explode(periods))
+    return exploded.select(*shape.keys, *shape.appended, *shape.carried, active, shape.period)

@@ -14,7 +14,7 @@ from grainhouse.sources.scratch import materialize
 
 
 def rank_within(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Add `rank`, which numbers the rows of each non-null group from 1. `order` must leave no ties."""
+    """Add `rank`, which numbers the rows of each non-null group from 1. Only equal rows may tie in `order`."""
     ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
     position = {"_piece": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     placed = materialize(ordered.withColumns(position))
@@ -65,3 +65,23 @@ def consecutive_runs(
         .groupBy(*keys, F.expr("_offset + _local_run AS run"), tracked)
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
+
+
+def carry_forward(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """Replace each null `value` by the entity's latest one at an earlier `time`, however long ago.
+
+    An entity has one row per timestamp, and neither may be null. Each of its hours is a piece of its own.
+    """
+    hourly = rows.withColumn("_hour", F.struct(F.to_date(time).alias("day"), F.hour(time).alias("hour")))
+    piece = [*keys, "_hour"]
+    earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    last_known = F.max_by(value, F.when(F.isnotnull(value), F.col(time)))
+    inherited = (
+        hourly.groupBy(*piece)
+        .agg(last_known.alias("_last"), F.max(F.isnull(value)).alias("_gaps"))
+        .withColumn("_inherited", F.last("_last", ignorenulls=True).over(earlier_hours))
+        .where("_gaps")
+    )
+    within = F.last(value, ignorenulls=True).over(Window.partitionBy(*piece).orderBy(time))
+    filled = hourly.withColumn(value, within).join(inherited, piece, "left")
+    return filled.withColumn(value, F.coalesce(value, "_inherited")).select(*rows.columns)

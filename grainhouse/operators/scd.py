@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainhouse.functions.arrays import span
-from grainhouse.operators.joins import lookup_join, pair_up
+from grainhouse.operators.joins import lookup_join
 
 
 @dataclass(frozen=True)
@@ -51,45 +51,37 @@ def streaks(snapshots: DataFrame, shape: History) -> DataFrame:
 
 def scd2(snapshots: DataFrame, shape: History) -> DataFrame:
     """Collapse snapshots into runs. A period without a snapshot does not end a run."""
+    return _collapse(snapshots.withColumn("_until", F.col(shape.period)), shape)
+
+
+def scd2_step(history: DataFrame, snapshot: DataFrame, shape: History, period: int) -> DataFrame:
+    """Merge the snapshot of `period` into the history so far; this equals `scd2` over all snapshots.
+
+    An unchanged entity's last run grows, also over periods in which it was missing, and a changed or
+    new entity starts a run. `history` may be just a part that holds each entity's last run. One that
+    already reaches `period` is first rolled back, so merging the same snapshot again changes nothing.
+    """
+    attributes = [*shape.keys, *shape.carried, *shape.tracked]
+    earlier = history.where(F.col(shape.start) < period).select(
+        *attributes, F.col(shape.start).alias(shape.period), F.least(shape.end, F.lit(period - 1)).alias("_until")
+    )
+    return _collapse(earlier.union(snapshot.select(*attributes, F.lit(period), F.lit(period))), shape)
+
+
+def _collapse(spans: DataFrame, shape: History) -> DataFrame:
+    """Unite an entity's successive spans, each from its period `_until` another, while nothing tracked changes."""
     return (
-        streaks(snapshots, shape)
+        streaks(spans, shape)
         .groupBy(*shape.keys, "streak_indicator", *shape.tracked)
         .agg(
             F.min(shape.period).alias(shape.start),
-            F.max(shape.period).alias(shape.end),
+            F.max("_until").alias(shape.end),
             *(F.max_by(column, shape.period).alias(column) for column in shape.carried),
         )
         .select(*shape.columns)
     )
 
 
-def scd2_step(history: DataFrame, snapshot: DataFrame, shape: History, period: int) -> DataFrame:
-    """Merge the snapshot of `period` into a history that reaches the period before.
-
-    An unchanged entity's last run grows, a changed or new entity starts a run, and all other rows
-    pass through without a shuffle. A history that already reaches `period` is first rolled back,
-    so merging the same snapshot again changes nothing.
-    """
-    start, end = F.col(shape.start), F.col(shape.end)
-    attributes = [*shape.carried, *shape.tracked]
-    closed = history.where(end < period - 1).select(*shape.columns)
-    last_runs = history.where((start < period) & (end >= period - 1)).select(
-        *shape.keys, F.struct(*attributes, start, F.lit(period - 1).alias(shape.end)).alias("_last")
-    )
-    new_runs = snapshot.select(
-        *shape.keys,
-        F.struct(*attributes, F.lit(period).alias(shape.start), F.lit(period).alias(shape.end)).alias("_new"),
-    )
-    last, new = F.col("_last"), F.col("_new")
-    unchanged = last.isNotNull() & new.isNotNull()
-    for column in shape.tracked:
-        unchanged &= last[column].eqNullSafe(new[column])
-    grown = F.array(new.withField(shape.start, last[shape.start]))
-    runs = F.when(unchanged, grown).otherwise(F.array_compact(F.array(last, new)))
-    merged = pair_up(last_runs, new_runs, shape.keys).select(*shape.keys, F.inline(runs))
-    return closed.unionByName(merged)
-
-
 def scd2_changes(old: DataFrame, new: DataFrame, shape: History) -> DataFrame:
     """The runs found in only one of two histories, with `change` as 'removed' or 'added'."""
     run = [*shape.keys, *shape.tracked, shape.start, shape.end]

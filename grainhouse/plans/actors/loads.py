@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from grainhouse.functions.labels import classify
 from grainhouse.operators.constraints import complete
-from grainhouse.operators.cumulative import cumulate_backfill, cumulate_snapshot, cumulate_step, nest
+from grainhouse.operators.cumulative import cumulate_backfill, cumulate_snapshot, cumulate_step, nest, turning_points
 from grainhouse.operators.scd import scd2, scd2_changes, scd2_step
 from grainhouse.plans.actors.tables import (
     ACTORS,
@@ -65,7 +65,7 @@ def actor_history(credits: DataFrame, through: int | None, only: DataFrame | Non
     years = actor_years(credits)
     if only is not None:
         years = years.join(only, "actorid", "left_semi")
-    return scd2(cumulate_backfill(years, STATE_SHAPE, through), HISTORY_SHAPE)
+    return scd2(turning_points(years, STATE_SHAPE, through), HISTORY_SHAPE)
 
 
 def seed_actors(credits: DataFrame, warehouse: Warehouse, year: int) -> Table:
@@ -78,10 +78,20 @@ def seed_actors(credits: DataFrame, warehouse: Warehouse, year: int) -> Table:
 def backfill_actors(
     credits: DataFrame, warehouse: Warehouse, first: int | None = None, last: int | None = None
 ) -> Table:
-    """Store the snapshots of `first` through `last`, by default of all years, replacing those years."""
-    last = latest_year(credits) if last is None else last
+    """Store the snapshots of `first` through `last`, by default of all years.
+
+    Every stored year in that range is replaced, also one that no longer has any credit.
+    """
     actors = warehouse.table(ACTORS)
-    actors.overwrite_partitions(cumulate_backfill(actor_years(credits), SNAPSHOT_SHAPE, last, first))
+    earliest, latest = credits.agg(F.min("year"), F.max("year")).first()
+    end = latest if last is None else last
+    with_rows = () if earliest is None else range(earliest, end + 1)
+    years = [
+        year
+        for year in {*actors.periods(), *with_rows}
+        if (first is None or first <= year) and (last is None or year <= last)
+    ]
+    actors.overwrite_partitions(cumulate_backfill(actor_years(credits), SNAPSHOT_SHAPE, end, first), years)
     return actors
 
 
@@ -108,28 +118,37 @@ def rebuild_history(credits: DataFrame, warehouse: Warehouse, through: int) -> T
 
 
 def merge_history_year(snapshot: DataFrame, warehouse: Warehouse, year: int) -> Table:
-    """Merge the snapshot of `year` into the stored history, touching only the runs that reach last year."""
+    """Merge the snapshot of `year` into the stored history, touching only the runs that reach last year.
+
+    No actor ever leaves the snapshots, so these are all the last runs.
+    """
     history = warehouse.table(ACTORS_HISTORY)
     recent = [year - 1, year]
     _require_history_through(history, recent)
-    history.overwrite_partitions(scd2_step(history.read(recent), snapshot, HISTORY_SHAPE, year), recent)
+    merged = scd2_step(history.read(recent), snapshot, HISTORY_SHAPE, year)
+    history.overwrite_partitions(merged, recent, keys_stay_inside=True)
     return history
 
 
 def restate_history(credits: DataFrame, warehouse: Warehouse, listed_since: date, through: int) -> DataFrame:
     """Rework the history of the actors with credits listed since a day, and return the changed runs.
 
-    The changes are logged before they are applied, so a restart reports the same ones.
+    Only the partitions in which a row changes are rewritten. The changes are logged before they are
+    applied, so a restart reports the same ones.
     """
     history, log = warehouse.table(ACTORS_HISTORY), warehouse.table(HISTORY_CHANGES)
     _require_history_through(history, [through])
     credits = credits.where(F.col("year") <= through)
     late_actors = credits.where(F.col("listed_on") >= listed_since).select("actorid").distinct()
     restated = materialize(actor_history(credits, through, only=late_actors))
-    stored = history.read()
-    changes = scd2_changes(stored.join(restated, "actorid", "left_semi"), restated, HISTORY_SHAPE)
-    log.append(changes.withColumn("listed_since", F.lit(listed_since)))
-    history.overwrite(stored.join(restated, "actorid", "left_anti").unionByName(restated))
+    outdated = materialize(history.read().join(restated, "actorid", "left_semi").select(*restated.columns))
+    log.append(scd2_changes(outdated, restated, HISTORY_SHAPE).withColumn("listed_since", F.lit(listed_since)))
+
+    unpaired = outdated.union(restated).groupBy(*restated.columns).count().where("count = 1")
+    years = unpaired.agg(F.collect_set("end_year")).first()[0]
+    others = history.read(years).join(restated, "actorid", "left_anti")
+    merged = others.unionByName(restated.where(F.col("end_year").isin(years)))
+    history.overwrite_partitions(merged, years, keys_stay_inside=True)
     return log.snapshot(listed_since).drop("listed_since")
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from grainhouse.functions.arrays import total
 from grainhouse.operators.constraints import complete
 from grainhouse.operators.cumulative import cumulate_snapshot
+from grainhouse.operators.joins import lookup_join
+from grainhouse.operators.ordering import rank_within
 from grainhouse.operators.scd import as_of, reconcile, streaks
 from grainhouse.plans.actors import loads
 from grainhouse.plans.actors.tables import HISTORY_SHAPE, QUALITY_CLASSES, SNAPSHOT_SHAPE, STATE_SHAPE
@@ -91,9 +93,12 @@ def scd2_reconciliation(spark: SparkSession, sf_dir: str, through: int = 2020) -
 
 
 def actor_filmography(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The latest snapshot unnested again: one row per credit, numbered in career order, with the present class."""
-    credits = _latest_snapshot(spark, sf_dir).select("actorid", "quality_class", F.posexplode("films"))
-    return credits.selectExpr("actorid", "quality_class", "pos + 1 AS credit_number", "col.*")
+    """One row per credit, numbered in the order of the snapshots' film arrays, with the actor's present class."""
+    credits, film = _credits(spark, sf_dir), ["film", "votes", "rating", "filmid"]
+    classes = cumulate_snapshot(loads.actor_years(credits), STATE_SHAPE, loads.latest_year(credits))
+    numbered = rank_within(credits.select("actorid", "year", *film), ["actorid"], list(map(F.asc, ["year", *film])))
+    classed = lookup_join(numbered, classes, "actorid")
+    return classed.selectExpr("actorid", "quality_class", "int(rank) AS credit_number", *film)
 
 
 def actor_career_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

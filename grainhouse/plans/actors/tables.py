@@ -9,6 +9,7 @@ CLASS_THRESHOLDS = {"star": 8, "good": 7, "average": 6}
 LOWEST_CLASS = "bad"
 QUALITY_CLASSES = (*CLASS_THRESHOLDS, LOWEST_CLASS)
 
+# With the year first in the key, the sort for the key check is also the one that the writer needs.
 ACTORS = TableSpec(
     "actors",
     {
@@ -19,10 +20,9 @@ ACTORS = TableSpec(
         "is_active": "boolean",
         "current_year": "int",
     },
-    key=("actorid", "current_year"),
+    key=("current_year", "actorid"),
     partition_by="current_year",
     domains={"quality_class": QUALITY_CLASSES},
-    regroup=True,
 )
 
 RUN_COLUMNS = {

@@ -1,5 +1,6 @@
 """Deduplication, cumulative dimensions and type-2 histories."""
 
+import random
 from datetime import date
 
 import pytest
@@ -11,6 +12,7 @@ from grainhouse.operators.dedup import dedupe
 from grainhouse.operators.scd import History, as_of, expand_runs, reconcile, scd2, scd2_step
 from grainhouse.plans.actors import loads
 from grainhouse.plans.actors.tables import ACTORS, ACTORS_HISTORY, HISTORY_SHAPE, SNAPSHOT_SHAPE
+from grainhouse.sources.scratch import materialize
 from grainhouse.sources.tables import MissingSnapshot
 from tests.comparing import data_files, rows_of
 
@@ -77,6 +79,16 @@ def test_merging_a_snapshot_grows_starts_and_leaves_runs(frame):
     assert rows_of(scd2_step(merged, snapshot, TIERS, 5)) == expected
 
 
+def test_merging_year_by_year_equals_the_backfill_despite_gaps_and_nulls(frame):
+    shape, draw = History(["id"], "year", tracked=["tier"], carried=["name"]), random.Random(4)
+    rows = [(entity, year, *draw.choices(["a", "a", "b", None], k=2)) for entity in range(300) for year in range(6)]
+    snapshots = frame("id int, year int, tier string, name string", draw.sample(rows, 1100))
+    history = scd2(snapshots.limit(0), shape)
+    for year in (0, 1, 2, 3, 3, 4, 5, 5):
+        history = materialize(scd2_step(history, snapshots.where(F.col("year") == year), shape, year))
+    assert rows_of(history) == rows_of(scd2(snapshots, shape))
+
+
 def test_point_in_time_lookup_includes_both_ends_of_a_run(frame):
     history = frame("id int, tier string, start_year int, end_year int", [(1, "a", 2, 3), (1, "b", 4, 4)])
     asked = frame("id int, year int", [(1, 1), (1, 2), (1, 3), (1, 4), (1, 5), (2, 3)])
@@ -140,6 +152,26 @@ def test_a_backfill_replaces_only_the_years_it_covers(credits, warehouse):
     assert by_actor_and_year(actors.read()) == expected
 
 
+def test_a_backfill_empties_a_year_whose_credits_were_withdrawn(credits, warehouse):
+    loads.backfill_actors(credits, warehouse, 2018, 2021)
+    actors = loads.backfill_actors(credits.where("year > 2019"), warehouse, 2019, 2021)
+    assert set(rows_of(actors.read(), "current_year")) == {(2018,), (2020,), (2021,)}
+    loads.backfill_actors(credits.where("year = 2020"), warehouse)
+    assert set(rows_of(actors.read(), "current_year")) == {(2020,)}
+
+
+def test_a_restatement_rewrites_only_the_partitions_in_which_a_row_changes(frame, warehouse, tmp_path):
+    early, late = date(2000, 1, 1), date(2021, 1, 1)
+    rows = [("a", "Ann", 2000, early), ("a", "Ann", 2010, early), ("b", "Bo", 2010, early), ("a", "Anne", 2010, late)]
+    credits = frame("actorid string, actor string, year int, listed_on date", rows)
+    credits = credits.withColumns({"film": F.lit("x"), "votes": F.lit(1), "rating": F.lit(5.0), "filmid": F.lit("x")})
+    history = loads.rebuild_history(credits.where(F.col("listed_on") < late), warehouse, 2020)
+    before = data_files(tmp_path / "warehouse" / ACTORS_HISTORY.name)
+    assert loads.restate_history(credits, warehouse, late, 2020).isEmpty()
+    assert {path.parent.name for path in before if path.exists()} == {"end_year=2000", "end_year=2009"}
+    assert rows_of(history.read()) == rows_of(loads.actor_history(credits, 2020), *ACTORS_HISTORY.columns)
+
+
 def test_a_restatement_ends_in_the_full_history_and_can_be_repeated(credits, warehouse):
     since = date(2021, 1, 1)
     history = loads.rebuild_history(credits.where(F.col("listed_on") < since), warehouse, 2020)
