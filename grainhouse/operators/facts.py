@@ -2,23 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.operators.constraints import any_null, complete
 from grainhouse.operators.dedup import dedupe
 from grainhouse.operators.joins import lookup_join
+from grainhouse.sources.scratch import materialize
 
 
 def build_fact(
     details: DataFrame, headers: DataFrame, detail_key: Sequence[str], on: Sequence[str], grain: Sequence[str]
-) -> DataFrame:
-    """One row per `detail_key` that has a header, with the header's columns and the `reason` to reject it.
+) -> tuple[DataFrame, DataFrame]:
+    """The facts and the rejects: together one row per `detail_key` that has a header, with the header's columns.
 
-    Both sides are deduplicated before they meet, so repeats never multiply, and only rows of
-    different headers can still share a value of `grain`. The reason is null for a good row,
-    'null_key', or 'duplicate_key' for *all* rows that share one, as nothing says which is right.
+    A reject's `reason` is 'null_key', or 'duplicate_key' for *all* rows that share a value of `grain`,
+    as nothing says which is right. The grain consists of key and header columns. Its clashes are found
+    from those alone, so the wide rows are neither cached nor sorted for it.
     """
-    facts = lookup_join(dedupe(complete(details, on), detail_key), dedupe(complete(headers, on), on), list(on))
-    copies = F.count("*").over(Window.partitionBy(*grain))
-    return facts.withColumn("reason", F.when(any_null(grain), "null_key").when(copies > 1, "duplicate_key"))
+    details, headers = complete(details, on), dedupe(complete(headers, on), on)
+    keys = lookup_join(details, headers, list(on)).select(*dict.fromkeys([*grain, *detail_key]))
+    holders = complete(keys, grain).distinct().groupBy(*grain).count()
+    clashes = materialize(holders.where("count > 1").select(*grain, F.lit("duplicate_key").alias("reason")))
+
+    def screened(rows: DataFrame) -> DataFrame:
+        marked = lookup_join(rows, headers, list(on)).join(clashes, list(grain), "left")
+        reason = F.when(any_null(grain), "null_key").otherwise(F.col("reason")).alias("reason")
+        return marked.select(*dict.fromkeys([*rows.columns, *headers.columns]), reason)
+
+    facts = screened(dedupe(details, detail_key)).where("reason IS NULL").drop("reason")
+    return facts, dedupe(screened(details).where("reason IS NOT NULL"), detail_key)

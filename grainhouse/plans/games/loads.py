@@ -12,7 +12,6 @@ from grainhouse.operators.facts import build_fact
 from grainhouse.operators.joins import lookup_join
 from grainhouse.plans.games.tables import FCT_GAME_DETAILS, FCT_GAME_DETAILS_REJECTS, LINE_KEY
 from grainhouse.sources.raw import BOX_SCORE_STATS, Sources
-from grainhouse.sources.scratch import cached
 from grainhouse.sources.tables import Table, Warehouse
 
 # The abbreviations by which a box-score comment says why a player sat out.
@@ -38,10 +37,9 @@ def load_game_facts(sources: Sources, warehouse: Warehouse) -> Table:
     """Rebuild the fact table. Lines of unknown games drop out; those that break its key are quarantined."""
     facts, rejects = warehouse.table(FCT_GAME_DETAILS), warehouse.table(FCT_GAME_DETAILS_REJECTS)
     grain = ["player_id", "game_date_est", "team_id"]
-    lines = build_fact(sources.read("game_details"), sources.read("games"), LINE_KEY, ["game_id"], grain)
-    with cached(lines):
-        rejects.overwrite(lines.where("reason IS NOT NULL"))
-        facts.overwrite(_dimensions_and_measures(lines.where("reason IS NULL")))
+    accepted, rejected = build_fact(sources.read("game_details"), sources.read("games"), LINE_KEY, ["game_id"], grain)
+    rejects.overwrite(rejected)
+    facts.overwrite(_dimensions_and_measures(accepted))
     return facts
 
 

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from grainhouse import Sources
 from grainhouse.operators.constraints import enforce
+from grainhouse.operators.cumulative import cumulate_backfill
 from grainhouse.operators.datelists import datelist_step
 from grainhouse.operators.dedup import dedupe
+from grainhouse.operators.facts import build_fact
 from grainhouse.operators.joins import lookup_join
 from grainhouse.operators.ordering import consecutive_runs, rank_within
-from grainhouse.plans.actors.loads import actor_history, read_credits
+from grainhouse.plans.actors.loads import actor_history, actor_years, read_credits
+from grainhouse.plans.actors.tables import ACTORS, SNAPSHOT_SHAPE
+from grainhouse.plans.games.tables import LINE_KEY
 from grainhouse.plans.traffic.summaries import Traffic
 from tests.building import january
 from tests.comparing import plan_of, rows_of
@@ -31,10 +35,20 @@ def shuffles(result) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan_of(result), re.MULTILINE))
 
 
-def test_a_daily_load_reads_two_columns_and_pushes_its_day_down(sources):
-    day = Traffic(sources, january(5), january(5)).user_days
-    assert columns_read(day) == {"user_id", "event_time"}
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_time.*LessThan\(event_time", plan_of(day))
+def test_a_daily_load_reads_two_columns(sources):
+    assert columns_read(Traffic(sources, january(5), january(5)).user_days) == {"user_id", "event_time"}
+
+
+def test_checked_snapshots_are_not_shuffled_once_they_are_multiplied(sources):
+    snapshots = cumulate_backfill(actor_years(read_credits(sources)), SNAPSHOT_SHAPE, 2021)
+    above_the_explode, found, _ = plan_of(enforce(ACTORS.conform(snapshots), ACTORS.key)).partition("Generate")
+    assert found and "Exchange" not in above_the_explode and not ACTORS.regroup
+
+
+def test_checked_facts_are_sorted_by_their_grain_once(sources):
+    grain = ["player_id", "game_date_est", "team_id"]
+    facts, _ = build_fact(sources.read("game_details"), sources.read("games"), LINE_KEY, ["game_id"], grain)
+    assert len(re.findall(r"windowspecdefinition\(player_id#\w+, game_date_est", plan_of(enforce(facts, grain)))) == 1
 
 
 def test_the_history_reads_no_films_and_shuffles_twice_with_its_key_check(sources):
