@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainhouse.operators.graph.links import sending_along
-from grainhouse.operators.graph.neighbourhoods import CROWD_SIZE, Crowds, Neighbourhoods, total_shared
+from grainhouse.operators.graph.neighbourhoods import CROWD_SIZE, Crowds, Neighbourhoods, meet, total_shared
 from grainhouse.operators.joins import lookup_join
-from grainhouse.sources.scratch import materialize
+from grainhouse.sources.scratch import LoopState, materialize
 
 
 def label_communities(memberships: DataFrame, iterations: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
@@ -20,31 +20,41 @@ def label_communities(memberships: DataFrame, iterations: int, crowd_size: int =
     if graph.crowds is None:
         own_votes = graph.members.selectExpr("member", "member AS other", "1 AS shared")
     else:
-        # A circle's tally counts the member itself once per crowd, which its own vote takes back.
+        # Each crowd's tally counts the member itself, which its own vote takes back.
         own_votes = graph.members.join(graph.crowds.circles, "member", "left")
         own_votes = own_votes.selectExpr("member", "member AS other", "1 - nvl(crowds, 0) AS shared")
     labels = graph.members.selectExpr("member AS other", "member AS label")
     winner = F.expr("min(struct(-shared, label)).label AS label")
+    state = LoopState()
     with sending_along(materialize(graph.links.unionByName(own_votes)), "other") as to_neighbours:
         for _ in range(iterations):
             votes = to_neighbours(labels).select("member", "label", "shared")
             if graph.crowds is None:
                 weights = total_shared(votes, "member", "label")
             else:
-                weights = _weigh_with_crowds(votes, labels, graph.crowds)
-            labels = materialize(weights.groupBy(F.col("member").alias("other")).agg(winner))
+                seated = graph.crowds.memberships.join(labels.toDF("member", "label"), "member")
+                tally = state.extend(seated.groupBy("group", "label").agg(F.count("*").alias("shared")))
+                weights = _weigh_with_crowds(votes, tally, graph.crowds)
+            labels = state.replace(weights.groupBy(F.col("member").alias("other")).agg(winner))
     return labels.withColumnRenamed("other", "member")
 
 
-def _weigh_with_crowds(votes: DataFrame, labels: DataFrame, crowds: Crowds) -> DataFrame:
-    """The full weight of every label that can win for a member.
+def _weigh_with_crowds(votes: DataFrame, tally: DataFrame, crowds: Crowds) -> DataFrame:
+    """The full weight of every label that can win for a member, given each crowd's `tally` of labels.
 
     A label that reaches a member only through crowds weighs the same for the whole circle, so the
-    circle's two heaviest labels, one of which may be the member's own, stand for all of them.
+    circle's two heaviest labels, one of which may be the member's own, stand for all of them. Such a
+    label is in several crowds, or is one of the two heaviest of its only one.
     """
-    tally = total_shared(crowds.reach.join(labels, "other"), "circle", "label")
-    heaviest_first = Window.partitionBy("circle").orderBy(F.desc("shared"), "label")
-    leaders = tally.withColumn("rank", F.row_number().over(heaviest_first)).where("rank <= 2")
+    widespread = tally.groupBy("label").count().where("count > 1")
+    contenders = tally.join(widespread, "label", "left_semi").unionByName(_heaviest_two(tally, "group")).distinct()
+    leaders = _heaviest_two(total_shared(meet(crowds.groups, contenders, "label"), "circle", "label"), "circle")
     nominated = lookup_join(crowds.circles, leaders, "circle").selectExpr("member", "label", "0")
-    weighed = crowds.look_up(total_shared(votes.union(nominated), "member", "label"), tally, "label")
-    return weighed.selectExpr("member", "label", "shared + in_crowds AS shared")
+    direct = total_shared(votes.union(nominated), "member", "label")
+    in_crowds = lookup_join(lookup_join(direct.drop("shared"), crowds.memberships, "member"), tally, ["group", "label"])
+    return total_shared(direct.unionByName(in_crowds.drop("group")), "member", "label")
+
+
+def _heaviest_two(tally: DataFrame, holder: str) -> DataFrame:
+    heaviest_first = Window.partitionBy(holder).orderBy(F.desc("shared"), "label")
+    return tally.withColumn("rank", F.row_number().over(heaviest_first)).where("rank <= 2").drop("rank")

@@ -3,12 +3,16 @@
 Two members are neighbours if they share a group. Groups of up to `crowd_size` members are turned
 into links, a bounded number for each membership. Larger groups are *crowds*. Members of exactly
 the same crowds form a *circle* and meet the same others through them, so a crowd is worked
-through once per circle rather than once per member.
+through once per circle rather than once per member. Where crowds overlap in many ways there are
+nearly as many circles as members, so whom a circle meets is kept as a bitmap, not as rows.
 """
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grainhouse.operators.graph import bitmaps
 from grainhouse.operators.graph.pairs import BLOCK_SIZE, both_ways, large_groups
 from grainhouse.operators.joins import lookup_join, shuffle_partitions, spread
 from grainhouse.sources.scratch import materialize
@@ -44,36 +48,79 @@ def split_crowds(memberships: DataFrame, crowd_size: int) -> tuple[DataFrame, Da
     return both_ways(edges, "member", "other"), crowded
 
 
+def fingerprint(*columns: str) -> Column:
+    """The aggregate that names a set of distinct rows by 128 bits, without collecting them."""
+    return F.concat_ws("-", *(F.hex(F.bit_xor(F.xxhash64(F.lit(seed), *columns))) for seed in (0, 1)))
+
+
+def meet(circles: DataFrame, contents: DataFrame, item: str) -> DataFrame:
+    """Join `circles` to the stored `contents` of their groups, with each group's items salted over all tasks."""
+    salted = contents.withColumn("salt", F.pmod(F.xxhash64(item), F.lit(shuffle_partitions(contents))))
+    copies = lookup_join(circles, salted.select("group", "salt").distinct(), "group")
+    return spread(salted, ["group", "salt"]).join(copies, ["group", "salt"])
+
+
 class Crowds:
-    """How much each circle of `listeners` shares with each of the `speakers`.
+    """The circles that the `memberships` of crowds form.
 
-    Both have the columns `member`, `group` and `weight`. A group adds the product of the two
-    weights, so with the same memberships on both sides and weights of 1 this counts common groups.
+    Members are numbered by `seat`, those of one crowd mostly side by side. A circle goes by the seat
+    of its first member.
 
     Attributes:
-        circles: Each listening `member`, its `circle` and its number of `crowds`.
-        reach: Each `circle`, each `other` who speaks in one of its groups, and what they have `shared`.
+        memberships: Each `member` and `group`.
+        circles: Each `member` with its `circle`, its `seat` and its number of `crowds`.
+        sizes: Each `circle` with its `size`.
+        groups: Each `circle` with each of its crowds, as `group`.
     """
 
-    def __init__(self, listeners: DataFrame, speakers: DataFrame):
-        # A 128-bit fingerprint names the set of a member's groups without collecting them.
-        halves = [f"hex(bit_xor(xxhash64({seed}, `group`, weight)))" for seed in (0, 1)]
-        fingerprint = F.expr(f"concat_ws('-', {', '.join(halves)}) AS circle")
-        self.circles = materialize(listeners.groupBy("member").agg(fingerprint, F.count("*").alias("crowds")))
-
-        # A crowd's speakers are salted over all partitions, and each of its circles is copied to them.
-        salt = F.pmod(F.xxhash64("member"), F.lit(shuffle_partitions(speakers)))
-        salted = materialize(speakers.withColumn("salt", salt))
-        heard = listeners.join(self.circles, "member").selectExpr("circle", "`group`", "weight AS attention").distinct()
-        met = salted.join(heard.join(salted.select("group", "salt").distinct(), "group"), ["group", "salt"])
-        met = met.selectExpr("circle", "member AS other", "attention * weight AS shared")
-        self.reach = materialize(total_shared(met, "circle", "other"))
-
-    def look_up(self, rows: DataFrame, tally: DataFrame, item: str) -> DataFrame:
-        """Add `in_crowds`: what `tally` has as `shared` for the circle of a row's `member` and its `item`, or 0."""
-        placed = lookup_join(rows, self.circles, "member", "left")
-        found = lookup_join(placed, tally.withColumnRenamed("shared", "in_crowds"), ["circle", item], "left")
-        return found.select(*rows.columns, F.zeroifnull("in_crowds").alias("in_crowds"))
+    def __init__(self, memberships: DataFrame):
+        self.memberships = materialize(memberships)
+        kinds = self.memberships.groupBy("member").agg(
+            F.min(F.xxhash64("group")).alias("home"), fingerprint("group").alias("kind"), F.count("*").alias("crowds")
+        )
+        ordered = kinds.repartitionByRange("home", "member").sortWithinPartitions("home", "member")
+        seated = materialize(ordered.withColumn("seat", F.monotonically_increasing_id()))
+        firsts = seated.groupBy("kind").agg(F.min("seat").alias("circle"), F.count("*").alias("size"))
+        placed = materialize(lookup_join(seated, firsts, "kind").drop("kind", "home"))
+        self.circles = placed.drop("size")
+        self.sizes = placed.where("seat = circle").select("circle", "size")
+        self.groups = self.memberships.join(placed.where("seat = circle"), "member").select("circle", "group")
+
+    @cached_property
+    def reach(self) -> DataFrame:
+        """For each `circle`, the bitmap of all who share a crowd with it, its own members included."""
+        seated = self.memberships.join(self.circles, "member")
+        return materialize(self.through_groups(bitmaps.from_seats(seated, "group")))
+
+    def through_groups(self, sets: DataFrame) -> DataFrame:
+        """For each `circle`, the union of the bitmaps that `sets` has for its crowds."""
+        return bitmaps.union(meet(self.groups, materialize(sets), "page"), "circle")
+
+    def reach_of(self, rows: DataFrame, circle: str) -> DataFrame:
+        """Each of `rows` with the reach of the circle that its column `circle` names."""
+        return lookup_join(rows, self.reach.withColumnRenamed("circle", circle), circle)
+
+    def within_reach(self, sets: DataFrame, circle: str) -> DataFrame:
+        """The bitmaps `sets`, each cut down to the reach of the circle that its column `circle` names."""
+        return bitmaps.intersect(sets, self.reach.withColumnRenamed("circle", circle), circle)
+
+    def circles_in(self, sets: DataFrame, name: str) -> DataFrame:
+        """One row for each circle, as the column `name`, in each of the bitmaps `sets` of whole circles."""
+        firsts = bitmaps.from_seats(self.sizes.selectExpr("circle AS seat"))
+        pages = spread(bitmaps.intersect(sets, firsts), sets.drop("bits").columns)
+        return bitmaps.to_seats(pages).withColumnRenamed("seat", name)
+
+    def overlaps(self, pairs: DataFrame) -> DataFrame:
+        """For each distinct `circle` and `other_circle`, the number of members within the reach of `both`."""
+        common = self.within_reach(self.reach_of(pairs, "circle"), "other_circle")
+        return common.groupBy("circle", "other_circle").agg(bitmaps.size().alias("both"))
+
+    def apart(self, pairs: DataFrame) -> DataFrame:
+        """The rows of `pairs` whose `member` and `other` share no crowd."""
+        placed = lookup_join(pairs, self.circles.select("member", "circle"), "member", "left")
+        seats = self.circles.select(F.col("member").alias("other"), "seat", bitmaps.page_of_seat())
+        looked_up = lookup_join(lookup_join(placed, seats, "other", "left"), self.reach, ["circle", "page"], "left")
+        return looked_up.where(~bitmaps.holds_seat()).select(*pairs.columns)
 
 
 class Neighbourhoods:
@@ -82,34 +129,25 @@ class Neighbourhoods:
     Attributes:
         members: Every `member` once.
         links: `member`, `other`, and the number of small groups `shared`, both ways.
-        crowds: The number of crowds that circles share with others; None if there is no crowd.
+        crowds: The circles of the crowds; None if there is no crowd.
     """
 
     def __init__(self, memberships: DataFrame, crowd_size: int = CROWD_SIZE):
         self.members = memberships.select("member").distinct()
         self.links, crowded = split_crowds(memberships, crowd_size)
-        self.crowds = None
-        if crowded is not None:
-            crowded = crowded.withColumn("weight", F.lit(1))
-            self.crowds = Crowds(crowded, crowded)
+        self.crowds = None if crowded is None else Crowds(crowded)
 
     def direct_links(self) -> DataFrame:
         """Each `member` and `other` that are neighbours without sharing a crowd, both ways."""
         links = self.links.select("member", "other")
-        if self.crowds is None:
-            return links
-        return self.crowds.look_up(links, self.crowds.reach, "other").where("in_crowds = 0").drop("in_crowds")
+        return links if self.crowds is None else self.crowds.apart(links)
 
     def degrees(self, direct_links: DataFrame | None = None) -> DataFrame:
         """Each `member` with its `degree`, or number of neighbours. Pass stored `direct_links` to reuse them."""
         direct_links = self.direct_links() if direct_links is None else direct_links
         counted = self.members.selectExpr("member", "0 AS degree").union(direct_links.selectExpr("member", "1"))
         if self.crowds is not None:
-            reached = lookup_join(self.crowds.circles, self.crowds.reach.groupBy("circle").count(), "circle")
-            counted = counted.union(reached.selectExpr("member", "count - 1"))
+            reached = self.crowds.reach.groupBy("circle").agg(bitmaps.size().alias("reached"))
+            in_crowds = lookup_join(self.crowds.circles, reached, "circle")
+            counted = counted.union(in_crowds.selectExpr("member", "reached - 1"))
         return counted.groupBy("member").agg(F.sum("degree").alias("degree"))
-
-    def ties(self, direct_links: DataFrame) -> DataFrame:
-        """The number of `ties`, or direct links, from each `member` into each `circle`."""
-        into_circles = direct_links.join(self.crowds.circles.withColumnRenamed("member", "other"), "other")
-        return into_circles.groupBy("member", "circle").agg(F.count("*").alias("ties"))

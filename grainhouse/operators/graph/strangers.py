@@ -1,9 +1,22 @@
-"""Two-hop suggestions: the non-neighbours with whom a member has most neighbours in common."""
+"""Two-hop suggestions: the non-neighbours with whom a member has most neighbours in common.
+
+Common neighbours met through crowds are counted in *audiences*: weighted groups of `listeners` and
+`speakers`, each of which adds the product of the two weights to what a listener shares with a speaker.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grainhouse.operators.graph.neighbourhoods import CROWD_SIZE, Crowds, Neighbourhoods, split_crowds, total_shared
+from grainhouse.operators.graph import bitmaps
+from grainhouse.operators.graph.neighbourhoods import (
+    CROWD_SIZE,
+    Crowds,
+    Neighbourhoods,
+    fingerprint,
+    meet,
+    split_crowds,
+    total_shared,
+)
 from grainhouse.operators.joins import lookup_join, union_all
 from grainhouse.operators.ordering import rank_within
 from grainhouse.sources.scratch import materialize
@@ -21,46 +34,71 @@ def closest_strangers(memberships: DataFrame, count: int, crowd_size: int = CROW
     graph = Neighbourhoods(materialize(memberships), crowd_size)
     direct = materialize(graph.direct_links())
     candidates, around_hubs = split_crowds(direct.withColumnRenamed("other", "group"), crowd_size)
-    listeners, speakers = ([], []) if graph.crowds is None else _around_circles(graph, direct)
+    listeners, speakers = [], []
+    if graph.crowds is not None:
+        candidates = graph.crowds.apart(candidates)
+        listeners, speakers = _around_circles(graph.crowds, direct, around_hubs)
     if around_hubs is not None:
         around_hubs = around_hubs.selectExpr("member", "concat('hub ', `group`) AS `group`", "1L AS weight")
         listeners, speakers = [*listeners, around_hubs], [*speakers, around_hubs]
     if listeners:
-        candidates = _add_crowds(candidates, Crowds(union_all(listeners), union_all(speakers)), direct, count)
+        sides = materialize(union_all(listeners)), materialize(union_all(speakers))
+        candidates = _add_audiences(candidates, *sides, direct, count)
     strangers = candidates.join(direct, ["member", "other"], "left_anti")
     closest_first = Window.partitionBy("member").orderBy(F.desc("shared"), "other")
     return strangers.withColumn("rank", F.row_number().over(closest_first)).where(F.col("rank") <= count)
 
 
-def _around_circles(graph: Neighbourhoods, direct: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
-    """Weighted groups that count the common neighbours who are met through a crowd by at least one side.
+def _around_circles(
+    crowds: Crowds, direct: DataFrame, around_hubs: DataFrame | None
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Audiences for what the members of each circle share with those beyond its reach, through that reach.
 
-    Two members within a circle's reach have the whole circle in common. A member within its reach
-    and one outside have in common the circle's members that the outsider is tied to. And a circle's
-    own members are no strangers to anybody within its reach.
+    That is the part of it which the other reaches too, and the part that the other is directly tied to.
     """
 
     def side(rows: DataFrame, role: str, weight: int | str) -> DataFrame:
         return rows.selectExpr("member", f"concat('{role} ', circle) AS `group`", f"bigint({weight}) AS weight")
 
-    circles, outsiders = graph.crowds.circles, graph.ties(direct)
-    insiders = lookup_join(graph.crowds.reach, circles.groupBy("circle").count(), "circle")
-    insiders = insiders.withColumnRenamed("other", "member")
-    listeners = [side(insiders, "from", 1), side(outsiders, "into", "ties"), side(circles, "into", _ALREADY_NEIGHBOURS)]
-    speakers = [side(insiders, "from", "count"), side(outsiders, "from", "ties"), side(insiders, "into", 1)]
+    circles = crowds.circles.select("member", "circle")
+    two_steps = crowds.through_groups(bitmaps.union(crowds.reach_of(crowds.groups, "circle"), "group"))
+    beyond = crowds.circles_in(bitmaps.subtract(two_steps, crowds.reach, "circle"), "other_circle")
+    reaching = lookup_join(crowds.overlaps(beyond), circles.toDF("member", "other_circle"), "other_circle")
+
+    ties = lookup_join(direct, circles.toDF("other", "via"), "other").groupBy("member", "via").count()
+    through_ties = crowds.reach_of(lookup_join(ties, circles, "member", "left"), "via")
+    tied = crowds.circles_in(bitmaps.subtract(through_ties, crowds.reach, "circle").drop("circle"), "circle")
+    outsiders = materialize(tied.groupBy("member", "circle").agg(F.sum("count").alias("ties")))
+
+    listeners = [side(circles, "from", 1), side(outsiders, "into", "ties")]
+    speakers = [side(reaching, "from", "both"), side(outsiders, "from", "ties"), side(circles, "into", 1)]
+    if around_hubs is not None:
+        # Two neighbours of a hub are no strangers if they share a crowd.
+        seated = crowds.circles.join(around_hubs, "member", "left_semi")
+        reached = crowds.reach_of(seated.select("circle").distinct(), "circle")
+        near = bitmaps.to_seats(bitmaps.intersect(reached, bitmaps.from_seats(seated)))
+        speakers.append(side(lookup_join(near, seated.drop("circle"), "seat"), "from", _ALREADY_NEIGHBOURS))
     return listeners, speakers
 
 
-def _add_crowds(candidates: DataFrame, crowds: Crowds, direct: DataFrame, count: int) -> DataFrame:
-    """Complete the counts of `candidates`, and add those met only through crowds who could win.
+def _add_audiences(
+    candidates: DataFrame, listeners: DataFrame, speakers: DataFrame, direct: DataFrame, count: int
+) -> DataFrame:
+    """Complete the counts of `candidates`, and add those met only in audiences who could win.
 
-    These are the best of the member's circle: enough of them to leave `count` after the member
-    itself and all its direct neighbours have been struck out.
+    Listeners of one `kind` hear exactly the same. Its best speakers are taken: enough of them to
+    leave `count` after the member itself and all its direct neighbours have been struck out.
     """
-    ranking = rank_within(crowds.reach.where("shared > 0"), ["circle"], [F.desc("shared"), F.asc("other")])
-    wanted = crowds.circles.join(direct.groupBy("member").count(), "member", "left")
-    wanted = wanted.selectExpr("member", "circle", f"explode(sequence(1L, nvl(count, 0) + {count + 1})) AS rank")
-    leaders = lookup_join(wanted, ranking, ["circle", "rank"]).where("member != other")
+    kinds = materialize(listeners.groupBy("member").agg(fingerprint("group", "weight").alias("kind")))
+    attending = listeners.join(kinds, "member").selectExpr("kind", "`group`", "weight AS attention").distinct()
+    met = meet(attending, speakers, "member").selectExpr("kind", "member AS other", "attention * weight AS shared")
+    heard = materialize(total_shared(met, "kind", "other").where("shared > 0"))
+
+    ranking = rank_within(heard, ["kind"], [F.desc("shared"), F.asc("other")])
+    wanted = kinds.join(direct.groupBy("member").count(), "member", "left")
+    wanted = wanted.selectExpr("member", "kind", f"explode(sequence(1L, nvl(count, 0) + {count + 1})) AS rank")
+    leaders = lookup_join(wanted, ranking, ["kind", "rank"]).where("member != other")
     candidates = total_shared(candidates.union(leaders.selectExpr("member", "other", "0")), "member", "other")
-    counted = crowds.look_up(candidates, crowds.reach, "other")
-    return counted.selectExpr("member", "other", "shared + in_crowds AS shared").where("shared > 0")
+    placed = lookup_join(candidates, kinds, "member", "left")
+    counted = lookup_join(placed, heard.withColumnRenamed("shared", "heard"), ["kind", "other"], "left")
+    return counted.selectExpr("member", "other", "shared + nvl(heard, 0) AS shared")

@@ -5,6 +5,7 @@ members are never listed.
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from grainhouse.operators.graph.links import sending_along
 from grainhouse.operators.joins import lookup_join
 from grainhouse.operators.ordering import rank_within
-from grainhouse.sources.scratch import materialize
+from grainhouse.sources.scratch import LoopState, materialize
 
 _ITERATIONS_PER_CUT = 4
 
@@ -40,6 +41,7 @@ def pagerank(memberships: DataFrame, iterations: int, damping: float = 0.85) ->
     scores = members.select("member", F.lit(uniform).alias("score"))
     collected = F.expr("sum(score * share) AS amount")
     received = ((1 - damping) * uniform + damping * F.sum("amount")).alias("score")
+    state = LoopState()
     with (
         sending_along(flows, "member") as into_pools,
         sending_along(flows.drop("share"), "pool") as out_of_pools,
@@ -48,7 +50,7 @@ def pagerank(memberships: DataFrame, iterations: int, damping: float = 0.85) ->
             pools = into_pools(scores).groupBy("pool").agg(collected)
             scores = out_of_pools(pools).groupBy("member").agg(received)
             if iteration % _ITERATIONS_PER_CUT == 0 or iteration == iterations:
-                scores = materialize(scores)
+                scores = state.replace(scores)
     return scores
 
 
@@ -56,16 +58,26 @@ def hops_to_leader(memberships: DataFrame, members: DataFrame, order: Sequence[C
     """Each `member` with its `leader`, the first by `order` of all `members` it can reach, and the fewest `hops`.
 
     Everybody starts as their own leader and passes on every improvement they hear of, until none
-    is left. So one search, without a depth limit, finds the components and the distances together.
+    is left. So one search, without a depth limit, finds the components and the distances together. A hop
+    stores only its improvements, which are folded into the known routes now and then.
     """
     ranks = rank_within(members, [], order).select("member", "rank")
-    state = materialize(ranks.selectExpr("member", f"rank * {_HOPS_PER_RANK} AS route", "true AS improved"))
-    best = F.min("route").alias("route")
+    state, best = LoopState(), F.min("route").alias("route")
+    known = improved = state.replace(ranks.selectExpr("member", f"rank * {_HOPS_PER_RANK} AS route"))
     with sending_along(memberships, "member") as to_groups, sending_along(memberships, "group") as to_members:
-        while not state.where("improved").isEmpty():
-            groups = to_groups(state.where("improved")).groupBy("group").agg(best)
+        for hop in count(1):
+            groups = to_groups(improved).groupBy("group").agg(best)
             offers = to_members(groups).selectExpr("member", "route + 1 AS route", "NULL AS known")
-            routes = offers.union(state.select("member", "route", "route")).groupBy("member")
-            state = materialize(routes.agg(best, F.expr("min(route) < min(known) AS improved")))
-    routes = state.selectExpr("member", f"route DIV {_HOPS_PER_RANK} AS rank", f"int(route % {_HOPS_PER_RANK}) AS hops")
+            merged = offers.union(known.select("member", "route", "route")).groupBy("member")
+            merged = merged.agg(best, F.expr("min(route) < min(known) AS improved"))
+            if hop % _ITERATIONS_PER_CUT:
+                improved = state.extend(merged.where("improved"))
+                known = known.select("member", "route").union(improved.drop("improved"))
+            else:
+                known = state.replace(merged)
+                improved = known.where("improved")
+            if improved.isEmpty():
+                break
+    final = known.groupBy("member").agg(best)
+    routes = final.selectExpr("member", f"route DIV {_HOPS_PER_RANK} AS rank", f"int(route % {_HOPS_PER_RANK}) AS hops")
     return lookup_join(routes, ranks.toDF("leader", "rank"), "rank").select("member", "leader", "hops")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainhouse.operators.graph.neighbourhoods import CROWD_SIZE, Neighbourhoods
+from grainhouse.operators.graph import bitmaps
+from grainhouse.operators.graph.neighbourhoods import CROWD_SIZE, Crowds, Neighbourhoods
 from grainhouse.operators.joins import lookup_join, spread
 from grainhouse.sources.scratch import materialize
 
@@ -17,7 +18,7 @@ def triangle_counts(memberships: DataFrame, crowd_size: int = CROWD_SIZE) -> Dat
     direct = materialize(graph.direct_links())
     closed = _direct_triangles(direct)
     if graph.crowds is not None:
-        closed = closed.union(_crowd_triangles(graph, direct))
+        closed = closed.union(_crowd_triangles(graph.crowds, direct))
     triangles = closed.groupBy("member").agg(F.expr("sum(paths) DIV 2 AS triangles"))
     return (
         graph.degrees(direct)
@@ -48,35 +49,43 @@ def _direct_triangles(direct: DataFrame) -> DataFrame:
     )
 
 
-def _crowd_triangles(graph: Neighbourhoods, direct: DataFrame) -> DataFrame:
+def _crowd_triangles(crowds: Crowds, direct: DataFrame) -> DataFrame:
     """Rows of a `member` and closed `paths` of three steps of which at least one goes through a crowd."""
-    circles = graph.crowds.circles.select("member", "circle")
-    other_circles = circles.toDF("other", "other_circle")
-    # For two circles that share a crowd, the `size` of the other.
-    touching = graph.crowds.reach.join(other_circles, "other").groupBy("circle", "other_circle")
-    touching = materialize(touching.agg(F.count("*").alias("size")))
-    # For any two circles, the members within the reach of `both`.
-    via = touching.toDF("circle", "via", "size").join(touching.selectExpr("circle AS via", "other_circle"), "via")
-    overlap = materialize(via.groupBy("circle", "other_circle").agg(F.sum("size").alias("both")))
-    # For a member and a circle, the member's direct neighbours within the circle's reach.
-    ties = graph.ties(direct).join(touching, "circle").groupBy("member", "other_circle")
-    ties = materialize(ties.agg(F.sum("ties").alias("ties")))
+    circles = crowds.circles.select("member", "circle")
+    others = crowds.circles.selectExpr("member AS other", "circle AS other_circle", "seat")
+    links = materialize(lookup_join(lookup_join(direct, circles, "member", "left"), others, "other", "left"))
+    bridges = links.dropna().groupBy("circle", "other_circle").count()
 
-    # Both other corners lie in the member's reach: all links inside the reach, less the member's own.
-    crowd_links = touching.join(overlap, ["circle", "other_circle"]).selectExpr("circle", "size * (both - 1) AS paths")
-    direct_links = ties.join(circles, "member").join(touching, ["circle", "other_circle"])
-    own_links = touching.groupBy("circle").agg(F.expr("-2 * (sum(size) - 1)"))
-    inside = crowd_links.union(direct_links.select("other_circle", "ties")).union(own_links)
-    inside = inside.groupBy("circle").agg(F.sum("paths").alias("paths"))
+    # For a member and the circle of a direct neighbour: the member's direct neighbours within its reach.
+    into_crowds = links.where("other_circle IS NOT NULL")
+    asked = into_crowds.select("member", "other_circle").distinct()
+    tied = crowds.within_reach(lookup_join(asked, bitmaps.from_seats(into_crowds, "member"), "member"), "other_circle")
+    ties = materialize(tied.groupBy("member", "other_circle").agg(bitmaps.size().alias("ties")))
 
     # One other corner is a direct neighbour. The third lies in the member's reach and is known to
     # that neighbour, or is a further direct neighbour within that neighbour's reach.
     outward = (
-        direct.join(circles, "member", "left")
-        .join(other_circles, "other", "left")
-        .join(overlap, ["circle", "other_circle"], "left")
+        lookup_join(links, crowds.overlaps(bridges), ["circle", "other_circle"], "left")
         .join(ties, ["member", "other_circle"], "left")
         .join(ties.toDF("other", "circle", "ties_back"), ["other", "circle"], "left")
         .selectExpr("member", "2 * (nvl(both, 0) + nvl(ties_back - 1, 0)) + nvl(ties - 1, 0) AS paths")
     )
-    return outward.union(lookup_join(circles, inside, "circle").select("member", "paths"))
+    return outward.union(lookup_join(circles, _links_inside_reach(crowds, bridges), "circle").select("member", "paths"))
+
+
+def _links_inside_reach(crowds: Crowds, bridges: DataFrame) -> DataFrame:
+    """For each `circle`, the `paths` whose other two corners both lie in its reach: the links between them.
+
+    Each two circles that share a crowd meet once, and the third corners are counted in their bitmaps.
+    """
+    touching = crowds.circles_in(crowds.reach, "other_circle").where("circle <= other_circle")
+    other_sizes = crowds.sizes.toDF("other_circle", "other_size")
+    sized = crowds.overlaps(touching).join(crowds.sizes, "circle").join(other_sizes, "other_circle")
+    crowd_links = sized.selectExpr(
+        """stack(2, circle, other_size * (both - 1), other_circle, if(circle = other_circle, 0, size * (both - 1)))
+           AS (circle, paths)"""
+    )
+    seeing_both_ends = crowds.within_reach(crowds.reach_of(bridges, "circle"), "other_circle")
+    direct_links = crowds.circles_in(seeing_both_ends, "third").select("third", "count")
+    own_links = crowds.reach.groupBy("circle").agg(-2 * (bitmaps.size() - 1))
+    return crowd_links.union(direct_links).union(own_links).groupBy("circle").agg(F.sum("paths").alias("paths"))

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict, deque
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from grainhouse.operators.graph.traversal import hops_to_leader, pagerank
 from grainhouse.operators.graph.triangles import triangle_counts
 from grainhouse.plans.graph.queries import teammate_hops, user_identity_components
 from tests.building import read_source
-from tests.comparing import rows_of
+from tests.comparing import measured, rows_of
 
 SCHEMA = "member bigint, `group` bigint"
 
@@ -124,10 +125,32 @@ def test_a_crowd_is_never_listed_pair_by_pair(spark):
     size = 30_000
     crowd = spark.range(size).selectExpr("id AS member", "0L AS `group`")
     graph = Neighbourhoods(crowd)
-    assert (graph.links.count(), graph.crowds.reach.count()) == (0, size)
+    assert graph.links.count() == 0 and graph.crowds.reach.count() < size / 500
     assert rows_of(triangle_counts(crowd).drop("member").distinct()) == [(size - 1, (size - 1) * (size - 2) // 2, 1.0)]
 
 
+def test_a_dozen_overlapping_crowds_are_stored_in_few_rows(spark, frame):
+    belongs = np.random.default_rng(5).random((1200, 12)) < 0.5
+    belongs[:, 0] |= ~belongs.any(axis=1)
+    memberships = frame(SCHEMA, np.argwhere(belongs).tolist())
+    weights = belongs.astype(float) @ belongs.T * (1 - np.eye(1200))
+    linked = np.sign(weights)
+    common = linked @ linked
+    with measured(spark) as cost:
+        triangles = rows_of(triangle_counts(memberships), "member", "degree", "triangles")
+        labels = rows_of(label_communities(memberships, iterations=1))
+    assert triangles == list(zip(range(1200), linked.sum(axis=1), (common * linked).sum(axis=1) / 2))
+    assert labels == list(enumerate((weights + np.eye(1200)).argmax(axis=1)))
+    assert cost["wrote"] < 8 * belongs.sum()
+
+    mutual = common * (1 - linked - np.eye(1200))
+    best = np.argsort(-mutual, axis=1, kind="stable")[:, 0]
+    with measured(spark) as cost:
+        strangers = rows_of(closest_strangers(memberships, 1), "member", "other", "shared")
+    assert strangers == [(one, other, mutual[one, other]) for one, other in enumerate(best) if mutual[one].any()]
+    assert cost["wrote"] < 8 * belongs.sum() + 3 * np.count_nonzero(mutual) < linked.sum() / 5
+
+
 def test_pagerank_with_a_hot_group_and_a_hot_member(frame, either_layout):
     memberships = [*MEMBERSHIPS, *((member, 1000) for member in range(100, 700))]
     memberships += [(member, group) for group in range(2000, 2900) for member in (0, 100 + group % 7)]
