@@ -107,6 +107,11 @@ _BUILDERS: Mapping[str, Callable[[Sources], DataFrame]] = {
 }
 
 
+def build(sources: Sources, types: Sequence[str]) -> DataFrame:
+    """The vertices, or the edges, of `types`."""
+    return union_all(_BUILDERS[name](sources) for name in types)
+
+
 def load_vertices(sources: Sources, warehouse: Warehouse, types: Sequence[str] = VERTEX_TYPES) -> Table:
     """Replace the stored vertices of `types`, leaving other types alone."""
     return _load(sources, warehouse.table(VERTICES), types)
@@ -118,5 +123,5 @@ def load_edges(sources: Sources, warehouse: Warehouse, types: Sequence[str] = ED
 
 
 def _load(sources: Sources, table: Table, types: Sequence[str]) -> Table:
-    table.overwrite_partitions(union_all(_BUILDERS[name](sources) for name in types), types)
+    table.overwrite_partitions(build(sources, types), types)
     return table

@@ -15,6 +15,7 @@ from grainhouse.operators.graph.triangles import triangle_counts
 from grainhouse.operators.joins import lookup_join
 from grainhouse.plans.games.loads import unique_lines
 from grainhouse.plans.graph.loads import load_edges, load_vertices
+from grainhouse.plans.graph.merging import merge_games, split_off_season
 from grainhouse.plans.graph.tables import VERTEX_TYPES
 from grainhouse.sources.raw import Sources
 from grainhouse.sources.scratch import materialize
@@ -61,6 +62,16 @@ def graph_plays_against_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _stored_edges(spark, sf_dir, "plays_against")
 
 
+def graph_season_merge(
+    spark: SparkSession, sf_dir: str, season: int = 2022, output_dir: str | None = None
+) -> DataFrame:
+    """Store the graph without `season`, merge that season into it, and return the vertices and edges that changed."""
+    (earlier, batch), warehouse = split_off_season(Sources(spark, sf_dir), season), Warehouse.at(spark, output_dir)
+    load_vertices(earlier, warehouse)
+    load_edges(earlier, warehouse)
+    return merge_games(batch, warehouse)
+
+
 def graph_player_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each player's games, wins and best score, found by walking the stored graph and reading its JSON."""
     sources, warehouse = Sources(spark, sf_dir), Warehouse.temporary(spark)

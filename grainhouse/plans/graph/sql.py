@@ -75,6 +75,26 @@ GRAPH_SHARES_TEAM_EDGES = _player_edges("shares_team", "=")
 
 GRAPH_PLAYS_AGAINST_EDGES = _player_edges("plays_against", "!=")
 
+_ALL_EDGES = " UNION ALL ".join(
+    f"({edges})"
+    for edges in (GRAPH_PLAYS_IN_EDGES, GRAPH_PLAYS_ON_EDGES, GRAPH_SHARES_TEAM_EDGES, GRAPH_PLAYS_AGAINST_EDGES)
+)
+
+_WHOLE_GRAPH = f"""
+SELECT edge_type AS type, subject_identifier, object_identifier, properties FROM ({_ALL_EDGES})
+UNION ALL SELECT type, identifier, NULL, properties FROM ({GRAPH_GAME_VERTICES} UNION ALL {GRAPH_PLAYER_VERTICES})"""
+
+GRAPH_SEASON_MERGE = f"""
+WITH new AS (SELECT game_id FROM games WHERE season = 2022),
+old_games AS (FROM games ANTI JOIN new USING (game_id)),
+old_lines AS (FROM game_details ANTI JOIN new USING (game_id)),
+earlier AS (WITH games AS (FROM old_games), game_details AS (FROM old_lines) {_WHOLE_GRAPH})
+SELECT later.*, if(earlier.type IS NULL, 'inserted', 'updated') AS outcome
+FROM ({_WHOLE_GRAPH}) later LEFT JOIN earlier
+  ON later.type = earlier.type AND later.subject_identifier = earlier.subject_identifier
+ AND later.object_identifier IS NOT DISTINCT FROM earlier.object_identifier
+WHERE later.properties IS DISTINCT FROM earlier.properties"""
+
 GRAPH_PLAYER_RECORDS = f"""
 WITH names AS (SELECT player_id, max(player_name) AS name FROM game_details GROUP BY player_id)
 SELECT player_id::VARCHAR AS identifier, name AS player_name, count(*) AS games,

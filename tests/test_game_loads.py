@@ -2,12 +2,16 @@
 
 from datetime import date
 
-from grainhouse import Sources
+import pytest
+
+from grainhouse import Sources, Table
 from grainhouse.plans.games.loads import load_game_facts
 from grainhouse.plans.games.tables import FCT_GAME_DETAILS_REJECTS
-from grainhouse.plans.graph.loads import load_edges, load_vertices
+from grainhouse.plans.graph.loads import build, load_edges, load_vertices
+from grainhouse.plans.graph.merging import merge_games, split_off_season
+from grainhouse.plans.graph.tables import EDGE_TYPES, EDGES, VERTEX_TYPES, VERTICES
 from tests.building import write_sources
-from tests.comparing import rows_of
+from tests.comparing import data_files, rows_of
 
 DAY = date(2022, 1, 1)
 
@@ -65,3 +69,24 @@ def test_players_listed_under_both_teams_count_a_game_once(spark, warehouse, tmp
         ("9", "100", "plays_against", '{"num_games":1}'),
         ("9", "100", "shares_team", '{"num_games":1}'),
     ]
+
+
+def test_a_stopped_and_repeated_merge_ends_in_the_whole_graph(spark, odd_sources, warehouse, tmp_path, monkeypatch):
+    sources, upsert = Sources(spark, odd_sources), Table.upsert
+    earlier, season = split_off_season(sources, 2022)
+    load_vertices(earlier, warehouse)
+    load_edges(earlier, warehouse)
+    old_games = data_files(tmp_path / "warehouse" / "edges" / "edge_type=plays_in")
+
+    def upsert_and_die(table, *arguments, **options):
+        upsert(table, *arguments, **options)
+        raise OSError("lost")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(Table, "upsert", upsert_and_die)
+        merge_games(season, warehouse)
+    assert not merge_games(season, warehouse).isEmpty()
+    assert merge_games(season, warehouse).isEmpty()
+    assert rows_of(warehouse.read(EDGES)) == rows_of(build(sources, EDGE_TYPES))
+    assert rows_of(warehouse.read(VERTICES)) == rows_of(build(sources, VERTEX_TYPES))
+    assert old_games and all(path.exists() for path in old_games)
