@@ -14,10 +14,7 @@ def day_literal(day: date | None) -> Column:
 
 
 def during(time: str, first: date | None = None, last: date | None = None) -> Column:
-    """Whether `time` falls on the days `first` through `last`; a missing bound is open.
-
-    The column is compared as it is stored, so the test can be pushed down to the scan.
-    """
+    """Whether `time` falls on the days `first` through `last`; a missing bound is open."""
     condition = F.isnotnull(time)
     if first is not None:
         condition &= F.col(time) >= F.lit(first).cast("timestamp_ntz")

@@ -5,12 +5,13 @@ and `date` and a column `value`, as `daily_metric` makes it. Arrays keep the typ
 so counts stay exact until a table casts them.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grainhouse.functions.arrays import concat_present
 from grainhouse.functions.dates import day_literal
 from grainhouse.operators.constraints import complete
 from grainhouse.operators.joins import pair_up
@@ -33,9 +34,9 @@ def metric_array_backfill(daily: DataFrame, keys: Sequence[str], metric: str, th
 
 
 def metric_array_step(
-    stored: DataFrame, daily: DataFrame, keys: Sequence[str], metric: str, days: Collection[date]
+    stored: DataFrame, daily: DataFrame, keys: Sequence[str], metric: str, first: date, last: date
 ) -> DataFrame:
-    """The `stored` arrays after the values of `metric` on `days` have been upserted.
+    """The `stored` arrays of the months of `first` through `last`, after `metric` has been upserted for those days.
 
     A value goes to its day's position, so loading a day again or out of order shifts nothing. Idle
     entities get 0, new ones are filled with 0, and all of the metric's arrays reach the newest day
@@ -43,19 +44,21 @@ def metric_array_step(
     metrics pass through unchanged.
     """
     key, of_metric = [*keys, "month_start", "metric_name"], F.col("metric_name") == metric
-    loaded = _by_month(daily.where(F.col("date").isin(list(days))), keys, metric)
-    newest_stored = F.max(F.date_add("month_start", F.size("metric_array") - 1))
-    through = stored.where(of_metric).agg(F.greatest(newest_stored, F.lit(max(days)))).first()[0]
-
-    def value_at(position: Column) -> Column:
-        is_loaded = F.date_add("month_start", position).isin(list(days))
-        return F.zeroifnull(F.when(is_loaded, F.get("_days", position)).otherwise(F.get("metric_array", position)))
-
-    merged = F.transform(F.sequence(F.lit(0), F.lit(MAX_DAYS - 1)), value_at)
-    updated = _cut(merged, through).cast(stored.schema["metric_array"].dataType)
+    loaded = _by_month(daily.where(F.col("date").between(first, last)), keys, metric)
+    # A month's arrays have one length, so any one of them tells how far it has been loaded.
+    sample = stored.where(of_metric & (F.col("month_start") == last.replace(day=1))).select("metric_array").first()
+    through = max(last, last.replace(day=len(sample[0]))) if sample else last
+
+    dtype = stored.schema["metric_array"].dataType
+    zeros = F.array_repeat(F.lit(0), MAX_DAYS).cast(dtype)
+    old, new = concat_present("metric_array", zeros), F.coalesce(F.col("_days").cast(dtype), zeros)
+    before = F.greatest(F.datediff(F.lit(first), "month_start"), F.lit(0))
+    reached = F.least(F.datediff(F.lit(last), "month_start") + 1, F.lit(MAX_DAYS))
+    upserted = F.slice(new, before + 1, reached - before)
+    merged = F.concat(F.slice(old, 1, before), upserted, F.slice(old, reached + 1, MAX_DAYS))
     return (
         pair_up(stored, loaded, key)
-        .select(*key, F.when(of_metric, updated).otherwise(F.col("metric_array")).alias("metric_array"))
+        .select(*key, F.when(of_metric, _cut(merged, through)).otherwise(F.col("metric_array")).alias("metric_array"))
         .where(~of_metric | F.expr("size(array_remove(metric_array, 0)) > 0"))
     )
 

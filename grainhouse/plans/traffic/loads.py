@@ -104,9 +104,8 @@ class MetricLoad:
 
     def backfill(self, traffic: Traffic, warehouse: Warehouse, last: date, first: date) -> Table:
         """Upsert the values of the days `first` through `last`; other days and metrics stay as they are."""
-        table, days = warehouse.table(self.spec), days_between(first, last)
-        months = {day.replace(day=1) for day in days}
-        upserted = metric_array_step(table.read(months), self.summary(traffic), self.keys, self.metric, days)
+        table, months = warehouse.table(self.spec), {day.replace(day=1) for day in days_between(first, last)}
+        upserted = metric_array_step(table.read(months), self.summary(traffic), self.keys, self.metric, first, last)
         table.overwrite_partitions(upserted, months)
         return table
 

@@ -10,7 +10,9 @@ from grainhouse.operators import metric_arrays
 from grainhouse.operators.datelists import active_days
 from grainhouse.operators.dedup import dedupe
 from grainhouse.plans.traffic import tables
+from grainhouse.plans.traffic.erasure import erase_users, lapsed_users
 from grainhouse.plans.traffic.exports import export_outcome, load_export
+from grainhouse.plans.traffic.landing import land_events
 from grainhouse.plans.traffic.loads import (
     BROWSER_DATES,
     HOST_DATES,
@@ -124,6 +126,31 @@ def event_export_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return export_outcome(warehouse, "event_export")
 
 
+def event_log_landing(
+    spark: SparkSession,
+    sf_dir: str,
+    first: date = date(2023, 1, 31),
+    last: date = date(2023, 1, 31),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Land the events that arrived before, on and after the days `first` through `last`, and return the log."""
+    events, warehouse = Sources(spark, sf_dir).read("web_events"), Warehouse.at(spark, output_dir)
+    land_events(events, warehouse, last=first - ONE_DAY)
+    land_events(events, warehouse, first, last)
+    return land_events(events, warehouse, first=last + ONE_DAY).read()
+
+
+def user_erasure(spark: SparkSession, sf_dir: str, idle_days: int = 30, output_dir: str | None = None) -> DataFrame:
+    """Store the event log and the user tables, erase the users who were idle at the end, and count the rows."""
+    sources, warehouse = Sources(spark, sf_dir), Warehouse.at(spark, output_dir)
+    events, traffic, day = sources.read("web_events"), Traffic(sources), sources.last_event_day()
+    land_events(events, warehouse)
+    USER_DATES.backfill(traffic, warehouse, day)
+    BROWSER_DATES.backfill(traffic, warehouse, day)
+    SITE_HITS.rebuild(traffic, warehouse, day)
+    return erase_users(warehouse, lapsed_users(events, day, idle_days))
+
+
 def table_append(spark: SparkSession, sf_dir: str, second_batch_from: date = date(2023, 2, 1)) -> DataFrame:
     """Append users' active days in two batches by time of arrival; a day that is already stored is rejected."""
     events, warehouse = Sources(spark, sf_dir).events(), Warehouse.temporary(spark)

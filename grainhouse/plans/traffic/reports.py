@@ -9,9 +9,10 @@ from grainhouse.functions.arrays import total
 from grainhouse.functions.bitmask import activity_flag, datelist_mask, mask_bits, recent_active_days
 from grainhouse.functions.dates import day_literal
 from grainhouse.operators.activity import active_ranges, growth_states, retention, rolling_actives
+from grainhouse.operators.constraints import complete
 from grainhouse.operators.dedup import dedupe
 from grainhouse.operators.metric_arrays import expand_daily, length_histogram, sum_arrays
-from grainhouse.operators.ordering import rank_within
+from grainhouse.operators.ordering import carry_forward, rank_within
 from grainhouse.plans.traffic.loads import BROWSER_DATES, HOST_HITS, SITE_HITS, USER_DATES, DateListLoad
 from grainhouse.plans.traffic.queries import metric_array_backfill, user_daily_activity
 from grainhouse.plans.traffic.summaries import Traffic, arrived_late
@@ -141,6 +142,18 @@ def late_event_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def anonymous_hit_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each device's anonymous hits per instant, credited to the user who was last signed in there by then."""
+    instants = (
+        complete(Sources(spark, sf_dir).events(), ["device_id"])
+        .groupBy("device_id", "event_time")
+        .agg(F.count_if(F.isnull("user_id")).alias("hits"), F.min("user_id").alias("user_id"))
+        .withColumn("sign_in", F.expr("if(user_id IS NULL, NULL, struct(user_id, event_time AS last_seen_at))"))
+    )
+    credited = carry_forward(instants, ["device_id"], "event_time", "sign_in")
+    return credited.where("hits > 0").select("device_id", "event_time", "hits", "sign_in.*")
+
+
 def _completed_day_masks(load: DateListLoad, sources: Sources, day: date) -> DataFrame:
     """Pack the snapshot of `day` so that the day before it is the highest bit."""
     mask = datelist_mask(load.dates, day, window_start=day.replace(day=1), first_age=1)

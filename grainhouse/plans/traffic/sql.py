@@ -224,3 +224,29 @@ SELECT line_id,
             WHEN length(what) > 0 AND device_id IS NULL THEN 'bad_device_id'
             WHEN event_time IS NULL THEN 'bad_event_time' ELSE 'ok' END AS status
 FROM texts"""
+
+EVENT_LOG_LANDING = """
+SELECT *, event_time::DATE AS date, (2 + sign(received_at::DATE - DATE '2023-01-31'))::INT AS batch_no
+FROM web_events"""
+
+USER_ERASURE = f"""
+WITH staying AS (SELECT DISTINCT user_id, true AS stays FROM ({USER_DAYS}) WHERE day > {LAST_DAY} - 30),
+stored AS (
+    SELECT 'event_log' AS table_name, event_time::DATE AS period, user_id FROM web_events
+    UNION ALL SELECT 'users_cumulated', {_days("min(day)", LAST_DAY)}, user_id FROM ({USER_DAYS}) GROUP BY user_id
+    UNION ALL SELECT 'user_devices_cumulated', {_days("min(day)", LAST_DAY)}, user_id
+              FROM ({BROWSER_DAYS}) GROUP BY user_id, browser_type
+    UNION ALL SELECT DISTINCT 'array_metrics', date_trunc('month', day)::DATE, user_id FROM ({USER_DAYS})
+)
+SELECT table_name, period, count(user_id) - count(stays) AS erased_rows, count(*) - erased_rows AS kept_rows
+FROM stored LEFT JOIN staying USING (user_id) GROUP BY table_name, period"""
+
+ANONYMOUS_HIT_ATTRIBUTION = """
+WITH placed AS (SELECT * FROM web_events WHERE device_id IS NOT NULL AND event_time IS NOT NULL),
+anonymous AS (SELECT device_id, event_time, count(*) AS hits FROM placed WHERE user_id IS NULL GROUP BY ALL),
+sign_ins AS (
+    SELECT device_id AS device, event_time AS last_seen_at, min(user_id) AS user_id
+    FROM placed WHERE user_id IS NOT NULL GROUP BY ALL
+)
+SELECT anonymous.*, user_id, last_seen_at
+FROM anonymous ASOF LEFT JOIN sign_ins ON device = device_id AND event_time >= last_seen_at"""

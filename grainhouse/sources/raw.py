@@ -4,7 +4,10 @@ Sources have no keys: any row may repeat, any id may lack its match, and almost
 null. Schemas are declared so that no job spends a pass on inference or drifts with its input.
 """
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +15,9 @@ from pyspark.sql import functions as F
 
 from grainhouse.functions.dates import during
 from grainhouse.functions.text import ID_TYPE
-from grainhouse.sources.specs import ddl
+from grainhouse.sources.files import Location
+from grainhouse.sources.specs import TableSpec, ddl
+from grainhouse.sources.tables import Table
 
 # The counting statistics of a box-score line, in stored order.
 BOX_SCORE_STATS = (
@@ -98,32 +103,64 @@ SCHEMAS = {
     },
 }
 
+# Every raw event under the day of its `event_time`, with the number of the batch that landed it.
+EVENT_LOG = TableSpec(
+    "event_log", {**SCHEMAS["web_events"], "date": "date", "batch_no": "int"}, key=(), partition_by="date", regroup=True
+)
+
 
 @dataclass(frozen=True)
 class Sources:
-    """A folder that holds each source as a Parquet file or folder named `NAME.parquet`."""
+    """Where the jobs find their input.
+
+    Attributes:
+        spark: The session.
+        folder: Holds each source as a Parquet file or folder named `NAME.parquet`, in any layout.
+        event_log: A landed `EVENT_LOG` to take the web events from instead.
+        given: Rows that stand in for the sources of these names.
+    """
 
     spark: SparkSession
     folder: str
+    event_log: Table | None = None
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
         """A whole source, in its declared schema."""
         return self._scan(name).select(*SCHEMAS[name])
 
+    def replacing(self, **rows: DataFrame) -> Sources:
+        """These sources, with `rows` in place of the named ones."""
+        return replace(self, given={**self.given, **rows})
+
     def events(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The web events of the days `first` through `last`; events without a time have no day.
 
-        A log laid out in `date=YYYY-MM-DD` folders by the day of `event_time` is pruned to those days.
+        Of an `event_log`, only those days' folders are opened. Otherwise the whole source is scanned,
+        because Spark's Parquet reader skips nothing by a timestamp without a zone.
         """
-        events = self._scan("web_events")
-        if "date" in events.columns:
-            events = events.where(during("date", first, last))
-        return events.where(during("event_time", first, last)).select(*SCHEMAS["web_events"])
+        if self.event_log is None:
+            return self.read("web_events").where(during("event_time", first, last))
+        days = [day for day in self.event_log.periods() if (first or day) <= day <= (last or day)]
+        return self.event_log.read(days).select(*SCHEMAS["web_events"])
 
     def last_event_day(self) -> date | None:
-        """The day of the newest web event, None if no event has a time."""
-        events = self._scan("web_events")
-        return events.agg(F.to_date(F.max("date" if "date" in events.columns else "event_time"))).first()[0]
+        """The day of the newest web event, None if no event has a time. An `event_log` is not scanned for it."""
+        if self.event_log is None:
+            return self.read("web_events").agg(F.to_date(F.max("event_time"))).first()[0]
+        return next((day for day in reversed(self.event_log.periods()) if not self.events(day, day).isEmpty()), None)
+
+    def version(self) -> str:
+        """A digest of the paths, sizes and times of the source files; it changes when any of them does."""
+        folders = [Location(self.spark, self.folder) / f"{name}.parquet" for name in SCHEMAS]
+        folders += [self.event_log.folder] if self.event_log else []
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([str(folder) for folder in folders if folder.exists()])
+        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
     def _scan(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
+        if name == "web_events" and self.event_log is not None:
+            return self.event_log.read()
         return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(f"{self.folder}/{name}.parquet")

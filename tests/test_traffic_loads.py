@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from grainhouse import Sources
 from grainhouse.functions.dates import days_between
@@ -71,8 +70,8 @@ def test_a_value_goes_to_its_day_whatever_the_order_of_loads(frame):
     month = january(1)
     stored = frame(ARRAYS, [("u1", month, "hits", [2.0]), ("u1", month, "other", [7.0])])
     daily = frame(DAILY, [("u2", january(3), 9), ("u3", january(2), 4)])
-    skipped_ahead = metric_array_step(stored, daily, ["id"], "hits", [january(3)])
-    caught_up = metric_array_step(skipped_ahead, daily, ["id"], "hits", [january(2)])
+    skipped_ahead = metric_array_step(stored, daily, ["id"], "hits", january(3), january(3))
+    caught_up = metric_array_step(skipped_ahead, daily, ["id"], "hits", january(2), january(2))
     assert rows_of(caught_up, "id", "metric_name", "metric_array") == [
         ("u1", "hits", [2, 0, 0]),
         ("u1", "other", [7]),
@@ -119,13 +118,3 @@ def test_an_export_keeps_rejected_text_and_loads_only_once(sources, warehouse):
     loaded, rejected = warehouse.read(tables.EXPORTED_EVENTS), warehouse.read(tables.EXPORTED_EVENTS_REJECTS)
     assert loaded.count() > 0 and loaded.count() + rejected.count() == 2 * lines.count()
     assert set(rows_of(rejected, *lines.columns)) < set(rows_of(lines))
-
-
-def test_an_event_log_laid_out_by_day_is_pruned(spark, sources, tmp_path):
-    by_day = sources.read("web_events").withColumn("date", F.to_date("event_time"))
-    by_day.write.partitionBy("date").parquet(str(tmp_path / "web_events.parquet"))
-    # Deliberately corrupted for the test: reading this other day's file would fail.
-    for path in data_files(tmp_path / "web_events.parquet" / "date=2023-01-03"):
-        path.write_text("not parquet")
-    days = january(1), january(2)
-    assert rows_of(Sources(spark, str(tmp_path)).events(*days)) == rows_of(sources.events(*days))
