@@ -1,6 +1,7 @@
 """The command line: `python -m grainhouse COMMAND --source FOLDER --warehouse FOLDER`."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -13,21 +14,28 @@ from grainhouse.operators.constraints import ConstraintViolation
 from grainhouse.plans.actors.loads import backfill_actors, read_credits, rebuild_history, restate_history
 from grainhouse.plans.games.loads import load_game_facts
 from grainhouse.plans.graph.loads import load_edges, load_vertices
+from grainhouse.plans.graph.merging import merge_games, split_off_season
 from grainhouse.plans.graph.tables import EDGE_TYPES
 from grainhouse.plans.runs import loads, reports
 from grainhouse.plans.runs.progress import Run
+from grainhouse.plans.runs.standard_reports import REPORTS, standard_reports
+from grainhouse.plans.traffic.erasure import erase_users
 from grainhouse.plans.traffic.exports import export_outcome, load_export
+from grainhouse.plans.traffic.landing import land_events
 from grainhouse.session import build_session, local_session
-from grainhouse.sources.raw import Sources
+from grainhouse.sources.raw import EVENT_LOG, Sources
 from grainhouse.sources.tables import MissingSnapshot, Warehouse
 from grainhouse.streaming.jobs import JOBS
+from grainhouse.streaming.runner import LostCheckpoint
 
 _log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 40
+_SHOWN_CHARACTERS = 60
 
-# A command does its work and returns a report to print, or None if it stopped before its end.
-Command = Callable[[Sources, Warehouse, argparse.Namespace], DataFrame | None]
+# A command takes its options and, by name, `sources`, a `warehouse` or both. It does its work and
+# returns a result to print, or None if it stopped before its end.
+Command = Callable[..., DataFrame | None]
 
 
 def rebuild(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
@@ -36,6 +44,12 @@ def rebuild(sources: Sources, warehouse: Warehouse, options: argparse.Namespace)
     return reports.table_sizes(warehouse, loads.WAREHOUSE_TABLES) if finished else None
 
 
+def land(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """File the events that arrived on a range of days in the warehouse's event log, each under its own day."""
+    log = land_events(sources.read("web_events"), warehouse, options.first, options.last)
+    return reports.table_sizes(warehouse, [log.spec])
+
+
 def daily(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
     """Load a range of days into the five activity tables, skipping the loads that this run has finished."""
     run = Run(warehouse, options.run, options.max_loads)
@@ -86,6 +100,12 @@ def graph(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -
     return reports.table_sizes(warehouse, [table.spec for table in tables])
 
 
+def merge_season(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Merge the games of one season into the stored property graph."""
+    _, season = split_off_season(sources, options.season)
+    return merge_games(season, warehouse).groupBy("type", "outcome").count()
+
+
 def export(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Load a text export of events, quarantining the lines that cannot be read."""
     load_export(sources.read("event_export"), warehouse, options.name)
@@ -99,7 +119,22 @@ def stream(sources: Sources, warehouse: Warehouse, options: argparse.Namespace)
         job.replay(sources, warehouse)
     else:
         job.start(options.inbox, sources, warehouse, options.every, options.max_files).awaitTermination()
-    return reports.table_sizes(warehouse, [job.output])
+    return job.read(warehouse).selectExpr(f"'{job.name}' AS table_name", "count(*) AS row_count")
+
+
+def report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Answer standard reports from the stored tables alone."""
+    return standard_reports(warehouse, options.only, options.day, options.actor)
+
+
+def erase(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Erase users from the event log and from every period of the user tables."""
+    return erase_users(warehouse, warehouse.spark.read.parquet(options.users))
+
+
+def query(sources: Sources, options: argparse.Namespace) -> DataFrame:
+    """Run one of the library's queries."""
+    return all_queries()[options.name](sources.spark, sources.folder)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -108,26 +143,34 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--local", action="store_true", help="run on this machine, tuned for small data")
     commands = parser.add_subparsers(required=True)
 
-    def add(command: Command, resumable: bool = False) -> argparse.ArgumentParser:
+    def add(command: Command, resumable: bool = False, reads_events: bool = False) -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        options.set_defaults(command=command)
-        options.add_argument("--source", required=True, help="the folder of the raw sources")
-        options.add_argument("--warehouse", required=True, help="the folder of the tables")
+        options.set_defaults(command=command, landed=False)
+        needs = inspect.signature(command).parameters
+        if "sources" in needs:
+            options.add_argument("--source", required=True, help="the folder of the raw sources")
+        if "warehouse" in needs:
+            options.add_argument("--warehouse", required=True, help="the folder of the tables")
+        options.add_argument("--output", help="a new folder for the whole result; by default its first rows are shown")
+        if reads_events:
+            options.add_argument("--landed", action="store_true", help="read the events from the warehouse's event log")
         if resumable:
             options.add_argument("--max-loads", type=int, help="stop after this many loads")
         return options
 
-    _add_cutoff(add(rebuild, resumable=True))
+    _add_cutoff(add(rebuild, resumable=True, reads_events=True))
+    _add_range(add(land), date.fromisoformat)
     for run, backfill, period in ((daily, backfill_days, date.fromisoformat), (yearly, backfill_years, int)):
-        running = _add_range(add(run, resumable=True), period)
+        running = _add_range(add(run, resumable=True, reads_events=run is daily), period)
         running.add_argument("--run", default=run.__name__, help="progress is kept by this name; a new one reloads")
         running.add_argument("--seed", action="store_true", help="first build the period before from all earlier data")
-        _add_range(add(backfill), period)
+        _add_range(add(backfill, reads_events=run is daily), period)
     _add_cutoff(add(history))
     _add_cutoff(add(restate)).add_argument("--listed-since", type=date.fromisoformat, required=True)
     add(facts)
     add(graph).add_argument("--edges", nargs="+", choices=EDGE_TYPES, default=EDGE_TYPES)
+    add(merge_season).add_argument("--season", type=int, required=True)
     add(export).add_argument("--name", required=True, help="tells this export's line numbers from those of others")
     streaming = add(stream)
     streaming.add_argument("job", choices=sorted(JOBS))
@@ -136,12 +179,12 @@ def build_parser() -> argparse.ArgumentParser:
     feed.add_argument("--replay", action="store_true", help="feed the job the whole stored source")
     streaming.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
     streaming.add_argument("--max-files", type=int, help="the most files in one batch")
-
-    querying = commands.add_parser("query", help="Run one of the library's queries.")
-    querying.set_defaults(command=None)
-    querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    querying.add_argument("--source", required=True, help="the folder of the raw sources")
-    querying.add_argument("--output", help="a new folder for the whole result; by default its first rows are shown")
+    reporting = add(report)
+    reporting.add_argument("--only", nargs="+", choices=REPORTS, default=REPORTS)
+    reporting.add_argument("--day", type=date.fromisoformat, help="the snapshot of the bitmasks; by default the newest")
+    reporting.add_argument("--actor", help="the actorid whose history is shown; by default the most credited")
+    add(erase).add_argument("--users", required=True, help="a Parquet table with the user_id of each user to erase")
+    add(query).add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     return parser
 
 
@@ -165,20 +208,28 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("grainhouse").setLevel(logging.INFO)
     spark = spark or (local_session() if options.local else build_session())
-    if options.command is None:
-        result = all_queries()[options.name](spark, options.source)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(_SHOWN_ROWS)
-        return 0
     try:
-        report = options.command(Sources(spark, options.source), Warehouse(spark, options.warehouse), options)
-    except (ConstraintViolation, MissingSnapshot) as refusal:
+        result = options.command(options=options, **_inputs(spark, options))
+    except (ConstraintViolation, LostCheckpoint, MissingSnapshot) as refusal:
         _log.error("refused: %s", refusal)
         return 1
-    if report is None:
+    if result is None:
         _log.info("stopped with loads remaining; repeat the command to go on")
         return 3
-    report.show(_SHOWN_ROWS, truncate=False)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(_SHOWN_ROWS, truncate=_SHOWN_CHARACTERS)
     return 0
+
+
+def _inputs(spark: SparkSession, options: argparse.Namespace) -> dict[str, Sources | Warehouse]:
+    inputs = {}
+    if "warehouse" in options:
+        inputs["warehouse"] = Warehouse(spark, options.warehouse)
+    if "source" in options:
+        log = inputs["warehouse"].for_reading(EVENT_LOG) if options.landed else None
+        if log is not None and not log.folder.exists():
+            raise MissingSnapshot(f"{EVENT_LOG.name} has not been landed")
+        inputs["sources"] = Sources(spark, options.source, log)
+    return inputs

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grainhouse.functions.dates import ONE_DAY
 from grainhouse.plans.runs import loads, reports
 from grainhouse.plans.runs.progress import Run
+from grainhouse.plans.runs.standard_reports import standard_reports
 from grainhouse.sources.raw import Sources
 from grainhouse.sources.tables import Warehouse
 
@@ -50,3 +51,12 @@ def warehouse_rebuild(
     warehouse = Warehouse.at(spark, output_dir)
     loads.rebuild_warehouse(Sources(spark, sf_dir), warehouse, history_through)
     return reports.table_sizes(warehouse, loads.WAREHOUSE_TABLES)
+
+
+def warehouse_report(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, day: date | None = None, actorid: str | None = None
+) -> DataFrame:
+    """Build the warehouse, then answer all standard reports from its tables alone."""
+    folder = str(Warehouse.at(spark, output_dir).root)
+    warehouse_rebuild(spark, sf_dir, folder)
+    return standard_reports(Warehouse(spark, folder), day=day, actorid=actorid)

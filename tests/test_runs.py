@@ -7,7 +7,7 @@ import pytest
 from grainhouse import Sources
 from grainhouse.cli import main
 from grainhouse.plans.actors.sql import SCD2_BACKFILL
-from grainhouse.plans.actors.tables import ACTORS_HISTORY
+from grainhouse.plans.actors.tables import ACTORS, ACTORS_HISTORY
 from grainhouse.plans.graph.loads import load_edges
 from grainhouse.plans.runs import loads, reports, sql
 from grainhouse.plans.runs.progress import Run
@@ -15,9 +15,8 @@ from grainhouse.plans.traffic.loads import USER_DATES
 from grainhouse.plans.traffic.sql import DAILY_HITS
 from grainhouse.plans.traffic.summaries import Traffic
 from grainhouse.streaming import jobs
-from grainhouse.streaming.tables import USER_DAILY_HITS
 from tests.building import january, read_source, write_source, write_sources
-from tests.comparing import assert_matches_sql, data_files
+from tests.comparing import assert_matches_sql, data_files, rows_of
 
 
 @pytest.fixture
@@ -77,6 +76,7 @@ def test_a_rebuild_replaces_everything_and_resumes(spark, sample_sources, odd_so
     assert not loads.rebuild_warehouse(earlier, warehouse, 2021, max_loads=9)
     load_edges(earlier, warehouse, ["plays_on"])
     USER_DATES.seed(Traffic(earlier), warehouse, january(1))
+    spark.sql("SELECT '1' AS identifier").write.parquet(str(tmp_path / "warehouse" / "vertices" / "type=coach"))
 
     actors = tmp_path / "warehouse" / "actors"
     assert command("rebuild --through 2020 --max-loads 4") == 3
@@ -89,6 +89,27 @@ def test_a_rebuild_replaces_everything_and_resumes(spark, sample_sources, odd_so
     assert data_files(actors).isdisjoint(finished_files)
 
 
+def test_a_stopped_rebuild_starts_over_when_a_source_file_has_changed(spark, warehouse, tmp_path):
+    for actors in (["a"], ["a", "b"]):
+        folder = write_sources(tmp_path / "raw", actor_films=[{"actorid": actor, "year": 2000} for actor in actors])
+        assert not loads.rebuild_warehouse(Sources(spark, folder), warehouse, 2020, max_loads=1)
+        assert warehouse.read(ACTORS).count() == len(actors)
+
+
+def test_reports_need_no_source_and_change_nothing(spark, odd_sources, command, tmp_path):
+    assert command("rebuild --through 2020") == 0
+    folder, output = tmp_path / "warehouse", str(tmp_path / "report")
+    before = {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+    assert main(["report", "--warehouse", str(folder), "--output", output], spark) == 0
+    assert_matches_sql(spark.read.parquet(output), sql.WAREHOUSE_REPORT, odd_sources)
+
+    one_actor = ["report", "--warehouse", str(folder), "--only", "actor_history", "--actor", "Ann"]
+    assert main([*one_actor, "--output", f"{output}-ann"], spark) == 0
+    assert set(rows_of(spark.read.parquet(f"{output}-ann"), "report", "entity")) == {("actor_history", "Ann")}
+    assert main(["report", "--warehouse", str(folder), "--day", "1999-01-01"], spark) == 1
+    assert {path: path.stat().st_mtime_ns for path in folder.rglob("*")} == before
+
+
 def test_the_yearly_command_stops_resumes_and_refuses_a_gap(odd_sources, warehouse, command):
     assert command("yearly --seed --first 2020 --last 2021 --max-loads 3") == 3
     assert warehouse.journal("yearly").entries() == ["actors-2019", "actors-2020", "actors_history_scd-2019"]
@@ -111,6 +132,7 @@ def test_the_history_commands(odd_sources, warehouse, command):
         ("backfill-years --first 2019 --last 2020", "actors"),
         ("facts", "fct_game_details"),
         ("graph", "edges"),
+        ("merge-season --season 2022", "inserted"),
         ("export --name monday", "bad_event_time"),
     ],
 )
@@ -124,7 +146,7 @@ def test_the_stream_command_catches_up_with_its_inbox(odd_sources, warehouse, co
     for number in range(2):
         write_source(tmp_path / "inbox" / f"{number}.parquet", "web_events", events[number::2])
     assert command(f"stream user_daily_hits --max-files 1 --inbox {tmp_path / 'inbox'}") == 0
-    assert_matches_sql(warehouse.read(USER_DAILY_HITS), DAILY_HITS, odd_sources)
+    assert_matches_sql(jobs.DAILY_HITS.read(warehouse), DAILY_HITS, odd_sources)
 
 
 def test_a_stream_goes_on_from_a_replay_that_is_not_repeated(spark, odd_sources, warehouse, command, tmp_path):
@@ -134,7 +156,7 @@ def test_a_stream_goes_on_from_a_replay_that_is_not_repeated(spark, odd_sources,
     assert command("stream user_daily_hits --replay") == 0
     write_source(tmp_path / "inbox" / "new.parquet", "web_events", events[1::2])
     assert command(f"stream user_daily_hits --inbox {tmp_path / 'inbox'}") == 0
-    assert_matches_sql(warehouse.read(USER_DAILY_HITS), DAILY_HITS, odd_sources)
+    assert_matches_sql(jobs.DAILY_HITS.read(warehouse), DAILY_HITS, odd_sources)
 
 
 def test_the_query_command_writes_the_whole_result(spark, odd_sources, tmp_path):
