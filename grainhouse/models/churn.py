@@ -14,7 +14,6 @@ from grainhouse.sources.tables import Warehouse
 
 RECENT_DAYS = 28
 HORIZON_DAYS = 14
-_TRAINING_WEEKS = 3
 
 # Features of `ages`, the distances of a user's active days before the cutoff, nearest first.
 # `rate` is the smoothed share of active days between the user's first and last one.
@@ -45,9 +44,15 @@ def churn_examples(lists: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
 
 
 def predict_churn(events: DataFrame, warehouse: Warehouse, cutoff: date) -> DataFrame:
-    """Train on earlier weekly cutoffs whose outcome is known by `cutoff`, store the model, and score that day."""
+    """Train on earlier weekly cutoffs, store the model, and score the day `cutoff`.
+
+    Training starts at the latest cutoff whose outcome is known by then, and takes every earlier one
+    for which the log covers the four weeks before it.
+    """
     lists = materialize(datelists(active_days(events, ["user_id"]), ["user_id"], "dates"))
-    earlier = [cutoff - timedelta(days=HORIZON_DAYS, weeks=week) for week in range(_TRAINING_WEEKS)]
+    latest = cutoff - timedelta(days=HORIZON_DAYS)
+    logged_days = (latest - (lists.agg(F.min(F.array_min("dates"))).first()[0] or latest)).days + 1
+    earlier = [latest - timedelta(days=back) for back in range(0, max(logged_days - RECENT_DAYS, 0) + 1, 7)]
     model = fit_probability(churn_examples(lists, earlier), list(_FEATURES))
     store_model(model, warehouse, "user_churn")
     scored = model.transform(churn_examples(lists, [cutoff]))

@@ -1,10 +1,12 @@
 """Scoring users for automated traffic."""
 
+from math import prod
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.operators.constraints import complete
-from grainhouse.operators.metric_arrays import expand_daily
+from grainhouse.operators.metric_arrays import expand_daily, sum_arrays
 from grainhouse.plans.traffic.loads import SITE_HITS
 from grainhouse.plans.traffic.summaries import Traffic
 from grainhouse.sources.raw import Sources
@@ -13,11 +15,11 @@ from grainhouse.sources.scratch import materialize
 # Words by which automated clients name themselves.
 _BOT_BROWSER = "(?i)bot|crawl|spider|scrape|headless"
 
-# How much each sign of automation adds to the score; each sign lies between 0 and 1.
-_WEIGHTS = {"volume": 0.4, "breadth": 0.3, "persistence": 0.15, "bot_share": 0.15}
+# The score that each sign of automation gives on its own, at its fullest; a sign lies between 0 and 1.
+_STRENGTHS = {"volume": 0.95, "breadth": 0.9, "bot_share": 0.7, "persistence": 0.2}
 
 # A measure starts to count at the first, and counts fully at the second number of spreads above the median.
-_UNUSUAL, _EXTREME = 2, 5
+_UNUSUAL, _EXTREME = 3, 7
 # The least spread assumed on the log scale, so that a very uniform population does not flag small differences.
 _LEAST_SPREAD = 0.5
 
@@ -43,6 +45,7 @@ def score_crawlers(behaviour: DataFrame, threshold: float) -> DataFrame:
     There are no labels to learn from, so users are measured against the population: far more hits
     per active day and far more hosts than is usual, hardly a day off, and a browser that calls
     itself a bot. Medians and quantiles set the yardstick, which the crawlers themselves cannot move.
+    The signs are combined by a noisy-or, so that any of them but persistence can be enough.
     """
     users = materialize(behaviour)
     signs = {
@@ -51,7 +54,7 @@ def score_crawlers(behaviour: DataFrame, threshold: float) -> DataFrame:
         "persistence": F.expr("active_days / (span_days + 7)"),
         "bot_share": F.col("bot_share"),
     }
-    score = sum(weight * signs[name] for name, weight in _WEIGHTS.items())
+    score = 1 - prod(1 - strength * signs[name] for name, strength in _STRENGTHS.items())
     return users.withColumn("crawler_score", score).withColumn("is_crawler", F.col("crawler_score") >= threshold)
 
 
@@ -66,3 +69,18 @@ def _excess(users: DataFrame, measure: Column) -> Column:
 def crawler_detection(spark: SparkSession, sf_dir: str, threshold: float = 0.6) -> DataFrame:
     """Every signed-in user's behaviour and crawler score, so that metrics can leave the flagged ones out."""
     return score_crawlers(user_behaviour(Sources(spark, sf_dir)), threshold)
+
+
+def daily_hits_without_crawlers(spark: SparkSession, sf_dir: str, threshold: float = 0.6) -> DataFrame:
+    """Signed-in users' hits per day, split into those of people and those of flagged crawlers."""
+    sources = Sources(spark, sf_dir)
+    flags = crawler_detection(spark, sf_dir, threshold).select("user_id", "is_crawler")
+    arrays = SITE_HITS.arrays(Traffic(sources), sources.last_event_day()).join(flags, "user_id")
+    return (
+        expand_daily(sum_arrays(arrays, ["is_crawler", "month_start"]), ["is_crawler"], "summed_array")
+        .groupBy("date")
+        .agg(
+            F.expr("bigint(sum(if(is_crawler, 0, value))) AS human_hits"),
+            F.expr("bigint(sum(if(is_crawler, value, 0))) AS crawler_hits"),
+        )
+    )

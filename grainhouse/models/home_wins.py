@@ -1,6 +1,7 @@
 """The chance that the home team wins, from both teams' earlier results and box scores."""
 
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,12 @@ _FEATURES = (
 )
 _PRIOR_GAMES = 4
 
+# The days of a season lie closer together than this; a longer pause separates it from misdated games.
+_LONGEST_PAUSE = timedelta(days=45)
+
+# The usual rule of thumb in basketball: this many points of expected lead multiply the odds by e.
+_POINTS_PER_LOGIT = 8
+
 # What a player adds to a game apart from points.
 _PLAYS = "nvl(reb, 0L) + nvl(ast, 0) + nvl(stl, 0) + nvl(blk, 0) - nvl(turnovers, 0)"
 
@@ -61,22 +68,25 @@ def predict_home_wins(sources: Sources, warehouse: Warehouse, season: int) -> Da
         .withColumns({"label": F.expr("home_team_wins = 1"), **features})
     )
 
-    last_training_day = _last_training_day(games, season)
-    seen_in_training = F.col("game_date_est") <= day_literal(last_training_day)
-    model = fit_probability(examples.where((F.col("season") < season) & seen_in_training), list(features))
+    before_opening = F.col("game_date_est") < day_literal(_opening_day(games, season))
+    model = fit_probability(examples.where((F.col("season") < season) & before_opening), list(features))
     store_model(model, warehouse, "home_win")
-    # A game that is misdated into the training period gets no opinion: the model knows later results.
-    probability = F.when(seen_in_training, 0.5).otherwise(F.col("prediction"))
+    # The fitted weights know results that come after a game dated before the opening, so it gets fixed ones.
+    unfitted = 1 / (1 + F.exp(-F.col("lasting_margin") / _POINTS_PER_LOGIT))
+    probability = F.when(before_opening, unfitted).otherwise(F.col("prediction"))
     scored = model.transform(examples.where(F.col("season") == season))
     return scored.select("game_id", F.col("label").alias("home_won"), probability.alias("win_probability"))
 
 
-def _last_training_day(games: DataFrame, season: int) -> date | None:
-    """The last date of an earlier season before `season` got under way, even if a few games are misdated."""
-    dates = games.where(F.col("season") == season).select("game_date_est").distinct()
-    under_way = dates.agg(F.percentile_approx("game_date_est", 0.25)).scalar()
-    earlier = games.where((F.col("season") < season) & (F.col("game_date_est") < under_way))
-    return earlier.agg(F.max("game_date_est")).first()[0]
+def _opening_day(games: DataFrame, season: int) -> date | None:
+    """The first day of the unbroken stretch in which most of the season's games are played."""
+    stretches, opening, previous = Counter(), None, None
+    for day, played in sorted(games.where(F.col("season") == season).groupBy("game_date_est").count().collect()):
+        if previous is None or day - previous > _LONGEST_PAUSE:
+            opening = day
+        stretches[opening] += played
+        previous = day
+    return max(stretches, key=stretches.get, default=None)
 
 
 def home_win_model(spark: SparkSession, sf_dir: str, season: int = 2022) -> DataFrame:

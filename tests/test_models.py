@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from grainhouse import Sources
 from grainhouse.models.actor_ratings import actor_rating_forecast
 from grainhouse.models.churn import predict_churn, user_churn_model
-from grainhouse.models.crawlers import crawler_detection
+from grainhouse.models.crawlers import crawler_detection, daily_hits_without_crawlers, score_crawlers
 from grainhouse.models.fitting import fit_probability, stored_model
 from grainhouse.models.home_wins import home_win_model
 from grainhouse.models.host_hits import host_hits_forecast
@@ -125,6 +125,21 @@ def test_a_misdated_game_neither_sees_the_future_nor_stops_the_training(spark, s
     assert_same_predictions(result.where("game_id != 0"), home_win_model(spark, small), "game_id", "win_probability")
 
 
+def test_a_stray_game_of_an_earlier_season_changes_no_prediction(spark, small, tmp_path):
+    stray = {"game_id": 0, "season": 2021, "game_date_est": date(2022, 11, 15), "home_team_id": 1, "visitor_team_id": 2}
+    games = [*read_source(small, "games"), {**stray, "home_team_wins": 1}]
+    folder = write_sources(tmp_path, games=games, game_details=read_source(small, "game_details"))
+    assert_same_predictions(home_win_model(spark, folder), home_win_model(spark, small), "game_id", "win_probability")
+
+
+def test_a_game_dated_before_its_season_is_scored_from_the_teams_form(spark, tmp_path):
+    match = {"home_team_id": 1, "visitor_team_id": 2, "pts_home": 120, "pts_away": 80, "home_team_wins": 1}
+    calendar = [(2021, date(2021, 11, 1)), (2022, date(2021, 11, 2)), (2022, january(1)), (2022, january(2))]
+    games = [{"game_id": at, "season": year, "game_date_est": day, **match} for at, (year, day) in enumerate(calendar)]
+    result = home_win_model(spark, write_sources(tmp_path, games=games))
+    assert result.where("game_id = 1").first().win_probability > 0.7
+
+
 def test_home_win_outcomes_on_odd_rows(spark, odd_sources):
     decided = f"""SELECT game_id, home_team_wins = 1 AS home_won FROM ({UNIQUE_GAMES})
                   WHERE season = 2022 AND home_team_wins IN (0, 1) AND game_date_est IS NOT NULL
@@ -168,9 +183,31 @@ def test_fewer_profiles_than_segments(spark, tmp_path):
     assert rows_of(result) == [(1, 1, 0, 0.0), (2, 1, 0, 0.0)]
 
 
-def test_the_crawler_of_the_sample_is_the_only_user_flagged(spark, large):
+def test_the_crawler_of_the_sample_is_the_only_user_flagged_apart_from_declared_bots(spark, large):
     busiest = run_sql("SELECT mode(user_id) FROM web_events", large)[0][0].as_py()
-    assert rows_of(crawler_detection(spark, large).where("is_crawler"), "user_id") == [(busiest,)]
+    flagged = dict(rows_of(crawler_detection(spark, large).where("is_crawler"), "user_id", "bot_share"))
+    assert busiest in flagged
+    assert all(bot_share > 0.7 for user, bot_share in flagged.items() if user != busiest)
+
+
+def test_one_extreme_sign_flags_a_user_and_heavy_use_does_not(frame):
+    ordinary = [(str(n), (2 + n % 9) * (1 + n % 20), 1 + n % 20, 60, 1 + n % 7, 0.0) for n in range(500)]
+    planted = [
+        ("declared bot", 150, 75, 75, 2, 1.0),
+        ("many-host crawler", 900, 75, 75, 800, 0.0),
+        ("single-host scraper", 10_000_000, 75, 75, 1, 0.0),
+        ("heavy human", 1500, 75, 75, 12, 0.05),
+    ]
+    behaviour = "user_id string, hits bigint, active_days bigint, span_days int, hosts bigint, bot_share double"
+    flagged = score_crawlers(frame(behaviour, ordinary + planted), threshold=0.6).where("is_crawler")
+    assert rows_of(flagged, "user_id") == [row[:1] for row in planted[:3]]
+
+
+def test_daily_totals_leave_the_flagged_users_out(spark, small):
+    crawlers = ", ".join(str(row.user_id) for row in crawler_detection(spark, small).where("is_crawler").collect())
+    totals = f"""SELECT day AS date, sum(amount * (user_id NOT IN ({crawlers}))::INT)::BIGINT AS human_hits,
+                 sum(amount)::BIGINT - human_hits AS crawler_hits FROM ({USER_DAYS}) GROUP BY day"""
+    assert_matches_sql(daily_hits_without_crawlers(spark, small).where("human_hits + crawler_hits > 0"), totals, small)
 
 
 def test_every_active_user_gets_a_crawler_score(spark, odd_sources):
