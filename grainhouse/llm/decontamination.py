@@ -34,8 +34,8 @@ UNIT_WORDS = [*_UNIT_NAMES, *(f"{name}s" for name in _UNIT_NAMES), *_UNIT_FORMS.
 # Words that are capitalised because they open a sentence, and are no names.
 SENTENCE_OPENERS = """
     a after all also an and are as at because before but by calculate can compute did do does during each every explain
-    find for from given he her his how if in is it its let my no not now of on or our she since so solve suppose that the
-    their then there these they this those to was we what when where which while who why will with you your
+    find for from given he her his how if in is it its let my no not now of on or our she since so solve suppose that
+    the their then there these they this those to was we what when where which while who why will with you your
 """.split()
 
 # A window with fewer fixed words says too little as a template, and has to match word for word.

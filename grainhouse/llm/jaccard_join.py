@@ -34,6 +34,8 @@ CELL_WEIGHT = 1 << 17
 # A family of more cells than this is first checked for hanging together, which spares comparing it with itself.
 _LARGE_FAMILY = 16
 
+_KEYED_SETS = "n_shingles long, n_keys long, keys array<long>, shingles array<long>, doc_id long"
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -105,11 +107,15 @@ def _keyed_sets(docs: DataFrame, shingle_words: int, threshold: Fraction, block_
         return pa.concat_tables(parts).append_column("doc_id", block["doc_id"])
 
     notes = blocks.repeated_hashes(lambda texts: segments(shingle_sets(texts, shingle_words), threshold).keys)
-    return blocks.beside(notes, keyed, "n_shingles long, n_keys long, keys array<long>, shingles array<long>, doc_id long")
+    return blocks.beside(notes, keyed, _KEYED_SETS)
 
 
 class _Tiling:
-    """Compares the `candidates` that share a key. How they are grouped into families affects only the cost."""
+    """Compares the `candidates` that share a key.
+
+    A document's family is named after the smallest id with which it shares one. Any other grouping
+    would give the same links; this one puts near copies into few cells.
+    """
 
     def __init__(self, candidates: DataFrame, threshold: Fraction, cell_weight: int):
         self._candidates, self._threshold, self._cell_weight = candidates, threshold, cell_weight
@@ -119,7 +125,8 @@ class _Tiling:
         """Per tile and linked `doc_id`: the `root` of its tree there, and its `n_links` there."""
         leaders = self._postings.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
         led = lookup_join(self._postings, leaders.where("size > 1"), "key")
-        members = self._into_cells(led.groupBy("doc_id").agg(F.min("leader").alias("family"), F.lit(False).alias("united")))
+        families = led.groupBy("doc_id").agg(F.min("leader").alias("family"))
+        members = self._into_cells(families.withColumn("united", F.lit(False)))
         large = members.where(F.col("cells") > _LARGE_FAMILY)
         if all_of_them or large.isEmpty():
             return self._compare(members, self._tiles(members))
@@ -141,19 +148,22 @@ class _Tiling:
             F.least(F.ceil(F.sum("weight") / self._cell_weight), F.count("*")).alias("cells")
         )
         cell = F.struct("family", "united", F.pmod(F.xxhash64("doc_id"), "cells").alias("part"))
-        return materialize(lookup_join(weighed, sizes, ["family", "united"]).select("doc_id", cell.alias("cell"), "cells"))
+        sized = lookup_join(weighed, sizes, ["family", "united"])
+        return materialize(sized.select("doc_id", cell.alias("cell"), "cells"))
 
     def _tiles(self, members: DataFrame) -> DataFrame:
         """The pairs of cells whose families share a key, except within a family that is known to be united."""
         family = F.struct("cell.family", "cell.united", "cells").alias("family")
         present = self._postings.join(members, "doc_id").select("key", family).distinct()
-        meetings = present.toDF("key", "a").join(present.toDF("key", "b"), "key").where("a < b OR a = b AND NOT a.united")
+        meetings = present.toDF("key", "a").join(present.toDF("key", "b"), "key")
         return (
-            meetings.select("a", "b")
+            meetings.where("a < b OR (a = b AND NOT a.united)")
+            .select("a", "b")
             .distinct()
             .selectExpr("*", "explode(sequence(0, a.cells - 1)) AS i")
             .selectExpr("*", "explode(sequence(if(a = b, i, 0), b.cells - 1)) AS j")
-            .selectExpr("struct(a.family, a.united, i AS part) AS one", "struct(b.family, b.united, j AS part) AS other")
+            .selectExpr("struct(a.family, a.united, i AS part)", "struct(b.family, b.united, j AS part)")
+            .toDF("one", "other")
         )
 
     def _compare(self, members: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -163,8 +173,8 @@ class _Tiling:
             .groupBy("cell")
             .agg(F.collect_list(F.struct("doc_id", "stands_for", "shingles")).alias("docs"))
         )
-        halves = tiles.select(F.struct("one", "other").alias("tile"), F.explode(F.array_distinct(F.array("one", "other"))))
-        filled = lookup_join(halves.toDF("tile", "cell"), cells, "cell").select("tile", "docs")
+        halves = tiles.selectExpr("struct(one, other) AS tile", "explode(array_distinct(array(one, other))) AS cell")
+        filled = lookup_join(halves, cells, "cell").select("tile", "docs")
         paired = spread(filled, ["tile"]).groupBy("tile").agg(F.collect_list("docs").alias("cells"))
         # The hash may leave a cell empty; its partner must not be compared with itself instead.
         paired = paired.where("tile.one = tile.other OR size(cells) = 2").select("cells")

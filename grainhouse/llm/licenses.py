@@ -36,8 +36,9 @@ _FIELD = (1 << _FIELD_BITS) - 1
 _PENALTY = 1 << 2 * _FIELD_BITS
 _MATCH = 2 * _PENALTY + (1 << _FIELD_BITS)
 
-_MATCHES = "array<struct<license: string, coverage: double, start: long, end: long>>"
-_ARROW_MATCHES = pa.list_(pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}))
+_MATCHES = pa.list_(
+    pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
+)
 
 
 class _Match(NamedTuple):
@@ -76,10 +77,10 @@ class LicenseScanner:
         for match in sorted(self._aligned(words), reverse=True):
             if not taken[match.first_word : match.last_word + 1].any():
                 taken[match.first_word : match.last_word + 1] = True
-                places = np.array([texts.offsets[match.text], words.starts[match.first_word], words.ends[match.last_word]])
+                places = [texts.offsets[match.text], words.starts[match.first_word], words.ends[match.last_word]]
                 origin, start, end = places - np.searchsorted(continuations, places)
                 found[match.text].append((match.license, match.coverage, start - origin, end - origin))
-        return pa.array([sorted(own, key=lambda span: span[2]) for own in found], _ARROW_MATCHES)
+        return pa.array([sorted(own, key=lambda span: span[2]) for own in found], _MATCHES)
 
     def _candidates(self, words: Words) -> pd.DataFrame:
         """Where in which `text` a `template` may `start`: places near which enough of its fingerprints agree."""

@@ -99,6 +99,5 @@ def _pack_group(items: pa.Table, capacity: int) -> pa.Table:
     lengths = items["length"].to_numpy()
     bins, offsets = best_fit(lengths.tolist(), capacity)
     filled = np.bincount(bins, lengths).astype(np.int64)[bins]
-    return pa.table(
-        {"item": items["item"], "draw": items["draw"], "bin": items["item"].take(bins), "offset": offsets, "filled": filled}
-    )
+    ids = items["item"]
+    return pa.table({"item": ids, "draw": items["draw"], "bin": ids.take(bins), "offset": offsets, "filled": filled})

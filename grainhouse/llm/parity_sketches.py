@@ -114,13 +114,17 @@ def similar_pairs(sets: Sets, one: np.ndarray, other: np.ndarray, threshold: Fra
 
     one, other = still_possible(np.abs(sizes[one] - sizes[other]))
     one, other = still_possible(hamming(folded_sketches(sets), one, other))
-    if not len(one):
-        return one, other
+    return still_possible(_symmetric_differences(sets, one, other)) if len(one) else (one, other)
+
+
+def _symmetric_differences(sets: Sets, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Exact, from bitmaps with a bit of its own for every shingle that more than one of the sets holds."""
     _, shingles, holders = np.unique(sets.hashes, return_inverse=True, return_counts=True)
     is_shared, columns = holders[shingles] > 1, np.cumsum(holders > 1)
-    members = _flip_bits(len(sizes), columns[-1] // 64 + 1, owners_of(sets.offsets)[is_shared], columns[shingles[is_shared]])
+    rows, bits = owners_of(sets.offsets)[is_shared], columns[shingles[is_shared]]
+    members = _flip_bits(len(sets.sizes), columns[-1] // 64 + 1, rows, bits)
     private = row_sums(~is_shared, sets.offsets)
-    return still_possible(hamming(members, one, other) + private[one] + private[other])
+    return hamming(members, one, other) + private[one] + private[other]
 
 
 def hamming(rows: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -52,7 +52,8 @@ def boost(
             column, last_left = _best_splits(bins, nodes, width, gradients, curvatures, l2)
             columns[tree, width : 2 * width], limits[tree, width : 2 * width] = column, edges[column, last_left]
             nodes = 2 * nodes + (bins[np.arange(len(rows)), column[nodes]] > last_left[nodes])
-        leaves[tree] = -rate * np.bincount(nodes, gradients, 1 << depth) / (np.bincount(nodes, curvatures, 1 << depth) + l2)
+        gradient, curvature = (np.bincount(nodes, values, 1 << depth) for values in (gradients, curvatures))
+        leaves[tree] = -rate * gradient / (curvature + l2)
         margins += leaves[tree, nodes]
     return BoostedTrees(columns, limits, leaves)
 
@@ -84,12 +85,13 @@ def _best_splits(
     """For each node of a level, the column to split and the last bin that goes left."""
     n_columns = bins.shape[1]
     cells = ((nodes[:, None] * n_columns + np.arange(n_columns)) * _BINS + bins).ravel()
-    left_gradient, left_curvature = (
-        np.bincount(cells, np.repeat(values, n_columns), width * n_columns * _BINS).reshape(width, -1, _BINS).cumsum(axis=2)
-        for values in (gradients, curvatures)
-    )
-    right_gradient, right_curvature = left_gradient[..., -1:] - left_gradient, left_curvature[..., -1:] - left_curvature
-    gains = left_gradient**2 / (left_curvature + l2) + right_gradient**2 / (right_curvature + l2)
+
+    def on_both_sides(values: np.ndarray) -> np.ndarray:
+        histograms = np.bincount(cells, np.repeat(values, n_columns), width * n_columns * _BINS)
+        left = histograms.reshape(width, n_columns, _BINS).cumsum(axis=2)
+        return np.array([left, left[..., -1:] - left])
+
+    gains = (on_both_sides(gradients) ** 2 / (on_both_sides(curvatures) + l2)).sum(axis=0)
     return np.divmod(gains.reshape(width, -1).argmax(axis=1), _BINS)
 
 

@@ -85,7 +85,10 @@ _GENERATORS = {
         "token key secret password bearer".split(),
     ),
     "birthdate": _Generator(
-        [r"\b[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4}\b", rf"\b(?:[0-9]{{1,2}} {_MONTH}|{_MONTH} [0-9]{{1,2}},) [0-9]{{4}}\b"],
+        [
+            r"\b[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4}\b",
+            rf"\b(?:[0-9]{{1,2}} {_MONTH}|{_MONTH} [0-9]{{1,2}},) [0-9]{{4}}\b",
+        ],
         _matching(r"(19|20)[0-9]{2}"),
         "born birth birthday dob".split(),
     ),

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from grainhouse.llm.pii.boosting import BoostedTrees, boost, calibrated, threshold_for
 from grainhouse.llm.pii.candidates import features, propose
@@ -14,9 +15,10 @@ from grainhouse.llm.pii.patterns import KINDS, Span, base_spans
 from grainhouse.llm.ragged import from_lists
 from grainhouse.llm.texts import Texts, per_text
 
-_SPANS = "array<struct<kind: string, start: long, end: long, probability: double>>"
-_ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()}))
-_ARROW_EXAMPLES = pa.schema({"draw": pa.int64(), "kind": pa.string(), "features": pa.list_(pa.float32()), "label": pa.bool_()})
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()}))
+_EXAMPLES = pa.schema(
+    {"draw": pa.int64(), "kind": pa.string(), "features": pa.list_(pa.float32()), "label": pa.bool_()}
+)
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class PiiDetector:
         overlapping candidates the likeliest is taken, and none that base spans cover already. A null
         text has no spans.
         """
-        return per_text(text, lambda texts: pa.array(self.find(_decoded(texts)), _ARROW_SPANS), _SPANS)
+        return per_text(text, lambda texts: pa.array(self.find(_decoded(texts)), _SPANS), _SPANS)
 
     def redact(self, text: Column) -> Column:
         """The text with each span replaced by its kind, like `<EMAIL>`; overlapping spans give one. Null stays null."""
@@ -42,7 +44,7 @@ class PiiDetector:
             decoded = _decoded(texts)
             return pa.array(map(_replace_spans, decoded, self.find(decoded)), pa.string())
 
-        return F.when(text.isNotNull(), per_text(text, redacted, "string"))
+        return F.when(text.isNotNull(), per_text(text, redacted, pa.string()))
 
     def find(self, texts: list[str]) -> list[list[Span]]:
         """The spans of each text of a batch."""
@@ -64,7 +66,7 @@ def fit_pii_detector(annotated: DataFrame, precision: float = 0.97, max_examples
     cannot reach it is never selected. Raises `ValueError` if either part has no candidate.
     """
     rows = annotated.select(F.xxhash64("text").alias("draw"), "text", "spans").where("text IS NOT NULL")
-    candidates = rows.mapInArrow(_labelled_candidates, "draw long, kind string, features array<float>, label boolean")
+    candidates = rows.mapInArrow(_labelled_candidates, from_arrow_schema(_EXAMPLES))
     examples = candidates.orderBy("draw", "features", "label").limit(max_examples).toArrow()
     held_out = examples["draw"].to_numpy() % 3 == 0
     if held_out.all() or not held_out.any():
@@ -75,7 +77,8 @@ def fit_pii_detector(annotated: DataFrame, precision: float = 0.97, max_examples
     trees = calibrated(boost(table[~held_out], labels[~held_out]), table[held_out], labels[held_out])
     probabilities = trees.probabilities(table)
     of_kind = {kind: held_out & (kinds == kind) for kind in KINDS}
-    return PiiDetector(trees, {kind: threshold_for(probabilities[own], labels[own], precision) for kind, own in of_kind.items()})
+    thresholds = {kind: threshold_for(probabilities[own], labels[own], precision) for kind, own in of_kind.items()}
+    return PiiDetector(trees, thresholds)
 
 
 def _labelled_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +89,7 @@ def _labelled_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             for span in propose(text):
                 values = np.array(features(text, span), np.float32)
                 examples.append({"draw": draw, "kind": span.kind, "features": values, "label": span in truth})
-        yield pa.RecordBatch.from_pylist(examples, _ARROW_EXAMPLES)
+        yield pa.RecordBatch.from_pylist(examples, _EXAMPLES)
 
 
 def _decoded(texts: Texts) -> list[str]:

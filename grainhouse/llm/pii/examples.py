@@ -18,6 +18,7 @@ ANNOTATED = "text string, spans array<struct<kind: string, start: long, end: lon
 _WORDS = "anna ben carla dev info office post river stone maple the of and with some here was for very item".split()
 _DATES = ["19##-0N-1#", "1#/0N/19##", "0N.1#.200#", "N/1#/##", "1# March 19##", "June N, 19##", "200#-1#-2#"]
 _HASHES = ["x" * 32, "x" * 40, "x" * 64]
+_KEYS = ["*#" * 12, "**#*" * 10, "U#" * 20]
 
 # Per kind: formats, and the phrases that come before them. An empty phrase means that the format speaks for itself.
 _PERSONAL = [
@@ -26,14 +27,15 @@ _PERSONAL = [
     ("ip", ["1##.N#.#.1##", "N#.1##.N#.N#", "2001:db8:xxxx::xxx", ":".join(["xxxx"] * 8)], ["", "", "IP", "client"]),
     ("card", ["4### #### #### ####", "5###-####-####-####", "4###.####.####.####"], ["", "", "card", "Visa:"]),
     ("card", ["N" + "#" * 15, "37## ###### #####"], ["", "credit card number", "card:"]),
-    ("phone", ["(N##) N##-####", "N##-N##-####", "N##.N##.####", "+N# ## #### ####", "+1 (N##) N##-####"], ["", "call"]),
+    ("phone", ["(N##) N##-####", "N##-N##-####", "N##.N##.####"], ["", "call"]),
+    ("phone", ["+N# ## #### ####", "+1 (N##) N##-####"], ["", "call"]),
     ("phone", ["0N## ######", "0N ## ## ## ##", "0N#/#######", "N#########", "N##-####"], ["Tel.", "phone:", "fax"]),
     ("phone", ["N## N## ####", "0N# #### ####", "00N# ### #######"], ["call us on", "mobile number is", "phone"]),
     ("ssn", ["1##-N#-N###", "4##-N#-N###", "5##-#N-###N"], ["", "SSN", "social security number:"]),
     ("ssn", ["2########", "3## ## ####"], ["SSN:", "social security no."]),
     ("iban", ["DE## #### #### #### #### ##", "GB##UUUU##############", "FR" + "#" * 25], ["", "IBAN", "account:"]),
     ("secret", ["AKIA" + "U#UU" * 4, "ghp_" + "*" * 35 + "#", "sk_live_#" + "*" * 23], ["", "key:"]),
-    ("secret", [*_HASHES, "*#" * 12, "**#*" * 10, "U#" * 20], ['token = "', "api_key=", "secret: '", "Bearer", "password"]),
+    ("secret", [*_HASHES, *_KEYS], ['token = "', "api_key=", "secret: '", "Bearer", "password"]),
     ("birthdate", _DATES, ["born", "born on", "date of birth:", "DOB"]),
 ]
 _HARMLESS = [
@@ -41,10 +43,12 @@ _HARMLESS = [
     (["#" * length for length in range(7, 21)], ["", "", "order", "ref:", "tracking no.", "timestamp ="]),
     (["N##-N##-####", "###-##-####", "#### #### #### ####"], ["part", "serial:", "invoice", "SKU"]),
     (["978-#-###-#####-#", "N ### ###", "N# ### ### ###", "N.###.###", "#.########", "19##-20##"], ["", "total"]),
-    (["## ## ## ## ##", "19## 19## 20## 20##", "# # # # # # # #", "20##-0N-1# 1#:##", "1#:##:##", "N##.N#.9##.#"], [""]),
+    (["## ## ## ## ##", "19## 19## 20## 20##", "# # # # # # # #"], [""]),
+    (["20##-0N-1# 1#:##", "1#:##:##", "N##.N#.9##.#"], [""]),
     (["N.#.#.##", "1#.#.###.#"], ["version", "build", "section"]),
     ([*_HASHES, "xxxxxxxx-xxxx-xxxx-xxxx-xxxxxxxxxxxx", "**#*" * 8], ["", "commit", "checksum:", 'sha = "']),
-    (["W/W/20##/W-W-W-W", "W_W_W_W_W_##", "W@2x.png", "W@1.#.##", "W at W.W #", "W at N.##", "UU## #### #### ##"], [""]),
+    (["W/W/20##/W-W-W-W", "W_W_W_W_W_##", "UU## #### #### ##"], [""]),
+    (["W@2x.png", "W@1.#.##", "W at W.W #", "W at N.##"], [""]),
 ]
 _ENDINGS = ["", "", "", ".", ",", '"', "!", ")", "\n", " 12/29", " (2)"]
 
@@ -69,7 +73,8 @@ def _personal(random: Random) -> dict:
 def _harmless(random: Random) -> dict:
     formats, phrases = random.choice(_HARMLESS)
     before, after = _surroundings(random.choice(phrases), random)
-    return {"text": before + _fill(random.choice(formats), random, lambda value: not is_card(value)) + after, "spans": []}
+    value = _fill(random.choice(formats), random, lambda value: not is_card(value))
+    return {"text": before + value + after, "spans": []}
 
 
 def _fill(format_: str, random: Random, accept: Callable[[str], bool]) -> str:

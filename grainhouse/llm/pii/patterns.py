@@ -33,8 +33,9 @@ class Span(NamedTuple):
 def base_spans(text: str) -> list[Span]:
     """Per kind, the leftmost matches that do not overlap. A match that fails its check is dropped, not shortened."""
     spans = [Span("email", *match.span()) for match in _emails(text)]
+    numeric = (("ip", _IP_AT_RUN_START, is_ipv4), ("card", _CARD, is_card), ("phone", _PHONE, is_phone))
     for stretch in re.finditer(_NUMERIC_STRETCH, text):
-        for kind, pattern, passes in (("ip", _IP_AT_RUN_START, is_ipv4), ("card", _CARD, is_card), ("phone", _PHONE, is_phone)):
+        for kind, pattern, passes in numeric:
             matches = re.compile(pattern).finditer(text, *stretch.span())
             spans += [Span(kind, *match.span()) for match in matches if passes(match[0])]
     return spans

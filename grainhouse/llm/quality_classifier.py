@@ -29,7 +29,7 @@ class QualityClassifier:
 
     def score(self, text: Column) -> Column:
         """The probability of label 1, from the whole text. A null or empty text gets the intercept's."""
-        return per_text(text, self._probabilities, "double")
+        return per_text(text, self._probabilities, pa.float64())
 
     def _probabilities(self, texts: Texts) -> pa.Array:
         families, n_words = _features(texts, len(self.weights) - 1)
@@ -75,7 +75,8 @@ def fit_quality_classifier(
     null, contradict each other or lack a document are ignored; without any, every score is 0.5.
     The model does not depend on the order or partitioning of the rows.
     """
-    examples = materialize(_examples(id_and_text(docs), labels.select("doc_id", F.col(label).alias("label")), max_examples))
+    labels = labels.select("doc_id", F.col(label).alias("label"))
+    examples = materialize(_examples(id_and_text(docs), labels, max_examples))
     shards = (examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _SHARD_BYTES + 1
     sharded = examples.withColumn("shard", F.pmod("draw", F.lit(shards)))
     z, n = np.zeros(buckets + 1), np.zeros(buckets + 1)

@@ -48,7 +48,7 @@ def measure(docs: DataFrame, stratum: Column) -> DataFrame:
     lines with a word that equal an earlier line, and `n_repeat_words` the words in windows of eight
     that the text holds more than once. A null text has no words. Store the result to use it twice.
     """
-    counts = per_text(F.col("text"), _count, ", ".join(f"{name} long" for name in _COUNTS))
+    counts = per_text(F.col("text"), _count, pa.struct(dict.fromkeys(_COUNTS, pa.int64())))
     measured = docs.select("doc_id", stratum.cast("string").alias("stratum"), counts.alias("counts"))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     return measured.select("doc_id", "stratum", "counts.*").withColumn(

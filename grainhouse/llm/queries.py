@@ -84,7 +84,8 @@ def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     measured = materialize(measure(read_table(spark, sf_dir, "documents"), stratum=F.col("lang")))
     judged = judge(measured, calibrate(measured, read_table(spark, sf_dir, "labels")))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:

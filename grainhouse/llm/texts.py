@@ -12,6 +12,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from grainhouse.llm.ragged import batches, mix, offsets_of, ranges, row_sums
 
@@ -138,11 +139,11 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
 
 
 def per_text(
-    text: Column, compute: Callable[[Texts], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+    text: Column, compute: Callable[[Texts], pa.Array], returns: pa.DataType, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """A column of the type `returns`, computed from slices of the texts by an Arrow function."""
 
     def over_slices(column):
         return pa.concat_arrays([compute(texts) for texts in Texts.of(column).slices(slice_bytes)])
 
-    return F.arrow_udf(over_slices, returns)(text)
+    return F.arrow_udf(over_slices, from_arrow_type(returns))(text)

@@ -38,7 +38,7 @@ class TokenCounter:
 
     def count(self, text: Column) -> Column:
         """The number of tokens of the whole text, without begin or end tokens; 0 for a null or empty one."""
-        return per_text(text, lambda texts: pa.array(self.count_texts(texts)), "long", _SLICE_BYTES)
+        return per_text(text, lambda texts: pa.array(self.count_texts(texts)), pa.int64(), _SLICE_BYTES)
 
     def count_texts(self, texts: Texts) -> np.ndarray:
         """The number of tokens of each text of a batch."""

@@ -65,7 +65,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_revisit_bytes:
     row is written again. Returns the `path` of each archive; only files on this list count.
     """
     folder = _made_folder(pages.sparkSession, folder)
-    pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("html"))
+    pages = pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(nvl(html, '')) AS html")
     revisits = exact_copies(pages.where(F.octet_length("html") >= min_revisit_bytes), "page_id", F.col("html"), F.max)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +101,8 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 1) -> Data
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([_normalise(path, folder, level) for path in batch["path"].to_pylist()], schema)
+            outcomes = [_normalise(path, folder, level) for path in batch["path"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(outcomes, schema)
 
     sources = archives.select("path").dropna().distinct().repartition(shuffle_partitions(archives))
     return materialize(sources.mapInArrow(normalise, _OUTCOMES))

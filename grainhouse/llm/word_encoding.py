@@ -80,8 +80,9 @@ class Encoder:
         if self._plain_words is None:
             return self._by_library(units)
         plain = _are_plain(units)
-        both = _one_after_another([self._plain_words.encode(units.filter(plain)), self._by_library(units.filter(~plain))])
-        return take_rows(*both, np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
+        parts = [self._plain_words.encode(units.filter(plain)), self._by_library(units.filter(~plain))]
+        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        return take_rows(*_one_after_another(parts), places)
 
     def _by_library(self, units: pa.Array) -> Ids:
         parts = []

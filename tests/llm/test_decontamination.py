@@ -11,9 +11,11 @@ from tests.llm.corpora import ODD_TEXTS, prose
 
 BENCHMARK = "item_id bigint, text string"
 
-QUESTION = "{} walks {} {} to the market and {} walks {} {} to school. How much further than {} does {} walk after {} days?"
+QUESTION = (
+    "{} walks {} {} to the market and {} walks {} {} to school. How much further than {} does {} walk after {} days?"
+)
 ASKED = QUESTION.format("Alice", 12, "km", "Bob", 7, "km", "Bob", "Alice", 12)
-FACT = "the river that flows through the old valley carries more water in spring than in any other season of the long year"
+FACT = "the river that flows through the old valley carries more water in spring than in any other season of the year"
 SERIES = "3 5 8 13 21 34 55 89 144 233 377"
 ITEMS = [(1, ASKED), (2, FACT), (2, FACT), (3, SERIES), (4, None), (5, ""), (6, "too short to tell"), (None, "x y")]
 
@@ -55,10 +57,11 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(planted, fram
 def test_covered_words_match_brute_force(documents, frame):
     random = Random(9)
     items = [prose(random, 40).split() for _ in range(5)]
-    texts = [
-        [word for _ in range(3) for word in random.choice(items)[random.randrange(25) :][: random.randint(5, 30)] + ["gap"]]
-        for _ in range(40)
-    ]
+
+    def excerpt():
+        return random.choice(items)[random.randrange(25) :][: random.randint(5, 30)]
+
+    texts = [[*excerpt(), "gap", *excerpt(), "gap", *excerpt()] for _ in range(40)]
     expected = []
     for doc_id, words in enumerate(texts):
         windows = [words[start : start + 8] for start in range(len(words) - 7)]

@@ -28,13 +28,14 @@ def test_every_wording_is_found_as_its_own_licence_and_no_other(scan):
 def test_spans_are_code_points_and_reach_the_end_of_a_long_text(scan):
     text = f"😀 é Under the MIT license. {prose(Random(11), 300_000)} (CC BY-NC-SA 4.0), all rights reserved"
     (matches,) = scan([text])
-    assert [text[match.start : match.end] for match in matches] == ["the MIT license", "CC BY-NC-SA 4.0", "all rights reserved"]
+    found = [text[match.start : match.end] for match in matches]
+    assert found == ["the MIT license", "CC BY-NC-SA 4.0", "all rights reserved"]
 
 
 def test_edited_and_shortened_texts_report_their_coverage(scan):
     words = TEMPLATES["MIT"][0].split()
-    texts = [edited(Random(12), " ".join(words), 15), " ".join(words[:120]), "\n# ".join(words * 2), " ".join(words[:40])]
-    (changed,), (shortened,), twice, fragment = scan(texts)
+    parts = [" ".join(words[:120]), "\n# ".join(words * 2), " ".join(words[:40])]
+    (changed,), (shortened,), twice, fragment = scan([edited(Random(12), " ".join(words), 15), *parts])
     assert changed.license == shortened.license == "MIT"
     assert 0.85 < changed.coverage < 0.95 and 0.7 < shortened.coverage < 0.78
     assert [match.coverage for match in twice] == [1.0, 1.0]

@@ -19,8 +19,8 @@ PIECES = "doc_id bigint, piece int, length bigint, item string, offset string"
 
 def sequences_of(packed, capacity):
     """The ids in each sequence, after checking that it has no gap and is not too long."""
-    sequences = []
-    for _, rows in groupby(rows_of(packed.fillna(0, "length"), "sequence_id", "offset", "length", "doc_id"), lambda row: row[0]):
+    sequences, placed = [], rows_of(packed.fillna(0, "length"), "sequence_id", "offset", "length", "doc_id")
+    for _, rows in groupby(placed, key=lambda row: row[0]):
         _, offsets, lengths, ids = zip(*rows)
         *starts, end = accumulate(lengths, initial=0)
         assert list(offsets) == starts and end <= capacity
@@ -62,7 +62,8 @@ def test_merging_up_the_tree_wins_back_what_small_groups_waste(frame):
     assert sorted(doc_id for ids in sequences for doc_id in ids) == list(range(3000))
     assert len(sequences) <= 1.06 * sum(row[2] for row in rows) / 1000
     assert len(sequences) < 0.8 * len(sequences_of(pack(frame(PIECES, rows), 1000, group_size=30, nearly_full=0), 1000))
-    assert set(sequences) == set(sequences_of(pack(frame(PIECES, rows[::-1]).repartition(3), 1000, group_size=30), 1000))
+    reordered = frame(PIECES, rows[::-1]).repartition(3)
+    assert set(sequences) == set(sequences_of(pack(reordered, 1000, group_size=30), 1000))
 
 
 def test_bins_that_can_never_merge_end_the_tree(frame):

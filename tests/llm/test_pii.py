@@ -29,7 +29,12 @@ REDACTIONS = [
     (f'token = "{"0f3a9c1e" * 5}"', 'token = "<SECRET>"'),
     ("She was born on 14 March 1981.", "She was born on <BIRTHDATE>."),
 ]
-HARMLESS = [f"fixed in commit {'0f3a9c1e' * 5}", "published 14 March 1981", "order 4111111111111112", "at 12:30:45, CC BY 4.0"]
+HARMLESS = [
+    f"fixed in commit {'0f3a9c1e' * 5}",
+    "published 14 March 1981",
+    "order 4111111111111112",
+    "at 12:30:45, CC BY 4.0",
+]
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +55,12 @@ def plain_spans(text):
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and luhn(digits(value))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
-    return {(kind, *hit.span()) for kind, (pattern, ok) in kinds.items() for hit in re.finditer(pattern, text) if ok(hit[0])}
+    return {
+        (kind, *match.span())
+        for kind, (pattern, passes) in kinds.items()
+        for match in re.finditer(pattern, text)
+        if passes(match[0])
+    }
 
 
 @settings(deadline=None, database=None, max_examples=1000)
@@ -73,19 +83,22 @@ def test_held_out_sentences_are_redacted_precisely_and_better_than_by_the_patter
         )
 
     assert recall(found) >= 0.95 > 2 * recall([base_spans(example.text) for example in examples])
-    assert np.mean([any(span.probability for span in own) for row, own in zip(examples, found) if not row.spans]) <= 0.02
+    false_alarms = [any(span.probability for span in own) for row, own in zip(examples, found) if not row.spans]
+    assert np.mean(false_alarms) <= 0.02
 
 
 def test_redaction_follows_format_and_context(detector, documents):
     cases = [*REDACTIONS, *((text, text) for text in [*HARMLESS, *ODD_TEXTS])]
     docs = documents([(number, text) for number, (text, _) in enumerate(cases)])
-    assert [text for _, text in rows_of(docs.select("doc_id", detector.redact(F.col("text"))))] == [text for _, text in cases]
+    redacted = rows_of(docs.select("doc_id", detector.redact(F.col("text"))))
+    assert redacted == [(number, text) for number, (_, text) in enumerate(cases)]
 
 
 def test_base_spans_stay_even_where_they_overlap(detector, documents):
     docs = documents([(1, "é +4111 1111 1117@x.y"), (2, None)])
     (_, spans), (_, none) = rows_of(docs.select("doc_id", detector.spans(F.col("text"))))
-    assert [span[:3] for span in spans if span.probability is None] == [("phone", 2, 17), ("card", 3, 17), ("email", 13, 21)]
+    base = [span[:3] for span in spans if span.probability is None]
+    assert base == [("phone", 2, 17), ("card", 3, 17), ("email", 13, 21)]
     assert none == []
     assert documents([]).select(detector.spans(F.col("text"))).collect() == []
 

@@ -31,7 +31,7 @@ def spoiled(random, text):
 def labelled():
     random = Random(5)
     texts = [prose(random, random.randint(30, 300)) for _ in range(600)]
-    return [(number, text, 1) if number % 4 else (number, spoiled(random, text), 0) for number, text in enumerate(texts)]
+    return [(at, text, 1) if at % 4 else (at, spoiled(random, text), 0) for at, text in enumerate(texts)]
 
 
 @pytest.fixture(scope="module")

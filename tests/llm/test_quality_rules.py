@@ -39,7 +39,9 @@ def test_counts_match_plain_python(documents):
     assert rows_of(measured, *COLUMNS) == [(number, *plain_counts(text or "")) for number, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize(("trials", "rate", "level"), [(0, 0.1, 0.05), (28, 0.1, 0.05), (29, 0.1, 0.05), (900, 0.02, 0.002)])
+@pytest.mark.parametrize(
+    ("trials", "rate", "level"), [(0, 0.1, 0.05), (28, 0.1, 0.05), (29, 0.1, 0.05), (900, 0.02, 0.002)]
+)
 def test_tolerated_errors_follow_the_exact_binomial_tail(trials, rate, level):
     chance = Fraction(str(rate))
     masses = [comb(trials, errors) * chance**errors * (1 - chance) ** (trials - errors) for errors in range(20)]
@@ -51,7 +53,8 @@ def test_a_certified_cutoff_rarely_rejects_more_than_promised():
     for _ in range(300):
         # Good documents are spread evenly, and so many bad ones lie everywhere that only the test restrains the cutoff.
         good = np.bincount(random.integers(1, 201, 500), minlength=201)
-        histogram = pa.table({"stratum": ["s"] * 201, "rule": ["r"] * 201, "steps": range(201), "good": good, "bad": [99] * 201})
+        names = dict.fromkeys(["stratum", "rule"], ["any"] * 201)
+        histogram = pa.table({**names, "steps": range(201), "good": good, "bad": [99] * 201})
         cutoff = _choose_cutoff(histogram, rate=0.1, level=0.05)["cutoff"][0].as_py()
         assert cutoff < 0.99
         broken += cutoff < 0.9
@@ -75,6 +78,12 @@ def test_each_stratum_gets_its_own_cutoff_and_thin_ones_are_pooled(frame):
 @pytest.mark.parametrize("labels", [[], [(1, 1), (1, 1), (2, 0), (3, None), (None, 0)]])
 def test_without_enough_evidence_only_the_base_rules_reject(documents, frame, labels):
     text = prose(Random(19), 50)
-    measured = measure(documents([(1, text), (2, text.replace(" ", "### ")), (3, None), (None, text)]), F.col("stratum"))
+    docs = documents([(1, text), (2, text.replace(" ", "### ")), (3, None), (None, text)])
+    measured = measure(docs, F.col("stratum"))
     verdicts = judge(measured, calibrate(measured, frame(LABELS, labels)))
     assert rows_of(verdicts, "doc_id", "kept") == [(1, True), (2, True), (3, False), (None, True)]
+
+
+def test_no_documents_give_no_verdicts(documents, frame):
+    measured = measure(documents([]), F.lit("all"))
+    assert judge(measured, calibrate(measured, frame(LABELS, [(1, 1)]))).collect() == []

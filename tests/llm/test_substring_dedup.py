@@ -23,7 +23,8 @@ def test_induced_sorting_and_common_prefixes_match_brute_force(unit, repeats):
     order = suffix_array(data)
     suffixes = [text[start:] for start in order]
     assert suffixes == sorted(text[start:] for start in range(len(text)))
-    assert permuted_lcp(data, order)[order].tolist() == [len(commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
+    common = [len(commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
+    assert permuted_lcp(data, order)[order].tolist() == common
 
 
 def brute_force(rows, length):
@@ -53,7 +54,7 @@ def results_of(frame):
 
 def overlapping_texts():
     random = Random(1)
-    passage, line, original = prose(random, 60), prose(random, 30).encode()[:120].decode(errors="ignore"), prose(random, 300)
+    passage, line, original = prose(random, 60), prose(random, 30), prose(random, 300)
     return [
         *ODD_TEXTS * 2,
         "a" * 49,

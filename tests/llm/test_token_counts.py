@@ -28,8 +28,8 @@ def library():
 
 def test_odd_and_long_texts_are_counted_like_the_library_does(counter, library, documents):
     random = Random(21)
-    texts = [*ODD_TEXTS * 2, prose(random, 200_000), "".join(random.choices("etaoin", k=50_000)), "=" * 9999, " " * 5000]
-    texts += [f"x{' ' * spaces}y{' ' * spaces}" for spaces in range(40)]
+    texts = [*ODD_TEXTS * 2, prose(random, 200_000), "".join(random.choices("etaoin", k=50_000)), "=" * 9999]
+    texts += [f"x{' ' * spaces}y{' ' * spaces}" for spaces in [*range(40), 5000]]
     counted = documents(list(enumerate(texts))).select("doc_id", counter.count(F.col("text")))
     assert rows_of(counted) == [(number, len(library.encode(text or ""))) for number, text in enumerate(texts)]
 

@@ -20,8 +20,8 @@ TRAP = "<p>é</p>\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
 
 
 def foreign_record(number, content):
-    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:x:{number}>\r\nContent-Length: {len(content)}\r\n\r\n"
-    return head.encode() + content + b"\r\n\r\n"
+    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:x:{number}>\r\n"
+    return f"{head}Content-Length: {len(content)}\r\n\r\n".encode() + content + b"\r\n\r\n"
 
 
 def local(uri):
@@ -47,7 +47,8 @@ def test_pages_come_back_and_copies_revisit_the_largest_id(round_trip, monkeypat
     for page_id, html, original in [*pages, (None, TRAP, None)]:
         payload = (html or "").encode()
         kind = ("revisit", f"<urn:page:{original}>", None) if original else ("response", None, payload)
-        expected.append((f"<urn:page:{page_id}>", *kind, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()))
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((f"<urn:page:{page_id}>", *kind, len(payload), digest))
     records = round_trip([(page_id, "http://example.com/", html) for page_id, html, _ in [*pages, (None, TRAP, None)]])
     columns = ("record_id", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest")
     assert rows_of(records, *columns) == sorted(expected)
