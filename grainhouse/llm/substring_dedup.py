@@ -16,11 +16,20 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from grainhouse.llm.blocks import BLOCK_BYTES, addressed, corpus_counts, into_blocks
-from grainhouse.llm.ragged import as_lists, distinct_per_row, from_lists, mix, offsets_of, ranges, row_sums, run_offsets
+from grainhouse.llm.ragged import (
+    as_lists,
+    distinct_per_row,
+    excerpts,
+    from_lists,
+    mix,
+    offsets_of,
+    ranges,
+    row_sums,
+    run_offsets,
+)
 from grainhouse.llm.rows import id_and_text
 from grainhouse.llm.suffix_arrays import permuted_lcp, suffix_array
 from grainhouse.llm.texts import Texts, eight_bytes, hash_spans
@@ -31,6 +40,15 @@ _WINDOWS_AT_ONCE = 1 << 16
 _LATEST = np.iinfo(np.int64).max
 
 _PARCELS = "shard long, starts array<int>, windows array<short>, doc_ids array<long>, texts array<binary>, block long"
+_ARROW_PARCELS = pa.schema(
+    {
+        "shard": pa.int64(),
+        "starts": pa.list_(pa.int32()),
+        "windows": pa.list_(pa.int16()),
+        "doc_ids": pa.list_(pa.int64()),
+        "texts": pa.list_(pa.binary()),
+    }
+)
 _SPANS = "block long, starts array<int>, ends array<int>"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -83,11 +101,16 @@ def _together(parts: list[_Passages]) -> _Passages:
     return _Passages(*map(np.concatenate, zip(*((part.starts, part.windows, part.anchors) for part in parts))))
 
 
-def _passages(texts: Texts, length: int) -> _Passages:
-    """All windows that lie inside a text, in runs with one anchor."""
+def _is_window(texts: Texts, length: int) -> np.ndarray:
+    """For each byte, whether a whole window of its text starts there."""
     sizes = np.diff(texts.offsets)
     inside = np.maximum(sizes - length + 1, 0)
-    is_window = np.repeat(np.tile([True, False], len(texts)), np.column_stack([inside, sizes - inside]).ravel())
+    return np.repeat(np.tile([True, False], len(texts)), np.column_stack([inside, sizes - inside]).ravel())
+
+
+def _passages(texts: Texts, length: int) -> _Passages:
+    """All windows that lie inside a text, in runs with one anchor."""
+    is_window = _is_window(texts, length)
     parts = [_Passages(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
     for first in range(0, len(texts.data) - length + 1, _WINDOWS_AT_ONCE):
         data = texts.data[first : first + _WINDOWS_AT_ONCE + length - 1]
@@ -134,21 +157,21 @@ class _Sender:
 
     def parcels(self, common: _Passages, hot: _Passages) -> pa.Table:
         """One row per shard. A passage that an earlier document of this block holds travels without its text."""
-        hot_repeats = self._text_if_earliest(hot).is_null().to_numpy(zero_copy_only=False)
+        _, hot_repeats = self._texts_and_repeats(hot)
         passages = _together([common, self._single_windows(hot[~hot_repeats])])
-        texts = pa.concat_arrays([self._text_if_earliest(passages), pa.nulls(hot_repeats.sum(), pa.binary())])
-        passages = _together([passages, hot[hot_repeats]])
+        texts, repeats = self._texts_and_repeats(passages)
+        passages, repeats = _together([passages, hot[hot_repeats]]), np.append(repeats, hot_repeats[hot_repeats])
         doc_ids = self._doc_ids(passages)
         # A repeat that is known already can pass through any shard, so copies do not gather in one.
-        routes = np.where(texts.is_null(), mix(doc_ids), passages.anchors)
+        routes = np.where(repeats, mix(doc_ids), passages.anchors)
         return addressed(
             "shard",
             routes % self.shards,
             starts=passages.starts.astype(np.int32),
             windows=passages.windows.astype(np.int16),
             doc_ids=doc_ids,
-            texts=texts,
-        )
+            texts=pa.DictionaryArray.from_arrays(np.arange(len(repeats)), texts, mask=repeats),
+        ).cast(_ARROW_PARCELS)
 
     def _doc_ids(self, passages: _Passages) -> np.ndarray:
         return self.doc_ids[np.searchsorted(self.texts.offsets, passages.starts, "right") - 1]
@@ -158,14 +181,11 @@ class _Sender:
         hashes = hash_spans(self.texts.data, starts, np.full(len(starts), self.length))
         return _Passages(starts, np.ones_like(starts), hashes)
 
-    def _text_if_earliest(self, passages: _Passages) -> pa.Array:
-        sizes = passages.windows + self.length - 1
-        width = sizes.max(initial=1)
-        padded = sliding_window_view(np.append(self.texts.data, np.zeros(width, np.uint8)), width)[passages.starts]
-        texts = Texts(padded[np.arange(width) < sizes[:, None]], offsets_of(sizes)).to_arrow()
+    def _texts_and_repeats(self, passages: _Passages) -> tuple[pa.Array, np.ndarray]:
+        texts = Texts(*excerpts(self.texts.data, passages.starts, passages.windows + self.length - 1)).to_arrow()
         doc_ids = self._doc_ids(passages)
-        distinct, numbers, earliest = _distinct_texts(texts, doc_ids)
-        return distinct.take(pa.array(numbers, mask=doc_ids > earliest[numbers]))
+        _, numbers, earliest = _distinct_texts(texts, doc_ids)
+        return texts, doc_ids > earliest[numbers]
 
 
 def _distinct_texts(texts: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -187,9 +207,9 @@ def _repeats_in_shard(parcels: pa.Table, length: int) -> pa.Table:
 
     distinct, numbers, earliest = _distinct_texts(texts.drop_null(), doc_ids[asked])
     shard = Texts.of(distinct)
-    first_holders = _first_holders(shard, earliest, length)
+    first_holders = _first_holders(shard, earliest, ranges(shard.offsets[numbers], windows[asked]), length)
     passage, within = np.repeat(asked, windows[asked]), ranges(0, windows[asked])
-    repeated = first_holders[ranges(shard.offsets[numbers], windows[asked])] < doc_ids[passage]
+    repeated = first_holders < doc_ids[passage]
     runs = run_offsets(passage, repeated)
     firsts, counts = runs[:-1][repeated[runs[:-1]]], np.diff(runs)[repeated[runs[:-1]]]
 
@@ -198,15 +218,17 @@ def _repeats_in_shard(parcels: pa.Table, length: int) -> pa.Table:
     return addressed("block", blocks[np.concatenate([known, passage[firsts]])], starts=span_starts, ends=span_ends)
 
 
-def _first_holders(shard: Texts, doc_ids: np.ndarray, length: int) -> np.ndarray:
-    """For each position of a shard, the earliest document in which the window from there on is found."""
-    sizes = np.diff(shard.offsets)
-    holders = np.repeat(doc_ids, sizes)
-    holders[np.repeat(shard.offsets[1:], sizes) - np.arange(len(holders)) < length] = _LATEST
+def _first_holders(shard: Texts, doc_ids: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
+    """For each of the `windows` of a shard, given by its start, the earliest document in which it is found."""
+    documents, ranks = np.unique(np.append(doc_ids, _LATEST), return_inverse=True)
+    holders = np.repeat(ranks[:-1].astype(np.int32), np.diff(shard.offsets))
+    holders[~_is_window(shard, length)] = ranks[-1]
     order = suffix_array(shard.data)
-    runs = np.flatnonzero(permuted_lcp(shard.data, order)[order] < length)
-    holders[order] = np.repeat(np.minimum.reduceat(holders[order], runs), np.diff(runs, append=len(order)))
-    return holders
+    runs = np.cumsum(permuted_lcp(shard.data, order)[order] < length, dtype=np.int32)
+    earliest = np.full(runs[-1] + 1, ranks[-1], np.int32)
+    np.minimum.at(earliest, runs, holders[order])
+    holders[order] = earliest[runs]
+    return documents[holders[windows]]
 
 
 def _cut_out(block: pa.Table, spans: pa.Table) -> pa.Table:
@@ -218,12 +240,12 @@ def _cut_out(block: pa.Table, spans: pa.Table) -> pa.Table:
     starts, ends = texts.runs(covered)
     offsets = np.searchsorted(starts, texts.offsets)
     origins = np.repeat(texts.offsets[:-1], np.diff(offsets))
-    sizes = np.diff(texts.offsets)
+    sizes, removed = np.diff(texts.offsets), [starts - origins, ends - origins]
     return pa.table(
         {
             "doc_id": block["doc_id"],
             "n_bytes": sizes,
-            "removed": as_lists(pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"]), offsets),
+            "removed": as_lists(pa.StructArray.from_arrays(removed, ["start", "end"]), offsets),
             "kept": Texts(texts.data[~covered], offsets_of(sizes - row_sums(ends - starts, offsets))).to_arrow(),
         }
     )

@@ -6,10 +6,11 @@ and Puglisi, 2009), arranged so that numpy handles many suffixes in each step.
 
 import numpy as np
 
-from grainhouse.llm.ragged import offsets_of, ranges, row_sums
+from grainhouse.llm.ragged import offsets_of
 from grainhouse.llm.texts import eight_bytes
 
 _AWAITED = -1
+_TURNS = np.arange(1 << 14)
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -26,13 +27,12 @@ def permuted_lcp(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     the other suffixes are compared, eight bytes at a time.
     """
     size = len(data)
-    positions = np.arange(size)
-    neighbours = np.full(size, size)
+    neighbours = np.full(size, size, np.int32)
     neighbours[order[1:]] = order[:-1]
-    byte_before = np.concatenate([[-1], data[:-1], [-2]]).astype(np.int16)
+    byte_before = np.concatenate([[-1], data[:-1], [-2]], dtype=np.int16)
     irreducible = np.flatnonzero(byte_before[:size] != byte_before[neighbours])
 
-    eights, match_ends = eight_bytes(data), np.zeros(size, np.int64)
+    eights, match_ends = eight_bytes(data), np.zeros(size, np.int32)
     one, other = irreducible, neighbours[irreducible]
     while len(irreducible):
         difference = eights[one] ^ eights[other]
@@ -40,7 +40,7 @@ def permuted_lcp(data: np.ndarray, order: np.ndarray) -> np.ndarray:
         match_ends[irreducible] = one + equal
         going = equal == 8
         irreducible, one, other = irreducible[going], one[going] + 8, other[going] + 8
-    return np.maximum.accumulate(match_ends) - positions
+    return np.maximum.accumulate(match_ends) - np.arange(size, dtype=np.int32)
 
 
 def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
@@ -52,12 +52,24 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     numbers = np.full(len(symbols), -1, np.int32)
     numbers[leftmost] = np.arange(len(leftmost))
 
-    order = numbers[_induce(symbols, smaller, leftmost)]
+    buckets = _Buckets(symbols, smaller)
+    order = numbers[buckets.induce(leftmost)]
     order = order[order >= 0]
-    names = _name_substrings(symbols, leftmost, order)
-    if names.max() + 1 < len(names):
-        order = _sort_suffixes(names)
-    return _induce(symbols, smaller, leftmost[order])
+    _break_ties(order, _name_substrings(symbols, leftmost, order))
+    return buckets.induce(leftmost[order])
+
+
+def _break_ties(order: np.ndarray, names: np.ndarray) -> None:
+    """Where `order` has substrings of equal name, sort them by the names that follow, recursively.
+
+    A comparison ends at the first unique name, so only that one of a run of them enters the recursion.
+    """
+    tied = (np.bincount(names) > 1)[names]
+    if tied.any():
+        needed = np.flatnonzero(tied | np.roll(tied, 1) | (names == 0))
+        renamed = np.cumsum(np.bincount(names[needed]) > 0, dtype=np.int32) - 1
+        by_suffix = needed[_sort_suffixes(renamed[names[needed]])]
+        order[tied[order]] = by_suffix[tied[by_suffix]]
 
 
 def _classify(symbols: np.ndarray) -> np.ndarray:
@@ -70,30 +82,41 @@ def _classify(symbols: np.ndarray) -> np.ndarray:
 def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
     """The rank of each substring from one leftmost-smaller position to the next, given their sorted `order`."""
     starts, lengths = leftmost[order], (np.diff(leftmost, append=len(symbols) - 1) + 1)[order]
-    alike = np.flatnonzero(lengths[1:] == lengths[:-1]) + 1
-    sizes = lengths[alike]
-    mismatches = symbols[ranges(starts[alike], sizes)] != symbols[ranges(starts[alike - 1], sizes)]
-    is_new = np.ones(len(order), bool)
-    is_new[alike] = row_sums(mismatches, offsets_of(sizes)) > 0
+    is_new = np.append(True, lengths[1:] != lengths[:-1])
+    alike, compared = np.flatnonzero(~is_new), 0
+    while len(alike):
+        differs = symbols[starts[alike] + compared] != symbols[starts[alike - 1] + compared]
+        is_new[alike[differs]] = True
+        compared += 1
+        alike = alike[~differs & (lengths[alike] > compared)]
     names = np.empty(len(order), np.int32)
     names[order] = np.cumsum(is_new) - 1
     return names
 
 
-def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Put `seeds` at the ends of their buckets; induce larger suffixes forwards, then smaller ones backwards."""
-    size = len(symbols)
-    parts = np.bincount(2 * symbols + smaller, minlength=2 * symbols.max() + 2)
-    bounds = offsets_of(parts)[::2]
-    for_smaller = np.repeat(np.arange(len(parts)) % 2 == 1, parts)
+class _Buckets:
+    """The suffix array as one bucket per symbol, with its larger suffixes in front of its smaller ones."""
+
+    def __init__(self, symbols: np.ndarray, smaller: np.ndarray):
+        parts = np.bincount(2 * symbols + smaller, minlength=2 * symbols.max() + 2)
+        bounds = offsets_of(parts)[::2]
+        self._symbols, self._heads, self._tails = symbols, bounds[:-1], len(symbols) - bounds[1:]
+        self._for_smaller = np.repeat(np.arange(len(parts)) % 2 == 1, parts)
+        narrow = symbols.astype(np.min_scalar_type(len(bounds)))
+        self._larger_before, self._smaller_before = np.roll(narrow * ~smaller, 1), np.roll(narrow * smaller, 1)
 
-    # A vacant slot holds suffix 0, from which nothing is induced.
-    order = np.where(for_smaller, 0, _AWAITED)
-    _append(order[::-1], size - bounds[1:], seeds[::-1], symbols[seeds[::-1]])
-    _sweep(order, bounds[:-1].copy(), np.roll(np.where(smaller, 0, symbols), 1))
-    order[1:][for_smaller[1:]] = _AWAITED
-    _sweep(order[::-1], size - bounds[1:], np.roll(np.where(smaller, symbols, 0), 1))
-    return order
+    def induce(self, seeds: np.ndarray) -> np.ndarray:
+        """Put `seeds` at the ends of their buckets; induce larger suffixes forwards, then smaller ones backwards."""
+        # A vacant slot holds suffix 0, from which nothing is induced.
+        order = np.where(self._for_smaller, np.int32(0), np.int32(_AWAITED))
+        seeds, tails = seeds[::-1], self._tails.copy()
+        for first in range(0, len(seeds), len(_TURNS)):
+            some = seeds[first : first + len(_TURNS)]
+            _append(order[::-1], tails, some, self._symbols[some])
+        _sweep(order, self._heads.copy(), self._larger_before)
+        order[1:][self._for_smaller[1:]] = _AWAITED
+        _sweep(order[::-1], self._tails.copy(), self._smaller_before)
+        return order
 
 
 def _sweep(order: np.ndarray, heads: np.ndarray, bucket_before: np.ndarray) -> None:
@@ -103,24 +126,23 @@ def _sweep(order: np.ndarray, heads: np.ndarray, bucket_before: np.ndarray) -> N
     """
     done, reach = 0, 256
     while done < len(order):
-        final = order[done : done + reach]
+        final = order[done : done + reach].astype(np.int64)
         first_awaited = final.argmin()
         if final[first_awaited] == _AWAITED:
             final = final[:first_awaited]
         buckets = bucket_before[final]
         (inducing,) = buckets.nonzero()
         _append(order, heads, final[inducing] - 1, buckets[inducing])
-        done, reach = done + len(final), min(3 * len(final) + 256, 1 << 15)
+        done, reach = done + len(final), min(3 * len(final) + 256, len(_TURNS))
 
 
 def _append(order: np.ndarray, heads: np.ndarray, suffixes: np.ndarray, buckets: np.ndarray) -> None:
     """Append `suffixes`, in the given order, to their buckets and advance the buckets' `heads`."""
-    turns = np.arange(len(suffixes))
-    queue = buckets.astype(np.int64) << 32 | turns
-    queue.sort()
-    buckets = queue >> 32
-    first_turns = turns.copy()
-    first_turns[1:] *= buckets[1:] != buckets[:-1]
-    slots = heads[buckets] + turns - np.maximum.accumulate(first_turns)
-    order[slots] = suffixes[queue & 0xFFFFFFFF]
+    queue = buckets.argsort(kind="stable")
+    buckets, turns = buckets[queue].astype(np.int64), _TURNS[: len(queue)]
+    # Of repeated indices the last assignment stays: first the bucket's earliest turn, then its last slot.
+    backwards = buckets[::-1].copy()
+    heads[backwards] -= turns[::-1]
+    slots = heads[buckets] + turns
+    order[slots] = suffixes[queue]
     heads[buckets] = slots + 1
