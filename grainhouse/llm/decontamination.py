@@ -4,7 +4,8 @@ Texts become *templates*: lower-case words, with typed placeholders for the para
 the templates are joined by their hashes. Windows that line up are then checked for consistent slots:
 a question that was re-parameterised puts the same new value wherever it had one old value.
 
-Everything is built-in Spark functions. The texts are scanned once and never shuffled.
+Everything is built-in Spark functions. The texts are scanned once, and only windows that pass a filter
+of the benchmark's are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from grainhouse.llm.rows import id_and_text
 from grainhouse.sources.scratch import materialize
 
-# A benchmark's windows are broadcast up to this size, and joined by a shuffle beyond it.
-MAX_BROADCAST_BYTES = 64 << 20
+# The benchmark is broadcast only as a Bloom filter of at most this many 64-bit cells, whatever its size.
+# With ten million windows in it, about one other window in a hundred gets through to the join.
+FILTER_CELLS = 1 << 21
 
 # Numbers that are written as words.
 NUMBER_WORDS = """
@@ -40,7 +42,6 @@ SENTENCE_OPENERS = """
 
 # A window with fewer fixed words says too little as a template, and has to match word for word.
 _MIN_FIXED_WORDS = 3
-_ROW_BYTES = 400
 
 
 def find_contamination(
@@ -62,7 +63,8 @@ def find_contamination(
     repeated rows count once.
     """
     index = _index(benchmark, window)
-    hits = _windows(_templates(id_and_text(docs)), window).select("doc_id", "at", "key", "words").join(index, "key")
+    windows = _windows(_templates(id_and_text(docs)), window).select("doc_id", "at", "key", "words")
+    hits = _possibly_in(windows, index).join(index, "key")
     alignments = _alignments(hits, window).where(F.col("conflicts") <= max_conflicts * F.col("slots"))
     matches = (
         alignments.withColumn("run", F.size("covered"))
@@ -133,9 +135,16 @@ def _index(benchmark: DataFrame, size: int) -> DataFrame:
     items = _templates(benchmark.select("item_id", F.xxhash64("text").alias("item"), spellings))
     windows = _windows(items.withColumn("item_length", F.size("words")), size)
     renamed = windows.withColumnsRenamed({"at": "item_at", "words": "item_words"})
-    index = materialize(renamed.distinct())
-    weight = index.agg(F.sum(2 * F.octet_length(F.concat_ws("", "item_words")) + _ROW_BYTES)).first()[0] or 0
-    return F.broadcast(index) if weight <= MAX_BROADCAST_BYTES else index
+    return materialize(renamed.distinct())
+
+
+def _possibly_in(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """All `windows` whose key is in `index`, and a few others. A key sets four bits of one cell."""
+    cell = F.pmod("key", F.lit(FILTER_CELLS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (34, 40, 46, 52)))
+    cells = index.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("set_bits"))
+    all_set = F.col("set_bits").bitwiseAND(bits) == bits
+    return windows.join(F.broadcast(cells), (cell == F.col("cell")) & all_set, "left_semi")
 
 
 def _alignments(hits: DataFrame, size: int) -> DataFrame:

@@ -46,9 +46,9 @@ def planted(documents):
     return documents([*rows, rows[1], *enumerate(ODD_TEXTS, 100), (None, "no id")])
 
 
-@pytest.mark.parametrize("broadcast_limit", [decontamination.MAX_BROADCAST_BYTES, 0])
-def test_copies_and_consistent_variants_are_found_and_nothing_else(planted, frame, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_limit)
+@pytest.mark.parametrize("filter_cells", [decontamination.FILTER_CELLS, 1])
+def test_copies_and_consistent_variants_are_found_and_nothing_else(planted, frame, monkeypatch, filter_cells):
+    monkeypatch.setattr(decontamination, "FILTER_CELLS", filter_cells)
     matches = find_contamination(planted, frame(BENCHMARK, ITEMS))
     expected = [(number, *found) for number, (_, found) in enumerate(CASES) if found]
     assert rows_of(matches, "doc_id", "item_id", "reparameterised") == expected
