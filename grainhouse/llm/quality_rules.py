@@ -96,7 +96,7 @@ def calibrate(
     )
 
 
-def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def apply_rules(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add the `failed_rules` of each measured row, and whether it is `kept`.
 
     A stratum without cutoffs of its own gets those of the pool.

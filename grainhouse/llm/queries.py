@@ -15,7 +15,7 @@ from grainhouse.llm.pii.detector import fit_pii_detector
 from grainhouse.llm.pii.examples import annotated_examples
 from grainhouse.llm.pii.patterns import BASE_KINDS
 from grainhouse.llm.quality_classifier import fit_quality_classifier
-from grainhouse.llm.quality_rules import calibrate, judge, measure
+from grainhouse.llm.quality_rules import apply_rules, calibrate, measure
 from grainhouse.llm.substring_dedup import remove_repeated_substrings
 from grainhouse.llm.token_counts import load_token_counter
 from grainhouse.llm.tokenization import cut_into_pieces
@@ -82,10 +82,10 @@ def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's counts and whether it is `kept`, under cutoffs that are certified per language."""
     measured = materialize(measure(read_table(spark, sf_dir, "documents"), stratum=F.col("lang")))
-    judged = judge(measured, calibrate(measured, read_table(spark, sf_dir, "labels")))
+    verdicts = apply_rules(measured, calibrate(measured, read_table(spark, sf_dir, "labels")))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
-    return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from grainhouse.llm.quality_rules import _choose_cutoff, calibrate, judge, measure, tolerated_errors
+from grainhouse.llm.quality_rules import _choose_cutoff, apply_rules, calibrate, measure, tolerated_errors
 from grainhouse.sources.scratch import materialize
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, prose
@@ -72,7 +72,8 @@ def test_each_stratum_gets_its_own_cutoff_and_thin_ones_are_pooled(frame):
     measured = materialize(measure(docs, F.col("lang")))
     cutoffs = calibrate(measured, docs)
     assert rows_of(cutoffs.select("stratum", "n_good").distinct()) == [("code", 600), ("prose", 600), (None, 400)]
-    assert rows_of(judge(measured, cutoffs), "doc_id", "kept") == [(at, row[1] == 1) for at, row in enumerate(rows)]
+    verdicts = apply_rules(measured, cutoffs)
+    assert rows_of(verdicts, "doc_id", "kept") == [(at, row[1] == 1) for at, row in enumerate(rows)]
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1), (1, 1), (2, 0), (3, None), (None, 0)]])
@@ -80,10 +81,10 @@ def test_without_enough_evidence_only_the_base_rules_reject(documents, frame, la
     text = prose(Random(19), 50)
     docs = documents([(1, text), (2, text.replace(" ", "### ")), (3, None), (None, text)])
     measured = measure(docs, F.col("stratum"))
-    verdicts = judge(measured, calibrate(measured, frame(LABELS, labels)))
+    verdicts = apply_rules(measured, calibrate(measured, frame(LABELS, labels)))
     assert rows_of(verdicts, "doc_id", "kept") == [(1, True), (2, True), (3, False), (None, True)]
 
 
 def test_no_documents_give_no_verdicts(documents, frame):
     measured = measure(documents([]), F.lit("all"))
-    assert judge(measured, calibrate(measured, frame(LABELS, [(1, 1)]))).collect() == []
+    assert apply_rules(measured, calibrate(measured, frame(LABELS, [(1, 1)]))).collect() == []
