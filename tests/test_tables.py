@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grainhouse import ConstraintViolation, Table, TableSpec
-from grainhouse.sources.scratch import LoopState, scratch_folder
+from grainhouse.sources.scratch import LoopState
 from grainhouse.sources.tables import UnfinishedWrite
 from tests.comparing import data_files, measured, rows_of
 
