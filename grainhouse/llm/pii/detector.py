@@ -40,11 +40,12 @@ class PiiDetector:
     def redact(self, text: Column) -> Column:
         """The text with each span replaced by its kind, like `<EMAIL>`; overlapping spans give one. Null stays null."""
 
-        def redacted(texts: Texts) -> pa.Array:
+        def if_changed(texts: Texts) -> pa.Array:
             decoded = _decoded(texts)
-            return pa.array(map(_replace_spans, decoded, self.find(decoded)), pa.string())
+            changes = [_replace_spans(own, spans) if spans else None for own, spans in zip(decoded, self.find(decoded))]
+            return pa.array(changes, pa.string())
 
-        return F.when(text.isNotNull(), per_text(text, redacted, pa.string()))
+        return F.coalesce(per_text(text, if_changed, pa.string()), text)
 
     def find(self, texts: list[str]) -> list[list[Span]]:
         """The spans of each text of a batch."""

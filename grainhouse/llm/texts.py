@@ -40,7 +40,7 @@ class Texts:
         """The texts of an Arrow column; null counts as empty."""
         column = column.cast(pa.large_binary()).fill_null(b"")
         if isinstance(column, pa.ChunkedArray):
-            column = column.combine_chunks()
+            column = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
         if not len(column):
             return cls(np.zeros(0, np.uint8), np.zeros(1, np.int64))
         _, offsets, data = column.buffers()

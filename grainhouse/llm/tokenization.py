@@ -14,7 +14,9 @@ from grainhouse.llm.rows import id_and_text
 from grainhouse.llm.texts import Texts
 from grainhouse.llm.word_encoding import Encoder
 
-_BYTES_PER_BATCH = 1 << 19
+# The bytes of text whose distinct words are encoded together, and those whose ids are returned together.
+_ENCODED_AT_ONCE = 6 << 20
+_RETURNED_AT_ONCE = 1 << 19
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str | Path, max_tokens: int, end_id: int) -> DataFrame:
@@ -31,17 +33,21 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str | Path, max_tokens: int
 
     def pieces(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            units, offsets = _units(batch["text"].fill_null(""), encoder.word_by_word)
-            encoded, numbers = encoder.encode(units.dictionary), units.indices.to_numpy()
-            for first, end in batches(Texts.of(batch["text"]).offsets, _BYTES_PER_BATCH):
-                ids, unit_ends = take_rows(*encoded, numbers[offsets[first] : offsets[end]])
-                text_ends = unit_ends[offsets[first : end + 1] - offsets[first]]
-                ended = np.insert(ids, text_ends[1:], end_id)
-                yield _cut(batch["doc_id"][first:end], ended, np.diff(text_ends) + 1, max_tokens)
+            for first, end in batches(Texts.of(batch["text"]).offsets, _ENCODED_AT_ONCE):
+                yield from _pieces(batch[first:end], encoder, max_tokens, end_id)
 
     return id_and_text(docs).mapInArrow(pieces, "doc_id long, piece int, start long, length long, token_ids binary")
 
 
+def _pieces(docs: pa.RecordBatch, encoder: Encoder, max_tokens: int, end_id: int) -> Iterator[pa.RecordBatch]:
+    units, offsets = _units(docs["text"].fill_null(""), encoder.word_by_word)
+    encoded, numbers = encoder.encode(units.dictionary), units.indices.to_numpy()
+    for first, end in batches(Texts.of(docs["text"]).offsets, _RETURNED_AT_ONCE):
+        ids, unit_ends = take_rows(*encoded, numbers[offsets[first] : offsets[end]])
+        text_ends = unit_ends[offsets[first : end + 1] - offsets[first]]
+        yield _cut(docs["doc_id"][first:end], np.insert(ids, text_ends[1:], end_id), np.diff(text_ends) + 1, max_tokens)
+
+
 def _units(texts: pa.Array, word_by_word: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
     """What is encoded at a time, words or whole texts, and the offsets of each text's units."""
     if not word_by_word:
