@@ -103,4 +103,4 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 def from_lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of an Arrow column of lists of numbers."""
     lists = column.combine_chunks()
-    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
+    return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lists.value_lengths().to_numpy())

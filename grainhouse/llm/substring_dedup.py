@@ -6,8 +6,8 @@ Neighbouring windows mostly have the same anchor and travel together as a *passa
 
 1. Anchors are counted over the corpus. A passage whose anchor is in one document only stays behind.
 2. Each block sends the other passages to their shards, each text only for its earliest document.
-3. A shard sorts the suffixes of its passages. Runs of suffixes with a common prefix of `min_length`
-   are equal windows, and all but those of the run's earliest document are reported.
+3. A shard unites equal passages, and sorts the suffixes of those that share an anchor. Runs of suffixes
+   with a common prefix of `min_length` are equal windows; all but the earliest document's are reported.
 4. Each block cuts the reported spans out of its texts.
 """
 
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -29,6 +30,7 @@ from grainhouse.llm.ragged import (
     ranges,
     row_sums,
     run_offsets,
+    take_rows,
 )
 from grainhouse.llm.rows import id_and_text
 from grainhouse.llm.suffix_arrays import permuted_lcp, suffix_array
@@ -39,16 +41,8 @@ _SHARDS_PER_BLOCK = 4
 _WINDOWS_AT_ONCE = 1 << 16
 _LATEST = np.iinfo(np.int64).max
 
-_PARCELS = "shard long, starts array<int>, windows array<short>, doc_ids array<long>, texts array<binary>, block long"
-_ARROW_PARCELS = pa.schema(
-    {
-        "shard": pa.int64(),
-        "starts": pa.list_(pa.int32()),
-        "windows": pa.list_(pa.int16()),
-        "doc_ids": pa.list_(pa.int64()),
-        "texts": pa.list_(pa.binary()),
-    }
-)
+_PARCELS = """shard long, starts array<int>, windows array<int>, doc_ids array<long>, repeats array<boolean>,
+    anchors array<int>, texts binary, block long"""
 _SPANS = "block long, starts array<int>, ends array<int>"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -156,22 +150,28 @@ class _Sender:
     shards: int
 
     def parcels(self, common: _Passages, hot: _Passages) -> pa.Table:
-        """One row per shard. A passage that an earlier document of this block holds travels without its text."""
-        _, hot_repeats = self._texts_and_repeats(hot)
+        """One row per shard, with its `texts` compressed. The `repeats` of earlier ones in this block need no text."""
+        hot_repeats = self._repeats(hot, self._texts(hot))
         passages = _together([common, self._single_windows(hot[~hot_repeats])])
-        texts, repeats = self._texts_and_repeats(passages)
-        passages, repeats = _together([passages, hot[hot_repeats]]), np.append(repeats, hot_repeats[hot_repeats])
+        texts = self._texts(passages)
+        repeats = np.append(self._repeats(passages, texts), hot_repeats[hot_repeats])
+        passages = _together([passages, hot[hot_repeats]])
         doc_ids = self._doc_ids(passages)
         # A repeat that is known already can pass through any shard, so copies do not gather in one.
-        routes = np.where(repeats, mix(doc_ids), passages.anchors)
-        return addressed(
+        shards = np.where(repeats, mix(doc_ids), passages.anchors) % self.shards
+        rows = addressed(
             "shard",
-            routes % self.shards,
+            shards,
             starts=passages.starts.astype(np.int32),
-            windows=passages.windows.astype(np.int16),
+            windows=passages.windows.astype(np.int32),
             doc_ids=doc_ids,
-            texts=pa.DictionaryArray.from_arrays(np.arange(len(repeats)), texts, mask=repeats),
-        ).cast(_ARROW_PARCELS)
+            repeats=repeats,
+            anchors=(passages.anchors >> 32).astype(np.int32),
+            numbers=np.arange(len(repeats)),
+        )
+        numbers = (own.values.to_numpy() for own in rows["numbers"])
+        packed = [pa.compress(Texts.of(texts.take(own[~repeats[own]])).data, "zstd", asbytes=True) for own in numbers]
+        return rows.drop_columns("numbers").append_column("texts", pa.array(packed, pa.binary()))
 
     def _doc_ids(self, passages: _Passages) -> np.ndarray:
         return self.doc_ids[np.searchsorted(self.texts.offsets, passages.starts, "right") - 1]
@@ -181,11 +181,13 @@ class _Sender:
         hashes = hash_spans(self.texts.data, starts, np.full(len(starts), self.length))
         return _Passages(starts, np.ones_like(starts), hashes)
 
-    def _texts_and_repeats(self, passages: _Passages) -> tuple[pa.Array, np.ndarray]:
-        texts = Texts(*excerpts(self.texts.data, passages.starts, passages.windows + self.length - 1)).to_arrow()
+    def _texts(self, passages: _Passages) -> pa.Array:
+        return Texts(*excerpts(self.texts.data, passages.starts, passages.windows + self.length - 1)).to_arrow()
+
+    def _repeats(self, passages: _Passages, texts: pa.Array) -> np.ndarray:
         doc_ids = self._doc_ids(passages)
         _, numbers, earliest = _distinct_texts(texts, doc_ids)
-        return texts, doc_ids > earliest[numbers]
+        return doc_ids > earliest[numbers]
 
 
 def _distinct_texts(texts: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -200,14 +202,19 @@ def _distinct_texts(texts: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array, np.
 def _repeats_in_shard(parcels: pa.Table, length: int) -> pa.Table:
     """For each block, the spans of its passages in this shard that an earlier document holds."""
     starts, offsets = from_lists(parcels["starts"])
-    windows, doc_ids = from_lists(parcels["windows"])[0], from_lists(parcels["doc_ids"])[0]
+    windows, doc_ids, repeats, anchors = (
+        from_lists(parcels[name])[0] for name in ("windows", "doc_ids", "repeats", "anchors")
+    )
     blocks = np.repeat(parcels["block"].to_numpy(), np.diff(offsets))
-    texts = parcels["texts"].combine_chunks().flatten()
-    known, asked = np.flatnonzero(texts.is_null()), np.flatnonzero(texts.is_valid())
-
-    distinct, numbers, earliest = _distinct_texts(texts.drop_null(), doc_ids[asked])
-    shard = Texts.of(distinct)
-    first_holders = _first_holders(shard, earliest, ranges(shard.offsets[numbers], windows[asked]), length)
+    known, asked = np.flatnonzero(repeats), np.flatnonzero(~repeats)
+    text_offsets = offsets_of(windows[asked] + length - 1)
+    data = pa.decompress(Texts.of(parcels["texts"]).data, text_offsets[-1], "zstd")
+    texts = Texts(np.frombuffer(data, np.uint8), text_offsets).to_arrow()
+
+    distinct, numbers, earliest = _distinct_texts(texts, doc_ids[asked])
+    distinct_anchors = np.empty(len(distinct), np.int32)
+    distinct_anchors[numbers] = anchors[asked]
+    first_holders, _ = take_rows(*_first_holders(distinct, distinct_anchors, earliest, length), numbers)
     passage, within = np.repeat(asked, windows[asked]), ranges(0, windows[asked])
     repeated = first_holders < doc_ids[passage]
     runs = run_offsets(passage, repeated)
@@ -218,17 +225,30 @@ def _repeats_in_shard(parcels: pa.Table, length: int) -> pa.Table:
     return addressed("block", blocks[np.concatenate([known, passage[firsts]])], starts=span_starts, ends=span_ends)
 
 
-def _first_holders(shard: Texts, doc_ids: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
-    """For each of the `windows` of a shard, given by its start, the earliest document in which it is found."""
-    documents, ranks = np.unique(np.append(doc_ids, _LATEST), return_inverse=True)
-    holders = np.repeat(ranks[:-1].astype(np.int32), np.diff(shard.offsets))
-    holders[~_is_window(shard, length)] = ranks[-1]
+def _first_holders(
+    passages: pa.Array, anchors: np.ndarray, doc_ids: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of distinct `passages`, the earliest document in which it is found; as values and offsets.
+
+    A passage can share a window only with one of the same anchor, so the others are not sorted.
+    """
+    windows = np.diff(Texts.of(passages).offsets) - length + 1
+    contested = pd.Index(anchors).duplicated(keep=False)
+    shard = Texts.of(passages.filter(contested))
+    is_window = _is_window(shard, length)
+    documents, ranks = np.unique(doc_ids, return_inverse=True)
+    holders = np.repeat(ranks[contested].astype(np.int32), np.diff(shard.offsets))
+    holders[~is_window] = len(documents)
+
     order = suffix_array(shard.data)
     runs = np.cumsum(permuted_lcp(shard.data, order)[order] < length, dtype=np.int32)
-    earliest = np.full(runs[-1] + 1, ranks[-1], np.int32)
+    earliest = np.full(len(order) + 1, len(documents), np.int32)
     np.minimum.at(earliest, runs, holders[order])
     holders[order] = earliest[runs]
-    return documents[holders[windows]]
+
+    first_holders = np.repeat(doc_ids, windows)
+    first_holders[np.repeat(contested, windows)] = documents[holders[is_window]]
+    return first_holders, offsets_of(windows)
 
 
 def _cut_out(block: pa.Table, spans: pa.Table) -> pa.Table:
