@@ -120,13 +120,12 @@ def _canonical(written: Column, word: Column) -> Column:
 
 def _windows(templates: DataFrame, size: int) -> DataFrame:
     """One row per window: where it is `at`, from 1, its `words`, its `template` and its join `key`."""
-    count = F.size("template") - size + 1
-    windows = templates.withColumn("at", F.explode(F.when(count > 0, F.sequence(F.lit(1), count)))).withColumns(
-        {name: F.slice(name, F.col("at"), size) for name in ("words", "template")}
-    )
-    fixed_words = sum((~F.col("template")[place].startswith("<")).cast("int") for place in range(size))
-    key = F.when(fixed_words >= _MIN_FIXED_WORDS, F.xxhash64("template")).otherwise(F.xxhash64("words"))
-    return windows.withColumn("key", key)
+    count, at = F.size("template") - size + 1, F.col("at")
+    words, template = F.slice("words", at, size), F.slice("template", at, size)
+    fixed_words = sum((~F.element_at("template", at + place).startswith("<")).cast("int") for place in range(size))
+    key = F.xxhash64(F.when(fixed_words >= _MIN_FIXED_WORDS, template).otherwise(words))
+    starts = templates.withColumn("at", F.explode(F.when(count > 0, F.sequence(F.lit(1), count))))
+    return starts.withColumns({"key": key, "words": words, "template": template})
 
 
 def _index(benchmark: DataFrame, size: int) -> DataFrame:
