@@ -271,10 +271,7 @@ class Table:
     def _publish(self, stage: Location) -> None:
         target = _Target(**json.loads((stage / "_READY").read_text()))
         if not (stage / "_EMPTIED").exists():
-            parts = [target] if target.whole_table else [_Target(folders=[name]) for name in target.folders]
-            nothing = no_rows(self.spark, self.spec.columns)
-            with ThreadPoolExecutor() as pool:
-                list(pool.map(lambda part: self._write(nothing, part), parts))
+            self._empty(target, filled=set(self._partition_folders(stage / "rows")))
             (stage / "_EMPTIED").write_text()
         (stage / "rows").move_content_to(self.folder)
         self.spark.catalog.refreshByPath(str(self.folder))
@@ -282,6 +279,16 @@ class Table:
             self._loads.record(target.load_id)
         (stage / "_READY").move_to(stage / "_PUBLISHED")
 
+    def _empty(self, target: _Target, filled: set[str]) -> None:
+        """Overwrite `target` with nothing. A partition not in `filled` gets an empty file to count as loaded."""
+        nothing = no_rows(self.spark, self.spec.columns)
+        named, stored = set(target.folders or ()), set(self._partition_folders(self.folder))
+        if target.whole_table or (len(stored) > 1 and stored <= named):
+            self._write(nothing, _Target(whole_table=True))
+            stored.clear()
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(lambda name: self._write(nothing, _Target(folders=[name])), named - (filled - stored)))
+
     def _write(self, rows: DataFrame, target: _Target) -> None:
         if target.folders is not None and len(target.folders) == 1:
             writer = _all_or_nothing(rows.drop(self.spec.partition_by))
