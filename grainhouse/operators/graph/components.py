@@ -13,6 +13,8 @@ from grainhouse.operators.graph.pairs import both_ways
 from grainhouse.operators.joins import lookup_join
 from grainhouse.sources.scratch import materialize
 
+_ORDERED_ITERATIONS = 2
+
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each `member` with its `component`: one member, the same for all who are linked by chains of groups.
@@ -38,11 +40,13 @@ def _contract(edges: DataFrame) -> list[DataFrame]:
     for seed in count():
         if edges.isEmpty():
             break
+        # Groups come as stars around their smallest member, which the order of the ids collapses at once.
+        rank = "{0}" if seed < _ORDERED_ITERATIONS else f"xxhash64({seed}, {{0}})"
         labels = materialize(
             both_ways(edges, "node", "neighbour")
             .groupBy("node")
-            .agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS best"))
-            .selectExpr("node", f"if(xxhash64({seed}, best) < xxhash64({seed}, node), best, node) AS label")
+            .agg(F.expr(f"min_by(neighbour, {rank.format('neighbour')}) AS best"))
+            .selectExpr("node", f"if({rank.format('best')} < {rank.format('node')}, best, node) AS label")
         )
         contractions.append(labels)
         renamed = edges.join(labels.toDF("low", "one"), "low").join(labels.toDF("high", "other"), "high")
