@@ -6,7 +6,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from grainhouse.llm.ragged import batches, offsets_of, ranges, take_rows
@@ -15,7 +16,7 @@ from grainhouse.llm.texts import Texts
 from grainhouse.llm.word_encoding import Encoder
 
 # The bytes of text whose distinct words are encoded together, and those whose ids are returned together.
-_ENCODED_AT_ONCE = 6 << 20
+_ENCODED_AT_ONCE = 4 << 20
 _RETURNED_AT_ONCE = 1 << 19
 
 
@@ -29,16 +30,31 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str | Path, max_tokens: int
 
     If the tokenizer drops white space, each distinct word of a batch is encoded only once.
     """
-    encoder = Encoder(Tokenizer.from_file(str(tokenizer_file)))
+    pickled = _pickled_encoder(docs.sparkSession, Path(tokenizer_file).read_bytes())
 
     def pieces(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = None
         for batch in rows:
+            encoder = encoder or cloudpickle.loads(pickled)
+            # Arrow and the tokenizer have separate allocators, and neither can reuse what the other has freed.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
             for first, end in batches(Texts.of(batch["text"]).offsets, _ENCODED_AT_ONCE):
                 yield from _pieces(batch[first:end], encoder, max_tokens, end_id)
 
     return id_and_text(docs).mapInArrow(pieces, "doc_id long, piece int, start long, length long, token_ids binary")
 
 
+def _pickled_encoder(spark: SparkSession, definition: bytes) -> bytes:
+    """Prepare the encoder once, in a task: that takes a hundred megabytes, which the calling process would keep."""
+
+    def prepare(only_batch: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in only_batch:
+            yield pa.record_batch({"encoder": [cloudpickle.dumps(Encoder(Tokenizer.from_buffer(definition)))]})
+
+    return bytes(spark.range(1, numPartitions=1).mapInArrow(prepare, "encoder binary").collect()[0][0])
+
+
 def _pieces(docs: pa.RecordBatch, encoder: Encoder, max_tokens: int, end_id: int) -> Iterator[pa.RecordBatch]:
     units, offsets = _units(docs["text"].fill_null(""), encoder.word_by_word)
     encoded, numbers = encoder.encode(units.dictionary), units.indices.to_numpy()

@@ -87,8 +87,9 @@ class Encoder:
     def _by_library(self, units: pa.Array) -> Ids:
         parts = []
         for first, end in batches(Texts.of(units).offsets, _BYTES_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(units[first:end].to_pylist(), add_special_tokens=False)
-            encoded = [encoding.ids for encoding in encodings]
+            # One by one, because a batch would start a thread per core in every task.
+            some = units[first:end].to_pylist()
+            encoded = [self._tokenizer.encode(unit, add_special_tokens=False).ids for unit in some]
             parts.append((np.fromiter(chain.from_iterable(encoded), "<u4"), offsets_of(list(map(len, encoded)))))
         return _one_after_another(parts)
 
