@@ -253,11 +253,13 @@ def _first_holders(
 
 def _cut_out(block: pa.Table, spans: pa.Table) -> pa.Table:
     texts = Texts.of(block["text"])
-    reach = np.zeros(len(texts.data), np.int32)
-    reach[from_lists(spans["starts"])[0]] = from_lists(spans["ends"])[0]
-    covered = np.maximum.accumulate(reach) > np.arange(len(reach), dtype=np.int32)
+    # With starts and ends sorted apart, a run goes on as long as the next start does not pass the last end.
+    starts, ends = (np.sort(from_lists(spans[name])[0]) for name in ("starts", "ends"))
+    owners = np.searchsorted(texts.offsets, starts, "right")
+    runs = run_offsets(owners, np.cumsum(starts > np.roll(ends, 1)))
+    starts, ends = starts[runs[:-1]], ends[runs[1:] - 1]
 
-    starts, ends = texts.runs(covered)
+    kept, _ = excerpts(texts.data, np.append(0, ends), np.append(starts, len(texts.data)) - np.append(0, ends))
     offsets = np.searchsorted(starts, texts.offsets)
     origins = np.repeat(texts.offsets[:-1], np.diff(offsets))
     sizes, removed = np.diff(texts.offsets), [starts - origins, ends - origins]
@@ -266,6 +268,6 @@ def _cut_out(block: pa.Table, spans: pa.Table) -> pa.Table:
             "doc_id": block["doc_id"],
             "n_bytes": sizes,
             "removed": as_lists(pa.StructArray.from_arrays(removed, ["start", "end"]), offsets),
-            "kept": Texts(texts.data[~covered], offsets_of(sizes - row_sums(ends - starts, offsets))).to_arrow(),
+            "kept": Texts(kept, offsets_of(sizes - row_sums(ends - starts, offsets))).to_arrow(),
         }
     )
