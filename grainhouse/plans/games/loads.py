@@ -1,6 +1,7 @@
 """Cleaning box scores and loading the fact table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from grainhouse.operators.constraints import complete
 from grainhouse.operators.dedup import dedupe
 from grainhouse.operators.facts import build_fact
 from grainhouse.operators.joins import lookup_join
+from grainhouse.plans.concurrency import side_by_side
 from grainhouse.plans.games.tables import FCT_GAME_DETAILS, FCT_GAME_DETAILS_REJECTS, LINE_KEY
 from grainhouse.sources.raw import BOX_SCORE_STATS, Sources
 from grainhouse.sources.tables import Table, Warehouse
@@ -38,8 +40,8 @@ def load_game_facts(sources: Sources, warehouse: Warehouse) -> Table:
     facts, rejects = warehouse.table(FCT_GAME_DETAILS), warehouse.table(FCT_GAME_DETAILS_REJECTS)
     grain = ["player_id", "game_date_est", "team_id"]
     accepted, rejected = build_fact(sources.read("game_details"), sources.read("games"), LINE_KEY, ["game_id"], grain)
-    rejects.overwrite(rejected)
-    facts.overwrite(_dimensions_and_measures(accepted))
+    writes = [partial(facts.overwrite, _dimensions_and_measures(accepted)), partial(rejects.overwrite, rejected)]
+    side_by_side(warehouse.spark, writes)
     return facts
 
 

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from hashlib import sha256
 
-from pyspark import inheritable_thread_target
-
+from grainhouse.plans.concurrency import side_by_side
 from grainhouse.sources.tables import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -63,9 +62,6 @@ class Run:
             self._journal.record(name)
             _log.info("finished %s", name)
 
-        with ThreadPoolExecutor(max(len(due), 1)) as pool:
-            started = [pool.submit(inheritable_thread_target(self.warehouse.spark)(perform_one), name) for name in due]
-        for load in started:
-            load.result()
+        side_by_side(self.warehouse.spark, [partial(perform_one, name) for name in due])
         self.performed += due
         return due == unfinished
