@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -134,3 +135,10 @@ class Journal:
     def entries(self) -> list[str]:
         """The names of all finished loads."""
         return self._folder.names()
+
+
+def version_of(spark: SparkSession, locations: Sequence[Location]) -> str:
+    """A digest of the paths, sizes and times of all files at or below `locations`. No content is read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([str(location) for location in locations if location.exists()])
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from grainhouse.functions.dates import during
 from grainhouse.functions.text import ID_TYPE
-from grainhouse.sources.files import Location
+from grainhouse.sources.files import Location, version_of
 from grainhouse.sources.specs import TableSpec, ddl
 from grainhouse.sources.tables import Table
 
@@ -154,9 +154,7 @@ class Sources:
         """A digest of the paths, sizes and times of the source files; it changes when any of them does."""
         folders = [Location(self.spark, self.folder) / f"{name}.parquet" for name in SCHEMAS]
         folders += [self.event_log.folder] if self.event_log else []
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load([str(folder) for folder in folders if folder.exists()])
-        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        return version_of(self.spark, folders)
 
     def _scan(self, name: str) -> DataFrame:
         if name in self.given:

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -11,14 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grainhouse.sources.files import Location, OwnFolder
 
+_made_in_block: ContextVar[list[OwnFolder]] = ContextVar("made_in_block")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
+    """A new folder under `spark.checkpoint.dir` that lasts as long as the application or `scratch_block`."""
     folder = Location(spark, _shared_folder(spark)).new_folder(f"{purpose}-{uuid4().hex}")
     folder.discard_on_exit()
+    _made_in_block.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_block() -> Iterator[None]:
+    """Discard, at the block's end, the scratch folders that this thread made in it. Store results elsewhere."""
+    folders: list[OwnFolder] = []
+    outer = _made_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in folders:
+            folder.discard()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from grainhouse import ConstraintViolation, Table, TableSpec
-from grainhouse.sources.scratch import LoopState
+from grainhouse.sources.files import Location
+from grainhouse.sources.scratch import LoopState, materialize, scratch_block
 from grainhouse.sources.tables import UnfinishedWrite
 from tests.comparing import data_files, measured, rows_of
 
@@ -220,3 +221,17 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder_and_loops_release_it
     for _ in range(3):
         rows = state.replace(rows.union(state.extend(rows)))
     assert (rows.count(), len(list(tmp_path.iterdir()))) == (8, 1)
+
+
+def test_a_block_frees_its_own_scratch_even_if_it_fails(spark):
+    def is_stored(rows):
+        return Location(spark, rows.inputFiles()[0]).exists()
+
+    before = materialize(spark.range(1))
+    with scratch_block():
+        with pytest.raises(OSError, match="lost"), scratch_block():
+            inner = materialize(before)
+            raise OSError("lost")
+        outer = materialize(before)
+        assert is_stored(outer) and not is_stored(inner)
+    assert is_stored(before) and not is_stored(outer)
