@@ -21,8 +21,10 @@ from grainhouse.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, SEQUENCE_
 from grainhouse.llm.rows import without
 from grainhouse.llm.tokenization import cut_into_pieces
 from grainhouse.session import build_session
-from grainhouse.sources.files import Location
-from grainhouse.sources.scratch import scratch_folder
+from grainhouse.sources.files import Location, version_of
+from grainhouse.sources.scratch import scratch_block, scratch_folder
+
+SOURCE_TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,19 +67,31 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the source folder's documents, and return the packed pieces.
 
-    Each stage is stored under its name in `output`, or in a scratch folder. A stage that is already
-    complete there is not run again, so a stopped run resumes; other sources need another folder.
+    Each stage is stored under its name in `output`, or in a scratch folder, and then frees its
+    intermediate results. A stage that is already complete there is not run again, so a stopped run
+    resumes. Raises `ValueError` if `output` holds stages that were made from other source files.
     """
-    folder = Location(spark, output) if output else scratch_folder(spark, "corpus")
+    folder = _output_folder(spark, sf_dir, output) if output else scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not (folder / name).exists():
-            with folder.drafting(name) as draft:
+            with scratch_block(), folder.drafting(name) as draft:
                 stage(spark, docs, sf_dir).write.mode("append").parquet(str(draft))
         docs = spark.read.parquet(str(folder / name))
     return docs
 
 
+def _output_folder(spark: SparkSession, sf_dir: str, output: str) -> Location:
+    """The folder `output`, with a note of the source files from which its stages are made."""
+    folder, sources = Location(spark, output), Location(spark, sf_dir)
+    note, version = folder / "_SOURCES", version_of(spark, [sources / f"{name}.parquet" for name in SOURCE_TABLES])
+    if not any((folder / name).exists() for name, _ in STAGES):
+        note.write_text(version)
+    elif not note.exists() or note.read_text() != version:
+        raise ValueError(f"{folder} holds stages of other source files; name a new folder")
+    return folder
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("source", help="folder with documents, labels and benchmark as Parquet")
