@@ -8,6 +8,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from grainhouse.llm.queries import PACKING_TOKENIZER, tokenizer_file
+from grainhouse.sources.files import Location
+from grainhouse.sources.scratch import materialize
 from tests.comparing import data_files, rows_of
 from tests.llm.corpora import ODD_TEXTS, edited, prose
 
@@ -54,6 +56,28 @@ def test_each_stage_acts_on_its_planted_cases_and_leaves_the_rest_alone(spark, w
     assert data_files(output) == files
 
 
+def test_a_stopped_run_frees_its_scratch_and_resumes_only_over_the_same_files(spark, write_sources, monkeypatch):
+    folder, scratch = write_sources({1: "one"}, [], []), []
+
+    def storing(spark, docs, sf_dir):
+        scratch.append(materialize(docs))
+        return scratch[-1]
+
+    def failing(spark, docs, sf_dir):
+        raise OSError("lost")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", storing), ("second", failing)])
+    with pytest.raises(OSError, match="lost"):
+        corpus_pipeline.run(spark, folder, f"{folder}/stages")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", failing), ("second", storing)])
+    assert rows_of(corpus_pipeline.run(spark, folder, f"{folder}/stages"), "doc_id", "text") == [(1, "one")]
+    assert [Location(spark, rows.inputFiles()[0]).exists() for rows in scratch] == [False, False]
+
+    spark.sql("SELECT 1L AS doc_id, 0 AS quality").write.mode("append").parquet(f"{folder}/labels.parquet")
+    with pytest.raises(ValueError, match="other source files"):
+        corpus_pipeline.run(spark, folder, f"{folder}/stages")
+
+
 def test_every_stage_takes_odd_rows_and_keeps_extra_columns(spark, write_sources, documents):
     folder = write_sources({}, [], [])
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (5, ODD_TEXTS[5])]
