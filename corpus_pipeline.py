@@ -4,6 +4,8 @@
 
 The source folder holds `documents`, `labels` and `benchmark` as Parquet. Each stage's result is
 stored, and the next stage reads it. All stages but the last return the columns that they were given.
+
+The stages that hand text to Python limit the session's Arrow batches, unless it has a limit of its own.
 """
 
 import argparse
@@ -26,15 +28,21 @@ from grainhouse.sources.scratch import scratch_block, scratch_folder
 
 SOURCE_TABLES = ("documents", "labels", "benchmark")
 
+# A task holds several copies of a batch outside the heap. Spark's own 64 MB cost some 150 MB more per core.
+BATCH_SIZE = "4m"
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on `labels` rejects. A null text is scored as empty; without labels all stay."""
+    _limit_batches(spark)
     classifier = fit_quality_classifier(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(classifier.score(F.col("text")) >= 0.5)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the smallest id. Rows without words or without an id stay."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -45,12 +53,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders and recount `n_chars`. No row is dropped, and a null text stays null."""
+    _limit_batches(spark)
     detector = fit_pii_detector(annotated_examples(spark))
     return docs.withColumn("text", detector.redact(F.col("text"))).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its `token_ids`, `sequence_id` and `offset`. A null text is empty."""
+    _limit_batches(spark)
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")), SEQUENCE_TOKENS)
 
@@ -92,6 +102,12 @@ def _output_folder(spark: SparkSession, sf_dir: str, output: str) -> Location:
     return folder
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """The limit outlasts the call, because a stage's result is computed only when it is written."""
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, BATCH_SIZE)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("source", help="folder with documents, labels and benchmark as Parquet")
