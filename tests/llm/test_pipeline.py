@@ -3,6 +3,7 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -16,6 +17,12 @@ from tests.llm.corpora import ODD_TEXTS, edited, prose
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
+@pytest.fixture(autouse=True)
+def default_batches_afterwards(spark):
+    yield
+    spark.conf.unset(corpus_pipeline.BATCH_SIZE_SETTING)
+
+
 @pytest.fixture
 def write_sources(frame, tmp_path):
     def write(texts, labels, items):
@@ -91,5 +98,17 @@ def test_every_stage_takes_odd_rows_and_keeps_extra_columns(spark, write_sources
     assert corpus_pipeline.pack_into_sequences(spark, documents(rows), folder).count() == len(rows)
 
 
+@pytest.mark.parametrize("own_limit, megabytes", [(None, 4), ("2m", 2)])
+def test_python_gets_small_batches_unless_the_session_has_its_own_limit(spark, write_sources, own_limit, megabytes):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    if own_limit:
+        spark.conf.set(corpus_pipeline.BATCH_SIZE_SETTING, own_limit)
+    docs = spark.range(1000, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    kept = corpus_pipeline.keep_good_documents(spark, docs, write_sources({}, [], []))
+    assert max(row.size for row in kept.mapInArrow(sizes, "size long").collect()) >> 20 == megabytes
+
+
 def test_no_documents_give_no_sequences(spark, write_sources):
     assert corpus_pipeline.run(spark, write_sources({}, [], [])).collect() == []
