@@ -37,7 +37,8 @@ def data_files(folder: Path) -> set[Path]:
 def measured(spark: SparkSession) -> Iterator[Counter]:
     """Provide a counter that, after the block, holds the rows that its tasks `read` from and `wrote` to files.
 
-    They are taken from an event log that is kept for the length of the block.
+    It also holds the rows that they `shuffled`, the bytes of those as `shuffled_bytes`, and the rows that
+    one task `wrote_at_most`. All are taken from an event log that is kept for the length of the block.
     """
     jvm, context, rows = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -57,6 +58,9 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
             if metrics := json.loads(line).get("Task Metrics"):
                 rows["read"] += metrics["Input Metrics"]["Records Read"]
                 rows["wrote"] += metrics["Output Metrics"]["Records Written"]
+                rows["wrote_at_most"] = max(rows["wrote_at_most"], metrics["Output Metrics"]["Records Written"])
+                rows["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                rows["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
