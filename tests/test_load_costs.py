@@ -1,6 +1,15 @@
 """How much the large loads shuffle, and how much of it one task sorts. All rows are made up for these tests."""
 
+from datetime import date
+
+from grainhouse import Sources
+from grainhouse.operators.constraints import enforce
 from grainhouse.operators.cumulative import Cumulative, cumulate_backfill
+from grainhouse.operators.facts import build_fact
+from grainhouse.plans.games.tables import LINE_KEY
+from grainhouse.plans.graph.loads import load_edges
+from tests.building import write_sources
+from tests.comparing import measured, rows_of
 
 
 def test_a_backfill_gets_tasks_by_the_size_of_its_snapshots(spark):
@@ -11,3 +20,24 @@ def test_a_backfill_gets_tasks_by_the_size_of_its_snapshots(spark):
 
     # Each entity's snapshots take 5,000 times 1,036 bytes, so a task holds those of 25.9 entities.
     assert (tasks(200), tasks(800), tasks(800, start=5000)) == (8, 31, 1)
+
+
+def box_scores(spark, folder):
+    """Ten games of a hundred lines each."""
+    games = [{"game_id": game, "game_date_est": date(2022, 1, 1 + game)} for game in range(10)]
+    lines = [{"game_id": line % 10, "team_id": 1, "player_id": line // 10} for line in range(1000)]
+    return Sources(spark, write_sources(folder, games=games, game_details=lines))
+
+
+def test_facts_are_deduplicated_and_checked_in_one_shuffle(spark, tmp_path):
+    sources, grain = box_scores(spark, tmp_path), ["player_id", "game_date_est", "team_id"]
+    facts, _ = build_fact(sources.read("game_details"), sources.read("games"), LINE_KEY, ["game_id"], grain)
+    with measured(spark) as cost:
+        assert len(rows_of(enforce(facts, grain))) == 1000
+    assert cost["shuffled"] < 1100
+
+
+def test_edges_are_deduplicated_and_checked_in_one_shuffle(spark, warehouse, tmp_path):
+    with measured(spark) as cost:
+        load_edges(box_scores(spark, tmp_path), warehouse, ["plays_in"])
+    assert cost["shuffled"] == cost["wrote"] == 1000
