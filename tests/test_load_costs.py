@@ -1,13 +1,19 @@
 """How much the large loads shuffle, and how much of it one task sorts. All rows are made up for these tests."""
 
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
-from grainhouse import Sources
+import pytest
+
+from grainhouse import Sources, Warehouse
+from grainhouse.operators import sizing
 from grainhouse.operators.constraints import enforce
 from grainhouse.operators.cumulative import Cumulative, cumulate_backfill
 from grainhouse.operators.facts import build_fact
 from grainhouse.plans.games.tables import LINE_KEY
 from grainhouse.plans.graph.loads import load_edges
+from grainhouse.plans.traffic.loads import USER_DATES
+from grainhouse.plans.traffic.summaries import Traffic
 from tests.building import write_sources
 from tests.comparing import measured, rows_of
 
@@ -41,3 +47,32 @@ def test_edges_are_deduplicated_and_checked_in_one_shuffle(spark, warehouse, tmp
     with measured(spark) as cost:
         load_edges(box_scores(spark, tmp_path), warehouse, ["plays_in"])
     assert cost["shuffled"] == cost["wrote"] == 1000
+
+
+@pytest.fixture
+def at_scale(spark, tmp_path):
+    """A warehouse whose session, like one with large tables, broadcasts nothing of its own accord."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return Warehouse(session, str(tmp_path / "warehouse"))
+
+
+def hits(users, day):
+    return [{"user_id": Decimal(user), "event_time": datetime(2023, 1, day)} for user in range(users)]
+
+
+@pytest.mark.parametrize("broadcast_bytes, most_shuffled", [(sizing.BROADCAST_BYTES, 100), (0, 4100)])
+def test_date_lists_are_stored_and_erased_without_regrouping(
+    spark, at_scale, tmp_path, monkeypatch, broadcast_bytes, most_shuffled
+):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast_bytes)
+    traffic = Traffic(Sources(at_scale.spark, write_sources(tmp_path, web_events=hits(200, day=1))))
+    with measured(spark) as storing:
+        table = USER_DATES.backfill(traffic, at_scale, date(2023, 1, 10))
+    assert storing["wrote"] == 2000 and storing["shuffled"] < 1000
+    with measured(spark) as erasing:
+        lost = table.delete(at_scale.spark.range(5).toDF("user_id"))
+    assert erasing["shuffled"] < most_shuffled
+    days = [date(2023, 1, day) for day in range(1, 11)]
+    assert lost == dict.fromkeys(days, 5)
+    assert rows_of(table.read()) == sorted((str(user), days[:1], day) for user in range(5, 200) for day in days)
