@@ -112,13 +112,16 @@ class StreamJob:
         if not (folder / "_SPLIT").exists():
             rows = sources.read(self.source)
             numbered = rows.select(*self.columns, self._delivery(rows, deliveries).alias("delivery"))
-            numbered.write.mode("overwrite").partitionBy("delivery").parquet(str(waiting))
+            # One scan for each delivery, because a partitioned write would sort the whole source on disk.
+            for number in range(deliveries):
+                share = numbered.where(F.col("delivery") == number).drop("delivery")
+                share.write.parquet(str(waiting / f"delivery={number}"), mode="overwrite", compression="zstd")
             (folder / "_SPLIT").write_text()
         if inbox.exists():
             self.start(str(inbox), sources, warehouse).awaitTermination()
         for number in range(deliveries):
             delivery = waiting / f"delivery={number}"
-            if delivery.exists():
+            if delivery.exists() and not warehouse.spark.read.parquet(str(delivery)).isEmpty():
                 delivery.move_to(inbox / str(number))
                 self.start(str(inbox), sources, warehouse).awaitTermination()
 

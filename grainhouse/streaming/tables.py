@@ -5,12 +5,12 @@ from grainhouse.plans.traffic.summaries import HIT_KEY
 from grainhouse.sources.raw import SCHEMAS
 from grainhouse.sources.specs import TableSpec
 
+# With the day first in the key, a range of keys is a stretch of time and fills few partitions.
 CLEAN_EVENTS = TableSpec(
     "clean_events",
     {**SCHEMAS["web_events"], "date": "date"},
-    key=(*HIT_KEY, "date"),
+    key=("date", *HIT_KEY),
     partition_by="date",
-    regroup=True,
     nullable_key=True,
 )
 

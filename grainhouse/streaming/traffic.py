@@ -11,6 +11,7 @@ from grainhouse.operators.datelists import datelists
 from grainhouse.operators.dedup import dedupe
 from grainhouse.operators.metric_arrays import daily_metric, metric_array_backfill
 from grainhouse.operators.sessions import merge_sessions, session_pieces
+from grainhouse.operators.sizing import in_ranges
 from grainhouse.plans.traffic.loads import BROWSER_DATES, HOST_HITS
 from grainhouse.plans.traffic.summaries import HIT_KEY, browser_activity
 from grainhouse.streaming import tables
@@ -22,9 +23,13 @@ WINDOW_LENGTH, WINDOW_SLIDE = "1 hour", "15 minutes"
 
 
 def append_unique_events(batch: Batch) -> None:
-    """Append the hits that the clean table lacks, looking only at the days that the batch touches."""
-    events = dedupe(complete(batch.rows, ["event_time"]), HIT_KEY)
-    batch.warehouse.table(tables.CLEAN_EVENTS).append(events.withColumn("date", F.to_date("event_time")))
+    """Append the hits that the clean table lacks, looking only at the days that the batch touches.
+
+    One shuffle, into stretches of time, serves the deduplication, the key check and the layout by day.
+    """
+    events = complete(batch.rows, ["event_time"]).withColumn("date", F.to_date("event_time"))
+    key = tables.CLEAN_EVENTS.key
+    batch.warehouse.table(tables.CLEAN_EVENTS).append(dedupe(in_ranges(events, key), key))
 
 
 USER_DAILY_HITS = Ledger(

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from random import Random
 
 import pytest
 
@@ -14,7 +15,8 @@ from grainhouse.plans.games.tables import LINE_KEY
 from grainhouse.plans.graph.loads import load_edges
 from grainhouse.plans.traffic.loads import USER_DATES
 from grainhouse.plans.traffic.summaries import Traffic
-from tests.building import write_sources
+from grainhouse.streaming.jobs import CLEAN_EVENTS
+from tests.building import write_source, write_sources
 from tests.comparing import measured, rows_of
 
 
@@ -76,3 +78,18 @@ def test_date_lists_are_stored_and_erased_without_regrouping(
     days = [date(2023, 1, day) for day in range(1, 11)]
     assert lost == dict.fromkeys(days, 5)
     assert rows_of(table.read()) == sorted((str(user), days[:1], day) for user in range(5, 200) for day in days)
+
+
+def test_a_batch_of_events_is_shuffled_once(spark, at_scale, tmp_path):
+    inbox, random = tmp_path / "inbox", Random(1)
+
+    def deliver(name, events):
+        write_source(inbox / name, "web_events", [{**event, "url": random.randbytes(1000).hex()} for event in events])
+        CLEAN_EVENTS.start(str(inbox), Sources(at_scale.spark, str(tmp_path)), at_scale).awaitTermination()
+
+    deliver("first.parquet", hits(5, day=1))
+    with measured(spark) as cost:
+        deliver("second.parquet", hits(10, day=1) + hits(10, day=2) + hits(480, day=2))
+    # The urls of the second batch are a million characters that hardly compress.
+    assert cost["shuffled_bytes"] < 1_500_000
+    assert rows_of(CLEAN_EVENTS.read(at_scale).groupBy("date").count(), "count") == [(10,), (480,)]
