@@ -11,6 +11,7 @@ from grainhouse.operators import sizing
 from grainhouse.operators.constraints import enforce
 from grainhouse.operators.cumulative import Cumulative, cumulate_backfill
 from grainhouse.operators.facts import build_fact
+from grainhouse.plans.actors import queries as actors
 from grainhouse.plans.games.tables import LINE_KEY
 from grainhouse.plans.graph.loads import load_edges
 from grainhouse.plans.traffic.loads import USER_DATES
@@ -93,3 +94,17 @@ def test_a_batch_of_events_is_shuffled_once(spark, at_scale, tmp_path):
     # The urls of the second batch are a million characters that hardly compress.
     assert cost["shuffled_bytes"] < 1_500_000
     assert rows_of(CLEAN_EVENTS.read(at_scale).groupBy("date").count(), "count") == [(10,), (480,)]
+
+
+@pytest.fixture
+def careers(tmp_path, monkeypatch):
+    """Sources with 200 actors who work in 2016 and 2020, and tasks that hold a fraction of their 1,000 snapshots."""
+    monkeypatch.setattr(sizing, "TASK_BYTES", 20_000)
+    credits = [{"actorid": f"{actor:03}", "year": year, "rating": 9.0} for actor in range(200) for year in (2016, 2020)]
+    return write_sources(tmp_path, actor_films=credits)
+
+
+def test_no_task_of_the_actor_backfill_sorts_more_than_its_share(spark, careers):
+    with measured(spark) as cost:
+        stored = actors.actors_cumulative_backfill(spark, careers)
+    assert cost["wrote"] == stored.count() == 1000 and cost["wrote_at_most"] < 200
