@@ -108,3 +108,10 @@ def test_no_task_of_the_actor_backfill_sorts_more_than_its_share(spark, careers)
     with measured(spark) as cost:
         stored = actors.actors_cumulative_backfill(spark, careers)
     assert cost["wrote"] == stored.count() == 1000 and cost["wrote_at_most"] < 200
+
+
+def test_an_actor_is_found_whole_among_the_files_of_many_tasks(spark, careers):
+    with measured(spark) as cost:
+        history = actors.entity_history(spark, careers, "123").selectExpr("current_year", "size(films)")
+    assert rows_of(history) == [(2016, 1), (2017, 1), (2018, 1), (2019, 1), (2020, 2)]
+    assert cost["wrote"] == 1000 and cost["wrote_at_most"] < 200
