@@ -115,3 +115,9 @@ def test_an_actor_is_found_whole_among_the_files_of_many_tasks(spark, careers):
         history = actors.entity_history(spark, careers, "123").selectExpr("current_year", "size(films)")
     assert rows_of(history) == [(2016, 1), (2017, 1), (2018, 1), (2019, 1), (2020, 2)]
     assert cost["wrote"] == 1000 and cost["wrote_at_most"] < 200
+
+
+def test_the_history_agrees_with_snapshots_from_many_tasks(spark, careers):
+    audit = actors.scd2_reconciliation(spark, careers)
+    assert rows_of(audit) == [(year, 200, 0, 0, 0) for year in range(2016, 2021)]
+    assert sum("current_year=2020" in file for file in audit.inputFiles()) > 5
