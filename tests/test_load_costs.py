@@ -117,6 +117,23 @@ def test_an_actor_is_found_whole_among_the_files_of_many_tasks(spark, careers):
     assert cost["wrote"] == 1000 and cost["wrote_at_most"] < 200
 
 
+def test_the_credits_are_shuffled_once_on_their_way_to_a_lookup(spark, careers):
+    with measured(spark) as cost:
+        assert len(rows_of(actors.entity_history(spark, careers, "123"), "current_year")) == 5
+    # The 400 credits, and a size for each of the 200 actors.
+    assert cost["wrote"] == 1000 and cost["shuffled"] < 650
+
+
+def test_busy_actors_with_neighbouring_ids_do_not_crowd_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 10_000)
+    films = {f"{actor:03}": 50 if actor < 20 else 1 for actor in range(200)}
+    credits = [{"actorid": actorid, "year": 2020} for actorid, count in films.items() for _ in range(count)]
+    stored = actors.actors_cumulative_backfill(spark, write_sources(tmp_path, actor_films=credits))
+    sizes = stored.selectExpr("actorid", "size(films) AS films", "input_file_name() AS file")
+    assert dict(rows_of(sizes, "actorid", "films")) == films
+    assert max(held for _, held in rows_of(sizes.groupBy("file").sum("films"))) <= 250
+
+
 def test_the_history_agrees_with_snapshots_from_many_tasks(spark, careers):
     audit = actors.scd2_reconciliation(spark, careers)
     assert rows_of(audit) == [(year, 200, 0, 0, 0) for year in range(2016, 2021)]
