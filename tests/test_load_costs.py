@@ -1,5 +1,6 @@
 """How much the large loads shuffle, and how much of it one task sorts. All rows are made up for these tests."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from random import Random
@@ -11,6 +12,7 @@ from grainhouse.operators import sizing
 from grainhouse.operators.constraints import enforce
 from grainhouse.operators.cumulative import Cumulative, cumulate_backfill
 from grainhouse.operators.facts import build_fact
+from grainhouse.operators.scd import History, reconcile
 from grainhouse.plans.actors import queries as actors
 from grainhouse.plans.games.tables import LINE_KEY
 from grainhouse.plans.graph.loads import load_edges
@@ -18,7 +20,7 @@ from grainhouse.plans.traffic.loads import USER_DATES
 from grainhouse.plans.traffic.summaries import Traffic
 from grainhouse.streaming.jobs import CLEAN_EVENTS
 from tests.building import write_source, write_sources
-from tests.comparing import measured, rows_of
+from tests.comparing import measured, plan_of, rows_of
 
 
 def test_a_backfill_gets_tasks_by_the_size_of_its_snapshots(spark):
@@ -138,3 +140,25 @@ def test_the_history_agrees_with_snapshots_from_many_tasks(spark, careers):
     audit = actors.scd2_reconciliation(spark, careers)
     assert rows_of(audit) == [(year, 200, 0, 0, 0) for year in range(2016, 2021)]
     assert sum("current_year=2020" in file for file in audit.inputFiles()) > 5
+
+
+def test_an_audit_shuffles_whole_runs_into_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 100_000)
+    history = spark.range(100).selectExpr("id", "1 AS tier", "1 AS start_year", "50 AS end_year")
+    snapshots = spark.range(5000).selectExpr("id % 100 AS id", "1 AS tier", "int(id / 100) + 1 AS year")
+    with measured(spark) as cost:
+        audit = reconcile(history, snapshots, History(["id"], "year", tracked=["tier"]))
+        assert rows_of(audit) == [(year, 100, 0, 0, 0) for year in range(1, 51)]
+    # Snapshots and expanded runs are 10,000 rows of 64 bytes. Each of the 7 tasks passes on 50 yearly counts.
+    assert re.search(r"hashpartitioning\(id#\w+, 7\)", plan_of(audit))
+    assert cost["shuffled"] < 5600
+
+
+@pytest.mark.parametrize("task_bytes", [sizing.TASK_BYTES, 200])
+def test_an_audit_counts_repeated_snapshots_and_matches_no_nulls(frame, monkeypatch, task_bytes):
+    monkeypatch.setattr(sizing, "TASK_BYTES", task_bytes)
+    runs = [(1, "a", 1, 1), (None, "a", 2, 2), (2, None, 3, 4)]
+    rows = [(1, "a", 1), (1, "b", 1), (None, "a", 2), (2, None, 3), (2, None, None)]
+    history = frame("id int, tier string, start_year int, end_year int", runs)
+    audit = reconcile(history, frame("id int, tier string, year int", rows), History(["id"], "year", tracked=["tier"]))
+    assert rows_of(audit) == [(1, 2, 0, 0, 1), (2, 2, 1, 0, 1), (3, 1, 0, 0, 0), (4, 1, 0, 0, 1), (None, 1, 1, 0, 0)]
